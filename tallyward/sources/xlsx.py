@@ -1,0 +1,259 @@
+"""The little that tasks need to know of the .xlsx format: plain cell values, in and out.
+
+On both ways a cell is a text and a kind. Numbers are decimal text, dates and times are ISO text.
+"""
+
+from __future__ import annotations
+
+import io
+import posixpath
+import re
+import zipfile
+from collections.abc import Iterable, Iterator
+from datetime import datetime, timedelta
+from decimal import Decimal
+from itertools import chain, product
+from string import ascii_uppercase
+from typing import BinaryIO
+from xml.etree import ElementTree
+from xml.sax.saxutils import quoteattr
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+TEXT, NUMBER, BOOLEAN, DATE, TIME = range(5)
+MAX_ROWS = 1_048_576
+MAX_COLUMNS = 16_384
+
+SheetRow = tuple[int, list[str | None], list[int]]
+
+# The built-in number formats that show a date or a time.
+_DATE_FORMAT_IDS = {*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59)}
+_FORMAT_LITERALS = re.compile(r'"[^"]*"|\[[^\]]*\]|[\\_*].')
+_ESCAPED_CHARACTER = re.compile("_x((?![Dd][89A-Fa-f])[0-9A-Fa-f]{4})_")
+_NOT_XML = "[\x00-\x08\x0b\x0c\x0e-\x1f\ufffe\uffff]"
+_NEEDS_ESCAPE = re.compile(f"[&<>\r]|{_NOT_XML}|_(?=x[0-9A-Fa-f]{{4}}(?:_|{_NOT_XML}))")
+_ENTITIES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", "\r": "&#13;"}
+
+_SCHEMAS = "http://schemas.openxmlformats.org"
+_MAIN = f'xmlns="{_SCHEMAS}/spreadsheetml/2006/main"'
+_RELATIONS = f"{_SCHEMAS}/officeDocument/2006/relationships"
+_CONTENT = "application/vnd.openxmlformats-officedocument.spreadsheetml"
+# What stands before and after a cell's value, by kind. Styles 1 and 2 show a date and a time.
+_CELL_OPENINGS = (
+    '" t="inlineStr"><is><t xml:space="preserve">',
+    '"><v>',
+    '" t="b"><v>',
+    '" s="1"><v>',
+    '" s="2"><v>',
+)
+_CELL_CLOSINGS = ("</t></is></c>", "</v></c>", "</v></c>", "</v></c>", "</v></c>")
+_STYLES = (
+    f'<styleSheet {_MAIN}><numFmts count="2"><numFmt numFmtId="164" formatCode="yyyy-mm-dd"/>'
+    '<numFmt numFmtId="165" formatCode="yyyy-mm-dd hh:mm:ss"/></numFmts>'
+    '<fonts count="1"><font><sz val="11"/><name val="Calibri"/></font></fonts>'
+    '<fills count="1"><fill><patternFill patternType="none"/></fill></fills>'
+    '<borders count="1"><border/></borders><cellStyleXfs count="1"><xf/></cellStyleXfs>'
+    '<cellXfs count="3"><xf numFmtId="0"/><xf numFmtId="164" applyNumberFormat="1"/>'
+    '<xf numFmtId="165" applyNumberFormat="1"/></cellXfs></styleSheet>'
+)
+# Older readers reject ZIP64, so only sheets that outgrow this many bytes are written with it.
+_PLAIN_ZIP_BYTES = 64 * 2**20
+
+
+def read_first_sheet(content: bytes) -> list[SheetRow]:
+    """The first tab's rows that have a value: their number in the sheet, texts and kinds."""
+    with zipfile.ZipFile(io.BytesIO(content)) as archive:
+        if damaged := archive.testzip():
+            raise ValueError(f"{damaged} is damaged")
+        book_part = _related_parts(archive, "")["officeDocument"]
+        book = ElementTree.fromstring(archive.read(book_part))
+        parts = _related_parts(archive, book_part)
+        tabs = [
+            archive.getinfo(parts[relation])
+            for tab in book.iterfind("{*}sheets/{*}sheet")
+            for attribute, relation in tab.items()
+            if attribute.endswith("}id")
+        ]
+        strings = [_rich_text(item) for item in _scan(archive, parts.get("sharedStrings"), "si")]
+        date_styles = _date_styles(archive, parts.get("styles"))
+        from_1904 = any(p.get("date1904") in ("1", "true") for p in book.iterfind("{*}workbookPr"))
+
+        rows, number = [], 0
+        for row in _scan(archive, tabs[0].filename, "row"):
+            number = int(row.get("r", number + 1))
+            cells, column = {}, -1
+            for cell in row:
+                column = _column_index(cell.get("r")) if "r" in cell.attrib else column + 1
+                text, kind = _cell_value(cell, strings, date_styles, from_1904)
+                if text:
+                    cells[column] = text, kind
+            if not 0 < number <= MAX_ROWS or max(cells, default=0) >= MAX_COLUMNS:
+                raise ValueError(f"row {number} reaches outside the sheet")
+            if cells:
+                texts, kinds = zip(*(cells.get(i, (None, TEXT)) for i in range(max(cells) + 1)))
+                rows.append((number, list(texts), list(kinds)))
+        return rows
+
+
+def _scan(archive: zipfile.ZipFile, part: str | None, tag: str) -> Iterator[ElementTree.Element]:
+    """The elements named ``tag`` in a part, each forgotten once it has been used."""
+    if part is not None:
+        suffix = "}" + tag
+        with archive.open(part) as stream:
+            for _, element in ElementTree.iterparse(stream):
+                if element.tag.endswith(suffix):
+                    yield element
+                    element.clear()
+
+
+def _related_parts(archive: zipfile.ZipFile, part: str) -> dict[str, str]:
+    """The parts that a part refers to, both by relationship id and by relationship type."""
+    folder, name = posixpath.split(part)
+    parts = {}
+    for link in _scan(archive, posixpath.join(folder, "_rels", f"{name}.rels"), "Relationship"):
+        target = posixpath.normpath(posixpath.join(folder, link.attrib["Target"])).lstrip("/")
+        parts[link.attrib["Id"]] = parts[posixpath.basename(link.attrib["Type"])] = target
+    return parts
+
+
+def _date_styles(archive: zipfile.ZipFile, part: str | None) -> set[int]:
+    """The styles that make a number cell a date."""
+    if part is None:
+        return set()
+    styles = ElementTree.fromstring(archive.read(part))
+    is_date = dict.fromkeys(_DATE_FORMAT_IDS, True)
+    for custom in styles.iterfind("{*}numFmts/{*}numFmt"):
+        symbols = _FORMAT_LITERALS.sub("", custom.get("formatCode", "")).lower()
+        is_date[int(custom.attrib["numFmtId"])] = any(symbol in symbols for symbol in "ymdhs")
+    formats = (int(style.get("numFmtId", 0)) for style in styles.iterfind("{*}cellXfs/{*}xf"))
+    return {index for index, format_id in enumerate(formats) if is_date.get(format_id)}
+
+
+def _column_index(address: str) -> int:
+    index = 0
+    for letter in address.rstrip("0123456789"):
+        index = index * 26 + ascii_uppercase.index(letter) + 1
+    return index - 1
+
+
+def _rich_text(item: ElementTree.Element) -> str:
+    """The text of a string, whether plain or in formatted runs, without its phonetic hints."""
+    runs = chain.from_iterable(child if child.tag.endswith("}r") else [child] for child in item)
+    text = "".join(run.text or "" for run in runs if run.tag.endswith("}t"))
+    return _ESCAPED_CHARACTER.sub(lambda found: chr(int(found[1], 16)), text)
+
+
+def _cell_value(
+    cell: ElementTree.Element, strings: list[str], date_styles: set[int], from_1904: bool
+) -> tuple[str | None, int]:
+    stored = None
+    for child in cell:
+        if child.tag.endswith("}is"):
+            return _rich_text(child), TEXT
+        if child.tag.endswith("}v"):
+            stored = child.text
+    cell_type = cell.get("t", "n")
+    if not stored or cell_type in ("str", "e"):
+        return stored, TEXT
+    if cell_type == "s":
+        return strings[int(stored)], TEXT
+    if cell_type == "b":
+        return stored, BOOLEAN
+    if cell_type == "d":
+        moment = datetime.fromisoformat(stored).replace(tzinfo=None) + timedelta(seconds=0.5)
+        return moment.isoformat(" ", "seconds"), TIME
+    number = Decimal(stored)
+    if int(cell.get("s", 0)) in date_styles and 0 <= number < 2_957_003:
+        # The 1900 system counts a 29 February 1900 that never was.
+        day_zero = datetime(1904, 1, 1) if from_1904 else datetime(1899, 12, 30 + (number < 60))
+        seconds = int(number * 86_400 + Decimal("0.5"))
+        return (day_zero + timedelta(seconds=seconds)).isoformat(" "), TIME
+    return (str(int(number)) if number == number.to_integral() else repr(float(number))), NUMBER
+
+
+def rows_xml(numbers: pa.Array, texts: pa.ListArray, kinds: pa.ListArray) -> bytes:
+    """The XML of a batch of sheet rows, built for all cells at once. Null cells are left out."""
+    widths = pc.list_value_length(texts).to_numpy()
+    ends = np.cumsum(widths)
+    row = np.repeat(np.arange(len(widths)), widths)
+    column = np.arange(len(row)) - (ends - widths)[row]
+    values, kind = _stored_values(texts.flatten(), kinds.flatten().to_numpy())
+    names = ("".join(name) for size in (1, 2, 3) for name in product(ascii_uppercase, repeat=size))
+    addresses = pa.array([f'<c r="{name}' for name, _ in zip(names, range(widths.max()))], "string")
+    numbers = numbers.cast("string")
+    cells = pc.binary_join_element_wise(
+        addresses.take(column),
+        numbers.take(row),
+        pa.array(_CELL_OPENINGS).take(kind),
+        values,
+        pa.array(_CELL_CLOSINGS).take(kind),
+        "",
+    )
+    joined = pc.binary_join(pa.ListArray.from_arrays(np.append(0, ends), cells.fill_null("")), "")
+    rows = pc.binary_join_element_wise('<row r="', numbers, '">', joined, "</row>", "")
+    return b"".join(rows.cast("binary").to_pylist())
+
+
+def _stored_values(texts: pa.Array, kinds: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """Escape texts and turn dates into day numbers. A date before 1900 has none and stays text."""
+    texts = texts.cast("string")
+    risky = pc.match_substring_regex(texts, f"[&<>\r]|{_NOT_XML}|_x").fill_null(False)
+    escaped = [_NEEDS_ESCAPE.sub(_escape, text) for text in texts.filter(risky).to_pylist()]
+    texts = pc.replace_with_mask(texts, risky, pa.array(escaped, "string"))
+
+    is_date = (kinds >= DATE) & texts.is_valid().to_numpy(zero_copy_only=False)
+    moments = texts.filter(is_date).cast(pa.timestamp("us")).to_numpy()
+    days = (moments - np.datetime64("1899-12-30")) / np.timedelta64(1, "D")
+    days -= days < 61
+    is_date[is_date] = days >= 1
+    texts = pc.replace_with_mask(texts, is_date, pa.array(days[days >= 1]).cast("string"))
+    return texts, np.where((kinds >= DATE) & ~is_date, TEXT, kinds)
+
+
+def _escape(found: re.Match[str]) -> str:
+    return _ENTITIES.get(found[0]) or f"_x{ord(found[0]):04X}_"
+
+
+def write_workbook(stream: BinaryIO, sheets: Iterable[tuple[str, Iterator[bytes]]]) -> None:
+    """Write named sheets, each given as pieces of :func:`rows_xml`, holding little in memory."""
+    with zipfile.ZipFile(stream, "w", zipfile.ZIP_DEFLATED, compresslevel=1) as archive:
+        parts, tabs = {"styles.xml": "styles"}, ""
+        for number, (name, pieces) in enumerate(sheets, start=1):
+            parts[f"worksheets/sheet{number}.xml"] = "worksheet"
+            tabs += f'<sheet name={quoteattr(name)} sheetId="{number}" r:id="rId{number}"/>'
+            _write_sheet(archive, f"xl/worksheets/sheet{number}.xml", pieces)
+        overrides = "".join(
+            f'<Override PartName="/xl/{part}" ContentType="{_CONTENT}.{kind}+xml"/>'
+            for part, kind in {"workbook.xml": "sheet.main", **parts}.items()
+        )
+        archive.writestr(
+            "[Content_Types].xml",
+            f'<Types xmlns="{_SCHEMAS}/package/2006/content-types"><Default Extension="rels" '
+            'ContentType="application/vnd.openxmlformats-package.relationships+xml"/>'
+            f'<Default Extension="xml" ContentType="application/xml"/>{overrides}</Types>',
+        )
+        archive.writestr(
+            "xl/workbook.xml",
+            f'<workbook {_MAIN} xmlns:r="{_RELATIONS}"><sheets>{tabs}</sheets></workbook>',
+        )
+        archive.writestr("xl/styles.xml", _STYLES)
+        archive.writestr("xl/_rels/workbook.xml.rels", _links_xml(parts))
+        archive.writestr("_rels/.rels", _links_xml({"xl/workbook.xml": "officeDocument"}))
+
+
+def _write_sheet(archive: zipfile.ZipFile, part: str, pieces: Iterator[bytes]) -> None:
+    start = bytearray(f"<worksheet {_MAIN}><sheetData>".encode())
+    while len(start) <= _PLAIN_ZIP_BYTES and (piece := next(pieces, None)):
+        start += piece
+    with archive.open(part, "w", force_zip64=len(start) > _PLAIN_ZIP_BYTES) as sheet:
+        sheet.writelines(chain([start], pieces, [b"</sheetData></worksheet>"]))
+
+
+def _links_xml(parts: dict[str, str]) -> str:
+    links = "".join(
+        f'<Relationship Id="rId{number}" Type="{_RELATIONS}/{kind}" Target="{part}"/>'
+        for number, (part, kind) in enumerate(parts.items())
+    )
+    return f'<Relationships xmlns="{_SCHEMAS}/package/2006/relationships">{links}</Relationships>'
