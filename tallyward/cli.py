@@ -1,0 +1,175 @@
+"""The command line: ``python -m tallyward <job> ...``, or the same through ``spark-submit``."""
+
+from __future__ import annotations
+
+import argparse
+import inspect
+import json
+import logging
+from collections.abc import Callable, Sequence
+from datetime import datetime
+from pathlib import Path
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tallyward.invoices import queries as invoice_queries
+from tallyward.models import queries as model_queries
+from tallyward.plans import queries as job_queries
+from tallyward.plans.audit_reports import audit_workbooks
+from tallyward.plans.dashboard import refresh_dashboard
+from tallyward.plans.exports import export_workbooks, replace_report_table
+from tallyward.plans.extracts import CUTOFF, MonthlyExtract, extract_csv
+from tallyward.session import cluster_session
+from tallyward.sources.catalog import MODES, PublishedTable
+from tallyward.sources.database import Database, DatabaseQuery
+from tallyward.sources.tables import Source, read_source
+from tallyward.sources.versions import replacing
+from tallyward.sources.workbooks import SHEET_DATA_ROWS
+from tallyward.transfusions import queries as transfusion_queries
+
+Arguments = argparse.Namespace
+
+_DATABASE_HELP = "JSON file with the JDBC url, options such as user and password, and connections"
+
+
+def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """All queries over a folder of Parquet tables, by name."""
+    return {
+        name: query
+        for module in (invoice_queries, transfusion_queries, job_queries, model_queries)
+        for name, query in vars(module).items()
+        if inspect.isfunction(query) and query.__module__ == module.__name__
+    }
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    parser = _parser()
+    arguments = parser.parse_args(argv)
+    if getattr(arguments, "sql", None) and not arguments.database:
+        parser.error("--sql needs --database")
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("tallyward").setLevel(logging.INFO)
+    print(arguments.run(arguments))
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="tallyward")
+    jobs = parser.add_subparsers(required=True, metavar="JOB")
+
+    def add(name: str, run: Callable[[Arguments], str]) -> argparse.ArgumentParser:
+        job = jobs.add_parser(name, help=run.__doc__, description=run.__doc__)
+        job.set_defaults(run=run)
+        return job
+
+    def add_with_source(name: str, run: Callable[[Arguments], str]) -> argparse.ArgumentParser:
+        job = add(name, run)
+        source = job.add_mutually_exclusive_group(required=True)
+        source.add_argument("--parquet", help="read this Parquet file or folder")
+        source.add_argument("--table", help="read this catalog table")
+        source.add_argument("--sql", help="read the result of this query from --database")
+        job.add_argument("--database", type=_database, help=_DATABASE_HELP)
+        job.add_argument("--split-by", default="LINE_ID", help="key for sharing out --sql")
+        job.add_argument("--output", required=True, help="folder for the job's files")
+        return job
+
+    extract = add_with_source("extract", _extract)
+    monthly = add_with_source("extract-monthly", _extract_monthly)
+    monthly.add_argument("--steps", type=int, default=1, help="commit the backlog in these parts")
+    refresh = add_with_source("refresh-dashboard", _refresh)
+    refresh.add_argument("--target", required=True, help="catalog table to publish")
+    refresh.add_argument("--mode", choices=MODES, default="update")
+    refresh.add_argument("--operation", help="label of the business that the lines belong to")
+    for job in (extract, monthly, refresh):
+        job.add_argument("--cutoff", type=datetime.fromisoformat, default=CUTOFF)
+
+    export = add_with_source("export-workbooks", _export)
+    export.add_argument("--order", nargs="+", required=True, help="columns that order the rows")
+    export.add_argument("--page-size", type=int, default=SHEET_DATA_ROWS)
+
+    report = add_with_source("replace-table", _replace_table)
+    report.add_argument("--target", required=True, help="table to replace, as SCHEMA.NAME")
+    report.add_argument("--target-database", type=_database, required=True, help=_DATABASE_HELP)
+
+    audit = add("audit-workbooks", _audit)
+    audit.add_argument("--input", required=True, help="folder with one workbook per hospital")
+    audit.add_argument("--output", required=True, help="folder for the reports")
+
+    add("list", _list)
+    query = add("query", _query)
+    query.add_argument("name", choices=ready_made_queries(), metavar="NAME")
+    query.add_argument("--data", required=True, help="folder of <table>.parquet")
+    query.add_argument("--output", required=True, help="folder for the result")
+    return parser
+
+
+def _database(path: str) -> Database:
+    return Database(**json.loads(Path(path).read_text(encoding="utf-8")))
+
+
+def _spark() -> SparkSession:
+    return SparkSession.getActiveSession() or cluster_session()
+
+
+def _source(arguments: Arguments) -> Source:
+    if arguments.sql:
+        return DatabaseQuery(arguments.database, arguments.sql, arguments.split_by or None)
+    return arguments.table or _spark().read.parquet(arguments.parquet)
+
+
+def _extract(arguments: Arguments) -> str:
+    """Save the lines after the cutoff as CSV."""
+    return extract_csv(_spark(), _source(arguments), arguments.output, arguments.cutoff).path
+
+
+def _extract_monthly(arguments: Arguments) -> str:
+    """Add newly posted lines to folders by booking month."""
+    extract = MonthlyExtract(_spark(), arguments.output, arguments.cutoff)
+    extract.run(_source(arguments), arguments.steps)
+    return json.dumps(extract.table.progress())
+
+
+def _refresh(arguments: Arguments) -> str:
+    """Extract the lines, compute the customer dashboard and publish it."""
+    refresh = refresh_dashboard(
+        _spark(),
+        _source(arguments),
+        PublishedTable(arguments.target, f"{arguments.output}/table"),
+        arguments.output,
+        cutoff=arguments.cutoff,
+        operation=arguments.operation,
+        mode=arguments.mode,
+    )
+    return refresh.report.path
+
+
+def _export(arguments: Arguments) -> str:
+    """Write a result of any size as spreadsheet pages."""
+    source, order = _source(arguments), arguments.order
+    return export_workbooks(_spark(), source, order, arguments.output, arguments.page_size).path
+
+
+def _replace_table(arguments: Arguments) -> str:
+    """Replace a reporting database's table; lines that do not fit go to the output folder."""
+    lines = read_source(_spark(), _source(arguments))
+    database, table = arguments.target_database, arguments.target
+    set_aside = replace_report_table(lines, database, table, arguments.output)
+    return f"{table} replaced, {set_aside.count()} lines set aside"
+
+
+def _audit(arguments: Arguments) -> str:
+    """Audit the transfusions in a folder of hospital workbooks."""
+    return audit_workbooks(_spark(), arguments.input, arguments.output).path
+
+
+def _list(arguments: Arguments) -> str:
+    """List the ready-made queries."""
+    queries = ready_made_queries().items()
+    return "\n".join(f"{name:32}{query.__doc__.splitlines()[0]}" for name, query in queries)
+
+
+def _query(arguments: Arguments) -> str:
+    """Run a ready-made query and save its result as Parquet."""
+    result = ready_made_queries()[arguments.name](_spark(), arguments.data)
+    with replacing(_spark(), arguments.output) as path:
+        result.write.parquet(path)
+    return path

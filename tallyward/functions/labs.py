@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 # What stands between a lab's name and its value, the value itself, and text shaped like a time.
 SEPARATOR = " = "
-VALUE = r"[0-9]++(?:\.[0-9]++)?+"
-TIME_STAMP = r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++ [0-9]++:[0-9]++"
+VALUE = r"\d++(?:\.\d++)?+"
+TIME_STAMP = r"(?<!\d)\d++\.\d++\.\d++ \d++:\d++"
 
 
 def value_pattern(lab: str) -> str:

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 # Money is added as decimals with 24 digits before the point and 12 after it.
 AMOUNT = "decimal(36,12)"
 
-_NUMBER = r"\A *[+-]?[0-9]+(?:\.[0-9]+)? *\z"
-_WHOLE_NUMBER = r"\A *[+-]?[0-9]+ *\z"
+_NUMBER = r"\A *+[+-]?+\d++(?:\.\d++)?+ *+\z"
+_WHOLE_NUMBER = r"\A *+[+-]?+\d++ *+\z"
 
 
 def _read(text: Column, pattern: str, data_type: str) -> Column:

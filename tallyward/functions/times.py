@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 HOUR = 3600
 DAY = 24 * HOUR
 
-_YEAR = "(?!0000)[0-9]{4}"
-_CLOCK = "(?: [0-9]{1,2}:[0-9]{2}(?::[0-9]{2})?)?"
-_YEAR_FIRST = rf"\A *{_YEAR}-[0-9]{{2}}-[0-9]{{2}}{_CLOCK} *\z"
-_DAY_FIRST = rf"\A *([0-9]{{1,2}})\.([0-9]{{1,2}})\.({_YEAR})({_CLOCK}) *\z"
+_YEAR = r"(?!0000)\d\d\d\d"
+_CLOCK = r"(?: \d\d?+:\d\d(?::\d\d)?+)?+"
+_YEAR_FIRST = rf"\A *+{_YEAR}-\d\d-\d\d{_CLOCK} *+\z"
+_DAY_FIRST = rf"\A *+\d\d?+\.\d\d?+\.{_YEAR}{_CLOCK} *+\z"
 _EPOCH = datetime(1970, 1, 1)
 
 
@@ -24,7 +24,11 @@ def wall_clock(moment: datetime) -> Column:
 
 def read_day_first(text: Column) -> Column:
     """A time from ``d.M.yyyy``, optionally with ``H:mm`` or ``H:mm:ss``; null unless it is real."""
-    reordered = F.regexp_replace(text, _DAY_FIRST, "$3-$2-$1$4")
+    day = F.ltrim(F.substring_index(text, ".", 1))
+    month = F.substring_index(F.substring_index(text, ".", 2), ".", -1)
+    year_and_clock = F.substring_index(text, ".", -1)
+    date = F.concat_ws("-", F.substring(year_and_clock, 1, 4), month, day)
+    reordered = F.concat(date, F.substr(year_and_clock, F.lit(5)))
     return F.when(text.rlike(_DAY_FIRST), reordered.try_cast("timestamp_ntz"))
 
 

@@ -17,7 +17,7 @@ from tallyward.invoices.dashboard import customer_dashboard
 from tallyward.invoices.lines import LINE_COLUMNS, LINE_SCHEMA, prepare_lines
 from tallyward.invoices.rules import DEFAULT_RULES, InvoiceRules
 from tallyward.operators.groups import latest_per_key
-from tallyward.operators.joins import merge_all
+from tallyward.operators.joins import keep_matching, merge_all
 from tallyward.sources.stored import StoredTable
 from tallyward.workspace import materialize
 
@@ -52,7 +52,8 @@ def with_changes(lines: DataFrame, final: DataFrame) -> DataFrame:
 
 def touched_customers(lines: DataFrame, final: DataFrame) -> DataFrame:
     """The customers who hold a changed line before or after the ``final`` changes."""
-    earlier = lines.join(final, "line_id", "semi").select("customerno")
+    changed = keep_matching(lines, final.select("line_id"), spread_by=["line_id"])
+    earlier = changed.select("customerno")
     later = final.where(~F.col("is_deleted")).select("customerno")
     customers = earlier.union(later).select(empty_to_null(F.col("customerno")).alias("customerno"))
     return customers.dropna().distinct()
@@ -78,12 +79,13 @@ class LineStore:
         return self.table.read().where(~F.col("is_deleted")).select(*LINE_COLUMNS)
 
     def pending(self, changes: DataFrame) -> DataFrame:
-        """The final changes that are newer than what is stored, with whether the line ``existed``."""
-        stored = self.table.read(matching=changes.select("line_id")).select(
+        """The final changes newer than what is stored, with whether the line ``existed``."""
+        versions = self.table.read().select(
             "line_id",
             F.col("change_id").alias("stored_change_id"),
             (~F.col("is_deleted")).alias("existed"),
         )
+        stored = keep_matching(versions, changes.select("line_id"), spread_by=["line_id"])
         is_newer = F.coalesce(F.col("change_id") > F.col("stored_change_id"), F.lit(True))
         newer = final_changes(changes).join(stored, "line_id", "left").where(is_newer)
         return newer.drop("stored_change_id").fillna({"existed": False})
@@ -117,14 +119,14 @@ def preview_changes(
     """
     final = final_changes(changes)
     touched = materialize(touched_customers(lines, final))
-    their_lines = lines.join(touched, "customerno", "semi")
+    their_lines = keep_matching(lines, touched, spread_by=["line_id"])
 
     def amounts(raw: DataFrame, side: str) -> DataFrame:
         dashboard = customer_dashboard(prepare_lines(raw, rules), rules)
         return dashboard.select("customerno", F.array(*rules.category_columns.values()).alias(side))
 
     sides = [amounts(their_lines, "before"), amounts(with_changes(their_lines, final), "after")]
-    status = F.when(F.isnull("before"), "added").when(F.isnull("after"), "removed").otherwise("kept")
+    status = F.when(F.isnull("before"), "added").when(F.isnull("after"), "removed")
     before, after = F.col("before")[F.col("index")], F.col("after")[F.col("index")]
     return (
         merge_all(sides, ["customerno"])
@@ -133,7 +135,7 @@ def preview_changes(
         .select(
             "customerno",
             "category",
-            status.alias("customer_status"),
+            status.otherwise("kept").alias("customer_status"),
             before.alias("amount_before"),
             after.alias("amount_after"),
         )

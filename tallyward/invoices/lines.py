@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -78,12 +80,20 @@ def prepare_lines(
     This is a projection, so Spark computes only the columns that a report uses.
     """
     require_columns(raw, LINE_COLUMNS, "invoice lines")
+    cleaned, typed, labels = _projections(rules)
+    lines = lower_case_names(raw).withColumns(cleaned)
+    if strict:
+        lines = lines.where(_readable_or_fail())
+    renamed = lines.replace(dict(rules.store_names), subset="store_name")
+    return renamed.withColumns(typed).withColumns(labels)
+
+
+@lru_cache(maxsize=8)
+def _projections(rules: InvoiceRules) -> tuple[dict[str, Column], ...]:
+    """Building these takes longer than running a small batch, so they are kept for reuse."""
     revenue, payment_tag = F.col("revenue"), F.col("payment_tag")
     texts = {name: empty_to_null(F.col(name).cast("string")) for name in TEXT_COLUMNS}
     keys = {name: F.col(name).cast(LINE_TYPES[name]) for name in ("line_id", "booked_at")}
-    lines = lower_case_names(raw).withColumns(texts | keys)
-    if strict:
-        lines = lines.where(_readable_or_fail())
     typed = {name: read(F.col(name)) for name, read in READERS.items()}
     exact = {
         "amount": read_amount(revenue),
@@ -102,21 +112,16 @@ def prepare_lines(
         "is_seller_fee": rules.seller_fee.matches(),
         "is_depot_fee": rules.depot_fee.matches(),
     }
-    renamed = lines.replace(dict(rules.store_names), subset="store_name")
-    return renamed.withColumns(typed | exact).withColumns(labels)
-
-
-def is_unreadable(name: str) -> Column:
-    """Whether a raw number or time column holds text that gives no value."""
-    text = F.col(name)
-    return (text != "") & READERS[name](text).isNull()
+    return texts | keys, typed | exact, labels
 
 
 def _readable_or_fail() -> Column:
     """A filter that keeps every line or stops the job, also for columns that nothing else uses."""
-    faults = [
-        F.when(is_unreadable(name), F.format_string(f"{name} '%s'", name)) for name in READERS
-    ]
-    fault = F.coalesce(*faults)
+
+    def unreadable(name: str) -> Column:
+        gives_no_value = F.isnotnull(name) & READERS[name](F.col(name)).isNull()
+        return F.when(gives_no_value, F.format_string(f"{name} '%s'", name))
+
+    fault = F.coalesce(*map(unreadable, READERS))
     message = F.format_string("invoice line %s has an unreadable %s", "line_id", fault)
     return F.when(fault.isNull(), True).otherwise(F.raise_error(message).isNull())

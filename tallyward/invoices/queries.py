@@ -5,29 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyward.datasets import prepared_lines, raw_lines, read_table
 from tallyward.invoices import allocation, categories, customers, quality, revenue
 from tallyward.invoices.baskets import frequent_sets
 from tallyward.invoices.changes import LineStore, preview_changes
 from tallyward.invoices.dashboard import customer_dashboard
-from tallyward.invoices.lines import TYPED_COLUMNS, booking_order, prepare_lines
+from tallyward.invoices.lines import TYPED_COLUMNS, booking_order
 from tallyward.operators.ordering import slice_rows
 from tallyward.operators.sketches import heavy_hitters, key_ranges
 from tallyward.sources import csv_files
 from tallyward.sources.stored import StoredTable
-from tallyward.sources.tables import read_table
 from tallyward.workspace import new_folder
 
 
-def raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The folder's invoice lines as the source holds them."""
-    return read_table(spark, data_dir, "invoice_lines")
-
-
-def prepared_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The folder's invoice lines, typed and labelled by the default rules."""
-    return prepare_lines(raw_lines(spark, data_dir))
-
-
 def invoice_typed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed lines with session number, age, recoded store name, operation and bundle flag."""
     return prepared_lines(spark, data_dir).select(*TYPED_COLUMNS)

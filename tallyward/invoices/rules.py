@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -61,8 +60,8 @@ CATEGORIES = (
 class InvoiceRules:
     """What counts as a bundle, a component, a fee and a category, and how lines are labelled.
 
-    Where several ``categories`` match a line the last one wins. ``store_names`` replaces whole
-    store names, and ``operation`` is the label of the business that the lines belong to.
+    Where several ``categories`` match a line the last one wins. ``store_names`` pairs whole store
+    names with their replacements, and ``operation`` labels the business that the lines belong to.
     """
 
     bundles: tuple[LineRule, ...] = BUNDLES
@@ -72,19 +71,19 @@ class InvoiceRules:
     depot_fee: LineRule = DEPOT_FEE
     component_tag: str = "P"
     unbilled_tags: tuple[str, ...] = ("M", "S", "X")
-    store_names: Mapping[str, str] = field(default_factory=lambda: {"Aadvark": "ADVRK"})
+    store_names: tuple[tuple[str, str], ...] = (("Aadvark", "ADVRK"),)
     operation: str = "DHL"
 
     def __post_init__(self) -> None:
         columns = self.category_columns
         if len(set(columns.values())) < len(columns):
-            raise ValueError(f"category names must differ in more than case: {list(columns)}")
+            raise ValueError(f"two categories would have the same column: {list(columns)}")
 
     @property
     def category_columns(self) -> dict[str, str]:
         """Each category's dashboard column, in alphabetical order."""
         names = {self.fallback_category, *(name for name, _ in self.categories)}
-        return {name: re.sub(r"\W", "_", name.lower()) for name in sorted(names, key=str.lower)}
+        return {name: re.sub(r"\W+", "_", name.lower()) for name in sorted(names, key=str.lower)}
 
     def category(self) -> Column:
         """A typed line's category; never null."""

@@ -19,7 +19,7 @@ _UNKNOWN = -1.0
 def train_category_model(
     lines: DataFrame, model_folder: str, rules: InvoiceRules = DEFAULT_RULES
 ) -> None:
-    """Fit and save a decision tree learned from the prepared ``lines`` that the rules do categorise.
+    """Fit a decision tree to the prepared ``lines`` that the rules do categorise, and save it.
 
     Prices are cut into bands and lines are counted per band first, so that the tree's passes do
     not grow with the lines.

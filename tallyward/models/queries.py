@@ -7,9 +7,10 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyward.datasets import prepared_lines
 from tallyward.functions.text import any_of
 from tallyward.functions.times import wall_clock
-from tallyward.invoices.queries import invoice_dashboard, prepared_lines
+from tallyward.invoices.queries import invoice_dashboard
 from tallyward.invoices.rules import DEFAULT_RULES
 from tallyward.models.anomalies import score_sessions
 from tallyward.models.categories import suggest_categories, train_category_model

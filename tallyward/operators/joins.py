@@ -68,14 +68,38 @@ def join_lookup(
     The lookup table is measured first and broadcast if it fits ``broadcast_bytes``. Otherwise the
     join is salted by ``spread_by``, because its few popular keys would each fill one task.
     """
-    measured = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
-    if (measured or 0) <= broadcast_bytes:
+    if _measure_bytes(lookup) <= broadcast_bytes:
         return rows.join(F.broadcast(lookup), list(keys), how)
     salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), F.lit(LOOKUP_COPIES)))
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(LOOKUP_COPIES - 1))))
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
+def keep_matching(
+    rows: DataFrame,
+    wanted: DataFrame,
+    *,
+    spread_by: Sequence[str],
+    broadcast_bytes: int = BROADCAST_BYTES,
+) -> DataFrame:
+    """The ``rows`` that equal a row of ``wanted`` in its columns, null being a value.
+
+    The wanted keys are measured first and broadcast if they fit ``broadcast_bytes``, which spares
+    ``rows`` a shuffle. Otherwise they are looked up per group, so that hot keys stay scattered.
+    """
+    keys, wanted = wanted.columns, wanted.distinct()
+    if _measure_bytes(wanted) <= broadcast_bytes:
+        return join_null_safe(rows, F.broadcast(wanted), keys, "semi")
+    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_size"))
+    groups = join_null_safe(sizes, wanted.withColumn("_wanted", F.lit(True)), keys, "left")
+    marked = attach_groups(rows, groups, keys, size="_size", spread_by=spread_by)
+    return marked.where("_wanted").drop("_size", "_wanted")
+
+
+def _measure_bytes(table: DataFrame) -> int:
+    return table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+
+
 def merge_all(tables: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
     """Set tables with one row per key side by side, keeping every key found in any of them."""
     return reduce(lambda merged, table: merged.join(table, list(keys), "full"), tables)

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyward.functions.times import DAY, epoch_seconds
+from tallyward.workspace import materialize
 
 _BUCKET = "_bucket"
 _WEEK = 7 * DAY
@@ -105,7 +106,7 @@ def join_latest_before(
     reading_values = [name for name in readings.columns if name not in (*keys, reading_time)]
     event_values = [name for name in events.columns if name not in keys]
     reading = F.struct(reading_time, *reading_values)
-    timeline = (
+    timeline = materialize(
         readings.select(*keys, F.col(reading_time).alias(event_time), reading.alias("_reading"))
         .unionByName(events, allowMissingColumns=True)
         .withColumns({_BUCKET: week_of(F.col(event_time)), "_is_event": F.isnull("_reading")})

@@ -12,6 +12,7 @@ from tallyward.functions.times import read_time
 from tallyward.operators.ordering import paginate
 from tallyward.plans.validation import Screened
 from tallyward.sources import workbooks, xlsx
+from tallyward.sources.folders import read_files
 from tallyward.sources.tables import write_by_group, write_parquet
 from tallyward.sources.versions import replacing
 from tallyward.transfusions import sheets as hospital_sheets
@@ -23,10 +24,11 @@ from tallyward.workspace import materialize
 
 @dataclass(frozen=True)
 class WorkbookAudit:
-    """The ``path`` of the reports, the rows of the written ``summary`` and the ``rejected`` files."""
+    """The reports' ``path``, the ``summary``, each hospital's report file, and what was skipped."""
 
     path: str
     summary: DataFrame
+    files: DataFrame
     rejected: DataFrame
 
 
@@ -44,13 +46,13 @@ def audit_workbooks(
     hospitals = hospital_sheets.inventory(sheets).where(hospital_sheets.is_auditable())
     summary = materialize(hospital_audit(records, hospitals, rules))
     tabs = _lab_detail_tabs(sheets, rules).unionByName(_patient_tabs(records, hospitals))
-    file_name = workbooks.group_file_name(F.col("hospital"))
+    file_name = workbooks.group_file_name(F.col("hospital")).alias("file_name")
     with replacing(spark, output) as path:
-        workbooks.write_sheets(tabs.withColumn("file_name", file_name), f"{path}/hospitals")
+        workbooks.write_sheets(tabs.select("*", file_name), f"{path}/hospitals")
         pages = paginate(summary, ["hospital"], workbooks.SHEET_DATA_ROWS)
         workbooks.write_page_workbooks(pages, f"{path}/summary")
         rejected = write_parquet(hospital_sheets.rejected_files(sheets), f"{path}/rejected")
-    return WorkbookAudit(path, summary, rejected)
+    return WorkbookAudit(path, summary, summary.select("hospital", file_name), rejected)
 
 
 def load_workbooks(spark: SparkSession, folder: str, output: str) -> Screened:
@@ -79,7 +81,8 @@ def write_patient_lists(records: DataFrame, output: str) -> DataFrame:
 
 
 def _decode_once(spark: SparkSession, folder: str) -> DataFrame:
-    return materialize(hospital_sheets.read_sheets(workbooks.read_files(spark, folder)))
+    files = read_files(spark, folder, (workbooks.SUFFIX, hospital_sheets.LEGACY_SUFFIX))
+    return materialize(hospital_sheets.read_sheets(files))
 
 
 def _most_transfusions_first() -> list[Column]:

@@ -13,6 +13,7 @@ from tallyward.invoices.changes import LineStore, MergeCounts, touched_customers
 from tallyward.invoices.dashboard import customer_dashboard, customer_revenue
 from tallyward.invoices.lines import prepare_lines
 from tallyward.invoices.rules import DEFAULT_RULES, InvoiceRules
+from tallyward.operators.joins import keep_matching
 from tallyward.plans.exports import WorkbookExport, export_workbooks
 from tallyward.plans.extracts import CUTOFF, Extract, extract_csv
 from tallyward.sources.catalog import PublishedTable
@@ -82,8 +83,8 @@ class IncrementalDashboard:
         current = self.lines.lines()
         pending = materialize(self.lines.pending(changes))
         touched = materialize(touched_customers(current, pending))
-        their_lines = with_changes(current.join(touched, "customerno", "semi"), pending)
-        self.table.upsert(self._dashboard(their_lines), covering=touched)
+        their_lines = keep_matching(current, touched, spread_by=["line_id"])
+        self.table.upsert(self._dashboard(with_changes(their_lines, pending)), covering=touched)
         return self.lines.apply(pending)
 
     def read(self) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyward.functions.times import month_of
+from tallyward.operators.joins import keep_matching
 from tallyward.sources.stored import StoredTable
 from tallyward.transfusions.audit import class_count_names, class_counts, summary_columns
 from tallyward.transfusions.findings import with_evidence_age
@@ -43,9 +44,10 @@ class MonthlyAudit:
         if delivery not in counted:
             counts = self._count_by_patient(records).withColumn("delivery", F.lit(delivery))
             self.patients.append(counts, {"deliveries": [*counted, delivery]})
-        delivered = self.patients.read().where(F.col("delivery") == delivery)
+        patients = self.patients.read()
+        touched = patients.where(F.col("delivery") == delivery).select(*HOSPITAL_MONTH)
         restated = (
-            self.patients.read(matching=delivered.select(*HOSPITAL_MONTH))
+            keep_matching(patients, touched, spread_by=["patient_id"])
             .groupBy(*HOSPITAL_MONTH)
             .agg(
                 *(F.sum(name).alias(name) for name in class_count_names(self.rules)),

@@ -8,16 +8,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyward.datasets import raw_lines, read_table, records
 from tallyward.invoices.lines import booking_order
-from tallyward.invoices.queries import invoice_dashboard, raw_lines
+from tallyward.invoices.queries import invoice_dashboard
 from tallyward.plans.audit_reports import write_lab_detail, write_patient_lists
 from tallyward.plans.dashboard import IncrementalDashboard, write_store_workbooks
 from tallyward.plans.exports import export_pages, export_workbooks
 from tallyward.plans.extracts import CUTOFF, extract_csv
 from tallyward.plans.validation import validate_invoice_lines, validate_transfusions
 from tallyward.sources.csv_files import read_csv
-from tallyward.sources.tables import read_after, read_table
-from tallyward.transfusions.queries import records
+from tallyward.sources.tables import read_after
 from tallyward.workspace import new_folder
 
 
@@ -30,8 +30,8 @@ def extract_to_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 def invoice_pages(spark: SparkSession, data_dir: str, page_size: int = 1000) -> DataFrame:
     """Where each line stands when the lines are written as pages in booking order."""
     lines, output = raw_lines(spark, data_dir), new_folder(spark, "pages")
-    stored = export_pages(spark, lines, booking_order(), output, page_size)
-    return stored.select("line_id", "page_no", "row_in_page", "page_name")
+    paged = export_pages(spark, lines, booking_order(), output, page_size)
+    return paged.select("line_id", "page_no", "row_in_page", "page_name")
 
 
 def paged_workbook_export(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,8 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyward.invoices.lines import TYPED_COLUMNS, prepare_lines
-from tallyward.invoices.quality import line_problems
+from tallyward.invoices.quality import check_lines
 from tallyward.invoices.rules import DEFAULT_RULES, InvoiceRules
 from tallyward.sources.tables import write_parquet
 from tallyward.sources.versions import replacing
@@ -36,13 +35,12 @@ def validate_invoice_lines(
     raw: DataFrame, output: str, rules: InvoiceRules = DEFAULT_RULES
 ) -> Screened:
     """Store the clean lines typed, and the faulty ones raw with their ``problems``."""
-    is_faulty = F.size(line_problems()) > 0
-    clean = prepare_lines(raw.where(~is_faulty), rules).select(*TYPED_COLUMNS)
-    faulty = raw.where(is_faulty).withColumn("problems", line_problems())
-    with replacing(raw.sparkSession, output) as path:
-        return Screened(
-            write_parquet(clean, f"{path}/clean"), write_parquet(faulty, f"{path}/quarantine")
-        )
+    is_clean = F.size("problems") == 0
+    checked = check_lines(raw, rules).withColumn("raw", F.when(~is_clean, F.col("raw")))
+    stored = write_screened(checked, is_clean, output)
+    return Screened(
+        stored.clean.drop("raw", "problems"), stored.quarantine.select("raw.*", "problems")
+    )
 
 
 def validate_transfusions(records: DataFrame, output: str) -> Screened:

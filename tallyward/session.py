@@ -23,12 +23,16 @@ def cluster_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
 
 
-def local_session(cores: int, settings: Mapping[str, str] | None = None) -> SparkSession:
+def local_session(
+    cores: int, settings: Mapping[str, str] | None = None, memory: str = "8g"
+) -> SparkSession:
     """A session on this machine, with shuffles and file splits sized for ``cores`` threads."""
     local = {
         "spark.master": f"local[{cores}]",
+        "spark.driver.memory": memory,
         "spark.sql.shuffle.partitions": str(cores),
         "spark.sql.files.openCostInBytes": "256k",
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
         "spark.ui.showConsoleProgress": "false",
     }
     return cluster_session({**local, **(settings or {})})

@@ -47,8 +47,9 @@ class PublishedTable:
         with replacing(spark, self.folder) as location:
             rows.write.parquet(location)
         if mode == "create":
+            columns = rows.schema.toNullable().toDDL()
             statement = (
-                f"CREATE TABLE IDENTIFIER(:name) ({rows.schema.toNullable().toDDL()}) USING parquet "
+                f"CREATE TABLE IDENTIFIER(:name) ({columns}) USING parquet "
                 f"LOCATION {_literal(location)} COMMENT {_literal(self.description)} "
                 f"TBLPROPERTIES ('{CERTIFIED}' = 'true')"
             )

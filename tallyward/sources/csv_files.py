@@ -15,6 +15,7 @@ from tallyward.functions.times import time_as_text
 from tallyward.operators.columns import named
 from tallyward.operators.joins import join_lookup
 from tallyward.operators.sequences import running_total
+from tallyward.sources.folders import overlooked_files
 from tallyward.workspace import materialize
 
 SUFFIX = ".csv"
@@ -53,7 +54,8 @@ def parse_csv_texts(files: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     Each of ``columns`` comes from the field that the file's own header names in upper case, and is
     null where a file lacks it. Beside them stand ``file_name``, ``position`` (unique within the
-    file), the raw ``record`` and its ``problem``: ``unclosed_quote``, ``wrong_field_count`` or null.
+    file), the raw ``record`` and its ``problem``: ``unclosed_quote``, ``wrong_field_count``, or
+    null for a sound record.
     """
     text = F.ltrim(F.col("text"), F.lit(_BYTE_ORDER_MARK))
     pieces = files.select("file_name", text.alias("text")).withColumns(
@@ -72,6 +74,9 @@ def parse_csv_folder(
     is_small = F.col("_metadata.file_size") <= whole_file_bytes
     texts = spark.read.text(folder, wholetext=True, pathGlobFilter=f"*{SUFFIX}")
     small = texts.where(is_small).select(_file_name(), F.col("value").alias("text"))
+    overlooked = overlooked_files(spark, folder, (SUFFIX,))
+    if overlooked is not None:
+        small = small.union(overlooked.select("file_name", F.col("file_bytes").cast("string")))
     records = parse_csv_texts(small, columns)
     if texts.where(~is_small).isEmpty():
         return records

@@ -28,13 +28,18 @@ class _Contents:
     patches: list[str] = field(default_factory=list)
     progress: dict[str, Any] = field(default_factory=dict)
 
+    @property
+    def columns(self) -> list[str]:
+        return [column["name"] for column in self.schema["fields"]]
+
 
 class StoredTable:
     """A table in a versioned folder: base rows, overlaid by the patches that upserts leave.
 
     Every change is one commit. A job can put a note of its ``progress`` into the same commit, so
     that after a stop the note and the rows agree. Files are never altered, so a DataFrame from
-    :meth:`read` keeps showing the table as it was when read.
+    :meth:`read` keeps showing the table as it was when read. Appends and patches are merged when
+    there are more than ``max_versions`` of them, which keeps reading cheap.
     """
 
     def __init__(
@@ -43,13 +48,13 @@ class StoredTable:
         path: str,
         key: Sequence[str] = (),
         partition_by: Sequence[str] = (),
-        max_patches: int = 16,
+        max_versions: int = 16,
     ):
         self.spark = spark
         self.folder = VersionedFolder(spark, path)
         self.key = list(key)
         self.partition_by = list(partition_by)
-        self.max_patches = max_patches
+        self.max_versions = max_versions
 
     def exists(self) -> bool:
         return self._contents().schema is not None
@@ -58,26 +63,24 @@ class StoredTable:
         """The notes committed so far."""
         return self._contents().progress
 
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The table's rows, or only those that equal a row of ``matching`` in its columns."""
+    def read(self) -> DataFrame:
+        """The table's rows."""
         contents = self._contents()
         if contents.schema is None:
             raise FileNotFoundError(f"no table is stored in {self.folder.path}")
-
-        def scan(versions: Sequence[str]) -> DataFrame:
-            rows = self._scan(contents, versions)
-            if matching is None:
-                return rows
-            return join_null_safe(rows, matching.distinct(), matching.columns, "semi")
-
-        rows = scan(contents.base)
+        rows = self._scan(contents, contents.base)
         if contents.patches:
-            patches = scan(contents.patches)
+            patches = self._scan(contents, contents.patches)
             untouched = join_null_safe(rows, patches.select(*self.key), self.key, "anti")
             if len(contents.patches) > 1:
                 patches = latest_per_key(patches, self.key, VERSION)
             rows = untouched.unionByName(patches.where(~F.col(_REMOVED)))
-        return rows.select(*StructType.fromJson(contents.schema).names)
+        return rows.select(*contents.columns)
+
+    def last_appended(self) -> DataFrame:
+        """The rows of the latest append, as stored."""
+        contents = self._contents()
+        return self._scan(contents, contents.base[-1:]).select(*contents.columns)
 
     def replace(self, rows: DataFrame, progress: Progress | None = None) -> None:
         """Make ``rows`` the table's whole content."""
@@ -89,6 +92,8 @@ class StoredTable:
         """Add rows to a table without a key, creating it if need be."""
         if self.key:
             raise ValueError("a table with a key takes upserts, not appends")
+        if len(self._contents().base) >= self.max_versions:
+            self._merge_appends()
         version, contents = self.folder.new_version(), self._contents()
         schema = contents.schema or rows.schema.jsonValue()
         contents = replace(contents, schema=schema, base=[*contents.base, version])
@@ -113,10 +118,18 @@ class StoredTable:
             patch = patch.fillna({_REMOVED: True})
         contents = replace(contents, patches=[*contents.patches, version])
         self._store(patch, version, contents, progress)
-        if len(contents.patches) > self.max_patches:
-            self._compact()
+        if len(contents.patches) > self.max_versions:
+            self._merge_patches()
+
+    def _merge_appends(self) -> None:
+        """Merge the smaller half of the base, so that a row is rewritten only a few times ever."""
+        version, contents = self.folder.new_version(), self._contents()
+        by_size = sorted(contents.base, key=lambda name: self._size([name]))
+        half = len(by_size) // 2 + 1
+        merged = self._scan(contents, by_size[:half]).select(*contents.columns)
+        self._store(merged, version, replace(contents, base=[*by_size[half:], version]), None)
 
-    def _compact(self) -> None:
+    def _merge_patches(self) -> None:
         """Merge the patches into one, or into the base if they are large enough to pay for it."""
         version, contents = self.folder.new_version(), self._contents()
         if self._size(contents.patches) >= _REWRITE_SHARE * self._size(contents.base):

@@ -15,11 +15,6 @@ from tallyward.sources.database import DatabaseQuery
 Source = DataFrame | DatabaseQuery | str
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The Parquet file or folder ``<name>.parquet`` of a data folder."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
-
-
 def read_source(spark: SparkSession, source: Source) -> DataFrame:
     """The rows of a DataFrame, of a database query, or of the catalog table with this name."""
     if isinstance(source, DatabaseQuery):

@@ -13,7 +13,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -64,24 +64,6 @@ _DECODED_ROWS = pa.schema(
     }
 )
 _MANIFEST = "file_name string, sheet_no bigint, sheet_name string, data_rows bigint"
-_FOLDER_FILES = "path string, modificationTime timestamp, length bigint, content binary"
-
-
-def read_files(spark: SparkSession, folder: str) -> DataFrame:
-    """A folder's files as ``file_name`` and ``file_bytes``."""
-    return _named_files(spark.read.format("binaryFile").load(folder))
-
-
-def watch_files(spark: SparkSession, folder: str, files_per_batch: int = 10_000) -> DataFrame:
-    """Like :func:`read_files`, as a stream that delivers each file once, however old it is."""
-    reader = spark.readStream.format("binaryFile").schema(_FOLDER_FILES)
-    patient = reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
-    return _named_files(patient.load(folder))
-
-
-def _named_files(files: DataFrame) -> DataFrame:
-    file_name = F.substring_index("path", "/", -1)
-    return files.select(file_name.alias("file_name"), F.col("content").alias("file_bytes"))
 
 
 def read_first_sheets(files: DataFrame) -> DataFrame:
@@ -131,7 +113,7 @@ def header_row(names: Sequence[str]) -> list[Column]:
 
 
 def data_row(place: Column, schema: T.StructType) -> list[Column]:
-    """The same columns for the ``place``-th row below the header, with cells that suit the types."""
+    """The same columns for the ``place``-th row below the header, each cell of its own type."""
     texts, kinds = zip(*(_cell(named(column.name), column.dataType) for column in schema))
     row_no = (place + 1).alias("row_no")
     return [row_no, F.array(*texts).alias("texts"), F.array(*kinds).alias("kinds")]

@@ -10,22 +10,12 @@ from tallyward.invoices.dashboard import dashboard_of_sessions, merge_summaries,
 from tallyward.invoices.lines import SESSION, prepare_lines
 from tallyward.invoices.revenue import daily_store_revenue
 from tallyward.invoices.rules import DEFAULT_RULES, InvoiceRules
+from tallyward.operators.joins import keep_matching
 from tallyward.sources.stored import StoredTable
 from tallyward.streaming.jobs import StreamJob, write_once
 
 
-class _LineJob(StreamJob):
-    """A job over prepared lines."""
-
-    def __init__(self, spark: SparkSession, folder: str, rules: InvoiceRules = DEFAULT_RULES):
-        super().__init__(spark, folder)
-        self.rules = rules
-
-    def transform(self, stream: DataFrame) -> DataFrame:
-        return prepare_lines(stream, self.rules)
-
-
-class LiveDashboard(_LineJob):
+class LiveDashboard(StreamJob):
     """The customer dashboard. Each batch restates the customers that it touches.
 
     The job keeps session summaries instead of lines, so a late line can still change its session's
@@ -33,45 +23,53 @@ class LiveDashboard(_LineJob):
     """
 
     def __init__(self, spark: SparkSession, folder: str, rules: InvoiceRules = DEFAULT_RULES):
-        super().__init__(spark, folder, rules)
+        super().__init__(spark, folder)
+        self.rules = rules
         self.summaries = StoredTable(spark, f"{folder}/sessions")
         self.dashboard = StoredTable(spark, f"{folder}/dashboard", key=["customerno"])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        write_once(self.summaries, summarise_sessions(batch, self.rules), batch_id)
-        parts = self.summaries.read(matching=batch.select("customerno"))
+        lines = prepare_lines(batch, self.rules)
+        write_once(self.summaries, summarise_sessions(lines, self.rules), batch_id)
+        touched = self.summaries.last_appended().select("customerno")
+        parts = keep_matching(self.summaries.read(), touched, spread_by=["date_tag"])
         self.dashboard.upsert(dashboard_of_sessions(merge_summaries(parts, self.rules), self.rules))
 
     def read(self) -> DataFrame:
         return self.dashboard.read()
 
 
-class LiveUnbundledLines(_LineJob):
+class LiveUnbundledLines(StreamJob):
     """Lines with their allocated revenue. Each batch restates the sessions that it touches."""
 
     def __init__(self, spark: SparkSession, folder: str, rules: InvoiceRules = DEFAULT_RULES):
-        super().__init__(spark, folder, rules)
+        super().__init__(spark, folder)
+        self.rules = rules
         self.received = StoredTable(spark, f"{folder}/received")
         self.allocated = StoredTable(spark, f"{folder}/allocated", key=["line_id"])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        needed = batch.select(*UNBUNDLED_COLUMNS, "is_component", "amount")
+        lines = prepare_lines(batch, self.rules)
+        needed = lines.select(*UNBUNDLED_COLUMNS, "is_component", "amount")
         write_once(self.received, needed, batch_id)
-        self.allocated.upsert(unbundle(self.received.read(matching=batch.select(*SESSION))))
+        touched = self.received.last_appended().select(*SESSION)
+        sessions = keep_matching(self.received.read(), touched, spread_by=["line_id"])
+        self.allocated.upsert(unbundle(sessions))
 
     def read(self) -> DataFrame:
         return self.allocated.read()
 
 
-class LiveDailyRevenue(_LineJob):
-    """Booked revenue per store and day. The state has one row for each, so it needs no watermark."""
+class LiveDailyRevenue(StreamJob):
+    """Booked revenue per store and day. With one row of state for each, it needs no watermark."""
 
     def __init__(self, spark: SparkSession, folder: str, rules: InvoiceRules = DEFAULT_RULES):
-        super().__init__(spark, folder, rules)
+        super().__init__(spark, folder)
+        self.rules = rules
         self.days = StoredTable(spark, f"{folder}/days", key=["store_code", "booked_day"])
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return daily_store_revenue(super().transform(stream))
+        return daily_store_revenue(prepare_lines(stream, self.rules))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self.days.upsert(batch)

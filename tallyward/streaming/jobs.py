@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyward.sources.folders import KEEP_FILES_FOR
 from tallyward.sources.stored import StoredTable
 
 
@@ -57,8 +58,8 @@ def watch_parquet(
     spark: SparkSession, folder: str, schema: str, files_per_batch: int = 1_000
 ) -> DataFrame:
     """The rows of the Parquet files that appear in a folder, however old the files are."""
-    reader = spark.readStream.schema(schema)
-    return reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d").parquet(folder)
+    reader = spark.readStream.schema(schema).option("maxFileAge", KEEP_FILES_FOR)
+    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
 def write_once(table: StoredTable, rows: DataFrame, batch_id: int) -> None:

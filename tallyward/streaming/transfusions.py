@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyward.functions.text import labels_that_apply
+from tallyward.sources.folders import each_file_once
 from tallyward.sources.stored import StoredTable
 from tallyward.streaming.jobs import StreamJob, cached, is_new_group, with_batch_time, write_once
 from tallyward.transfusions import audit, sheets
@@ -90,7 +91,7 @@ class LiveAlerts(StreamJob):
 
 
 class WorkbookIntake(StreamJob):
-    """Audits each workbook of a watched folder once. Start it with ``workbooks.watch_files``."""
+    """Audits each workbook of a watched folder once. Start it with ``folders.watch_files``."""
 
     def __init__(self, spark: SparkSession, folder: str, rules: AuditRules = DEFAULT_RULES):
         super().__init__(spark, folder)
@@ -99,11 +100,8 @@ class WorkbookIntake(StreamJob):
         self.rejected = StoredTable(spark, f"{folder}/rejected")
         self.summary = StoredTable(spark, f"{folder}/summary")
 
-    def transform(self, stream: DataFrame) -> DataFrame:
-        return sheets.read_sheets(stream)
-
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch) as decoded:
+        with cached(sheets.read_sheets(each_file_once(batch))) as decoded:
             records = sheets.sheet_records(decoded)
             hospitals = sheets.inventory(decoded).where(sheets.is_auditable())
             write_once(self.detail, lab_detail(records, self.rules), batch_id)

@@ -91,7 +91,7 @@ def class_rates(
 
 
 def record_counts(records: DataFrame, hospitals: DataFrame) -> DataFrame:
-    """What each hospital sent: rows, rows with a patient, distinct patients, and when it last did."""
+    """What each hospital sent: rows, rows with a patient, distinct patients, and when last."""
     sent = records.groupBy("hospital").agg(
         F.count("*").alias("all_rows"),
         F.count("patient_id").alias("records"),

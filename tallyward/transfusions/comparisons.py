@@ -72,7 +72,7 @@ def monthly_rates(findings: DataFrame) -> DataFrame:
 
 
 def outliers(findings: DataFrame, z_limit: float = 3) -> DataFrame:
-    """How many standard deviations each hospital's count lies from what the overall rate predicts."""
+    """Each hospital's distance, in standard deviations, from what the overall rate predicts."""
     same_class = Window.partitionBy("product_class")
     observed, overall, z_score = F.col("off_indication"), F.col("overall_rate"), F.col("z_score")
     expected = F.col("total") * overall

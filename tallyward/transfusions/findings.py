@@ -37,7 +37,8 @@ def with_evidence_age(records: DataFrame) -> DataFrame:
     """Add ``evidence_at``, the history's first time whichever lab it dates, and ``age_seconds``."""
     return (
         with_issue_time(records)
-        .withColumn("evidence_at", read_day_first(first_time_stamp(F.col("history"))))
+        .withColumn("evidence_at", first_time_stamp(F.col("history")))
+        .withColumn("evidence_at", read_day_first(F.col("evidence_at")))
         .withColumn("age_seconds", seconds_between(F.col("evidence_at"), F.col("issued_at")))
     )
 

@@ -18,9 +18,8 @@ from tallyward.workspace import materialize
 
 
 def check_records(records: DataFrame) -> DataFrame:
-    """Each distinct raw record with its ``copies`` and its ``problems``, an array empty if clean."""
-    stamp = first_time_stamp(F.col("history"))
-    issued, evidence = read_time(F.col("issued_at")), read_day_first(stamp)
+    """Each distinct raw record with its ``copies`` and array of ``problems``, empty if clean."""
+    stamp, issued, evidence = F.col("stamp"), F.col("issued"), F.col("evidence")
     problems = {
         "no_patient": is_blank(F.col("patient_id")),
         "no_product": is_blank(F.col("product")),
@@ -29,8 +28,13 @@ def check_records(records: DataFrame) -> DataFrame:
         "evidence_after_issue": evidence > issued,
         "repeated": F.col("copies") > 1,
     }
-    distinct = records.groupBy(*records.columns).agg(F.count("*").alias("copies"))
-    return distinct.withColumn("problems", labels_that_apply(problems))
+    return (
+        records.groupBy(*records.columns)
+        .agg(F.count("*").alias("copies"))
+        .withColumn("stamp", first_time_stamp(F.col("history")))
+        .withColumns({"issued": read_time(F.col("issued_at")), "evidence": read_day_first(stamp)})
+        .select(*records.columns, "copies", labels_that_apply(problems).alias("problems"))
+    )
 
 
 def class_coverage(records: DataFrame, rules: AuditRules = DEFAULT_RULES) -> DataFrame:

@@ -4,23 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyward.sources.tables import read_table
+from tallyward.datasets import hospitals, read_table, records
 from tallyward.transfusions import audit, comparisons, quality, sheets, timelines
 from tallyward.transfusions.findings import FLAGS, PATIENT, findings
 from tallyward.transfusions.guidelines import audit_under_rules
 from tallyward.transfusions.sampling import review_sample
 
 
-def records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The folder's raw transfusion records."""
-    return read_table(spark, data_dir, "transfusions")
-
-
-def hospitals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hospitals that are expected to report."""
-    return read_table(spark, data_dir, "hospitals")
-
-
 def transfusion_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every transfusion judged by its class: off indication, without evidence, or stale."""
     unit = [*PATIENT, "ward", "unit_no", "product_class", "issued_at"]

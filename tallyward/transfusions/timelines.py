@@ -29,12 +29,12 @@ from tallyward.transfusions.rules import DEFAULT_RULES, RED_CELLS, AuditRules, P
 
 def _results(records: DataFrame, labs: Sequence[str]) -> DataFrame:
     """One row per place in a known patient's history that gives a value of one of ``labs``."""
-    result = F.col("result")
+    passage, result = F.concat_ws("", "text", "closing_stamp"), F.col("result")
     return (
         records.where(F.isnotnull("patient_id"))
         .select(*PATIENT, F.inline(dated_passages(F.col("history"))))
         .withColumn("measured_at", read_day_first(F.col("stamp")))
-        .withColumn("result", F.explode(all_results(F.concat_ws("", "text", "closing_stamp"), labs)))
+        .withColumn("result", F.explode(all_results(passage, labs)))
         .select(
             *PATIENT,
             F.substring_index(result, SEPARATOR, 1).alias("lab"),
@@ -124,7 +124,7 @@ def peak_use(
     hours: int = 24,
     massive_units: int = 10,
 ) -> DataFrame:
-    """Each patient's heaviest ``hours`` of use, when it first peaked, and whether it was massive."""
+    """Each patient's heaviest ``hours`` of use, when it first peaked, and if it was massive."""
     issues = (
         with_issue_time(records.where(product_class.covers(F.col("product"))))
         .dropna(subset=["patient_id", "issued_at"])

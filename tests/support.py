@@ -2,14 +2,29 @@
 
 from __future__ import annotations
 
+import io
 import math
 import os
-from collections.abc import Iterable, Sequence
+import re
+import zipfile
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from datetime import datetime, timedelta
 from pathlib import Path
+from unittest.mock import patch
+from xml.etree import ElementTree
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tallyward.sources.stored import StoredTable
+from tallyward.statements import Statements
+
+STATEMENTS = Statements()
 
 
 def data_set(name: str) -> str:
@@ -17,6 +32,17 @@ def data_set(name: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 
+def table_rows(data_dir: str, name: str) -> list[dict]:
+    """A table's rows, read without Spark."""
+    return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
+
+
+def statement_rows(name: str, data_dir: str) -> list[dict]:
+    """The rows of one of the library's SQL statements."""
+    names, rows = run_sql(STATEMENTS.sql(name), data_dir)
+    return [dict(zip(names, row)) for row in rows]
+
+
 def run_sql(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows that DuckDB gives over a folder's tables."""
     with duckdb.connect() as connection:
@@ -50,6 +76,103 @@ def assert_matches_sql(actual: DataFrame | pa.Table, sql: str, data_dir: str) ->
     assert_same_rows(actual, rows)
 
 
+def assert_matches_statement(actual: DataFrame, name: str, data_dir: str) -> None:
+    """Compare a result with one of the library's SQL statements."""
+    assert_matches_sql(actual, STATEMENTS.sql(name), data_dir)
+
+
+def failing(rows: DataFrame, when: Column) -> DataFrame:
+    """The same rows, except that computing one that meets ``when`` stops the job."""
+    return rows.where(F.assert_true(~when, F.lit("simulated failure")).isNull())
+
+
+@contextmanager
+def stopped_at_commit(
+    table: StoredTable, after: int = 0, committed: bool = False
+) -> Iterator[None]:
+    """Expect the block to stop at a commit of ``table``, once ``after`` others have passed."""
+    commit, passing = table.folder.commit, iter(range(after))
+
+    def commit_or_stop(*arguments: object) -> None:
+        stops = next(passing, None) is None
+        if committed or not stops:
+            commit(*arguments)
+        if stops:
+            raise RuntimeError("simulated stop")
+
+    with patch.object(table.folder, "commit", commit_or_stop):
+        with pytest.raises(Exception, match="simulated stop"):
+            yield
+
+
+def local_path(path: str) -> Path:
+    """A path that a job reports, for reading without Spark."""
+    return Path(path.removeprefix("file:"))
+
+
+def unpack(data_dir: str, table: str, folder: Path) -> str:
+    """Write the rows of a table of files into ``folder`` as files."""
+    folder.mkdir()
+    for file in table_rows(data_dir, table):
+        content = file["file_bytes"] if "file_bytes" in file else file["csv_text"].encode()
+        (folder / file["file_name"]).write_bytes(content)
+    return str(folder)
+
+
+def final_plan(result: DataFrame) -> str:
+    """The physical plan that Spark ends up running."""
+    result.collect()
+    return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def open_workbook(content: bytes | Path) -> dict[str, dict[int, list]]:
+    """Each tab's rows by number, as Python values. Written apart from the library's own reader."""
+    archive = zipfile.ZipFile(io.BytesIO(content) if isinstance(content, bytes) else content)
+    parts = {name: ElementTree.fromstring(archive.read(name)) for name in archive.namelist()}
+    targets = {link.get("Id"): link.get("Target") for link in parts["xl/_rels/workbook.xml.rels"]}
+
+    def text_of(element: ElementTree.Element) -> str:
+        text = "".join(run.text or "" for run in element.findall(".//{*}t"))
+        return re.sub("_x([0-9A-F]{4})_", lambda code: chr(int(code[1], 16)), text)
+
+    def value_of(cell: ElementTree.Element) -> object:
+        stored, kind = cell.findtext("{*}v"), cell.get("t")
+        if kind == "inlineStr":
+            return text_of(cell)
+        if stored is None:
+            return None
+        if kind == "s":
+            return text_of(parts["xl/sharedStrings.xml"][int(stored)])
+        if kind == "b":
+            return stored == "1"
+        if cell.get("s", "0") == "0":
+            return float(stored)
+        days = float(stored) + (float(stored) < 60)
+        return datetime(1899, 12, 30) + timedelta(milliseconds=round(days * 86_400_000))
+
+    def row_of(row: ElementTree.Element) -> list:
+        values = []
+        for cell in row:
+            letters = re.match("[A-Z]*", cell.get("r", ""))[0]
+            column = sum((ord(letter) - 64) * 26**i for i, letter in enumerate(reversed(letters)))
+            values += [None] * (column - 1 - len(values)) + [value_of(cell)]
+        return values
+
+    tabs = {}
+    for tab in parts["xl/workbook.xml"].findall(".//{*}sheet"):
+        target = next(targets[value] for name, value in tab.items() if name.endswith("}id"))
+        rows = parts["xl/" + target.removeprefix("/xl/")].findall(".//{*}row")
+        tabs[tab.get("name")] = {int(r.get("r", i)): row_of(r) for i, r in enumerate(rows, 1)}
+    return tabs
+
+
+def sheet_table(rows: dict[int, list]) -> tuple[list, list[tuple]]:
+    """A written tab's header and data rows, all of the header's width."""
+    assert list(rows) == list(range(1, len(rows) + 1))
+    header, *data = rows.values()
+    return header, [(*row, *[None] * (len(header) - len(row))) for row in data]
+
+
 def _sort_key(row: Sequence) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
     return exact, [round(value, 4) for value in row if isinstance(value, float)]
