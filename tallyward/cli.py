@@ -23,7 +23,7 @@ from tallyward.session import cluster_session
 from tallyward.sources.catalog import MODES, PublishedTable
 from tallyward.sources.database import Database, DatabaseQuery
 from tallyward.sources.tables import Source, read_source
-from tallyward.sources.versions import replacing
+from tallyward.sources.versions import published, replacing, superseded
 from tallyward.sources.workbooks import SHEET_DATA_ROWS
 from tallyward.transfusions import queries as transfusion_queries
 
@@ -94,6 +94,9 @@ def _parser() -> argparse.ArgumentParser:
     audit.add_argument("--input", required=True, help="folder with one workbook per hospital")
     audit.add_argument("--output", required=True, help="folder for the reports")
 
+    for name, run in {"published": _published, "superseded": _superseded}.items():
+        add(name, run).add_argument("--output", required=True, help="folder that a job wrote to")
+
     add("list", _list)
     query = add("query", _query)
     query.add_argument("name", choices=ready_made_queries(), metavar="NAME")
@@ -161,6 +164,16 @@ def _audit(arguments: Arguments) -> str:
     return audit_workbooks(_spark(), arguments.input, arguments.output).path
 
 
+def _published(arguments: Arguments) -> str:
+    """Show where an output folder's current files are."""
+    return published(_spark(), arguments.output)
+
+
+def _superseded(arguments: Arguments) -> str:
+    """List an output folder's earlier versions, which can be removed."""
+    return "\n".join(superseded(_spark(), arguments.output))
+
+
 def _list(arguments: Arguments) -> str:
     """List the ready-made queries."""
     queries = ready_made_queries().items()

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import copy
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from urllib.parse import quote
 
 import pyarrow as pa
+from py4j.java_gateway import JavaObject
 from pyarrow import fs
 from pyspark.sql import SparkSession
 
@@ -18,21 +21,30 @@ class SharedPath:
     """A path on any file system that Spark is configured for."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._spark = spark
-        given = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        given = self._hadoop_path(str(path))
         self._files = given.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
-        self._path = self._files.makeQualified(given)
-        self._text = self._path.toString()
+        self._text = self._files.makeQualified(given).toString()
 
     def __str__(self) -> str:
         return self._text
 
     def __truediv__(self, name: str) -> SharedPath:
-        return SharedPath(self._spark, f"{self}/{name}")
+        child = copy.copy(self)
+        child._text = self._hadoop_path(f"{self}/{name}").toString()
+        return child
+
+    @property
+    def _path(self) -> JavaObject:
+        return self._hadoop_path(self._text)
 
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
+    def names(self) -> list[str]:
+        """The names of what this folder holds."""
+        return [entry.getPath().getName() for entry in self._files.listStatus(self._path)]
+
     def size(self) -> int:
         """The bytes in this file, or in all files below this folder."""
         return self._files.getContentSummary(self._path).getLength()
@@ -46,8 +58,7 @@ class SharedPath:
 
     def create_with(self, text: str) -> None:
         """Make the file appear with its whole content at once. It must not exist yet."""
-        folder, _, name = self._text.rpartition("/")
-        draft = SharedPath(self._spark, f"{folder}/.{name}.{uuid.uuid4().hex}")
+        draft = self / f"../.draft-{uuid.uuid4().hex}"
         stream = self._files.create(draft._path, False)
         try:
             stream.write(text.encode())
@@ -70,7 +81,7 @@ def task_filesystem(folder: str) -> tuple[fs.FileSystem, str]:
     scheme, _, rest = folder.partition(":")
     if scheme == "file":
         return fs.LocalFileSystem(), "/" + rest.lstrip("/")
-    return fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{rest}")
+    return fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{quote(rest, '/:@')}")
 
 
 @contextmanager

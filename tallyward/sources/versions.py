@@ -2,8 +2,8 @@
 
 Every run writes into a version folder of its own and then commits a small JSON file that names it.
 Readers follow the latest commit, so they see a run's whole output or none of it, and a stopped run
-leaves the earlier output in force. Nothing is deleted: superseded versions are left to the
-storage's retention policy. One job at a time may write to a folder. ::
+leaves the earlier output in force. Nothing is deleted here: :func:`superseded` lists what the
+folder's owner may remove. One job at a time may write to a folder. ::
 
     reports/_commits/00000002.json
     reports/output_version=00000001-5f1c9a3e/...    superseded
@@ -42,9 +42,20 @@ class VersionedFolder:
         return f"{VERSION}={self._latest_number() + 1:08d}-{uuid.uuid4().hex[:8]}"
 
     def commit(self, version: str, content: dict[str, Any]) -> None:
-        """Put a version in force. Fails if another was committed since this one was begun."""
-        number = int(version.removeprefix(f"{VERSION}=").partition("-")[0])
-        self._commit_file(number).create_with(json.dumps(content))
+        """Put a version in force. Fails if another was committed since this one was begun.
+
+        ``content`` names all versions now in use, under ``base`` and optionally ``patches``.
+        """
+        self._commit_file(_number_of(version)).create_with(json.dumps(content))
+
+    def unused_versions(self) -> list[str]:
+        """The versions that are neither in use nor possibly still being written."""
+        commit = self.latest()
+        if commit is None:
+            return []
+        in_use = {*commit["base"], *commit.get("patches", [])}
+        versions = {name for name in self.path.names() if name.startswith(f"{VERSION}=")}
+        return sorted(name for name in versions - in_use if _number_of(name) <= self._seen)
 
     def _commit_file(self, number: int) -> SharedPath:
         return self.path / f"_commits/{number:08d}.json"
@@ -67,7 +78,7 @@ def replacing(spark: SparkSession, folder: str) -> Iterator[str]:
     output = VersionedFolder(spark, folder)
     version = output.new_version()
     yield f"{output.path}/{version}"
-    output.commit(version, {"published": version})
+    output.commit(version, {"base": [version]})
 
 
 def published(spark: SparkSession, folder: str) -> str:
@@ -76,4 +87,14 @@ def published(spark: SparkSession, folder: str) -> str:
     commit = output.latest()
     if commit is None:
         raise FileNotFoundError(f"nothing has been published in {folder}")
-    return f"{output.path}/{commit['published']}"
+    return f"{output.path}/{commit['base'][0]}"
+
+
+def superseded(spark: SparkSession, folder: str) -> list[str]:
+    """The paths in an output folder or stored table that new readers will never need."""
+    output = VersionedFolder(spark, folder)
+    return [f"{output.path}/{version}" for version in output.unused_versions()]
+
+
+def _number_of(version: str) -> int:
+    return int(version.removeprefix(f"{VERSION}=").partition("-")[0])

@@ -147,15 +147,15 @@ def write_sheets(sheet_rows: DataFrame, folder: str) -> DataFrame:
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         written = Counter()
 
-        def render(runs: Iterable[tuple[_Sheet, pa.RecordBatch]]) -> Iterator[bytes]:
+        def counted(runs: Iterable[tuple[_Sheet, list[bytes]]]) -> Iterator[bytes]:
             for sheet, rows in runs:
-                written[sheet] += rows.num_rows
-                yield rows_xml(rows["row_no"], rows["texts"], rows["kinds"])
+                written[sheet] += len(rows)
+                yield b"".join(rows)
 
         for name, runs in groupby(_runs_of_one_sheet(batches), lambda run: run[0].file_name):
             sheets = groupby(runs, lambda run: run[0])
             with task_output(target, name) as stream:
-                write_workbook(stream, ((sheet.sheet_name, render(own)) for sheet, own in sheets))
+                write_workbook(stream, ((sheet.sheet_name, counted(own)) for sheet, own in sheets))
         if written:
             yield pa.RecordBatch.from_pylist(
                 [{**sheet._asdict(), "data_rows": rows - 1} for sheet, rows in written.items()]
@@ -177,14 +177,13 @@ class _Sheet(NamedTuple):
     sheet_name: str
 
 
-def _runs_of_one_sheet(
-    batches: Iterator[pa.RecordBatch],
-) -> Iterator[tuple[_Sheet, pa.RecordBatch]]:
-    """Cut sorted batches at every header row."""
+def _runs_of_one_sheet(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[_Sheet, list[bytes]]]:
+    """The XML of sorted rows, cut at every header row."""
     for batch in batches:
+        rows = rows_xml(batch["row_no"], batch["texts"], batch["kinds"]).cast("binary").to_pylist()
         headers = np.flatnonzero(batch["row_no"].to_numpy() == 1).tolist()
         for start, end in pairwise(sorted({0, *headers, batch.num_rows})):
-            yield _Sheet(*(batch[name][start].as_py() for name in _Sheet._fields)), batch[start:end]
+            yield _Sheet(*(batch[name][start].as_py() for name in _Sheet._fields)), rows[start:end]
 
 
 def write_page_workbooks(pages: Pages, folder: str) -> DataFrame:

@@ -6,13 +6,14 @@ On both ways a cell is a text and a kind. Numbers are decimal text, dates and ti
 from __future__ import annotations
 
 import io
+import math
 import posixpath
 import re
 import zipfile
 from collections.abc import Iterable, Iterator
 from datetime import datetime, timedelta
 from decimal import Decimal
-from itertools import chain, product
+from itertools import chain, islice, product
 from string import ascii_uppercase
 from typing import BinaryIO
 from xml.etree import ElementTree
@@ -30,6 +31,8 @@ SheetRow = tuple[int, list[str | None], list[int]]
 
 # The built-in number formats that show a date or a time.
 _DATE_FORMAT_IDS = {*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59)}
+# Day numbers from here on lie beyond the year 9999.
+_LAST_DAY_NUMBER = 2_957_003
 _FORMAT_LITERALS = re.compile(r'"[^"]*"|\[[^\]]*\]|[\\_*].')
 _ESCAPED_CHARACTER = re.compile("_x((?![Dd][89A-Fa-f])[0-9A-Fa-f]{4})_")
 _NOT_XML = "[\x00-\x08\x0b\x0c\x0e-\x1f\ufffe\uffff]"
@@ -165,7 +168,9 @@ def _cell_value(
         moment = datetime.fromisoformat(stored).replace(tzinfo=None) + timedelta(seconds=0.5)
         return moment.isoformat(" ", "seconds"), TIME
     number = Decimal(stored)
-    if int(cell.get("s", 0)) in date_styles and 0 <= number < 2_957_003:
+    if not math.isfinite(number):
+        raise ValueError(f"{stored} is no number that a cell can hold")
+    if int(cell.get("s", 0)) in date_styles and 0 <= number < _LAST_DAY_NUMBER:
         # The 1900 system counts a 29 February 1900 that never was.
         day_zero = datetime(1904, 1, 1) if from_1904 else datetime(1899, 12, 30 + (number < 60))
         seconds = int(number * 86_400 + Decimal("0.5"))
@@ -173,32 +178,30 @@ def _cell_value(
     return (str(int(number)) if number == number.to_integral() else repr(float(number))), NUMBER
 
 
-def rows_xml(numbers: pa.Array, texts: pa.ListArray, kinds: pa.ListArray) -> bytes:
-    """The XML of a batch of sheet rows, built for all cells at once. Null cells are left out."""
+def rows_xml(numbers: pa.Array, texts: pa.ListArray, kinds: pa.ListArray) -> pa.Array:
+    """The XML of each of a batch of sheet rows, built for all cells at once. Nulls are left out."""
     widths = pc.list_value_length(texts).to_numpy()
-    ends = np.cumsum(widths)
+    starts = np.append(0, np.cumsum(widths))
     row = np.repeat(np.arange(len(widths)), widths)
-    column = np.arange(len(row)) - (ends - widths)[row]
-    values, kind = _stored_values(texts.flatten(), kinds.flatten().to_numpy())
+    column = np.arange(len(row)) - starts[row]
     names = ("".join(name) for size in (1, 2, 3) for name in product(ascii_uppercase, repeat=size))
-    addresses = pa.array([f'<c r="{name}' for name, _ in zip(names, range(widths.max()))], "string")
+    addresses = pa.array([f'<c r="{name}' for name in islice(names, widths.max())], "string")
+
+    # Reports repeat their values, so each distinct pair of text and kind is worded only once.
+    coded = texts.flatten().cast("string").dictionary_encode(null_encoding="encode")
+    pairs = pa.array(coded.indices.to_numpy() * len(_CELL_OPENINGS) + kinds.flatten().to_numpy())
+    distinct = pairs.dictionary_encode()
+    text_index, kind = np.divmod(distinct.dictionary.to_numpy(), len(_CELL_OPENINGS))
+    contents = _cell_contents(coded.dictionary.take(text_index), kind).take(distinct.indices)
+
     numbers = numbers.cast("string")
-    cells = pc.binary_join_element_wise(
-        addresses.take(column),
-        numbers.take(row),
-        pa.array(_CELL_OPENINGS).take(kind),
-        values,
-        pa.array(_CELL_CLOSINGS).take(kind),
-        "",
-    )
-    joined = pc.binary_join(pa.ListArray.from_arrays(np.append(0, ends), cells.fill_null("")), "")
-    rows = pc.binary_join_element_wise('<row r="', numbers, '">', joined, "</row>", "")
-    return b"".join(rows.cast("binary").to_pylist())
+    cells = pc.binary_join_element_wise(addresses.take(column), numbers.take(row), contents, "")
+    joined = pc.binary_join(pa.ListArray.from_arrays(starts, cells.fill_null("")), "")
+    return pc.binary_join_element_wise('<row r="', numbers, '">', joined, "</row>", "")
 
 
-def _stored_values(texts: pa.Array, kinds: np.ndarray) -> tuple[pa.Array, np.ndarray]:
-    """Escape texts and turn dates into day numbers. A date before 1900 has none and stays text."""
-    texts = texts.cast("string")
+def _cell_contents(texts: pa.Array, kinds: np.ndarray) -> pa.Array:
+    """All of a cell after its address. Dates become day numbers; before 1900 they stay text."""
     risky = pc.match_substring_regex(texts, f"[&<>\r]|{_NOT_XML}|_x").fill_null(False)
     escaped = [_NEEDS_ESCAPE.sub(_escape, text) for text in texts.filter(risky).to_pylist()]
     texts = pc.replace_with_mask(texts, risky, pa.array(escaped, "string"))
@@ -209,7 +212,10 @@ def _stored_values(texts: pa.Array, kinds: np.ndarray) -> tuple[pa.Array, np.nda
     days -= days < 61
     is_date[is_date] = days >= 1
     texts = pc.replace_with_mask(texts, is_date, pa.array(days[days >= 1]).cast("string"))
-    return texts, np.where((kinds >= DATE) & ~is_date, TEXT, kinds)
+
+    kinds = np.where((kinds >= DATE) & ~is_date, TEXT, kinds)
+    openings, closings = (pa.array(tags).take(kinds) for tags in (_CELL_OPENINGS, _CELL_CLOSINGS))
+    return pc.binary_join_element_wise(openings, texts, closings, "")
 
 
 def _escape(found: re.Match[str]) -> str:

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyward.datasets import hospitals, read_table, records
+from tallyward.operators.joins import stack_sources
 from tallyward.transfusions import audit, comparisons, quality, sheets, timelines
-from tallyward.transfusions.findings import FLAGS, PATIENT, findings
+from tallyward.transfusions.findings import FLAGS, PATIENT, findings, with_issue_time
 from tallyward.transfusions.guidelines import audit_under_rules
 from tallyward.transfusions.sampling import review_sample
 
@@ -110,6 +111,16 @@ def lab_extraction_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.extraction_gaps(records(spark, data_dir))
 
 
+def combined_hospital_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One audit of all hospitals with records, whether they report to the table or by workbook."""
+    files = read_table(spark, data_dir, "hospital_files")
+    channels = {
+        "table": with_issue_time(records(spark, data_dir)),
+        "workbook": sheets.sheet_records(sheets.read_sheets(files)),
+    }
+    return audit.audit_by(stack_sources(channels, "channel"), ["channel", "hospital"])
+
+
 def workbook_folder_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hospitals' files, each with its hospital and whether it can be audited."""
     files = read_table(spark, data_dir, "hospital_files")

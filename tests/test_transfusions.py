@@ -11,7 +11,7 @@ from tallyward.transfusions.audit import audit_by, hospital_audit
 from tallyward.transfusions.findings import FLAGS, RECORD_SCHEMA, findings
 from tallyward.transfusions.rules import AuditRules, ProductClass
 from tallyward.transfusions.sampling import review_sample
-from tests.brute_force import edit_distance
+from tests.brute_force import edit_distance, workbook_tables
 from tests.support import assert_same_rows, rows_of, statement_rows
 
 EXAMPLE = [
@@ -51,6 +51,17 @@ def test_classes_limits_and_age_are_parameters(spark):
     assert_same_rows(summary, [("A", *(2, 2, 2, 4) * 2, 4), ("B", *[0] * 8, 1)])
 
 
+def test_the_combined_audit_is_both_audits_stacked(spark, data_dir, tmp_path):
+    channels = {"table": data_dir, "workbook": workbook_tables(data_dir, tmp_path)}
+    expected = [
+        (channel, *row.values())
+        for channel, folder in channels.items()
+        for row in statement_rows("transfusion_audit", folder)
+        if row["patients"] or row["all_total"]
+    ]
+    assert_same_rows(queries.combined_hospital_audit(spark, data_dir), expected)
+
+
 def test_ward_adjustment_equals_fitting_row_by_row(spark, data_dir):
     rows = [
         (row["hospital"], (row["ward"], row["product_class"]), row["off_indication"])
