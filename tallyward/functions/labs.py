@@ -19,22 +19,25 @@ VALUE = r"\d++(?:\.\d++)?+"
 TIME_STAMP = r"(?<!\d)\d++\.\d++\.\d++ \d++:\d++"
 
 
-def value_pattern(lab: str) -> str:
-    """The pattern of one result of ``lab``; its only group is the number."""
-    return f"{re.escape(lab)}{SEPARATOR}({VALUE})"
+def value_pattern(lab: str | Column) -> Column:
+    """The pattern of one result of a lab whose name may differ by row; its group is the number."""
+    after_name = f"{SEPARATOR}({VALUE})"
+    if isinstance(lab, str):
+        return F.lit(re.escape(lab) + after_name)
+    return F.concat(F.regexp_replace(lab, r"\p{Punct}", r"\\$0"), F.lit(after_name))
 
 
-def lab_value(history: Column, lab: str | Column) -> Column:
-    """The first value of ``lab`` in the text, or null. The lab's name may differ by row."""
-    if isinstance(lab, str):
-        pattern = F.lit(value_pattern(lab))
-    else:
-        literal_name = F.regexp_replace(lab, r"\p{Punct}", r"\\$0")
-        pattern = F.concat(literal_name, F.lit(f"{SEPARATOR}({VALUE})"))
+def first_value(history: Column, pattern: Column) -> Column:
+    """The number at the first place where a :func:`value_pattern` matches, or null."""
     digits = F.call_function("regexp_extract", history, pattern, F.lit(1))
     return F.nullif(digits, F.lit("")).cast("double")
 
 
+def lab_value(history: Column, lab: str | Column) -> Column:
+    """The first value of ``lab`` in the text, or null."""
+    return first_value(history, value_pattern(lab))
+
+
 def first_time_stamp(history: Column) -> Column:
     """The first stretch of text shaped like a time, real or not; empty if there is none."""
     return F.regexp_extract(history, TIME_STAMP, 0)

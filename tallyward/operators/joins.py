@@ -85,11 +85,14 @@ def keep_matching(
     """The ``rows`` that equal a row of ``wanted`` in its columns, null being a value.
 
     The wanted keys are measured first and broadcast if they fit ``broadcast_bytes``, which spares
-    ``rows`` a shuffle. Otherwise they are looked up per group, so that hot keys stay scattered.
+    ``rows`` a shuffle. Otherwise they are looked up per group, so that hot keys stay scattered by
+    ``spread_by``. Keys that include those columns cannot be hot and are simply joined.
     """
     keys, wanted = wanted.columns, wanted.distinct()
     if _measure_bytes(wanted) <= broadcast_bytes:
         return join_null_safe(rows, F.broadcast(wanted), keys, "semi")
+    if set(spread_by) <= set(keys):
+        return join_null_safe(rows, wanted, keys, "semi")
     sizes = rows.groupBy(*keys).agg(F.count("*").alias("_size"))
     groups = join_null_safe(sizes, wanted.withColumn("_wanted", F.lit(True)), keys, "left")
     marked = attach_groups(rows, groups, keys, size="_size", spread_by=spread_by)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from itertools import islice
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -15,6 +16,8 @@ from tallyward.operators.ordering import number_rows
 _RANK_ACCURACY = 10_000
 # Spark's quantile summary holds doubles, which tell whole numbers apart only up to here.
 _LARGEST_EXACT_DOUBLE = 2**53
+# A task counts this many Arrow batches exactly before it folds them into its summary.
+_BATCHES_AT_ONCE = 50
 
 
 def key_cuts(rows: DataFrame, key: str, parts: int) -> list[int]:
@@ -69,8 +72,9 @@ def heavy_hitters(rows: DataFrame, group: str, item: str, share: float) -> DataF
 
     def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts = sizes = None
-        for batch in batches:
-            new_counts, new_sizes = batch.value_counts([group, item]), batch.value_counts([group])
+        while held := list(islice(batches, _BATCHES_AT_ONCE)):
+            new_counts = pd.concat(held).value_counts([group, item], sort=False)
+            new_sizes = new_counts.groupby(level=0).sum()
             sizes = new_sizes if sizes is None else sizes.add(new_sizes, fill_value=0)
             counts = new_counts if counts is None else counts.add(new_counts, fill_value=0)
             counts = _shrink(counts, counters)
@@ -78,6 +82,7 @@ def heavy_hitters(rows: DataFrame, group: str, item: str, share: float) -> DataF
             yield counts.astype("int64").reset_index(name="rows")
             yield sizes.astype("int64").reset_index(name="rows").assign(**{item: None})
 
+    # A summary row without an item holds the exact size of its group.
     pairs = rows.select(group, item).dropna()
     summaries = pairs.mapInPandas(summarise, pairs.withColumn("rows", F.lit(0).cast("long")).schema)
     merged = summaries.groupBy(group, item).agg(F.sum("rows").alias("item_rows"))

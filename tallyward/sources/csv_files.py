@@ -57,9 +57,10 @@ def parse_csv_texts(files: DataFrame, columns: Sequence[str]) -> DataFrame:
     file), the raw ``record`` and its ``problem``: ``unclosed_quote``, ``wrong_field_count``, or
     null for a sound record.
     """
-    text = F.ltrim(F.col("text"), F.lit(_BYTE_ORDER_MARK))
-    pieces = files.select("file_name", text.alias("text")).withColumns(
-        {"piece_no": F.lit(0), "header_piece_no": F.lit(0), "header": _first_record(F.col("text"))}
+    text = F.col("text")
+    unmarked = F.when(text.startswith(_BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
+    pieces = files.select("file_name", unmarked.alias("text")).withColumns(
+        {"piece_no": F.lit(0), "header_piece_no": F.lit(0), "header": _first_record(text)}
     )
     return _parse_pieces(pieces, columns)
 

@@ -63,7 +63,8 @@ def watch_files(spark: SparkSession, folder: str, files_per_batch: int = 10_000)
 
 def each_file_once(batch: DataFrame) -> DataFrame:
     """Spark repeats a batch's files if one of their names holds a glob character such as ``[``."""
-    return batch.dropDuplicates(["file_name"])
+    tasks = batch.sparkSession.sparkContext.defaultParallelism
+    return batch.repartition(tasks, "file_name").dropDuplicates(["file_name"])
 
 
 def _named(files: DataFrame) -> DataFrame:

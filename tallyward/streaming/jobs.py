@@ -13,6 +13,8 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyward.sources.folders import KEEP_FILES_FOR
 from tallyward.sources.stored import StoredTable
 
+_SHUFFLE_WIDTH = "spark.sql.shuffle.partitions"
+
 
 class StreamJob(ABC):
     """Keeps tables in ``folder`` current from a stream, resuming from a checkpoint beside them.
@@ -37,21 +39,33 @@ class StreamJob(ABC):
     def read(self) -> DataFrame:
         """The maintained result as it is now."""
 
-    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Run a batch ``every`` interval, such as ``"1 minute"``, or until the input is used up."""
+    def start(
+        self, stream: DataFrame, every: str | None = None, partitions: int | None = None
+    ) -> StreamingQuery:
+        """Run a batch ``every`` interval, such as ``"1 minute"``, or until the input is used up.
+
+        ``partitions`` gives the stream a shuffle width of its own, as one that suits whole tables
+        is too wide for batches. Spark fixes the width of any state at the first start.
+        """
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return (
+        writer = (
             self.transform(stream)
             .writeStream.outputMode("update")
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**trigger)
             .foreachBatch(self.apply)
-            .start()
         )
-
-    def catch_up(self, stream: DataFrame) -> None:
+        # A query copies the session's settings as it starts.
+        usual = self.spark.conf.get(_SHUFFLE_WIDTH)
+        self.spark.conf.set(_SHUFFLE_WIDTH, partitions or usual)
+        try:
+            return writer.start()
+        finally:
+            self.spark.conf.set(_SHUFFLE_WIDTH, usual)
+
+    def catch_up(self, stream: DataFrame, partitions: int | None = None) -> None:
         """Process all input that has arrived, then stop."""
-        self.start(stream).awaitTermination()
+        self.start(stream, partitions=partitions).awaitTermination()
 
 
 def watch_parquet(

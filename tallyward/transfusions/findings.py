@@ -54,25 +54,30 @@ def is_off_indication(value: Column, below: Limit, above: Limit) -> Column:
     return any_of([value < F.lit(below), value > F.lit(above)])
 
 
-def judge(lab: str | Column, below: Limit, above: Limit, max_age_hours: Limit) -> dict[str, Column]:
-    """The three flags of a record from :func:`with_evidence_age` under one criterion.
+def judge(
+    lab: str | Column, value: Column, below: Limit, above: Limit, max_age_hours: Limit
+) -> dict[str, Column]:
+    """The three flags of a record from :func:`with_evidence_age`, given the ``value`` of ``lab``.
 
     Any mention of the lab is evidence, even without a value. Evidence of unknown age is not stale.
     """
-    history = F.col("history")
-    mentioned = contains_any(history, [lab])
+    mentioned = contains_any(F.col("history"), [lab])
     too_old = any_of([F.col("age_seconds") > F.lit(max_age_hours).cast("double") * HOUR])
     return {
-        "off_indication": is_off_indication(lab_value(history, lab), below, above),
+        "off_indication": is_off_indication(value, below, above),
         "no_evidence": ~mentioned,
         "stale": mentioned & too_old,
     }
 
 
-def class_flags(product_class: ProductClass, rules: AuditRules) -> dict[str, Column]:
-    """The flags of :func:`judge` for a record of this class."""
+def class_flags(
+    product_class: ProductClass, rules: AuditRules, value: Column | None = None
+) -> dict[str, Column]:
+    """The flags of :func:`judge` for a record of this class; pass ``value`` if already read."""
+    if value is None:
+        value = lab_value(F.col("history"), product_class.lab)
     limits = product_class.off_below, product_class.off_above
-    return judge(product_class.lab, *limits, rules.max_age_hours)
+    return judge(product_class.lab, value, *limits, rules.max_age_hours)
 
 
 def by_class(values: Mapping[ProductClass, Column | str]) -> Column:
@@ -88,7 +93,7 @@ def findings(records: DataFrame, rules: AuditRules = DEFAULT_RULES) -> DataFrame
     """
     names = [F.when(each.covers(F.col("product")), each.name) for each in rules.classes]
     values = {each: lab_value(F.col("history"), each.lab) for each in rules.classes}
-    judged = {each: class_flags(each, rules) for each in rules.classes}
+    judged = {each: class_flags(each, rules, F.col("lab_value")) for each in rules.classes}
     flags = {flag: by_class({each: own[flag] for each, own in judged.items()}) for flag in FLAGS}
     return (
         with_evidence_age(records)

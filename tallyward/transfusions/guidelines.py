@@ -9,11 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyward.functions.labs import first_value, value_pattern
 from tallyward.operators.joins import join_lookup
 from tallyward.transfusions.findings import judge, with_evidence_age
 from tallyward.workspace import materialize
 
-_CRITERION = ["lab", "off_below", "off_above", "max_age_hours"]
+_LIMITS = ["off_below", "off_above", "max_age_hours"]
 # A term is looked up by this many of its first characters, and then compared in full.
 _INDEXED_CHARACTERS = 4
 
@@ -22,9 +23,10 @@ def audit_under_rules(records: DataFrame, rule_table: DataFrame) -> DataFrame:
     """The audit counts per rule and hospital. Rules apply independently of each other."""
     matches = materialize(_rules_per_product(records, rule_table))
     aged = with_evidence_age(records)
-    judged = join_lookup(aged, matches, ["product"], "inner", spread_by=["patient_id", "history"])
-    flags = judge(*map(F.col, _CRITERION))
-    return judged.groupBy("rule_id", "rule_set", "hospital").agg(
+    paired = join_lookup(aged, matches, ["product"], "inner", spread_by=["patient_id", "history"])
+    valued = paired.withColumn("lab_value", first_value(F.col("history"), F.col("pattern")))
+    flags = judge(F.col("lab"), F.col("lab_value"), *map(F.col, _LIMITS))
+    return valued.groupBy("rule_id", "rule_set", "hospital").agg(
         *(F.count_if(applies).alias(flag) for flag, applies in flags.items()),
         F.count("*").alias("total"),
     )
@@ -50,6 +52,7 @@ def _rules_per_product(records: DataFrame, rule_table: DataFrame) -> DataFrame:
     return (
         join_lookup(fragments, terms, ["fragment"], "inner", spread_by=["product"])
         .where(product.contains(F.col("term")))
-        .select(product, "rule_id", "rule_set", *_CRITERION)
+        .select(product, "rule_id", "rule_set", "lab", *_LIMITS)
         .distinct()
+        .withColumn("pattern", value_pattern(F.col("lab")))
     )

@@ -91,7 +91,7 @@ def extraction_gaps(records: DataFrame, rules: AuditRules = DEFAULT_RULES) -> Da
         # The first result, together with a letter just before it and a decimal comma just after.
         in_context = f"[A-Za-z]?{re.escape(lab)}{SEPARATOR}{VALUE}(?:,[0-9])?"
         may_have_value = history.contains(lab + SEPARATOR)
-        values = F.regexp_count(history, F.lit(value_pattern(lab)))
+        values = F.regexp_count(history, value_pattern(lab))
         return F.struct(
             F.lit(lab).alias("lab"),
             history.contains(lab).alias("mentioned"),

@@ -1,20 +1,20 @@
 """Following single patients through time.
 
 A hospital's placeholder for unidentified patients can hold a large share of its records. So each
-job first reduces a patient to one row per second and then uses the bucketed sequence operators.
+job first adds up a patient's rows by time, and no window runs over the records themselves.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyward.functions.labs import SEPARATOR, all_results, dated_passages
 from tallyward.functions.text import any_of
-from tallyward.functions.times import HOUR, read_day_first, seconds_between
-from tallyward.operators.sequences import join_latest_before, number_runs, trailing_total, week_of
+from tallyward.functions.times import HOUR, epoch_seconds, read_day_first, seconds_between
+from tallyward.operators.sequences import join_latest_before, trailing_total
 from tallyward.transfusions.findings import (
     PATIENT,
     by_class,
@@ -86,35 +86,39 @@ def judge_by_latest_lab(records: DataFrame, rules: AuditRules = DEFAULT_RULES) -
 def episodes(
     records: DataFrame, rules: AuditRules = DEFAULT_RULES, gap_hours: int = 24
 ) -> DataFrame:
-    """Group each patient's units into episodes, which end after more than ``gap_hours`` of rest."""
-
-    def is_long_gap(previous: Column, current: Column) -> Column:
-        return seconds_between(previous, current) > gap_hours * HOUR
+    """Group each patient's units into episodes, which end after more than ``gap_hours`` of rest.
 
+    Units within one slot of that length always share an episode. So they are added up per slot, and
+    the window over a patient sees one row per slot however many units there are.
+    """
+    gap = gap_hours * HOUR
     flagged = any_of(
         each.covers(F.col("product")) & any_of(class_flags(each, rules).values())
         for each in rules.classes
     )
-    issues = (
+    slots = (
         with_evidence_age(records)
         .dropna(subset=["patient_id", "issued_at"])
-        .groupBy(*PATIENT, "issued_at")
-        .agg(F.count("*").alias("units"), F.count_if(flagged).alias("flagged_units"))
-    )
-    numbered = number_runs(
-        issues,
-        PATIENT,
-        bucket=week_of(F.col("issued_at")),
-        order="issued_at",
-        value="issued_at",
-        breaks=is_long_gap,
-        name="episode_no",
+        .groupBy(*PATIENT, F.floor(epoch_seconds(F.col("issued_at")) / gap).alias("slot"))
+        .agg(
+            F.min("issued_at").alias("first_issue"),
+            F.max("issued_at").alias("last_issue"),
+            F.count("*").alias("units"),
+            F.count_if(flagged).alias("flagged_units"),
+        )
     )
-    return numbered.groupBy(*PATIENT, "episode_no").agg(
-        F.min("issued_at").alias("started_at"),
-        F.max("issued_at").alias("ended_at"),
-        F.sum("units").alias("units"),
-        F.sum("flagged_units").alias("flagged_units"),
+    in_time = Window.partitionBy(*PATIENT).orderBy("slot")
+    rest = seconds_between(F.lag("last_issue").over(in_time), F.col("first_issue"))
+    return (
+        slots.withColumn("after_rest", rest > gap)
+        .withColumn("episode_no", F.count_if("after_rest").over(in_time) + 1)
+        .groupBy(*PATIENT, "episode_no")
+        .agg(
+            F.min("first_issue").alias("started_at"),
+            F.max("last_issue").alias("ended_at"),
+            F.sum("units").alias("units"),
+            F.sum("flagged_units").alias("flagged_units"),
+        )
     )
 
 

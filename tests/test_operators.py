@@ -217,7 +217,7 @@ def test_key_ranges_are_balanced_despite_gaps(spark, count, offset):
 
 
 def test_heavy_hitters_survive_a_long_tail(spark, configure):
-    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "700"})
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "14"})
     rows = [("big", f"rare {n}") for n in range(8100)] + [("big", "borderline")] * 500
     rows += [("big", "heavy")] * 1000 + [("big", "light")] * 400 + [("small", "only"), (None, "x")]
     random.Random(5).shuffle(rows)
