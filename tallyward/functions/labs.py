@@ -14,9 +14,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # What stands between a lab's name and its value, the value itself, and text shaped like a time.
+# A stamp is tried only at the first digit of a run, which keeps the search linear.
 SEPARATOR = " = "
 VALUE = r"\d++(?:\.\d++)?+"
-TIME_STAMP = r"(?<!\d)\d++\.\d++\.\d++ \d++:\d++"
+TIME_STAMP = r"\d(?<!\d\d)\d*+\.\d++\.\d++ \d++:\d++"
 
 
 def value_pattern(lab: str | Column) -> Column:

@@ -10,8 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyward.invoices.rules import DEFAULT_RULES, InvoiceRules
-from tallyward.models.storage import load_model, save_model
-from tallyward.workspace import materialize
+from tallyward.models.storage import load_model, save_model, training_table
 
 _UNKNOWN = -1.0
 
@@ -46,7 +45,7 @@ def train_category_model(
         ),
         IndexToString(inputCol="prediction", outputCol="suggested_category", labels=labels),
     ]
-    model = Pipeline(stages=stages).fit(materialize(counts.unionByName(prior).hint("rebalance")))
+    model = Pipeline(stages=stages).fit(training_table(counts.unionByName(prior)))
     save_model(lines.sparkSession, model, model_folder)
 
 

@@ -9,8 +9,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyward.models.storage import load_model, save_model
-from tallyward.workspace import materialize
+from tallyward.models.storage import load_model, save_model, training_table
 
 _PREDICTORS = ["hospital", "ward", "product_class", "shift", "is_weekend"]
 _HASHED_FEATURES = 2**15
@@ -35,7 +34,7 @@ def train_risk_model(findings: DataFrame, model_folder: str) -> None:
     prior = findings.sparkSession.range(2).select(
         F.col("id").cast("double").alias("label"), F.lit(1).alias("count")
     )
-    cells = materialize(counts.unionByName(prior, allowMissingColumns=True).hint("rebalance"))
+    cells = training_table(counts.unionByName(prior, allowMissingColumns=True))
     records = cells.agg(F.sum("count")).first()[0]
     hasher = FeatureHasher(
         inputCols=_PREDICTORS, outputCol="features", numFeatures=_HASHED_FEATURES

@@ -1,11 +1,17 @@
-"""Keeping fitted models, so that later rows can be scored without learning again."""
+"""Keeping training rows, and fitted models with which later rows can be scored."""
 
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tallyward.sources.versions import published, replacing
+from tallyward.workspace import materialize
+
+
+def training_table(examples: DataFrame) -> DataFrame:
+    """Store what a fit passes over many times, sorted so that the input's order plays no part."""
+    return materialize(examples.orderBy(*examples.columns))
 
 
 def save_model(spark: SparkSession, model: PipelineModel, folder: str) -> None:

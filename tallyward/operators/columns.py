@@ -20,6 +20,13 @@ def require_columns(rows: DataFrame, names: Iterable[str], what: str) -> None:
         raise MissingColumnsError(f"{what} lack required columns: {', '.join(missing)}")
 
 
+def require_unused(rows: DataFrame, names: Iterable[str]) -> None:
+    """Raise if adding columns of these names would overwrite some of ``rows``."""
+    taken = sorted({name.lower() for name in rows.columns} & set(names))
+    if taken:
+        raise ValueError(f"rename these columns, whose names are needed: {', '.join(taken)}")
+
+
 def named(name: str) -> Column:
     """The column with exactly this name, even if the name holds dots or backticks."""
     return F.col("`" + name.replace("`", "``") + "`")

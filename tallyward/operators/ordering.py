@@ -12,6 +12,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyward.operators.columns import named, require_unused
 from tallyward.operators.joins import attach_groups
 from tallyward.workspace import materialize
 
@@ -21,6 +22,8 @@ Order = Sequence[Column | str]
 SLICE = "_slice"
 PLACE = "_place"
 
+PAGE_COLUMNS = ("page_no", "row_in_page", "page_name")
+
 # A slice that ends within this many rows is cheaper to find as a top-k than by a full sort.
 TOP_K_ROWS = 10_000
 
@@ -40,6 +43,7 @@ def sorted_slices(rows: DataFrame, order: Order) -> DataFrame:
 
 
 def _numbered(rows: DataFrame, order: Order, name: str) -> tuple[DataFrame, int]:
+    require_unused(rows, [name, SLICE, PLACE])
     slices = sorted_slices(rows, order)
     # One count per shuffle partition, however many rows there are.
     sizes = dict(slices.groupBy(SLICE).count().collect())
@@ -90,6 +94,7 @@ def paginate(rows: DataFrame, order: Order, page_size: int) -> Pages:
     """Cut the ordered table into consecutive pages, of which only the last may be short."""
     if page_size < 1:
         raise ValueError(f"a page needs room for at least one row, not {page_size}")
+    require_unused(rows, PAGE_COLUMNS)
     numbered, row_count = _numbered(rows, order, "_row_no")
     page_count = max(1, -(-row_count // page_size))
     page_no = page_number(F.col("_row_no"), page_size)
@@ -107,10 +112,11 @@ def slice_rows(rows: DataFrame, order: Order, skip: int, take: int) -> DataFrame
     """Skip the first rows in ``order`` and keep the next, with their ``row_no`` in the whole."""
     if skip < 0 or take < 0:
         raise ValueError("the numbers of rows to skip and to take cannot be negative")
+    require_unused(rows, ["row_no"])
     if skip + take <= TOP_K_ROWS:
         leading = rows.orderBy(*order).limit(skip + take).coalesce(1).sortWithinPartitions(*order)
         numbered = leading.withColumn("row_no", F.monotonically_increasing_id() + 1)
     else:
         numbered = number_rows(rows, order)
     wanted = numbered.where(F.col("row_no").between(skip + 1, skip + take))
-    return wanted.select("row_no", *rows.columns)
+    return wanted.select("row_no", *map(named, rows.columns))

@@ -122,12 +122,14 @@ class StoredTable:
             self._merge_patches()
 
     def _merge_appends(self) -> None:
-        """Merge the smaller half of the base, so that a row is rewritten only a few times ever."""
+        """Merge small folders so that each at least doubles, which bounds a row's rewrites."""
         version, contents = self.folder.new_version(), self._contents()
-        by_size = sorted(contents.base, key=lambda name: self._size([name]))
-        half = len(by_size) // 2 + 1
-        merged = self._scan(contents, by_size[:half]).select(*contents.columns)
-        self._store(merged, version, replace(contents, base=[*by_size[half:], version]), None)
+        sizes, names = zip(*sorted((self._size([name]), name) for name in contents.base))
+        doubling = [i + 1 for i, size in enumerate(sizes) if i and size <= sum(sizes[:i])]
+        if doubling:
+            count = max(doubling)
+            merged = self._scan(contents, names[:count]).select(*contents.columns)
+            self._store(merged, version, replace(contents, base=[*names[count:], version]), None)
 
     def _merge_patches(self) -> None:
         """Merge the patches into one, or into the base if they are large enough to pay for it."""

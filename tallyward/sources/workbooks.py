@@ -21,6 +21,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tallyward.functions.text import file_safe
 from tallyward.operators.columns import named
 from tallyward.operators.ordering import (
+    PAGE_COLUMNS,
     Order,
     Pages,
     number_within,
@@ -49,6 +50,7 @@ MANIFEST_FOLDER = "manifest"
 # A spreadsheet keeps 15 digits of a number, so longer whole numbers are written as text.
 _LARGEST_NUMBER_CELL = 10**15 - 1
 _ROWS_PER_BATCH = 5_000
+_EMPTY_CELL = None, TEXT
 
 _DECODED_ROWS = pa.schema(
     {
@@ -72,7 +74,7 @@ def read_first_sheets(files: DataFrame) -> DataFrame:
     Every file gives a row with ``row_no`` 1, which holds its header or the ``error`` that kept it
     from being read. Its non-empty data rows follow with ``row_no`` from 2, their ``sheet_row`` and
     their cells' ``texts`` and ``kinds``. All rows repeat the file's ``header``, ``size_bytes`` and
-    number of ``data_rows``, and have one cell per header entry.
+    number of ``data_rows``, and have one cell per header entry. Wholly empty columns are left out.
     """
     content = F.when(F.col("file_name").endswith(SUFFIX), F.col("file_bytes"))
     size = F.octet_length("file_bytes")
@@ -96,14 +98,14 @@ def _decode_file(name: str, size: int, content: bytes | None) -> Iterator[tuple]
     except Exception as failure:
         # Damage shows up as almost any exception of the ZIP and XML readers.
         error = f"{type(failure).__name__}: {failure}"
-    width = max((len(texts) for _, texts, _ in rows), default=0)
-    first = next((row for row in rows if row[0] == 1), (1, [], []))
-    data = [row for row in rows if row[0] > 1]
-    header = first[1] + [None] * (width - len(first[1]))
-    for row_no, (sheet_row, texts, kinds) in enumerate([first, *data], start=1):
-        missing = width - len(texts)
-        cells = texts + [None] * missing, kinds + [TEXT] * missing
-        yield name, size, error, header, len(data), row_no, sheet_row, *cells
+    columns = sorted({column for _, cells in rows for column in cells})
+    titles = next((cells for number, cells in rows if number == 1), {})
+    header = [titles.get(column, _EMPTY_CELL)[0] for column in columns]
+    data = [(number, cells) for number, cells in rows if number > 1]
+    for row_no, (sheet_row, cells) in enumerate([(1, titles), *data], start=1):
+        filled = [cells.get(column, _EMPTY_CELL) for column in columns]
+        texts, kinds = [text for text, _ in filled], [kind for _, kind in filled]
+        yield name, size, error, header, len(data), row_no, sheet_row, texts, kinds
 
 
 def header_row(names: Sequence[str]) -> list[Column]:
@@ -188,7 +190,7 @@ def _runs_of_one_sheet(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[_She
 
 def write_page_workbooks(pages: Pages, folder: str) -> DataFrame:
     """Write every page as a workbook of one sheet, and return the manifest."""
-    content = pages.rows.drop("page_no", "row_in_page", "page_name").schema
+    content = pages.rows.drop(*PAGE_COLUMNS).schema
     data = pages.rows.select("page_no", *data_row(F.col("row_in_page"), content))
     page_numbers = pages.rows.sparkSession.range(1, pages.count + 1, numPartitions=1)
     headers = page_numbers.select(F.col("id").alias("page_no"), *header_row(content.names))

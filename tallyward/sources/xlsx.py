@@ -27,7 +27,7 @@ TEXT, NUMBER, BOOLEAN, DATE, TIME = range(5)
 MAX_ROWS = 1_048_576
 MAX_COLUMNS = 16_384
 
-SheetRow = tuple[int, list[str | None], list[int]]
+SheetRow = tuple[int, dict[int, tuple[str, int]]]
 
 # The built-in number formats that show a date or a time.
 _DATE_FORMAT_IDS = {*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59)}
@@ -66,7 +66,7 @@ _PLAIN_ZIP_BYTES = 64 * 2**20
 
 
 def read_first_sheet(content: bytes) -> list[SheetRow]:
-    """The first tab's rows that have a value: their number in the sheet, texts and kinds."""
+    """The first tab's rows that have a value: their number, and their cells by column from 0."""
     with zipfile.ZipFile(io.BytesIO(content)) as archive:
         if damaged := archive.testzip():
             raise ValueError(f"{damaged} is damaged")
@@ -95,8 +95,7 @@ def read_first_sheet(content: bytes) -> list[SheetRow]:
             if not 0 < number <= MAX_ROWS or max(cells, default=0) >= MAX_COLUMNS:
                 raise ValueError(f"row {number} reaches outside the sheet")
             if cells:
-                texts, kinds = zip(*(cells.get(i, (None, TEXT)) for i in range(max(cells) + 1)))
-                rows.append((number, list(texts), list(kinds)))
+                rows.append((number, cells))
         return rows
 
 
@@ -206,12 +205,12 @@ def _cell_contents(texts: pa.Array, kinds: np.ndarray) -> pa.Array:
     escaped = [_NEEDS_ESCAPE.sub(_escape, text) for text in texts.filter(risky).to_pylist()]
     texts = pc.replace_with_mask(texts, risky, pa.array(escaped, "string"))
 
-    is_date = (kinds >= DATE) & texts.is_valid().to_numpy(zero_copy_only=False)
+    since_1900 = pc.greater_equal(texts, "1900").fill_null(False)
+    is_date = (kinds >= DATE) & since_1900.to_numpy(zero_copy_only=False)
     moments = texts.filter(is_date).cast(pa.timestamp("us")).to_numpy()
     days = (moments - np.datetime64("1899-12-30")) / np.timedelta64(1, "D")
-    days -= days < 61
-    is_date[is_date] = days >= 1
-    texts = pc.replace_with_mask(texts, is_date, pa.array(days[days >= 1]).cast("string"))
+    days -= moments < np.datetime64("1900-03-01")
+    texts = pc.replace_with_mask(texts, is_date, pa.array(days).cast("string"))
 
     kinds = np.where((kinds >= DATE) & ~is_date, TEXT, kinds)
     openings, closings = (pa.array(tags).take(kinds) for tags in (_CELL_OPENINGS, _CELL_CLOSINGS))

@@ -1,17 +1,22 @@
 """Reading and writing workbooks. All sheets, sound or damaged, are made up for these tests."""
 
+import io
 import zipfile
 from datetime import date, datetime
 from decimal import Decimal
 
+import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tallyward.plans.audit_reports import load_workbooks
 from tallyward.plans.exports import export_workbooks
 from tallyward.sources import xlsx
+from tallyward.sources.filesystem import SharedPath, task_output
 from tallyward.sources.versions import published
-from tallyward.sources.workbooks import write_group_workbooks
+from tallyward.sources.workbooks import read_first_sheets, write_group_workbooks
 from tallyward.transfusions.queries import workbook_folder_inventory
 from tests.brute_force import workbook_contents
 from tests.made_up import AWKWARD_TEXTS, workbook
@@ -22,6 +27,7 @@ STYLES = (
     '<numFmt numFmtId="165" formatCode="[Red]0 &quot;days&quot;"/></numFmts>'
     '<cellXfs><xf/><xf numFmtId="22"/><xf numFmtId="164"/><xf numFmtId="165"/></cellXfs>'
 )
+FRAGMENTS = st.text(min_size=1) | st.sampled_from(["_", "_x", "x", "005F", "000D", "\r", "\0", "&"])
 STRINGS = "<si><r><t>Eri</t></r><r><rPr/><t>trosit </t></r><rPh><t>hint</t></rPh></si><si><t/></si>"
 
 
@@ -44,14 +50,48 @@ STRINGS = "<si><r><t>Eri</t></r><r><rPr/><t>trosit </t></r><rPh><t>hint</t></rPh
 )
 def test_cells_are_decoded(cell, text, kind):
     rows = f'<row r="2"><c t="s"><v>1</v></c></row><row r="7"><c r="AB7" {cell}</c></row>'
-    [(number, texts, kinds)] = xlsx.read_first_sheet(workbook(rows, STRINGS, STYLES))
-    assert (number, texts, kinds[-1]) == (7, [None] * 27 + [text], kind)
+    assert xlsx.read_first_sheet(workbook(rows, STRINGS, STYLES)) == [(7, {27: (text, kind)})]
 
 
 def test_the_1904_date_system_is_honoured():
     rows, setting = '<row><c s="1"><v>1.5</v></c></row>', '<workbookPr date1904="1"/>'
-    [(_, texts, _)] = xlsx.read_first_sheet(workbook(rows, "", STYLES, setting))
-    assert texts == ["1904-01-02 12:00:00"]
+    [(_, cells)] = xlsx.read_first_sheet(workbook(rows, "", STYLES, setting))
+    assert cells == {0: ("1904-01-02 12:00:00", xlsx.TIME)}
+
+
+@settings(database=None, deadline=None, derandomize=True, max_examples=300)
+@given(st.lists(st.lists(FRAGMENTS, min_size=1).map("".join), min_size=1, max_size=30))
+def test_any_text_survives_writing_and_reading(texts):
+    row = xlsx.rows_xml(pa.array([1]), pa.array([texts]), pa.array([[xlsx.TEXT] * len(texts)]))
+    content = io.BytesIO()
+    xlsx.write_workbook(content, [("sheet", iter([row[0].as_py().encode()]))])
+    [(_, cells)] = xlsx.read_first_sheet(content.getvalue())
+    assert [text for text, _ in cells.values()] == texts
+
+
+def test_a_stray_cell_in_the_last_column_does_not_widen_every_row(spark):
+    rows = '<row><c><v>1</v></c></row><row><c r="XFD2"><v>2</v></c></row>'
+    files = spark.createDataFrame([("a.xlsx", workbook(rows))], ["file_name", "file_bytes"])
+    assert_same_rows(read_first_sheets(files).select("texts"), [(["1", None],), ([None, "2"],)])
+
+
+def test_a_repeated_task_leaves_one_whole_file(spark, tmp_path):
+    folder = str(SharedPath(spark, tmp_path))
+    with pytest.raises(SystemExit), task_output(folder, "report.xlsx") as stream:
+        stream.write(b"half")
+        raise SystemExit
+    assert not list(tmp_path.glob("*.xlsx"))
+    for _ in range(2):
+        with task_output(folder, "report.xlsx") as stream:
+            stream.write(b"whole")
+    assert [file.read_bytes() for file in tmp_path.glob("*.xlsx")] == [b"whole"]
+
+
+def test_an_export_refuses_to_overwrite_a_column_or_overfill_a_sheet(spark, tmp_path):
+    with pytest.raises(ValueError, match="page_no"):
+        export_workbooks(spark, spark.range(3).toDF("PAGE_NO"), ["PAGE_NO"], tmp_path)
+    with pytest.raises(ValueError, match="1048575"):
+        export_workbooks(spark, spark.range(3), ["id"], tmp_path, page_size=2**20)
 
 
 def test_every_file_gets_a_status(spark, data_dir):
@@ -128,4 +168,4 @@ def test_a_sheet_beyond_the_plain_zip_limit_is_still_whole(tmp_path, monkeypatch
         xlsx.write_workbook(stream, [("long", pieces)])
     assert zipfile.ZipFile(tmp_path / "long.xlsx").testzip() is None
     rows = xlsx.read_first_sheet((tmp_path / "long.xlsx").read_bytes())
-    assert [texts for _, texts, _ in rows] == [[str(n)] for n in range(1, 51)]
+    assert rows == [(n, {0: (str(n), xlsx.NUMBER)}) for n in range(1, 51)]
