@@ -14,8 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyward.functions.numbers import AMOUNT, ratio, sum_if_any
-from tallyward.invoices.lines import SESSION
+from tallyward.functions.numbers import AMOUNT, ratio, sum_if_any, total
+from tallyward.invoices.lines import SESSION, session_no
 from tallyward.operators.joins import attach_groups
 from tallyward.operators.ordering import number_rows
 
@@ -65,6 +65,24 @@ def session_ratios(lines: DataFrame) -> DataFrame:
     )
 
 
+def ambiguous_session_numbers(lines: DataFrame) -> DataFrame:
+    """The session numbers that stand for several sessions, such as ``1`` + ``23``, ``12`` + ``3``.
+
+    Allocation keeps such sessions apart, but a report that groups by the number would mix them.
+    """
+    return (
+        lines.groupBy(*SESSION)
+        .agg(F.count("*").alias("lines"), F.sum("amount").alias("amount"))
+        .groupBy(session_no().alias("session_no"))
+        .agg(
+            F.count("*").alias("sessions"),
+            F.sum("lines").alias("lines"),
+            total("amount").alias("revenue"),
+        )
+        .where(F.col("sessions") > 1)
+    )
+
+
 def unbundle(lines: DataFrame) -> DataFrame:
     """Every line with its session's ``ratio`` and its ``allocated_revenue``.
 

@@ -35,6 +35,11 @@ def session_bundle_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
     return allocation.session_ratios(prepared_lines(spark, data_dir))
 
 
+def session_number_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The session numbers that different sessions share, and the revenue booked under them."""
+    return allocation.ambiguous_session_numbers(prepared_lines(spark, data_dir))
+
+
 def invoice_unbundle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line with its share of its session's bundle revenue."""
     return allocation.unbundle(prepared_lines(spark, data_dir))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import operator
 import re
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -11,8 +12,9 @@ from pyspark.sql import functions as F
 
 from tallyward.functions.labs import SEPARATOR, VALUE, first_time_stamp, value_pattern
 from tallyward.functions.text import any_of, fold_case, is_blank, labels_that_apply
-from tallyward.functions.times import read_day_first, read_time
+from tallyward.functions.times import DAY, month_of, read_day_first, read_time, seconds_between
 from tallyward.operators.similarity import near_names
+from tallyward.transfusions.findings import with_issue_time
 from tallyward.transfusions.rules import DEFAULT_RULES, AuditRules
 from tallyward.workspace import materialize
 
@@ -37,6 +39,28 @@ def check_records(records: DataFrame) -> DataFrame:
     )
 
 
+def delivery_delays(records: DataFrame, days: Sequence[int] = (1, 7, 30)) -> DataFrame:
+    """Per hospital, how long after issue its records arrive, and so when a month can be closed.
+
+    Records with an unreadable issue time are left out. ``after_month_end`` counts those that
+    restate the audit of an earlier month.
+    """
+    issued, received = F.col("issued_at"), F.col("received_at")
+    delay = seconds_between(issued, received)
+    return (
+        with_issue_time(records)
+        .groupBy("hospital")
+        .agg(
+            F.count(delay).alias("records"),
+            F.count_if(delay < 0).alias("before_issue"),
+            *(F.count_if(delay > limit * DAY).alias(f"over_{limit}d") for limit in days),
+            F.count_if(month_of(received) > month_of(issued)).alias("after_month_end"),
+            (F.max(delay) / DAY).alias("longest_days"),
+        )
+        .where(F.col("records") > 0)
+    )
+
+
 def class_coverage(records: DataFrame, rules: AuditRules = DEFAULT_RULES) -> DataFrame:
     """The classes of each product name. One in no class is missed, one in several counted twice."""
     covered = {each.name: each.covers(F.col("product")) for each in rules.classes}

@@ -96,6 +96,11 @@ def peak_red_cell_use(spark: SparkSession, data_dir: str) -> DataFrame:
     return timelines.peak_use(records(spark, data_dir))
 
 
+def hospital_delivery_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late each hospital's records reach the audit."""
+    return quality.delivery_delays(records(spark, data_dir))
+
+
 def product_class_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which product names fall in no audit class, and which in several."""
     return quality.class_coverage(records(spark, data_dir))

@@ -1,5 +1,7 @@
 """Every ready-made query that SQL can state gives what its SQL gives."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tallyward.cli import ready_made_queries
@@ -9,5 +11,11 @@ QUERIES = {name: query for name, query in ready_made_queries().items() if name i
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_equals_its_statement(spark, data_dir, name):
-    assert_matches_statement(QUERIES[name](spark, data_dir), name, data_dir)
+def test_query_equals_its_statement(spark, odd_dir, usual_dir, name):
+    def check(data_dir):
+        assert_matches_statement(QUERIES[name](spark, data_dir), name, data_dir)
+
+    with ThreadPoolExecutor() as side_by_side:
+        on_odd_tables = side_by_side.submit(check, odd_dir)
+        check(usual_dir)
+        on_odd_tables.result()
