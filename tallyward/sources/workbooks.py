@@ -1,18 +1,20 @@
-"""Reading and writing many workbooks at once, one file per task.
+"""Reading and writing many workbooks at once.
 
-A workbook cannot be split, but the format bounds a sheet at about a million rows, and the writers
-bound the sheets in a file. So no task's share grows with the data.
+A workbook is read by one task, which the format bounds at about a million rows. For writing, rows
+are encoded and compressed wherever they lie, and a file's task only strings the pieces together.
 """
 
 from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
+from functools import partial
 from itertools import groupby, islice, pairwise
-from typing import NamedTuple
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -37,6 +39,8 @@ from tallyward.sources.xlsx import (
     NUMBER,
     TEXT,
     TIME,
+    Piece,
+    compress,
     read_first_sheet,
     rows_xml,
     write_workbook,
@@ -65,6 +69,12 @@ _DECODED_ROWS = pa.schema(
         "kinds": pa.list_(pa.int8()),
     }
 )
+_SHEET = ("file_name", "sheet_no", "sheet_name")
+_sheet_of = itemgetter(*_SHEET)
+_PIECES = (
+    "file_name string, sheet_no bigint, sheet_name string, first_row bigint, rows bigint, "
+    "deflated binary, size bigint, checksum bigint"
+)
 _MANIFEST = "file_name string, sheet_no bigint, sheet_name string, data_rows bigint"
 
 
@@ -141,51 +151,57 @@ def write_sheets(sheet_rows: DataFrame, folder: str) -> DataFrame:
     """Write workbooks into ``folder`` and return the stored manifest, one row per sheet.
 
     ``sheet_rows`` has ``file_name``, ``sheet_no``, ``sheet_name``, ``row_no`` (1 for the header,
-    which every sheet must have), ``texts`` and ``kinds``.
+    which every sheet must have), ``texts`` and ``kinds``. They may come in any order, but only rows
+    that follow each other are compressed together.
     """
     spark = sheet_rows.sparkSession
     target = str(SharedPath(spark, folder))
-
-    def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        written = Counter()
-
-        def counted(runs: Iterable[tuple[_Sheet, list[bytes]]]) -> Iterator[bytes]:
-            for sheet, rows in runs:
-                written[sheet] += len(rows)
-                yield b"".join(rows)
-
-        for name, runs in groupby(_runs_of_one_sheet(batches), lambda run: run[0].file_name):
-            sheets = groupby(runs, lambda run: run[0])
-            with task_output(target, name) as stream:
-                write_workbook(stream, ((sheet.sheet_name, counted(own)) for sheet, own in sheets))
-        if written:
-            yield pa.RecordBatch.from_pylist(
-                [{**sheet._asdict(), "data_rows": rows - 1} for sheet, rows in written.items()]
-            )
-
     (
-        sheet_rows.select(*_Sheet._fields, "row_no", "texts", F.col("kinds").cast("array<tinyint>"))
+        sheet_rows.select(*_SHEET, "row_no", "texts", F.col("kinds").cast("array<tinyint>"))
+        .mapInArrow(_encode_rows, _PIECES)
         .repartition("file_name")
-        .sortWithinPartitions("file_name", "sheet_no", "row_no")
-        .mapInArrow(write_files, _MANIFEST)
+        .sortWithinPartitions("file_name", "sheet_no", "first_row")
+        .mapInArrow(partial(_assemble_files, target), _MANIFEST)
         .write.parquet(f"{target}/{MANIFEST_FOLDER}")
     )
     return spark.read.schema(_MANIFEST).parquet(f"{target}/{MANIFEST_FOLDER}")
 
 
-class _Sheet(NamedTuple):
-    file_name: str
-    sheet_no: int
-    sheet_name: str
-
-
-def _runs_of_one_sheet(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[_Sheet, list[bytes]]]:
-    """The XML of sorted rows, cut at every header row."""
-    for batch in batches:
-        rows = rows_xml(batch["row_no"], batch["texts"], batch["kinds"]).cast("binary").to_pylist()
-        headers = np.flatnonzero(batch["row_no"].to_numpy() == 1).tolist()
-        for start, end in pairwise(sorted({0, *headers, batch.num_rows})):
-            yield _Sheet(*(batch[name][start].as_py() for name in _Sheet._fields)), rows[start:end]
+def _encode_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One compressed piece for each run of consecutive rows of a sheet."""
+    for batch in filter(len, batches):
+        xml = rows_xml(batch["row_no"], batch["texts"], batch["kinds"]).cast("binary").to_pylist()
+        is_break = np.diff(batch["row_no"].to_numpy()) != 1
+        for name in _SHEET:
+            is_break |= np.asarray(pc.not_equal(batch[name][1:], batch[name][:-1]))
+        yield pa.RecordBatch.from_pylist(
+            [
+                {name: batch[name][start].as_py() for name in _SHEET}
+                | {"first_row": batch["row_no"][start].as_py(), "rows": end - start}
+                | compress(b"".join(xml[start:end]))._asdict()
+                for start, end in pairwise([0, *np.flatnonzero(is_break) + 1, len(batch)])
+            ]
+        )
+
+
+def _assemble_files(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Write sorted pieces as files, and describe every sheet that was written."""
+    written = Counter()
+
+    def counted(own: Iterable[dict]) -> Iterator[Piece]:
+        for piece in own:
+            written[_sheet_of(piece)] += piece["rows"]
+            yield Piece(*map(piece.get, Piece._fields))
+
+    pieces = (piece for batch in batches for piece in batch.to_pylist())
+    for file_name, in_file in groupby(pieces, itemgetter("file_name")):
+        sheets = ((name, counted(own)) for (_, _, name), own in groupby(in_file, _sheet_of))
+        with task_output(folder, file_name) as stream:
+            write_workbook(stream, sheets)
+    if written:
+        yield pa.RecordBatch.from_pylist(
+            [dict(zip(_SHEET, sheet), data_rows=rows - 1) for sheet, rows in written.items()]
+        )
 
 
 def write_page_workbooks(pages: Pages, folder: str) -> DataFrame:
@@ -232,4 +248,6 @@ def write_group_workbooks(
         F.concat(F.lit("sheet"), sheet_no.cast("string")).alias("sheet_name"),
         F.inline(F.when(place == 1, F.array(header, data)).otherwise(F.array(data))),
     )
-    return write_sheets(numbered, folder)
+    stretch = page_number(F.col("row_no"), _ROWS_PER_BATCH)
+    in_stretches = numbered.repartition("file_name", "sheet_no", stretch)
+    return write_sheets(in_stretches.sortWithinPartitions(*_SHEET, "row_no"), folder)

@@ -10,12 +10,13 @@ import math
 import posixpath
 import re
 import zipfile
+import zlib
 from collections.abc import Iterable, Iterator
 from datetime import datetime, timedelta
 from decimal import Decimal
 from itertools import chain, islice, product
 from string import ascii_uppercase
-from typing import BinaryIO
+from typing import BinaryIO, NamedTuple
 from xml.etree import ElementTree
 from xml.sax.saxutils import quoteattr
 
@@ -61,8 +62,14 @@ _STYLES = (
     '<cellXfs count="3"><xf numFmtId="0"/><xf numFmtId="164" applyNumberFormat="1"/>'
     '<xf numFmtId="165" applyNumberFormat="1"/></cellXfs></styleSheet>'
 )
-# Older readers reject ZIP64, so only sheets that outgrow this many bytes are written with it.
-_PLAIN_ZIP_BYTES = 64 * 2**20
+
+
+class Piece(NamedTuple):
+    """A stretch of sheet XML, compressed on its own so that any task can make it."""
+
+    deflated: bytes
+    size: int
+    checksum: int
 
 
 def read_first_sheet(content: bytes) -> list[SheetRow]:
@@ -221,9 +228,16 @@ def _escape(found: re.Match[str]) -> str:
     return _ENTITIES.get(found[0]) or f"_x{ord(found[0]):04X}_"
 
 
-def write_workbook(stream: BinaryIO, sheets: Iterable[tuple[str, Iterator[bytes]]]) -> None:
-    """Write named sheets, each given as pieces of :func:`rows_xml`, holding little in memory."""
-    with zipfile.ZipFile(stream, "w", zipfile.ZIP_DEFLATED, compresslevel=1) as archive:
+def compress(xml: bytes, is_last: bool = False) -> Piece:
+    """Deflate XML so that the next piece can follow it directly."""
+    deflater = zlib.compressobj(level=1, wbits=-zlib.MAX_WBITS)
+    ending = zlib.Z_FINISH if is_last else zlib.Z_SYNC_FLUSH
+    return Piece(deflater.compress(xml) + deflater.flush(ending), len(xml), zlib.crc32(xml))
+
+
+def write_workbook(stream: BinaryIO, sheets: Iterable[tuple[str, Iterable[Piece]]]) -> None:
+    """Write named sheets, each given as its compressed :func:`rows_xml` in order."""
+    with zipfile.ZipFile(stream, "w", zipfile.ZIP_DEFLATED) as archive:
         parts, tabs = {"styles.xml": "styles"}, ""
         for number, (name, pieces) in enumerate(sheets, start=1):
             parts[f"worksheets/sheet{number}.xml"] = "worksheet"
@@ -248,12 +262,23 @@ def write_workbook(stream: BinaryIO, sheets: Iterable[tuple[str, Iterator[bytes]
         archive.writestr("_rels/.rels", _links_xml({"xl/workbook.xml": "officeDocument"}))
 
 
-def _write_sheet(archive: zipfile.ZipFile, part: str, pieces: Iterator[bytes]) -> None:
-    start = bytearray(f"<worksheet {_MAIN}><sheetData>".encode())
-    while len(start) <= _PLAIN_ZIP_BYTES and (piece := next(pieces, None)):
-        start += piece
-    with archive.open(part, "w", force_zip64=len(start) > _PLAIN_ZIP_BYTES) as sheet:
-        sheet.writelines(chain([start], pieces, [b"</sheetData></worksheet>"]))
+def _write_sheet(archive: zipfile.ZipFile, part: str, rows: Iterable[Piece]) -> None:
+    """Add a member whose content is already compressed, which ``ZipFile`` has no method for."""
+    start, end = f"<worksheet {_MAIN}><sheetData>".encode(), b"</sheetData></worksheet>"
+    pieces = [compress(start), *rows, compress(end, is_last=True)]
+    member = zipfile.ZipInfo(part)
+    member.compress_type, member.CRC = zipfile.ZIP_DEFLATED, 0
+    for piece in pieces:
+        # A CRC is linear: carry the one so far over the piece's length, then add the piece's own.
+        carried = zlib.crc32(bytes(piece.size), member.CRC ^ 0xFFFFFFFF) ^ 0xFFFFFFFF
+        member.CRC = carried ^ piece.checksum
+        member.file_size += piece.size
+        member.compress_size += len(piece.deflated)
+    member.header_offset = archive.fp.tell()
+    for data in (member.FileHeader(), *(piece.deflated for piece in pieces)):
+        archive.fp.write(data)
+    archive.filelist.append(member)
+    archive.start_dir = archive.fp.tell()
 
 
 def _links_xml(parts: dict[str, str]) -> str:

@@ -1,7 +1,6 @@
 """Reading and writing workbooks. All sheets, sound or damaged, are made up for these tests."""
 
 import io
-import zipfile
 from datetime import date, datetime
 from decimal import Decimal
 
@@ -16,7 +15,13 @@ from tallyward.plans.exports import export_workbooks
 from tallyward.sources import xlsx
 from tallyward.sources.filesystem import SharedPath, task_output
 from tallyward.sources.versions import published
-from tallyward.sources.workbooks import read_first_sheets, write_group_workbooks
+from tallyward.sources.workbooks import (
+    data_row,
+    header_row,
+    read_first_sheets,
+    write_group_workbooks,
+    write_sheets,
+)
 from tallyward.transfusions.queries import workbook_folder_inventory
 from tests.brute_force import workbook_contents
 from tests.made_up import AWKWARD_TEXTS, workbook
@@ -64,7 +69,7 @@ def test_the_1904_date_system_is_honoured():
 def test_any_text_survives_writing_and_reading(texts):
     row = xlsx.rows_xml(pa.array([1]), pa.array([texts]), pa.array([[xlsx.TEXT] * len(texts)]))
     content = io.BytesIO()
-    xlsx.write_workbook(content, [("sheet", iter([row[0].as_py().encode()]))])
+    xlsx.write_workbook(content, [("sheet", [xlsx.compress(row[0].as_py().encode())])])
     [(_, cells)] = xlsx.read_first_sheet(content.getvalue())
     assert [text for text, _ in cells.values()] == texts
 
@@ -161,11 +166,21 @@ def test_a_large_group_continues_on_further_sheets_and_files(spark, tmp_path):
     assert sorted(row["data_rows"] for row in manifest.collect()) == [1, 2, 3, 3]
 
 
-def test_a_sheet_beyond_the_plain_zip_limit_is_still_whole(tmp_path, monkeypatch):
-    monkeypatch.setattr(xlsx, "_PLAIN_ZIP_BYTES", 200)
-    pieces = (f'<row r="{n}"><c><v>{n}</v></c></row>'.encode() for n in range(1, 51))
-    with (tmp_path / "long.xlsx").open("wb") as stream:
-        xlsx.write_workbook(stream, [("long", pieces)])
-    assert zipfile.ZipFile(tmp_path / "long.xlsx").testzip() is None
-    rows = xlsx.read_first_sheet((tmp_path / "long.xlsx").read_bytes())
+def test_rows_that_arrive_in_any_order_form_whole_sheets(spark, tmp_path):
+    rows = spark.range(300).withColumn("sheet_no", F.col("id") % 2)
+    content = rows.drop("sheet_no").schema
+    headers = spark.range(2).select(F.col("id").alias("sheet_no"), *header_row(["id"]))
+    data = rows.select("sheet_no", *data_row(F.floor(F.col("id") / 2) + 1, content))
+    names = {"file_name": F.lit("one.xlsx"), "sheet_name": F.col("sheet_no").cast("string")}
+    write_sheets(headers.union(data).withColumns(names).repartition(5, "texts"), tmp_path)
+    tabs = {name: sheet_table(tab) for name, tab in open_workbook(tmp_path / "one.xlsx").items()}
+    assert tabs == {str(n): (["id"], list(zip(range(n, 300, 2)))) for n in range(2)}
+
+
+def test_a_sheet_beyond_the_plain_zip_limit_is_still_whole(monkeypatch):
+    monkeypatch.setattr("zipfile.ZIP64_LIMIT", 1000)
+    pieces = (xlsx.compress(f'<row r="{n}"><c><v>{n}</v></c></row>'.encode()) for n in range(1, 51))
+    content = io.BytesIO()
+    xlsx.write_workbook(content, [("long", pieces)])
+    rows = xlsx.read_first_sheet(content.getvalue())
     assert rows == [(n, {0: (str(n), xlsx.NUMBER)}) for n in range(1, 51)]
