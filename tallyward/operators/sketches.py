@@ -13,7 +13,7 @@ from tallyward.operators.joins import attach_groups
 from tallyward.operators.ordering import number_rows
 
 # A cut point's rank is off by at most one part in this many.
-_RANK_ACCURACY = 10_000
+_RANK_ACCURACY = 2_000
 # Spark's quantile summary holds doubles, which tell whole numbers apart only up to here.
 _LARGEST_EXACT_DOUBLE = 2**53
 # A task counts this many Arrow batches exactly before it folds them into its summary.
@@ -29,7 +29,9 @@ def key_cuts(rows: DataFrame, key: str, parts: int) -> list[int]:
     if parts < 2:
         return []
     shares = [part / parts for part in range(1, parts)]
-    count, low, high, cuts = rows.agg(
+    # One summary per core, rather than one per file split, leaves little for the final merge.
+    keys = rows.select(key).coalesce(max(rows.sparkSession.sparkContext.defaultParallelism, 200))
+    count, low, high, cuts = keys.agg(
         F.count(key), F.min(key), F.max(key), F.percentile_approx(key, shares, _RANK_ACCURACY)
     ).first()
     if count == 0:

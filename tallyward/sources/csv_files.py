@@ -101,13 +101,18 @@ def _pieces_of_large_files(lines: DataFrame) -> DataFrame:
     )
     along = {"bucket": F.col("block"), "order": "line_no"}
     counted = running_total(lines, ["file_name"], **along, value=F.col("quotes"), name="so_far")
-    opens = ((F.col("so_far") - F.col("quotes")) % 2 == 0).cast("int")
-    numbered = running_total(counted, ["file_name"], **along, value=opens, name="piece_no")
-    pieces = materialize(
-        numbered.groupBy("file_name", "piece_no").agg(
-            F.array_join(F.sort_array(F.collect_list(line))["text"], "\n").alias("text")
-        )
+    opens, closes = (F.col("so_far") - F.col("quotes")) % 2 == 0, F.col("so_far") % 2 == 0
+    numbered = materialize(
+        running_total(
+            counted, ["file_name"], **along, value=opens.cast("int"), name="piece_no"
+        ).withColumn("is_whole", opens & closes)
+    )
+    rejoined = (
+        numbered.where(~F.col("is_whole"))
+        .groupBy("file_name", "piece_no")
+        .agg(F.array_join(F.sort_array(F.collect_list(line))["text"], "\n").alias("text"))
     )
+    pieces = numbered.where("is_whole").select(*rejoined.columns).union(rejoined)
     headers = (
         pieces.where(text.rlike(r"[^\r\n]"))
         .groupBy("file_name")

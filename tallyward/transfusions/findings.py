@@ -1,4 +1,4 @@
-"""Judging single transfusions. Everything here works row by row, on tables and streams alike."""
+"""Assessing single transfusions. Everything here works row by row, on tables and streams alike."""
 
 from __future__ import annotations
 
@@ -54,7 +54,7 @@ def is_off_indication(value: Column, below: Limit, above: Limit) -> Column:
     return any_of([value < F.lit(below), value > F.lit(above)])
 
 
-def judge(
+def assess(
     lab: str | Column, value: Column, below: Limit, above: Limit, max_age_hours: Limit
 ) -> dict[str, Column]:
     """The three flags of a record from :func:`with_evidence_age`, given the ``value`` of ``lab``.
@@ -73,11 +73,11 @@ def judge(
 def class_flags(
     product_class: ProductClass, rules: AuditRules, value: Column | None = None
 ) -> dict[str, Column]:
-    """The flags of :func:`judge` for a record of this class; pass ``value`` if already read."""
+    """The flags of :func:`assess` for a record of this class; pass ``value`` if already read."""
     if value is None:
         value = lab_value(F.col("history"), product_class.lab)
     limits = product_class.off_below, product_class.off_above
-    return judge(product_class.lab, value, *limits, rules.max_age_hours)
+    return assess(product_class.lab, value, *limits, rules.max_age_hours)
 
 
 def by_class(values: Mapping[ProductClass, Column | str]) -> Column:
@@ -93,8 +93,8 @@ def findings(records: DataFrame, rules: AuditRules = DEFAULT_RULES) -> DataFrame
     """
     names = [F.when(each.covers(F.col("product")), each.name) for each in rules.classes]
     values = {each: lab_value(F.col("history"), each.lab) for each in rules.classes}
-    judged = {each: class_flags(each, rules, F.col("lab_value")) for each in rules.classes}
-    flags = {flag: by_class({each: own[flag] for each, own in judged.items()}) for flag in FLAGS}
+    assessed = {each: class_flags(each, rules, F.col("lab_value")) for each in rules.classes}
+    flags = {flag: by_class({each: own[flag] for each, own in assessed.items()}) for flag in FLAGS}
     return (
         with_evidence_age(records)
         .withColumn("product_class", F.explode(F.array(*names)))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyward.functions.labs import first_value, value_pattern
 from tallyward.operators.joins import join_lookup
-from tallyward.transfusions.findings import judge, with_evidence_age
+from tallyward.transfusions.findings import assess, with_evidence_age
 from tallyward.workspace import materialize
 
 _LIMITS = ["off_below", "off_above", "max_age_hours"]
@@ -25,7 +25,7 @@ def audit_under_rules(records: DataFrame, rule_table: DataFrame) -> DataFrame:
     aged = with_evidence_age(records)
     paired = join_lookup(aged, matches, ["product"], "inner", spread_by=["patient_id", "history"])
     valued = paired.withColumn("lab_value", first_value(F.col("history"), F.col("pattern")))
-    flags = judge(F.col("lab"), F.col("lab_value"), *map(F.col, _LIMITS))
+    flags = assess(F.col("lab"), F.col("lab_value"), *map(F.col, _LIMITS))
     return valued.groupBy("rule_id", "rule_set", "hospital").agg(
         *(F.count_if(applies).alias(flag) for flag, applies in flags.items()),
         F.count("*").alias("total"),

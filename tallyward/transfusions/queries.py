@@ -13,7 +13,7 @@ from tallyward.transfusions.sampling import review_sample
 
 
 def transfusion_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every transfusion judged by its class: off indication, without evidence, or stale."""
+    """Every transfusion assessed by its class: off indication, without evidence, or stale."""
     unit = [*PATIENT, "ward", "unit_no", "product_class", "issued_at"]
     evidence = ["lab_value", "evidence_at", "age_seconds"]
     return findings(records(spark, data_dir)).select(*unit, *evidence, *FLAGS)
@@ -42,8 +42,8 @@ def audit_by_rule_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The audit counts by region, hospital and ward, with subtotals and a grand total."""
-    judged = transfusion_findings(spark, data_dir)
-    return comparisons.regional_rollup(judged, hospitals(spark, data_dir))
+    assessed = transfusion_findings(spark, data_dir)
+    return comparisons.regional_rollup(assessed, hospitals(spark, data_dir))
 
 
 def monthly_audit_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,8 +82,8 @@ def history_lab_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_lab_before_issue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each transfusion judged by the patient's latest earlier result."""
-    return timelines.judge_by_latest_lab(records(spark, data_dir))
+    """Each transfusion assessed by the patient's latest earlier result."""
+    return timelines.assess_by_latest_lab(records(spark, data_dir))
 
 
 def transfusion_episodes(spark: SparkSession, data_dir: str) -> DataFrame:

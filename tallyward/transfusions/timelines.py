@@ -50,8 +50,8 @@ def lab_readings(records: DataFrame, rules: AuditRules = DEFAULT_RULES) -> DataF
     return results.groupBy(*results.columns).agg(F.count("*").alias("mentions"))
 
 
-def judge_by_latest_lab(records: DataFrame, rules: AuditRules = DEFAULT_RULES) -> DataFrame:
-    """Judge each issue by the patient's latest earlier result, from whichever of their records.
+def assess_by_latest_lab(records: DataFrame, rules: AuditRules = DEFAULT_RULES) -> DataFrame:
+    """Assess each issue by the patient's latest earlier result, from whichever of their records.
 
     Of several values with the same time the lowest counts.
     """

@@ -132,10 +132,10 @@ def test_the_sample_draws_real_candidates_without_replacement(spark, data_dir):
 
 
 def test_the_sample_depends_on_the_seed_but_not_on_row_order(spark, odd_dir):
-    judged = queries.transfusion_findings(spark, odd_dir)
-    sample = Counter(rows_of(review_sample(judged, 5, seed=1)))
-    assert Counter(rows_of(review_sample(judged.repartition(7, "ward"), 5, seed=1))) == sample
-    assert Counter(rows_of(review_sample(judged, 5, seed=2))) != sample
+    assessed = queries.transfusion_findings(spark, odd_dir)
+    sample = Counter(rows_of(review_sample(assessed, 5, seed=1)))
+    assert Counter(rows_of(review_sample(assessed.repartition(7, "ward"), 5, seed=1))) == sample
+    assert Counter(rows_of(review_sample(assessed, 5, seed=2))) != sample
 
 
 def test_repeated_rows_are_as_likely_to_be_drawn_as_any_other(spark):
