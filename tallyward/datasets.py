@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyward.invoices.lines import prepare_lines
 
@@ -30,3 +31,9 @@ def records(spark: SparkSession, data_dir: str) -> DataFrame:
 def hospitals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hospitals that are expected to report."""
     return read_table(spark, data_dir, "hospitals")
+
+
+def hospital_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The files that hospitals sent, in the form in which a folder's files are read."""
+    files = read_table(spark, data_dir, "hospital_files")
+    return files.withColumn("size_bytes", F.octet_length("file_bytes"))

@@ -12,7 +12,7 @@ from tallyward.functions.numbers import total
 from tallyward.functions.times import month_number, month_of
 from tallyward.operators.components import connected_components
 from tallyward.operators.groups import subtotals
-from tallyward.operators.joins import attach_groups, merge_all
+from tallyward.operators.joins import attach_groups
 from tallyward.operators.ordering import PLACE, SLICE, sorted_slices
 from tallyward.operators.sequences import number_runs
 from tallyward.workspace import materialize
@@ -27,14 +27,13 @@ _DAYS_PER_MASK = 62
 
 def fee_payers(lines: DataFrame) -> DataFrame:
     """The customers who were charged the seller fee or the depot fee: how often, and how much."""
-    known = lines.where(F.isnotnull("customerno"))
-    fees = [
-        known.where(f"is_{fee}")
-        .groupBy("customerno")
-        .agg(F.count("*").alias(f"{fee}_lines"), total("amount").alias(f"{fee}_revenue"))
-        for fee in ("seller_fee", "depot_fee")
-    ]
-    return merge_all(fees, ["customerno"]).fillna(0)
+    measures = []
+    for fee in ("seller_fee", "depot_fee"):
+        is_fee = F.col(f"is_{fee}")
+        measures.append(F.count_if(is_fee).alias(f"{fee}_lines"))
+        measures.append(total(F.when(is_fee, F.col("amount"))).alias(f"{fee}_revenue"))
+    is_charged = F.isnotnull("customerno") & (F.col("is_seller_fee") | F.col("is_depot_fee"))
+    return lines.where(is_charged).groupBy("customerno").agg(*measures)
 
 
 def profile_conflicts(

@@ -81,7 +81,7 @@ def write_patient_lists(records: DataFrame, output: str) -> DataFrame:
 
 
 def _decode_once(spark: SparkSession, folder: str) -> DataFrame:
-    files = read_files(spark, folder, (workbooks.SUFFIX, hospital_sheets.LEGACY_SUFFIX))
+    files = read_files(spark, folder, hospital_sheets.WORKBOOK_SUFFIXES)
     return materialize(hospital_sheets.read_sheets(files))
 
 

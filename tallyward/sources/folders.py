@@ -1,4 +1,8 @@
-"""The files of a folder as rows of ``file_name`` and ``file_bytes``."""
+"""The files of a folder as rows of ``file_name``, ``size_bytes`` and ``file_bytes``.
+
+Only files with one of the wanted ``suffixes`` are opened. For the others, and for a file too large
+to fit one value, ``file_bytes`` is null.
+"""
 
 from __future__ import annotations
 
@@ -9,17 +13,19 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyward.functions.text import any_of
 from tallyward.sources.filesystem import SharedPath, task_filesystem
 
 # A file stream forgets, and then skips, files that are this much older than its newest.
 KEEP_FILES_FOR = "36500d"
 
+_LARGEST_VALUE_BYTES = 2 * 10**9
 _BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def read_files(spark: SparkSession, folder: str, suffixes: tuple[str, ...]) -> DataFrame:
     """The files that Spark lists, and every file with one of ``suffixes`` that it does not."""
-    listed = _named(spark.read.format("binaryFile").load(folder))
+    listed = _named(spark.read.format("binaryFile").load(folder), suffixes)
     overlooked = overlooked_files(spark, folder, suffixes)
     return listed if overlooked is None else listed.unionByName(overlooked)
 
@@ -46,10 +52,13 @@ def overlooked_files(
     if not names:
         return None
     wanted = spark.createDataFrame(pa.table({"file_name": names}))
-    return wanted.mapInArrow(fetch, "file_name string, file_bytes binary")
+    fetched = wanted.mapInArrow(fetch, "file_name string, file_bytes binary")
+    return fetched.withColumn("size_bytes", F.octet_length("file_bytes"))
 
 
-def watch_files(spark: SparkSession, folder: str, files_per_batch: int = 10_000) -> DataFrame:
+def watch_files(
+    spark: SparkSession, folder: str, suffixes: tuple[str, ...], files_per_batch: int = 10_000
+) -> DataFrame:
     """The files that appear in a folder, as a stream, however old they are.
 
     Names beginning with ``_`` or ``.`` are not taken up, so that a sender can upload under such a
@@ -58,7 +67,7 @@ def watch_files(spark: SparkSession, folder: str, files_per_batch: int = 10_000)
     """
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILES)
     patient = reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge=KEEP_FILES_FOR)
-    return _named(patient.load(folder))
+    return _named(patient.load(folder), suffixes)
 
 
 def each_file_once(batch: DataFrame) -> DataFrame:
@@ -67,6 +76,11 @@ def each_file_once(batch: DataFrame) -> DataFrame:
     return batch.repartition(tasks, "file_name").dropDuplicates(["file_name"])
 
 
-def _named(files: DataFrame) -> DataFrame:
-    file_name = F.substring_index("path", "/", -1)
-    return files.select(file_name.alias("file_name"), F.col("content").alias("file_bytes"))
+def _named(files: DataFrame, suffixes: tuple[str, ...]) -> DataFrame:
+    """Conditions on ``_metadata`` are applied to the listing, before any file is opened."""
+    has_suffix = any_of(F.col("_metadata.file_name").endswith(suffix) for suffix in suffixes)
+    is_wanted = has_suffix & (F.col("_metadata.file_size") <= _LARGEST_VALUE_BYTES)
+    name = F.substring_index("path", "/", -1).alias("file_name")
+    size = F.col("length").alias("size_bytes")
+    opened = files.where(is_wanted).select(name, size, F.col("content").alias("file_bytes"))
+    return opened.unionByName(files.where(~is_wanted).select(name, size), allowMissingColumns=True)

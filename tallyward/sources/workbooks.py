@@ -79,7 +79,7 @@ _MANIFEST = "file_name string, sheet_no bigint, sheet_name string, data_rows big
 
 
 def read_first_sheets(files: DataFrame) -> DataFrame:
-    """Decode the first tab of every ``.xlsx`` among files given as ``file_name``, ``file_bytes``.
+    """Decode the first tab of every ``.xlsx`` among files as ``sources.folders`` gives them.
 
     Every file gives a row with ``row_no`` 1, which holds its header or the ``error`` that kept it
     from being read. Its non-empty data rows follow with ``row_no`` from 2, their ``sheet_row`` and
@@ -87,8 +87,7 @@ def read_first_sheets(files: DataFrame) -> DataFrame:
     number of ``data_rows``, and have one cell per header entry. Wholly empty columns are left out.
     """
     content = F.when(F.col("file_name").endswith(SUFFIX), F.col("file_bytes"))
-    size = F.octet_length("file_bytes")
-    wanted = files.select("file_name", size.alias("size"), content.alias("content"))
+    wanted = files.select("file_name", "size_bytes", content.alias("content"))
     return wanted.mapInArrow(_decode_files, from_arrow_schema(_DECODED_ROWS))
 
 
@@ -100,9 +99,10 @@ def _decode_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _decode_file(name: str, size: int, content: bytes | None) -> Iterator[tuple]:
-    rows, error = [], None
+    rows, error = [], "the file is too large, or not a workbook"
     try:
-        rows = [] if content is None else read_first_sheet(content)
+        if content is not None:
+            rows, error = read_first_sheet(content), None
     except MemoryError:
         raise
     except Exception as failure:

@@ -12,7 +12,7 @@ from tallyward.invoices.revenue import daily_store_revenue
 from tallyward.invoices.rules import DEFAULT_RULES, InvoiceRules
 from tallyward.operators.joins import keep_matching
 from tallyward.sources.stored import StoredTable
-from tallyward.streaming.jobs import StreamJob, write_once
+from tallyward.streaming.jobs import StreamJob, cached, write_once
 
 
 class LiveDashboard(StreamJob):
@@ -53,8 +53,9 @@ class LiveUnbundledLines(StreamJob):
         needed = lines.select(*UNBUNDLED_COLUMNS, "is_component", "amount")
         write_once(self.received, needed, batch_id)
         touched = self.received.last_appended().select(*SESSION)
-        sessions = keep_matching(self.received.read(), touched, spread_by=["line_id"])
-        self.allocated.upsert(unbundle(sessions))
+        their_lines = keep_matching(self.received.read(), touched, spread_by=["line_id"])
+        with cached(their_lines) as sessions:
+            self.allocated.upsert(unbundle(sessions))
 
     def read(self) -> DataFrame:
         return self.allocated.read()

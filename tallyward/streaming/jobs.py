@@ -101,7 +101,7 @@ def is_new_group() -> Column:
 
 @contextmanager
 def cached(batch: DataFrame) -> Iterator[DataFrame]:
-    """Keep a batch that feeds several writes from being computed for each."""
+    """Keep the rows of a batch that are used several times from being computed each time."""
     try:
         yield batch.persist()
     finally:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyward.functions.text import labels_that_apply
-from tallyward.sources.folders import each_file_once
+from tallyward.sources.folders import each_file_once, watch_files
 from tallyward.sources.stored import StoredTable
 from tallyward.streaming.jobs import StreamJob, cached, is_new_group, with_batch_time, write_once
 from tallyward.transfusions import audit, sheets
@@ -90,8 +90,13 @@ class LiveAlerts(StreamJob):
         return self.log.read()
 
 
+def watch_workbooks(spark: SparkSession, folder: str) -> DataFrame:
+    """The stream of the files that hospitals put into a folder."""
+    return watch_files(spark, folder, sheets.WORKBOOK_SUFFIXES)
+
+
 class WorkbookIntake(StreamJob):
-    """Audits each workbook of a watched folder once. Start it with ``folders.watch_files``."""
+    """Audits each workbook of a watched folder once. Start it with :func:`watch_workbooks`."""
 
     def __init__(self, spark: SparkSession, folder: str, rules: AuditRules = DEFAULT_RULES):
         super().__init__(spark, folder)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyward.datasets import hospitals, read_table, records
+from tallyward.datasets import hospital_files, hospitals, read_table, records
 from tallyward.operators.joins import stack_sources
 from tallyward.transfusions import audit, comparisons, quality, sheets, timelines
 from tallyward.transfusions.findings import FLAGS, PATIENT, findings, with_issue_time
@@ -118,7 +118,7 @@ def lab_extraction_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def combined_hospital_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """One audit of all hospitals with records, whether they report to the table or by workbook."""
-    files = read_table(spark, data_dir, "hospital_files")
+    files = hospital_files(spark, data_dir)
     channels = {
         "table": with_issue_time(records(spark, data_dir)),
         "workbook": sheets.sheet_records(sheets.read_sheets(files)),
@@ -128,5 +128,5 @@ def combined_hospital_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def workbook_folder_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hospitals' files, each with its hospital and whether it can be audited."""
-    files = read_table(spark, data_dir, "hospital_files")
+    files = hospital_files(spark, data_dir)
     return sheets.inventory(sheets.read_sheets(files)).drop("reason")

@@ -19,6 +19,7 @@ HEADERS = {
 }
 REQUIRED_HEADERS = [HEADERS[name] for name in ("patient_id", "product", "issued_at", "history")]
 LEGACY_SUFFIX = ".xls"
+WORKBOOK_SUFFIXES = (SUFFIX, LEGACY_SUFFIX)
 
 
 def read_sheets(files: DataFrame) -> DataFrame:

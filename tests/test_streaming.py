@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tallyward.datasets import hospitals, raw_lines, read_table, records
 from tallyward.invoices.changes import CHANGE_SCHEMA
 from tallyward.invoices.lines import LINE_SCHEMA
-from tallyward.sources.folders import watch_files
 from tallyward.streaming import invoices, transfusions
 from tallyward.streaming.jobs import watch_parquet
 from tallyward.transfusions.findings import RECORD_SCHEMA
@@ -85,7 +84,7 @@ def test_workbooks_are_taken_up_once_even_if_the_oldest_come_last(spark, odd_dir
         for file in delivery:
             (inbox / file["file_name"]).write_bytes(file["file_bytes"])
             os.utime(inbox / file["file_name"], (0, file["modified_at"].timestamp()))
-        job.catch_up(watch_files(spark, str(inbox)))
+        job.catch_up(transfusions.watch_workbooks(spark, str(inbox)))
 
     deliver(files[:-2])
     with stopped_at_commit(job.summary):

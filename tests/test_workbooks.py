@@ -76,7 +76,8 @@ def test_any_text_survives_writing_and_reading(texts):
 
 def test_a_stray_cell_in_the_last_column_does_not_widen_every_row(spark):
     rows = '<row><c><v>1</v></c></row><row><c r="XFD2"><v>2</v></c></row>'
-    files = spark.createDataFrame([("a.xlsx", workbook(rows))], ["file_name", "file_bytes"])
+    columns = ["file_name", "size_bytes", "file_bytes"]
+    files = spark.createDataFrame([("a.xlsx", len(workbook(rows)), workbook(rows))], columns)
     assert_same_rows(read_first_sheets(files).select("texts"), [(["1", None],), ([None, "2"],)])
 
 
@@ -114,6 +115,16 @@ def test_a_folder_loads_as_one_table(spark, data_dir, tmp_path):
     )
 
 
+def test_huge_files_are_listed_without_being_opened(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    for name in ("film.mov", "huge.xlsx"):
+        with (tmp_path / "in" / name).open("wb") as sparse_file:
+            sparse_file.truncate(3 * 10**9)
+    rejected = load_workbooks(spark, str(tmp_path / "in"), tmp_path / "out").quarantine
+    expected = [("ignored", 3 * 10**9), ("unreadable", 3 * 10**9)]
+    assert_same_rows(rejected.select("status", "size_bytes"), expected)
+
+
 def test_pages_hold_every_text_unchanged_and_in_order(spark, tmp_path, configure):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "4"})
     rows = list(enumerate([*AWKWARD_TEXTS, "_x0041\x01", "\ufffe"]))
