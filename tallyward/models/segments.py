@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyward.invoices.rules import DEFAULT_RULES, InvoiceRules
+from tallyward.models.storage import training_table
 from tallyward.workspace import materialize
 
 MIN_REVENUE = 0.0001
@@ -33,10 +34,10 @@ def segment_customers(
     customers = materialize(paying.select("customerno", *shares))
 
     cell = F.array(*(F.round(share, _GRID_DECIMALS) for share in shares))
-    points = customers.groupBy(cell).agg(
-        *(F.avg(share).alias(share) for share in shares), F.count("*").alias("customers")
-    )
-    if customers.isEmpty():
+    means = [F.avg(share).alias(share) for share in shares]
+    cells = customers.groupBy(cell.alias("cell")).agg(*means, F.count("*").alias("customers"))
+    points = training_table(cells)
+    if points.count() < 2:
         return customers.withColumn("segment", F.lit(0))
     vectors = VectorAssembler(inputCols=list(shares), outputCol="features")
     clustering = KMeans(k=segments, seed=seed, weightCol="customers", predictionCol="segment")

@@ -6,11 +6,13 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from tallyward.datasets import prepared_lines
+from tallyward.invoices.dashboard import customer_dashboard
 from tallyward.invoices.lines import LINE_SCHEMA, SESSION, prepare_lines
 from tallyward.models import queries
 from tallyward.models.anomalies import score_sessions
 from tallyward.models.forecast import forecast_revenue
 from tallyward.models.risk import score_risk, train_risk_model
+from tallyward.models.segments import segment_customers
 from tallyward.transfusions.queries import transfusion_findings
 from tests.made_up import line
 from tests.support import assert_same_rows, data_set, rows_of, statement_rows
@@ -33,6 +35,13 @@ def test_shares_count_negative_amounts_as_nothing(spark, odd_dir):
     assert_same_rows(queries.customer_segments(spark, odd_dir).drop("segment"), expected)
 
 
+def test_customers_who_all_buy_alike_form_one_segment(spark):
+    lines = [line(n, customerno=str(n), revenue=str(n)) for n in range(3)]
+    dashboard = customer_dashboard(prepare_lines(spark.createDataFrame(lines, LINE_SCHEMA)))
+    segments = segment_customers(dashboard).select("customerno", "segment")
+    assert_same_rows(segments, [("1", 0), ("2", 0)])
+
+
 def test_risk_ranks_later_transfusions_and_is_calibrated(spark, usual_dir):
     scored = queries.off_indication_risk_model(spark, usual_dir).toPandas()
     issued = [row["issued_at"] for row in statement_rows("transfusion_findings", usual_dir)]
