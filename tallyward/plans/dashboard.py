@@ -101,9 +101,10 @@ def write_store_workbooks(
     """Write one workbook per store, replacing earlier output, and return what each holds."""
     rows = materialize(dashboard)
     with replacing(rows.sparkSession, output) as path:
-        write_group_workbooks(rows, path, "store_code", ["customerno"])
-    return rows.groupBy("store_code").agg(
-        F.count("*").alias("customers"),
+        written = write_group_workbooks(rows, path, "store_code", ["customerno"])
+    stores = rows.groupBy("store_code").agg(
         total(customer_revenue(rules)).alias("revenue"),
         group_file_name(F.col("store_code")).alias("file_name"),
     )
+    customers = F.col("data_rows").alias("customers")
+    return stores.join(written, "file_name").select("store_code", customers, "revenue", "file_name")

@@ -49,5 +49,6 @@ def write_by_group(
     if order:
         grouped = grouped.repartitionByRange(folder, *order).sortWithinPartitions(folder, *order)
     else:
+        # Unlike a repartition, this lets Spark cut a large group into tasks of the usual size.
         grouped = grouped.hint("rebalance", folder)
     return write_parquet(grouped, path, [folder]).drop(folder)

@@ -32,19 +32,9 @@ from tallyward.operators.ordering import (
     place_on_page,
 )
 from tallyward.sources.filesystem import SharedPath, task_output
-from tallyward.sources.xlsx import (
-    BOOLEAN,
-    DATE,
-    MAX_ROWS,
-    NUMBER,
-    TEXT,
-    TIME,
-    Piece,
-    compress,
-    read_first_sheet,
-    rows_xml,
-    write_workbook,
-)
+from tallyward.sources.xlsx import BOOLEAN, DATE, MAX_ROWS, NUMBER, TEXT, TIME
+from tallyward.sources.xlsx.reading import read_first_sheet
+from tallyward.sources.xlsx.writing import Piece, compress, rows_xml, write_workbook
 
 SUFFIX = ".xlsx"
 SHEET_DATA_ROWS = MAX_ROWS - 1
@@ -231,10 +221,11 @@ def write_group_workbooks(
     sheet_rows: int = SHEET_DATA_ROWS,
     sheets_per_workbook: int = SHEETS_PER_WORKBOOK,
 ) -> DataFrame:
-    """Write one workbook per value of ``key``, null included, and return the manifest.
+    """Write one workbook per value of ``key``, null included; return each one's ``data_rows``.
 
     A group continues on further sheets after ``sheet_rows`` rows. One that outgrows
-    ``sheets_per_workbook``, and so any spreadsheet program, continues in ``<name>.2.xlsx`` and on.
+    ``sheets_per_workbook``, and so any spreadsheet program, continues in ``<name>.2.xlsx`` and on,
+    whose rows are counted under the first ``file_name``.
     """
     row_no = F.col("_row_no")
     sheet_no = page_number(row_no, sheet_rows)
@@ -250,4 +241,6 @@ def write_group_workbooks(
     )
     stretch = page_number(F.col("row_no"), _ROWS_PER_BATCH)
     in_stretches = numbered.repartition("file_name", "sheet_no", stretch)
-    return write_sheets(in_stretches.sortWithinPartitions(*_SHEET, "row_no"), folder)
+    sheets = write_sheets(in_stretches.sortWithinPartitions(*_SHEET, "row_no"), folder)
+    first_file = F.concat(F.substring_index("file_name", ".", 1), F.lit(SUFFIX)).alias("file_name")
+    return sheets.groupBy(first_file).agg(F.sum("data_rows").alias("data_rows"))

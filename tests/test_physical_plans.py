@@ -3,10 +3,11 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyward.invoices import queries as invoices
 from tallyward.plans.extracts import CUTOFF
-from tallyward.sources.tables import read_after
+from tallyward.sources.tables import read_after, write_by_group
 from tallyward.transfusions import queries as transfusions
 from tests.support import final_plan
 
@@ -46,3 +47,10 @@ def test_top_customers_are_cut_down_before_they_are_shuffled(spark, odd_dir):
 def test_the_cutoff_reaches_the_parquet_scan(spark, odd_dir):
     lines = read_after(spark, invoices.raw_lines(spark, odd_dir), "booked_at", CUTOFF)
     assert re.search(r"PushedFilters: .*GreaterThan\(booked_at", final_plan(lines))
+
+
+def test_a_large_group_is_written_by_several_tasks(spark, tmp_path, configure):
+    configure({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k"})
+    rows = spark.range(30_000).withColumn("hospital", F.least("id", F.lit(2)))
+    assert write_by_group(rows, str(tmp_path / "out"), "hospital").count() == 30_000
+    assert len(list(tmp_path.glob("out/hospital_folder=2-*/*.parquet"))) >= 4

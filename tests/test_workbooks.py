@@ -22,6 +22,8 @@ from tallyward.sources.workbooks import (
     write_group_workbooks,
     write_sheets,
 )
+from tallyward.sources.xlsx.reading import read_first_sheet
+from tallyward.sources.xlsx.writing import compress, rows_xml, write_workbook
 from tallyward.transfusions.queries import workbook_folder_inventory
 from tests.brute_force import workbook_contents
 from tests.made_up import AWKWARD_TEXTS, workbook
@@ -55,22 +57,22 @@ STRINGS = "<si><r><t>Eri</t></r><r><rPr/><t>trosit </t></r><rPh><t>hint</t></rPh
 )
 def test_cells_are_decoded(cell, text, kind):
     rows = f'<row r="2"><c t="s"><v>1</v></c></row><row r="7"><c r="AB7" {cell}</c></row>'
-    assert xlsx.read_first_sheet(workbook(rows, STRINGS, STYLES)) == [(7, {27: (text, kind)})]
+    assert read_first_sheet(workbook(rows, STRINGS, STYLES)) == [(7, {27: (text, kind)})]
 
 
 def test_the_1904_date_system_is_honoured():
     rows, setting = '<row><c s="1"><v>1.5</v></c></row>', '<workbookPr date1904="1"/>'
-    [(_, cells)] = xlsx.read_first_sheet(workbook(rows, "", STYLES, setting))
+    [(_, cells)] = read_first_sheet(workbook(rows, "", STYLES, setting))
     assert cells == {0: ("1904-01-02 12:00:00", xlsx.TIME)}
 
 
 @settings(database=None, deadline=None, derandomize=True, max_examples=300)
 @given(st.lists(st.lists(FRAGMENTS, min_size=1).map("".join), min_size=1, max_size=30))
 def test_any_text_survives_writing_and_reading(texts):
-    row = xlsx.rows_xml(pa.array([1]), pa.array([texts]), pa.array([[xlsx.TEXT] * len(texts)]))
+    row = rows_xml(pa.array([1]), pa.array([texts]), pa.array([[xlsx.TEXT] * len(texts)]))
     content = io.BytesIO()
-    xlsx.write_workbook(content, [("sheet", [xlsx.compress(row[0].as_py().encode())])])
-    [(_, cells)] = xlsx.read_first_sheet(content.getvalue())
+    write_workbook(content, [("sheet", [compress(row[0].as_py().encode())])])
+    [(_, cells)] = read_first_sheet(content.getvalue())
     assert [text for text, _ in cells.values()] == texts
 
 
@@ -169,12 +171,14 @@ def test_values_become_cells_of_their_type_where_a_sheet_can_hold_them(spark, tm
 
 def test_a_large_group_continues_on_further_sheets_and_files(spark, tmp_path):
     rows = spark.range(9).withColumn("store", F.when(F.col("id") < 7, "a/b"))
-    manifest = write_group_workbooks(rows, tmp_path, "store", ["id"], 3, sheets_per_workbook=2)
+    written = write_group_workbooks(rows, tmp_path, "store", ["id"], 3, sheets_per_workbook=2)
     second, first, unknown = (open_workbook(file) for file in sorted(tmp_path.glob("*.xlsx")))
     ids = {name: [row[0] for row in sheet_table(tab)[1]] for name, tab in (first | second).items()}
     assert ids == {"sheet1": [0, 1, 2], "sheet2": [3, 4, 5], "sheet3": [6]}
     assert sheet_table(unknown["sheet1"]) == (["id", "store"], [(7, None), (8, None)])
-    assert sorted(row["data_rows"] for row in manifest.collect()) == [1, 2, 3, 3]
+    sheets = spark.read.parquet(f"{tmp_path}/manifest")
+    assert_same_rows(sheets.select("data_rows"), zip([1, 2, 3, 3]))
+    assert_same_rows(written.select("data_rows"), zip([2, 7]))
 
 
 def test_rows_that_arrive_in_any_order_form_whole_sheets(spark, tmp_path):
@@ -190,8 +194,8 @@ def test_rows_that_arrive_in_any_order_form_whole_sheets(spark, tmp_path):
 
 def test_a_sheet_beyond_the_plain_zip_limit_is_still_whole(monkeypatch):
     monkeypatch.setattr("zipfile.ZIP64_LIMIT", 1000)
-    pieces = (xlsx.compress(f'<row r="{n}"><c><v>{n}</v></c></row>'.encode()) for n in range(1, 51))
+    pieces = (compress(f'<row r="{n}"><c><v>{n}</v></c></row>'.encode()) for n in range(1, 51))
     content = io.BytesIO()
-    xlsx.write_workbook(content, [("long", pieces)])
-    rows = xlsx.read_first_sheet(content.getvalue())
+    write_workbook(content, [("long", pieces)])
+    rows = read_first_sheet(content.getvalue())
     assert rows == [(n, {0: (str(n), xlsx.NUMBER)}) for n in range(1, 51)]
