@@ -102,6 +102,9 @@ def test_a_monthly_extract_resumes_without_loss_or_repeats(spark, odd_dir, tmp_p
         MonthlyExtract(spark, tmp_path).run(lines)
     assert_matches_statement(extract.read().select(*LINE_COLUMNS), "lines_after_cutoff", odd_dir)
     assert extract.table.progress()["loads"] == 3
+    ids = [row["line_id"] for row in statement_rows("lines_after_cutoff", odd_dir)]
+    totals = extract.months().groupBy().sum("lines", "distinct_lines", "first_run_lines")
+    assert_same_rows(totals, [(len(ids), len(ids), sum(each < 3000 for each in ids))])
     assert all("/booked_month=201" in path for path in extract.read().inputFiles())
 
 
