@@ -65,6 +65,11 @@ def allocation_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.reconcile_allocation(prepared_lines(spark, data_dir))
 
 
+def bundle_revenue_destinations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The categories that each bundle's revenue is spread to, and how much of it reaches none."""
+    return revenue.bundle_destinations(prepared_lines(spark, data_dir))
+
+
 def category_revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allocated revenue by state, store and category, with subtotals and a grand total."""
     return revenue.revenue_rollup(prepared_lines(spark, data_dir))

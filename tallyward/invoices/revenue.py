@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from itertools import combinations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyward.functions.numbers import ratio, total
+from tallyward.functions.numbers import ratio, sum_if_any, total
 from tallyward.functions.times import month_number, month_of
-from tallyward.invoices.allocation import allocate_cells, billable_cells
+from tallyward.invoices.allocation import allocate_cells, billable_cells, spread
 from tallyward.invoices.dashboard import customer_revenue
 from tallyward.invoices.lines import SESSION
 from tallyward.invoices.rules import DEFAULT_RULES, InvoiceRules
@@ -56,6 +56,48 @@ def reconcile_allocation(lines: DataFrame) -> DataFrame:
     )
 
 
+def bundle_destinations(lines: DataFrame, rules: InvoiceRules = DEFAULT_RULES) -> DataFrame:
+    """Where the revenue of each bundle code ends up; a code's rows add up to what it booked.
+
+    The ``outcome`` is ``reported`` under a component's ``category``, ``unbilled`` where it falls to
+    a component that reports leave out, or ``unspread`` in a session without a ratio.
+    ``bundle_lines`` counts the lines that contribute to the row.
+    """
+    session, amount = Window.partitionBy(*SESSION), F.col("amount")
+    component, billable = F.col("is_component"), F.col("is_billable")
+    has_ratio = F.isnotnull("ratio")
+
+    def share(receives: Column) -> Column:
+        part, whole = (sum_if_any(amount, kind).over(session) for kind in (receives, component))
+        return ratio(part, whole)
+
+    def destination(outcome: str, category: str | None, part: Column) -> Column:
+        labels = F.lit(outcome).alias("outcome"), F.lit(category).cast("string").alias("category")
+        return F.struct(*labels, part.alias("share"))
+
+    destinations = F.array(
+        *(
+            destination("reported", name, share(component & billable & (F.col("category") == name)))
+            for name in rules.category_columns
+        ),
+        destination("unbilled", None, share(component & ~billable)),
+        destination("unspread", None, F.when(~has_ratio, 1.0)),
+    )
+    code = F.when(F.col("is_bundle"), F.col("main_category_code")).alias("bundle_code")
+    return (
+        allocate_cells(lines.where(F.col("is_bundle") | component), [code, "category"])
+        .withColumn("destinations", destinations)
+        .where("is_bundle")
+        .select("bundle_code", "lines", amount, F.inline("destinations"))
+        .where(F.isnotnull("share"))
+        .groupBy("bundle_code", "outcome", "category")
+        .agg(
+            F.sum("lines").alias("bundle_lines"),
+            total(spread(amount, F.col("share"))).alias("revenue"),
+        )
+    )
+
+
 def revenue_rollup(lines: DataFrame) -> DataFrame:
     """Lines, exact customers and allocated revenue by state, store and category, with subtotals."""
     keys = ["state", "store_code", "category"]

@@ -24,7 +24,7 @@ def week_of(moment: Column) -> Column:
     return F.floor(epoch_seconds(moment) / _WEEK)
 
 
-def _inside_bucket(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
+def _inside_bucket(keys: Sequence[str], order: Sequence[Column | str]) -> WindowSpec:
     return Window.partitionBy(*keys, _BUCKET).orderBy(*order)
 
 
@@ -32,27 +32,24 @@ def _so_far(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
-def _with_earlier_buckets(
-    rows: DataFrame, keys: Sequence[str], aggregate: Callable[[Column], Column], value: Column
-) -> DataFrame:
-    """Add ``_earlier``: the aggregate of ``value`` over all earlier buckets of the row's key."""
-    before = Window.partitionBy(*keys).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    earlier = (
-        rows.groupBy(*keys, _BUCKET)
-        .agg(aggregate(value).alias("_own"))
-        .select(*keys, _BUCKET, aggregate(F.col("_own")).over(before).alias("_earlier"))
-    )
-    return rows.join(earlier, [*keys, _BUCKET])
+def _buckets_before(keys: Sequence[str], order: Column | str = _BUCKET) -> WindowSpec:
+    """Over one summary row per bucket: the key's buckets that come before this one in ``order``."""
+    return Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
 
 
 def running_total(
     rows: DataFrame, keys: Sequence[str], *, bucket: Column, order: str, value: Column, name: str
 ) -> DataFrame:
     """Add ``name``: the sum of ``value`` over the key's rows up to and including this one."""
-    carried = _with_earlier_buckets(rows.withColumn(_BUCKET, bucket), keys, F.sum, value)
+    bucketed = rows.withColumn(_BUCKET, bucket)
+    carried = (
+        bucketed.groupBy(*keys, _BUCKET)
+        .agg(F.sum(value).alias("_own"))
+        .select(*keys, _BUCKET, F.sum("_own").over(_buckets_before(keys)).alias("_earlier"))
+    )
     inside = F.sum(value).over(_so_far(_inside_bucket(keys, [order])))
-    result = carried.withColumn(name, F.coalesce("_earlier", F.lit(0)) + inside)
-    return result.select(*rows.columns, name)
+    so_far = (F.coalesce("_earlier", F.lit(0)) + inside).alias(name)
+    return bucketed.join(carried, [*keys, _BUCKET]).select(*rows.columns, so_far)
 
 
 def number_runs(
@@ -90,7 +87,7 @@ def number_runs(
     return counted.join(starts, [*keys, _BUCKET]).select(*rows.columns, run_no.alias(name))
 
 
-def join_latest_before(
+def join_surrounding(
     events: DataFrame,
     readings: DataFrame,
     keys: Sequence[str],
@@ -98,10 +95,10 @@ def join_latest_before(
     event_time: str,
     reading_time: str,
 ) -> DataFrame:
-    """Give each event the latest reading of its key that is not after it, or nulls.
+    """Give each event its key's nearest readings as the structs ``before`` and ``after``, or nulls.
 
-    Both tables have one row per key and time. They are merged into one timeline, so events and
-    readings are never paired up.
+    A reading at the event's own time counts as before it. Both tables have one row per key and
+    time. They are merged into one timeline, so events and readings are never paired up.
     """
     reading_values = [name for name in readings.columns if name not in (*keys, reading_time)]
     event_values = [name for name in events.columns if name not in keys]
@@ -111,13 +108,43 @@ def join_latest_before(
         .unionByName(events, allowMissingColumns=True)
         .withColumns({_BUCKET: week_of(F.col(event_time)), "_is_event": F.isnull("_reading")})
     )
-    inside = _so_far(_inside_bucket(keys, [event_time, "_is_event"]))
+    other_buckets = (
+        timeline.groupBy(*keys, _BUCKET)
+        .agg(F.max("_reading").alias("_last"), F.min("_reading").alias("_first"))
+        .select(
+            *keys,
+            _BUCKET,
+            F.max("_last").over(_buckets_before(keys)).alias("_earlier"),
+            F.min("_first").over(_buckets_before(keys, F.desc(_BUCKET))).alias("_later"),
+        )
+    )
+    forwards = _so_far(_inside_bucket(keys, [event_time, "_is_event"]))
+    backwards = _so_far(_inside_bucket(keys, [F.desc(event_time), F.desc("_is_event")]))
+    nearest = {
+        "before": F.coalesce(F.max("_reading").over(forwards), "_earlier"),
+        "after": F.coalesce(F.min("_reading").over(backwards), "_later"),
+    }
     return (
-        _with_earlier_buckets(timeline, keys, F.max, F.col("_reading"))
-        .withColumn("_latest", F.coalesce(F.max("_reading").over(inside), "_earlier"))
+        timeline.join(other_buckets, [*keys, _BUCKET])
+        .withColumns(nearest)
         .where("_is_event")
-        .select(*keys, *event_values, "_latest.*")
+        .select(*keys, *event_values, *nearest)
+    )
+
+
+def join_latest_before(
+    events: DataFrame,
+    readings: DataFrame,
+    keys: Sequence[str],
+    *,
+    event_time: str,
+    reading_time: str,
+) -> DataFrame:
+    """Give each event the columns of its key's latest reading that is not after it, or nulls."""
+    both = join_surrounding(
+        events, readings, keys, event_time=event_time, reading_time=reading_time
     )
+    return both.select("*", "before.*").drop("before", "after")
 
 
 def trailing_total(

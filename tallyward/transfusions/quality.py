@@ -14,7 +14,7 @@ from tallyward.functions.labs import SEPARATOR, VALUE, first_time_stamp, value_p
 from tallyward.functions.text import any_of, fold_case, is_blank, labels_that_apply
 from tallyward.functions.times import DAY, month_of, read_day_first, read_time, seconds_between
 from tallyward.operators.similarity import near_names
-from tallyward.transfusions.findings import with_issue_time
+from tallyward.transfusions.findings import PATIENT, with_issue_time
 from tallyward.transfusions.rules import DEFAULT_RULES, AuditRules
 from tallyward.workspace import materialize
 
@@ -61,6 +61,26 @@ def delivery_delays(records: DataFrame, days: Sequence[int] = (1, 7, 30)) -> Dat
     )
 
 
+def shared_bag_numbers(records: DataFrame) -> DataFrame:
+    """The bag numbers recorded for several patients.
+
+    Such a bag was returned and issued again, or its number was mistyped. Either way the audit
+    counts it more than once, and it cannot be traced to one recipient.
+    """
+    identified = ~is_blank(F.col("unit_no")) & F.isnotnull("patient_id")
+    return (
+        with_issue_time(records.where(identified))
+        .groupBy("unit_no")
+        .agg(
+            F.count("*").alias("records"),
+            F.count_distinct(*PATIENT).alias("patients"),
+            F.min("issued_at").alias("first_issued_at"),
+            F.max("issued_at").alias("last_issued_at"),
+        )
+        .where(F.col("patients") > 1)
+    )
+
+
 def class_coverage(records: DataFrame, rules: AuditRules = DEFAULT_RULES) -> DataFrame:
     """The classes of each product name. One in no class is missed, one in several counted twice."""
     covered = {each.name: each.covers(F.col("product")) for each in rules.classes}

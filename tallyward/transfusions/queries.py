@@ -86,6 +86,11 @@ def latest_lab_before_issue(spark: SparkSession, data_dir: str) -> DataFrame:
     return timelines.assess_by_latest_lab(records(spark, data_dir))
 
 
+def lab_follow_up_after_issue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each hospital tests again after a transfusion, and how the value changes."""
+    return timelines.follow_up(records(spark, data_dir))
+
+
 def transfusion_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each patient's transfusions grouped into episodes."""
     return timelines.episodes(records(spark, data_dir))
@@ -101,6 +106,11 @@ def hospital_delivery_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.delivery_delays(records(spark, data_dir))
 
 
+def reissued_units(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bag numbers recorded for several patients, which the audit counts more than once."""
+    return quality.shared_bag_numbers(records(spark, data_dir))
+
+
 def product_class_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which product names fall in no audit class, and which in several."""
     return quality.class_coverage(records(spark, data_dir))

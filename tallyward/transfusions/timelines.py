@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tallyward.functions.labs import SEPARATOR, all_results, dated_passages
 from tallyward.functions.text import any_of
 from tallyward.functions.times import HOUR, epoch_seconds, read_day_first, seconds_between
-from tallyward.operators.sequences import join_latest_before, trailing_total
+from tallyward.operators.sequences import join_latest_before, join_surrounding, trailing_total
 from tallyward.transfusions.findings import (
     PATIENT,
     by_class,
@@ -26,6 +26,9 @@ from tallyward.transfusions.findings import (
 )
 from tallyward.transfusions.rules import DEFAULT_RULES, RED_CELLS, AuditRules, ProductClass
 
+_PATIENT_CLASS = [*PATIENT, "product_class"]
+_TIMES = {"event_time": "issued_at", "reading_time": "measured_at"}
+
 
 def _results(records: DataFrame, labs: Sequence[str]) -> DataFrame:
     """One row per place in a known patient's history that gives a value of one of ``labs``."""
@@ -50,27 +53,32 @@ def lab_readings(records: DataFrame, rules: AuditRules = DEFAULT_RULES) -> DataF
     return results.groupBy(*results.columns).agg(F.count("*").alias("mentions"))
 
 
-def assess_by_latest_lab(records: DataFrame, rules: AuditRules = DEFAULT_RULES) -> DataFrame:
-    """Assess each issue by the patient's latest earlier result, from whichever of their records.
-
-    Of several values with the same time the lowest counts.
-    """
+def _class_readings(records: DataFrame, rules: AuditRules) -> DataFrame:
+    """The dated results of each class's lab. Of several values at one time the lowest counts."""
     lab_classes = [F.when(F.col("lab") == each.lab, each.name) for each in rules.classes]
-    keys, value = [*PATIENT, "product_class"], F.col("lab_value")
-    readings = (
+    return (
         _results(records, sorted({each.lab for each in rules.classes}))
         .withColumn("product_class", F.explode(F.array(*lab_classes)))
         .dropna(subset=["product_class", "measured_at"])
-        .groupBy(*keys, "measured_at")
-        .agg(F.min(value).alias("lab_value"))
+        .groupBy(*_PATIENT_CLASS, "measured_at")
+        .agg(F.min("lab_value").alias("lab_value"))
     )
-    issues = (
+
+
+def _class_issues(records: DataFrame, rules: AuditRules) -> DataFrame:
+    """The ``units`` of each class that a known patient was issued at each time."""
+    return (
         findings(records, rules)
         .dropna(subset=["patient_id", "issued_at"])
-        .groupBy(*keys, "issued_at")
+        .groupBy(*_PATIENT_CLASS, "issued_at")
         .agg(F.count("*").alias("units"))
     )
-    age = seconds_between(F.col("measured_at"), F.col("issued_at"))
+
+
+def assess_by_latest_lab(records: DataFrame, rules: AuditRules = DEFAULT_RULES) -> DataFrame:
+    """Assess each issue by the patient's latest earlier result, from whichever of their records."""
+    issues, readings = _class_issues(records, rules), _class_readings(records, rules)
+    value, age = F.col("lab_value"), seconds_between(F.col("measured_at"), F.col("issued_at"))
     off = {each: is_off_indication(value, each.off_below, each.off_above) for each in rules.classes}
     verdict = (
         F.when(age.isNull(), "no_evidence")
@@ -78,9 +86,33 @@ def assess_by_latest_lab(records: DataFrame, rules: AuditRules = DEFAULT_RULES)
         .when(by_class(off), "off_indication")
         .otherwise("indicated")
     )
-    return join_latest_before(
-        issues, readings, keys, event_time="issued_at", reading_time="measured_at"
-    ).withColumn("verdict", verdict)
+    with_reading = join_latest_before(issues, readings, _PATIENT_CLASS, **_TIMES)
+    return with_reading.withColumn("verdict", verdict)
+
+
+def follow_up(records: DataFrame, rules: AuditRules = DEFAULT_RULES) -> DataFrame:
+    """Per hospital and class, how many ``issues`` have a result shortly before and after them.
+
+    The audit asks only for evidence before an issue; a result after it shows what it achieved. Both
+    must lie within the audit's age limit. ``mean_change`` is taken over the issues that have both.
+    """
+    issues, readings = _class_issues(records, rules), _class_readings(records, rules)
+    issued, limit = F.col("issued_at"), rules.max_age_hours * HOUR
+    tested_before = seconds_between(F.col("before.measured_at"), issued) <= limit
+    tested_after = seconds_between(issued, F.col("after.measured_at")) <= limit
+    tested_twice = tested_before & tested_after
+    change = F.when(tested_twice, F.col("after.lab_value") - F.col("before.lab_value"))
+    return (
+        join_surrounding(issues, readings, _PATIENT_CLASS, **_TIMES)
+        .groupBy("hospital", "product_class")
+        .agg(
+            F.count("*").alias("issues"),
+            F.count_if(tested_before).alias("tested_before"),
+            F.count_if(tested_after).alias("tested_after"),
+            F.count_if(tested_twice).alias("tested_twice"),
+            F.avg(change).alias("mean_change"),
+        )
+    )
 
 
 def episodes(

@@ -11,6 +11,7 @@ from tallyward.invoices.allocation import allocate_cents, unbundle
 from tallyward.invoices.baskets import frequent_sets
 from tallyward.invoices.dashboard import customer_dashboard
 from tallyward.invoices.lines import LINE_SCHEMA, prepare_lines
+from tallyward.invoices.revenue import bundle_destinations
 from tallyward.invoices.rules import DEFAULT_RULES, InvoiceRules, goods
 from tallyward.operators.columns import MissingColumnsError
 from tests.made_up import line
@@ -70,6 +71,20 @@ def test_rules_are_parameters_and_the_last_category_wins(spark):
         replace(rules, fallback_category="GARDEN")
 
 
+def test_every_bundles_revenue_has_a_destination(spark):
+    rows = [*EXAMPLE, ("C5", "D1", "147", "5", "P", "30", None)]
+    assert_same_rows(
+        bundle_destinations(prepare_lines(raw_lines(spark, rows))),
+        [
+            ("147", "reported", "SUPPLEMENT", 1, 90.0),
+            ("147", "reported", "CONSUMABLES", 1, 60.0),
+            ("147", "unbilled", None, 1, 30.0),
+            ("44", "unspread", None, 1, 99.0),
+            ("115", "unspread", None, 1, 50.0),
+        ],
+    )
+
+
 def test_amounts_cancel_exactly(spark):
     rows = [("C", "D", "102", "1", tag, price) for tag in "NP" for price in ("0.1", "0.2", "-0.3")]
     for day, sign in (("E", ""), ("F", "-")):

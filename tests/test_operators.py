@@ -161,6 +161,28 @@ def test_the_latest_reading_is_found_however_old(spark):
     assert_same_rows(joined, [(key, at, n, *latest(key, at)) for key, at, n in events])
 
 
+def test_surrounding_readings_are_found_across_buckets(spark):
+    dice, start = random.Random(5), datetime(2021, 1, 1)
+    moments = [(key, start + timedelta(days=day)) for key in "ab" for day in range(120)]
+    readings = [(*moment, value) for value, moment in enumerate(dice.sample(moments[20:100], 9))]
+    joined = sequences.join_surrounding(
+        spark.createDataFrame(moments, "key string, at timestamp_ntz"),
+        spark.createDataFrame(readings, "key string, taken timestamp_ntz, value int"),
+        ["key"],
+        event_time="at",
+        reading_time="taken",
+    )
+
+    def around(key, at):
+        own = [(taken, value) for other, taken, value in readings if other == key]
+        before = max((each for each in own if each[0] <= at), default=(None, None))
+        after = min((each for each in own if each[0] > at), default=(None, None))
+        return key, at, before[1], after[1]
+
+    expected = [around(*moment) for moment in moments]
+    assert_same_rows(joined.select("key", "at", "before.value", "after.value"), expected)
+
+
 @pytest.mark.parametrize("hours", [24, 480])
 def test_trailing_totals_leave_out_the_far_end(spark, hours):
     rows, span = moments(2, 400), timedelta(hours=hours)
