@@ -11,14 +11,19 @@ from pyspark.sql import functions as F
 from tallyward.functions.text import file_safe
 from tallyward.functions.times import wall_clock
 from tallyward.sources.database import DatabaseQuery
+from tallyward.workspace import materialize
 
 Source = DataFrame | DatabaseQuery | str
 
 
 def read_source(spark: SparkSession, source: Source) -> DataFrame:
-    """The rows of a DataFrame, of a database query, or of the catalog table with this name."""
+    """The rows of a DataFrame, of a database query, or of the catalog table with this name.
+
+    A query's result is fetched once and stored. A job that passes over it several times, as every
+    sort does, then burdens the database only once and sees the same rows each time.
+    """
     if isinstance(source, DatabaseQuery):
-        return source.read(spark)
+        return materialize(source.read(spark))
     return spark.table(source) if isinstance(source, str) else source
 
 

@@ -108,6 +108,24 @@ def test_a_monthly_extract_resumes_without_loss_or_repeats(spark, odd_dir, tmp_p
     assert all("/booked_month=201" in path for path in extract.read().inputFiles())
 
 
+def test_all_connections_share_the_backlog_of_a_monthly_extract(spark, database, tmp_path):
+    booked = F.lit("2013-05-01").cast("timestamp_ntz").alias("BOOKED_AT")
+    lines = spark.range(900).select(F.col("id").alias("LINE_ID"), booked)
+    replace_table(lines, database, "SHOP.LINES")
+
+    class TaggedQuery(DatabaseQuery):
+        def read(self, spark):
+            return super().read(spark).withColumn("CONNECTION", F.spark_partition_id())
+
+    source = TaggedQuery(database, "SELECT * FROM SHOP.LINES", "LINE_ID")
+    extract = MonthlyExtract(spark, tmp_path)
+    extract.run(source.where("LINE_ID < 800"))
+    extract.run(source)
+    assert_same_rows(extract.read().select("line_id"), [(n,) for n in range(900)])
+    second_load = extract.read().where("load_no = 2")
+    assert second_load.select("connection").distinct().count() == database.connections
+
+
 def test_merges_count_their_changes_and_ignore_outdated_ones(spark, tmp_path):
     def changes(*rows):
         lines = [made_up.line(n, change_id=i, change_type=how, state=str(i)) for i, n, how in rows]
