@@ -110,3 +110,13 @@ def customer_revenue(rules: InvoiceRules = DEFAULT_RULES) -> Column:
     """A dashboard row's category amounts together, as a decimal; empty categories add 0."""
     amounts = (F.coalesce(column, F.lit(0.0)) for column in rules.category_columns.values())
     return reduce(operator.add, amounts).cast(AMOUNT)
+
+
+def dashboard_headings(rules: InvoiceRules = DEFAULT_RULES) -> dict[str, str]:
+    """The dashboard's column titles for a spreadsheet: capitals, and categories by their names."""
+    worded = [*PROFILE_COLUMNS, "seller_fee_includes", "depot_fee_includes"]
+    return {
+        **{name: name.upper() for name in ("customerno", "session_no")},
+        **{name: name.upper().replace("_", " ") for name in worded},
+        **{column: category for category, column in rules.category_columns.items()},
+    }

@@ -33,7 +33,11 @@ class WorkbookAudit:
 
 
 def audit_workbooks(
-    spark: SparkSession, folder: str, output: str, rules: AuditRules = DEFAULT_RULES
+    spark: SparkSession,
+    folder: str,
+    output: str,
+    rules: AuditRules = DEFAULT_RULES,
+    headings: workbooks.Headings = None,
 ) -> WorkbookAudit:
     """Audit a folder with one workbook per hospital, replacing the reports in ``output``.
 
@@ -45,16 +49,36 @@ def audit_workbooks(
     records = hospital_sheets.sheet_records(sheets)
     hospitals = hospital_sheets.inventory(sheets).where(hospital_sheets.is_auditable())
     summary = materialize(hospital_audit(records, hospitals, rules))
-    tabs = _lab_detail_tabs(sheets, rules).unionByName(_patient_tabs(records, hospitals))
+    detail = _lab_detail_tabs(sheets, rules, headings)
+    tabs = detail.unionByName(_patient_tabs(records, hospitals, headings))
     file_name = workbooks.group_file_name(F.col("hospital")).alias("file_name")
     with replacing(spark, output) as path:
         workbooks.write_sheets(tabs.select("*", file_name), f"{path}/hospitals")
-        pages = paginate(summary, ["hospital"], workbooks.SHEET_DATA_ROWS)
-        workbooks.write_page_workbooks(pages, f"{path}/summary")
+        _write_summary(summary, f"{path}/summary", headings)
         rejected = write_parquet(hospital_sheets.rejected_files(sheets), f"{path}/rejected")
     return WorkbookAudit(path, summary, summary.select("hospital", file_name), rejected)
 
 
+def audit_records(
+    records: DataFrame,
+    hospitals: DataFrame,
+    output: str,
+    rules: AuditRules = DEFAULT_RULES,
+    headings: workbooks.Headings = None,
+) -> str:
+    """Audit a table of records, replacing the reports in ``output``, and return their path.
+
+    ``summary/`` is a workbook. Here a hospital can have more rows than a sheet holds, so
+    ``lab_detail/`` and ``patients/`` are Parquet tables split by hospital.
+    """
+    ranked = rank_patients(patient_counts(records))
+    with replacing(records.sparkSession, output) as path:
+        write_by_group(lab_detail(records, rules), f"{path}/lab_detail", "hospital")
+        write_by_group(ranked, f"{path}/patients", "hospital", _most_transfusions_first())
+        _write_summary(hospital_audit(records, hospitals, rules), f"{path}/summary", headings)
+    return path
+
+
 def load_workbooks(spark: SparkSession, folder: str, output: str) -> Screened:
     """Stack the workbooks' rows into one stored table, and list the skipped files beside it."""
     sheets = _decode_once(spark, folder)
@@ -89,7 +113,14 @@ def _most_transfusions_first() -> list[Column]:
     return [F.desc("transfusions"), F.asc("patient_id")]
 
 
-def _lab_detail_tabs(sheets: DataFrame, rules: AuditRules) -> DataFrame:
+def _write_summary(summary: DataFrame, folder: str, headings: workbooks.Headings) -> None:
+    pages = paginate(summary, ["hospital"], workbooks.SHEET_DATA_ROWS)
+    workbooks.write_page_workbooks(pages, folder, headings)
+
+
+def _lab_detail_tabs(
+    sheets: DataFrame, rules: AuditRules, headings: workbooks.Headings
+) -> DataFrame:
     """Each hospital's own columns and the lab values. A readable issue time becomes a date cell."""
     is_header, issued = F.col("row_no") == 1, F.col("issued_at")
 
@@ -100,7 +131,8 @@ def _lab_detail_tabs(sheets: DataFrame, rules: AuditRules) -> DataFrame:
         return F.when(issued.isNull(), F.col(cells)).otherwise(F.transform(cells, cell_at))
 
     values = F.array(*(lab_value(F.col("history"), lab).cast("string") for lab in rules.labs))
-    lab_texts = F.when(is_header, F.lit([lab.lower() for lab in rules.labs])).otherwise(values)
+    titles = workbooks.column_titles([lab.lower() for lab in rules.labs], headings)
+    lab_texts = F.when(is_header, titles).otherwise(values)
     lab_kinds = F.array_repeat(F.when(is_header, xlsx.TEXT).otherwise(xlsx.NUMBER), len(rules.labs))
     located = {
         "history": hospital_sheets.record_cell("history"),
@@ -120,13 +152,15 @@ def _lab_detail_tabs(sheets: DataFrame, rules: AuditRules) -> DataFrame:
     )
 
 
-def _patient_tabs(records: DataFrame, hospitals: DataFrame) -> DataFrame:
+def _patient_tabs(
+    records: DataFrame, hospitals: DataFrame, headings: workbooks.Headings
+) -> DataFrame:
     """A hospital's patients come from one sheet, so the window over them is bounded."""
     counts = patient_counts(records)
     content = counts.drop("hospital").schema
     place = F.row_number().over(Window.partitionBy("hospital").orderBy(*_most_transfusions_first()))
     return (
-        hospitals.select("hospital", *workbooks.header_row(content.names))
+        hospitals.select("hospital", *workbooks.header_row(content.names, headings))
         .unionByName(counts.select("hospital", *workbooks.data_row(place, content)))
         .withColumns({"sheet_no": F.lit(2), "sheet_name": F.lit("patients")})
     )

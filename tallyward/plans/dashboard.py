@@ -16,12 +16,13 @@ from tallyward.invoices.rules import DEFAULT_RULES, InvoiceRules
 from tallyward.operators.joins import keep_matching
 from tallyward.plans.exports import WorkbookExport, export_workbooks
 from tallyward.plans.extracts import CUTOFF, Extract, extract_csv
+from tallyward.rulebook import pin_rules
 from tallyward.sources.catalog import PublishedTable
 from tallyward.sources.csv_files import read_csv
 from tallyward.sources.stored import StoredTable
 from tallyward.sources.tables import Source
 from tallyward.sources.versions import replacing
-from tallyward.sources.workbooks import group_file_name, write_group_workbooks
+from tallyward.sources.workbooks import Headings, group_file_name, write_group_workbooks
 from tallyward.workspace import materialize
 
 
@@ -43,20 +44,25 @@ def refresh_dashboard(
     operation: str | None = None,
     mode: str = "update",
     rules: InvoiceRules = DEFAULT_RULES,
+    strict: bool = False,
+    headings: Headings = None,
 ) -> Refresh:
     """Extract the lines after the cutoff, compute their dashboard and publish it as ``target``.
 
     The extract is staged as CSV in ``output/extract``, so the source is read only once and the
     figures can be traced to their input. The dashboard also goes to ``output/report`` as a
     spreadsheet. The table changes last and in one step, so a stopped run leaves it as it was.
+    With ``strict``, an unreadable number or time stops the run instead of counting as null.
     """
     target.check(spark, mode)
     if operation is not None:
         rules = replace(rules, operation=operation)
     extract = extract_csv(spark, source, f"{output}/extract", cutoff)
-    lines = prepare_lines(read_csv(spark, extract.path), rules)
+    lines = prepare_lines(read_csv(spark, extract.path), rules, strict=strict)
     dashboard = materialize(customer_dashboard(lines, rules))
-    report = export_workbooks(spark, dashboard, ["customerno"], f"{output}/report")
+    report = export_workbooks(
+        spark, dashboard, ["customerno"], f"{output}/report", headings=headings
+    )
     target.publish(dashboard, mode)
     return Refresh(extract, report)
 
@@ -65,12 +71,15 @@ class IncrementalDashboard:
     """A stored dashboard, with the lines behind it, that follows corrections to those lines."""
 
     def __init__(self, spark: SparkSession, folder: str, rules: InvoiceRules = DEFAULT_RULES):
+        self.spark = spark
+        self.folder = folder
         self.rules = rules
         self.lines = LineStore(spark, f"{folder}/lines")
         self.table = StoredTable(spark, f"{folder}/dashboard", key=["customerno"])
 
     def load(self, raw: DataFrame) -> None:
         """Start over from a full extract."""
+        pin_rules(self.spark, self.folder, self.rules)
         self.lines.load(raw)
         self.table.replace(self._dashboard(self.lines.lines()))
 
@@ -81,6 +90,7 @@ class IncrementalDashboard:
         still pending and a rerun finds the same customers.
         """
         current = self.lines.lines()
+        pin_rules(self.spark, self.folder, self.rules)
         pending = materialize(self.lines.pending(changes))
         touched = materialize(touched_customers(current, pending))
         their_lines = keep_matching(current, touched, spread_by=["line_id"])
@@ -96,12 +106,15 @@ class IncrementalDashboard:
 
 
 def write_store_workbooks(
-    dashboard: DataFrame, output: str, rules: InvoiceRules = DEFAULT_RULES
+    dashboard: DataFrame,
+    output: str,
+    rules: InvoiceRules = DEFAULT_RULES,
+    headings: Headings = None,
 ) -> DataFrame:
     """Write one workbook per store, replacing earlier output, and return what each holds."""
     rows = materialize(dashboard)
     with replacing(rows.sparkSession, output) as path:
-        written = write_group_workbooks(rows, path, "store_code", ["customerno"])
+        written = write_group_workbooks(rows, path, "store_code", ["customerno"], headings=headings)
     stores = rows.groupBy("store_code").agg(
         total(customer_revenue(rules)).alias("revenue"),
         group_file_name(F.col("store_code")).alias("file_name"),

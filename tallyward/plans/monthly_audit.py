@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyward.functions.times import month_of
 from tallyward.operators.joins import keep_matching
+from tallyward.rulebook import pin_rules
 from tallyward.sources.stored import StoredTable
 from tallyward.transfusions.audit import class_count_names, class_counts, summary_columns
 from tallyward.transfusions.findings import with_evidence_age
@@ -23,6 +24,8 @@ class MonthlyAudit:
     """
 
     def __init__(self, spark: SparkSession, folder: str, rules: AuditRules = DEFAULT_RULES):
+        self.spark = spark
+        self.folder = folder
         self.rules = rules
         self.patients = StoredTable(spark, f"{folder}/patients")
         self.summary = StoredTable(spark, f"{folder}/summary", key=HOSPITAL_MONTH)
@@ -37,6 +40,7 @@ class MonthlyAudit:
         Each table notes the delivery in the commit that takes it in, so offering it again after a
         stop does only the part that is missing.
         """
+        pin_rules(self.spark, self.folder, self.rules)
         applied = self.deliveries()
         if delivery in applied:
             return False

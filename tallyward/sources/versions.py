@@ -53,7 +53,7 @@ class VersionedFolder:
         commit = self.latest()
         if commit is None:
             return []
-        in_use = {*commit["base"], *commit.get("patches", [])}
+        in_use = set(_in_use(commit))
         versions = {name for name in self.path.names() if name.startswith(f"{VERSION}=")}
         return sorted(name for name in versions - in_use if _number_of(name) <= self._seen)
 
@@ -87,7 +87,10 @@ def published(spark: SparkSession, folder: str) -> str:
     commit = output.latest()
     if commit is None:
         raise FileNotFoundError(f"nothing has been published in {folder}")
-    return f"{output.path}/{commit['base'][0]}"
+    version, *others = _in_use(commit)
+    if others:
+        raise ValueError(f"{folder} holds a table in several parts; read it through its job")
+    return f"{output.path}/{version}"
 
 
 def superseded(spark: SparkSession, folder: str) -> list[str]:
@@ -96,5 +99,9 @@ def superseded(spark: SparkSession, folder: str) -> list[str]:
     return [f"{output.path}/{version}" for version in output.unused_versions()]
 
 
+def _in_use(commit: dict[str, Any]) -> list[str]:
+    return [*commit["base"], *commit.get("patches", [])]
+
+
 def _number_of(version: str) -> int:
     return int(version.removeprefix(f"{VERSION}=").partition("-")[0])

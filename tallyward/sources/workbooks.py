@@ -7,7 +7,7 @@ are encoded and compressed wherever they lie, and a file's task only strings the
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from functools import partial
 from itertools import groupby, islice, pairwise
 from operator import itemgetter
@@ -36,6 +36,9 @@ from tallyward.sources.xlsx import BOOLEAN, DATE, MAX_ROWS, NUMBER, TEXT, TIME
 from tallyward.sources.xlsx.reading import read_first_sheet
 from tallyward.sources.xlsx.writing import Piece, compress, rows_xml, write_workbook
 
+# The titles under which columns are written, by column name. Other columns keep their names.
+Headings = Mapping[str, str] | None
+
 SUFFIX = ".xlsx"
 SHEET_DATA_ROWS = MAX_ROWS - 1
 SHEETS_PER_WORKBOOK = 16
@@ -108,10 +111,15 @@ def _decode_file(name: str, size: int, content: bytes | None) -> Iterator[tuple]
         yield name, size, error, header, len(data), row_no, sheet_row, texts, kinds
 
 
-def header_row(names: Sequence[str]) -> list[Column]:
+def header_row(names: Sequence[str], headings: Headings = None) -> list[Column]:
     """The columns ``row_no``, ``texts`` and ``kinds`` of a sheet's header."""
-    kinds = F.array_repeat(F.lit(TEXT), len(names))
-    return [F.lit(1).alias("row_no"), F.lit(list(names)).alias("texts"), kinds.alias("kinds")]
+    texts, kinds = column_titles(names, headings), F.array_repeat(F.lit(TEXT), len(names))
+    return [F.lit(1).alias("row_no"), texts.alias("texts"), kinds.alias("kinds")]
+
+
+def column_titles(names: Sequence[str], headings: Headings) -> Column:
+    """The array of the titles of these columns."""
+    return F.lit([(headings or {}).get(name, name) for name in names])
 
 
 def data_row(place: Column, schema: T.StructType) -> list[Column]:
@@ -194,12 +202,12 @@ def _assemble_files(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[
         )
 
 
-def write_page_workbooks(pages: Pages, folder: str) -> DataFrame:
+def write_page_workbooks(pages: Pages, folder: str, headings: Headings = None) -> DataFrame:
     """Write every page as a workbook of one sheet, and return the manifest."""
     content = pages.rows.drop(*PAGE_COLUMNS).schema
     data = pages.rows.select("page_no", *data_row(F.col("row_in_page"), content))
     page_numbers = pages.rows.sparkSession.range(1, pages.count + 1, numPartitions=1)
-    headers = page_numbers.select(F.col("id").alias("page_no"), *header_row(content.names))
+    headers = page_numbers.toDF("page_no").select("page_no", *header_row(content.names, headings))
     sheet = {
         "file_name": F.format_string(f"page-%06d{SUFFIX}", "page_no"),
         "sheet_no": F.col("page_no"),
@@ -220,6 +228,7 @@ def write_group_workbooks(
     order: Order,
     sheet_rows: int = SHEET_DATA_ROWS,
     sheets_per_workbook: int = SHEETS_PER_WORKBOOK,
+    headings: Headings = None,
 ) -> DataFrame:
     """Write one workbook per value of ``key``, null included; return each one's ``data_rows``.
 
@@ -232,7 +241,8 @@ def write_group_workbooks(
     volume = page_number(sheet_no, sheets_per_workbook)
     name_parts = file_safe(F.col(key).cast("string")), F.when(volume > 1, volume.cast("string"))
     place = place_on_page(row_no, sheet_rows)
-    header, data = F.struct(*header_row(rows.columns)), F.struct(*data_row(place, rows.schema))
+    header = F.struct(*header_row(rows.columns, headings))
+    data = F.struct(*data_row(place, rows.schema))
     numbered = number_within(rows, [key], order, "_row_no").select(
         F.concat(F.concat_ws(".", *name_parts), F.lit(SUFFIX)).alias("file_name"),
         sheet_no.alias("sheet_no"),

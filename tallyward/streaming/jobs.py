@@ -10,8 +10,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyward.invoices.rules import InvoiceRules
+from tallyward.rulebook import pin_rules
 from tallyward.sources.folders import KEEP_FILES_FOR
 from tallyward.sources.stored import StoredTable
+from tallyward.transfusions.rules import AuditRules
 
 _SHUFFLE_WIDTH = "spark.sql.shuffle.partitions"
 
@@ -23,9 +26,12 @@ class StreamJob(ABC):
     to values that don't depend on how often it ran, or write through :func:`write_once`.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(
+        self, spark: SparkSession, folder: str, rules: InvoiceRules | AuditRules | None = None
+    ):
         self.spark = spark
         self.folder = folder
+        self.rules = rules
 
     def transform(self, stream: DataFrame) -> DataFrame:
         """The part of the job that runs as a streaming plan, with Spark keeping any state."""
@@ -47,6 +53,8 @@ class StreamJob(ABC):
         ``partitions`` gives the stream a shuffle width of its own, as one that suits whole tables
         is too wide for batches. Spark fixes the width of any state at the first start.
         """
+        if self.rules is not None:
+            pin_rules(self.spark, self.folder, self.rules)
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = (
             self.transform(stream)

@@ -43,5 +43,12 @@ class AuditRules:
     max_age_hours: float = 24
     labs: tuple[str, ...] = LABS
 
+    def __post_init__(self) -> None:
+        names = [each.name for each in self.classes]
+        if not names or len({"all", *map(str.lower, names)}) <= len(names):
+            raise ValueError(
+                f"give at least one product class, each with its own name other than 'all': {names}"
+            )
+
 
 DEFAULT_RULES = AuditRules()

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyward.functions.times import read_time
 from tallyward.sources.workbooks import SUFFIX, read_first_sheets
+from tallyward.transfusions.rules import LABS
 
 # The sheet headers of a transfusion record's columns. The last two may be absent.
 HEADERS = {
@@ -18,6 +19,30 @@ HEADERS = {
     "unit_no": "Ünite No",
 }
 REQUIRED_HEADERS = [HEADERS[name] for name in ("patient_id", "product", "issued_at", "history")]
+# The auditors' Turkish titles for the columns of their reports. They name the default limits.
+REPORT_HEADINGS = {
+    "hospital": "Hastane",
+    "patient_id": HEADERS["patient_id"],
+    "transfusions": "Transfüzyon Sayısı",
+    **{lab.lower(): f"{lab} Değer" for lab in LABS},
+    "red_cell_off_indication": "HGB > 10",
+    "red_cell_no_evidence": "Kanıtsız ES Sayı",
+    "red_cell_stale": "Son 24s Kanıtsız ES",
+    "red_cell_total": "Toplam ES Sayısı",
+    "platelet_off_indication": "PLT > 100.000",
+    "platelet_no_evidence": "Kanıtsız PLT Sayı",
+    "platelet_stale": "Son 24s Kanıtsız PLT",
+    "platelet_total": "Toplam PLT Trans.",
+    "plasma_off_indication": "INR < 1,5",
+    "plasma_no_evidence": "Kanıtsız TDP Sayı",
+    "plasma_stale": "Son 24s Kanıtsız TDP",
+    "plasma_total": "Top TDP Trans.",
+    "all_off_indication": "Toplam End. Dışı",
+    "all_no_evidence": "Toplam Kanıtsız",
+    "all_stale": "Toplam Son 24s Kanıtsız",
+    "all_total": "Toplam Transfüzyon",
+    "patients": "Toplam Hasta Sayısı",
+}
 LEGACY_SUFFIX = ".xls"
 WORKBOOK_SUFFIXES = (SUFFIX, LEGACY_SUFFIX)
 
