@@ -58,10 +58,16 @@ def _replace_table(arguments: Arguments) -> str:
     """Replace a reporting database's table; lines that do not fit go to the output folder."""
     lines = read_source(session(), source(arguments))
     database, table = arguments.target_database, arguments.target
-    set_aside = replace_report_table(lines, database, table, arguments.output)
+    widths = dict(arguments.text_widths)
+    set_aside = replace_report_table(lines, database, table, arguments.output, widths)
     return f"{table} replaced, {set_aside.count()} lines set aside"
 
 
+def _text_width(setting: str) -> tuple[str, int]:
+    column, width = setting.split("=")
+    return column.upper(), int(width)
+
+
 _STEPS = option("--steps", "commit the backlog in these parts", type=int, default=1)
 _INPUT = option("--input", "folder of .csv files", required=True)
 _PAGING = (
@@ -71,6 +77,7 @@ _PAGING = (
 _TARGET = (
     option("--target", "table to replace, as SCHEMA.NAME", required=True),
     option("--target-database", DATABASE_HELP, type=database_file, required=True),
+    option("--text-widths", "sizes, as COLUMN=WIDTH", type=_text_width, nargs="+", default=()),
 )
 
 COMMANDS = (

@@ -29,7 +29,7 @@ class UsageError(ValueError):
 
 
 class Command(NamedTuple):
-    """A job of the command line. The docstring of ``run`` is its help, and its result is printed."""
+    """A job of the command line. The docstring of ``run`` is its help; its result is printed."""
 
     name: str
     run: Callable[[Arguments], str]

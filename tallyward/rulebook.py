@@ -51,7 +51,7 @@ def pin_rules(spark: SparkSession, folder: str, rules: InvoiceRules | AuditRules
     if not file.exists():
         file.create_with(stated)
     elif json.loads(file.read_text()) != json.loads(stated):
-        raise RulesError(f"the rules differ from those in {file}; build their result in a new folder")
+        raise RulesError(f"the rules differ from those in {file}; use a new folder for them")
 
 
 def _build(kind: Any, value: Any, place: str) -> Any:

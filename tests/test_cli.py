@@ -94,7 +94,8 @@ def test_store_workbooks_follow_the_rules_and_carry_headings(run, other_rules):
 
 
 def test_a_table_of_records_gives_all_three_reports(spark, odd_dir, run):
-    path = run("audit-records --records {records} --hospitals {hospitals} --headings --output {tmp}")
+    audit = "audit-records --records {records} --hospitals {hospitals} --output {tmp}"
+    path = run(f"{audit} --headings")
     [summary] = local_path(path).glob("summary/*.xlsx")
     header, data = sheet_table(open_workbook(summary)["page"])
     assert (header[:2], header[-1]) == (["Hastane", "HGB > 10"], "Toplam Hasta Sayısı")

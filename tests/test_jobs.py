@@ -238,6 +238,17 @@ def test_the_lab_detail_keeps_a_hospitals_own_columns(spark, tmp_path, capsys):
     ]
 
 
+def test_a_hospitals_report_can_carry_the_auditors_headings(spark, tmp_path, capsys):
+    rows = [made_up.SHEET_HEADER[:4], ["1", "Plazma", "3.2.2021 10:00", "INR = 1.2"]]
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "sivas.xlsx").write_bytes(made_up.workbook(made_up.text_rows(rows)))
+    main(["audit-workbooks", f"--input={tmp_path}/in", f"--output={tmp_path}/out", "--headings"])
+    [file] = local_path(capsys.readouterr().out.strip()).glob("hospitals/*.xlsx")
+    tabs = open_workbook(file)
+    assert tabs["lab detail"][1][-3:] == ["aPTT Değer", "PT Değer", "INR Değer"]
+    assert sheet_table(tabs["patients"]) == (["Dosya No", "Transfüzyon Sayısı"], [("1", 1)])
+
+
 def test_commands_move_lines_through_a_database(spark, odd_dir, database, tmp_path, capsys):
     def run(*arguments):
         main([*arguments, f"--output={tmp_path}/{arguments[0]}"])
@@ -246,7 +257,8 @@ def test_commands_move_lines_through_a_database(spark, odd_dir, database, tmp_pa
     settings = tmp_path / "database.json"
     settings.write_text(json.dumps({"url": database.url, "connections": 2}))
     lines = f"--parquet={odd_dir}/invoice_lines.parquet"
-    run("replace-table", lines, "--target=REPORT_DB.LINES", f"--target-database={settings}")
+    target = "--target=REPORT_DB.LINES", f"--target-database={settings}"
+    run("replace-table", lines, *target, "--text-widths=name_surname=4000")
     query = "--sql=SELECT LINE_ID, BOOKED_AT FROM REPORT_DB.LINES", f"--database={settings}"
     extract = spark.read.csv(run("extract", *query, "--cutoff=2013-12-31"), header=True)
     assert extract.agg(F.min("BOOKED_AT")).first()[0] == "2013-12-31 01:00:00"
