@@ -2,15 +2,27 @@
 
 from __future__ import annotations
 
+from fractions import Fraction
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyward.datasets import read_table
+from tallyward.llm import text_measures as measures
+from tallyward.llm.expressions import words_of
+from tallyward.llm.html_text import extract_main_text
 from tallyward.llm.language import LanguageModel, fit_languages, identify_languages, read_pieces
+from tallyward.llm.minhash import MinHash
+from tallyward.llm.mixing import Target, fit_mixture, keyword_topic, sample_mixture
+from tallyward.llm.near_duplicates import find_near_duplicates
 from tallyward.llm.packing import cut_documents, pack_pieces
+from tallyward.llm.quality import REPEATED_PASSAGES, TOO_SHORT, judge_quality, plan_cascade
 from tallyward.llm.token_counts import count_tokens
 from tallyward.llm.token_store import read_token_store, write_token_store
 from tallyward.llm.tokenizing import tokenizer_file
+from tallyward.llm.url_filter import judge_urls
+from tallyward.llm.url_rules import ALLOW, BLOCK, UrlRule
+from tallyward.llm.vector_search import quantize, top_inner_products
 from tallyward.workspace import new_folder
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
@@ -19,6 +31,42 @@ MULTILINGUAL_PIECES = "byte_bpe_multi_50k.tiktoken"
 END_ID = 2
 CONTEXT_TOKENS = 2048
 
+URL_RULES = (
+    UrlRule(ALLOW, "com"),
+    UrlRule(BLOCK, "example.com", "/en/"),
+    UrlRule(ALLOW, "www.example.com", "/en/"),
+    UrlRule(BLOCK, "net", "/es/"),
+    UrlRule(BLOCK, "net", "/fr/"),
+)
+
+# Documents carry no topic, so they get the one whose phrases they use.
+TOPIC_PHRASES = {
+    "legal": ("copyright", "license", "rights reserved"),
+    "software": ("api_key", "password", "secret", "token"),
+    "contact": ("@", "phone", "e-mail"),
+}
+# Damp the largest sources, hold English to half, and lift the small topics a little.
+MIX_TARGETS = {
+    "source": Target(exponent=0.5),
+    "lang": Target({"en": 0.5}),
+    "topic": Target(exponent=0.9),
+}
+MIX_KEEP = 0.6
+
+
+def mix_documents(docs: DataFrame) -> DataFrame:
+    """Each input ``row`` with its topic, words, probability and selection under ``MIX_TARGETS``."""
+    text = F.col("text").cast("string")
+    described = docs.select(
+        "doc_id",
+        "source",
+        "lang",
+        keyword_topic(text, TOPIC_PHRASES, "general").alias("topic"),
+        F.size(words_of(text)).cast("long").alias("n_tokens"),
+        F.struct("*").alias("row"),
+    )
+    return sample_mixture(described, fit_mixture(described, MIX_TARGETS, keep=MIX_KEEP))
+
 
 def pack_with_checksums(docs: DataFrame) -> DataFrame:
     """Where each piece of each document lies among the sequences, with a checksum of its ids."""
@@ -51,6 +99,54 @@ def document_token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return counted.select("doc_id", "n_bytes", "n_tokens", over_limit, "n_whole_tokens")
 
 
+def page_main_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each page's article as plain text, without what surrounds it."""
+    pages = extract_main_text(read_table(spark, sf_dir, "pages"))
+    return pages.select("page_id", "url", "text", "n_chars")
+
+
+def page_url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Whether each page's URL is allowed: by a rule, or else by what the rules' URLs look like."""
+    judged = judge_urls(read_table(spark, sf_dir, "pages").select("page_id", "url"), URL_RULES)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "block_probability")
+
+
+def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For every fiftieth embedding, the five others with the highest integer inner product."""
+    vectors = read_table(spark, sf_dir, "embeddings").select(
+        "vec_id", quantize(F.col("embedding"), 256).alias("vector")
+    )
+    return top_inner_products(vectors.where(F.col("vec_id") % 50 == 0), vectors, 5)
+
+
+def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's group among those that share at least 85% of their five-word shingles."""
+    docs = read_table(spark, sf_dir, "documents")
+    return find_near_duplicates(docs, MinHash(Fraction(85, 100))).drop("n_rows")
+
+
+def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's basic measures, whether those alone reject it, and whether it is kept."""
+    docs = read_table(spark, sf_dir, "documents")
+    report = (
+        measures.n_words,
+        measures.word_chars,
+        measures.n_symbols,
+        measures.n_dup_lines,
+        measures.n_repeat_words,
+    )
+    short, repetitive = (
+        rule.rejects(lambda measure: F.col(measure.__name__))
+        for rule in (TOO_SHORT, REPEATED_PASSAGES)
+    )
+    return judge_quality(docs, plan_cascade(docs), report=report).select(
+        "doc_id",
+        *(measure.__name__ for measure in report),
+        (short | repetitive).alias("base_failed"),
+        "kept",
+    )
+
+
 def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's predicted language, from a model that never saw a quarter of them."""
     docs = read_table(spark, sf_dir, "documents").select("doc_id", "text", "lang")
@@ -58,3 +154,8 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = docs.withColumn("held_out", fold.eqNullSafe(2))
     model = learn_languages(docs.where(~F.col("held_out")))
     return identify_languages(docs, model).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def mixed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's chance of entering the target mixture, and whether it does."""
+    return mix_documents(read_table(spark, sf_dir, "documents")).drop("row")
