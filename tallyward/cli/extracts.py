@@ -13,19 +13,34 @@ from tallyward.cli.options import (
     Command,
     database_file,
     option,
+    parquet,
     session,
     source,
 )
 from tallyward.plans.exports import export_pages, export_workbooks, replace_report_table
-from tallyward.plans.extracts import MonthlyExtract, extract_csv, load_csv_extracts
+from tallyward.plans.extracts import (
+    MonthlyExtract,
+    extract_csv,
+    load_csv_extracts,
+    restore_lines,
+    save_query_as_csv,
+)
 from tallyward.sources.tables import read_source
 from tallyward.sources.versions import published
-from tallyward.sources.workbooks import SHEET_DATA_ROWS
+from tallyward.sources.workbooks import NUMBER_DIGITS, SHEET_DATA_ROWS
 
 
 def _extract(arguments: Arguments) -> str:
     """Save the lines after the cutoff as CSV."""
-    return extract_csv(session(), source(arguments), arguments.output, arguments.cutoff).path
+    cutoff = None if arguments.no_cutoff else arguments.cutoff
+    return extract_csv(session(), source(arguments), arguments.output, cutoff).path
+
+
+def _save_query(arguments: Arguments) -> str:
+    """Save the whole result of any query as CSV."""
+    tables = {name: parquet(path) for name, path in arguments.tables}
+    origin, sql = arguments.database or tables, arguments.sql
+    return save_query_as_csv(session(), origin, sql, arguments.output, arguments.split_by).path
 
 
 def _extract_monthly(arguments: Arguments) -> str:
@@ -41,10 +56,17 @@ def _load_extracts(arguments: Arguments) -> str:
     return published(session(), arguments.output)
 
 
+def _restore_lines(arguments: Arguments) -> str:
+    """Rebuild one table of lines from overlapping staged extracts, keeping the newest versions."""
+    restore_lines(session(), arguments.input, arguments.output)
+    return published(session(), arguments.output)
+
+
 def _export_workbooks(arguments: Arguments) -> str:
     """Write a result of any size as spreadsheet pages."""
     rows, order = source(arguments), arguments.order
-    return export_workbooks(session(), rows, order, arguments.output, arguments.page_size).path
+    layout = {"page_size": arguments.page_size, "number_digits": arguments.number_digits}
+    return export_workbooks(session(), rows, order, arguments.output, **layout).path
 
 
 def _export_pages(arguments: Arguments) -> str:
@@ -68,6 +90,19 @@ def _text_width(setting: str) -> tuple[str, int]:
     return column.upper(), int(width)
 
 
+def _named_path(setting: str) -> tuple[str, str]:
+    name, path = setting.split("=", 1)
+    return name, path
+
+
+_NO_CUTOFF = option("--no-cutoff", "take every row, with or without a time", action="store_true")
+_QUERY = (
+    option("--sql", "the query; it names each of --tables in braces", required=True),
+    option("--tables", "Parquet tables, as NAME=PATH", type=_named_path, nargs="+", default=()),
+    option("--database", f"run the query there: {DATABASE_HELP}", type=database_file),
+    option("--split-by", "whole-number column by which connections share the result"),
+)
+_DIGITS = option("--number-digits", "longer numbers become text", type=int, default=NUMBER_DIGITS)
 _STEPS = option("--steps", "commit the backlog in these parts", type=int, default=1)
 _INPUT = option("--input", "folder of .csv files", required=True)
 _PAGING = (
@@ -81,10 +116,12 @@ _TARGET = (
 )
 
 COMMANDS = (
-    Command("extract", _extract, [SOURCE, CUTOFF, OUTPUT]),
+    Command("extract", _extract, [SOURCE, CUTOFF, _NO_CUTOFF, OUTPUT]),
+    Command("save-query", _save_query, [*_QUERY, OUTPUT]),
     Command("extract-monthly", _extract_monthly, [SOURCE, CUTOFF, _STEPS, OUTPUT]),
     Command("load-extracts", _load_extracts, [_INPUT, OUTPUT]),
-    Command("export-workbooks", _export_workbooks, [SOURCE, *_PAGING, OUTPUT]),
+    Command("restore-lines", _restore_lines, [_INPUT, OUTPUT]),
+    Command("export-workbooks", _export_workbooks, [SOURCE, *_PAGING, _DIGITS, OUTPUT]),
     Command("export-pages", _export_pages, [SOURCE, *_PAGING, OUTPUT]),
     Command("replace-table", _replace_table, [SOURCE, *_TARGET, OUTPUT]),
 )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 # Money is added as decimals with 24 digits before the point and 12 after it.
 AMOUNT = "decimal(36,12)"
+CENTS = "decimal(26,0)"
 
 _NUMBER = r"\A *+[+-]?+\d++(?:\.\d++)?+ *+\z"
 _WHOLE_NUMBER = r"\A *+[+-]?+\d++ *+\z"
@@ -28,7 +29,23 @@ def read_amount(text: Column) -> Column:
 
 def read_cents(text: Column) -> Column:
     """The same number as :func:`read_number`, in whole cents; halves go away from zero."""
-    return (_read(text, _NUMBER, "decimal(30,2)") * 100).cast("bigint")
+    return (_read(text, _NUMBER, "decimal(26,2)") * 100).cast(CENTS)
+
+
+def is_too_large(text: Column) -> Column:
+    """Whether a readable number has more whole digits than an amount can hold."""
+    return (F.octet_length(text) > 24) & text.rlike(_NUMBER) & read_cents(text).isNull()
+
+
+def is_beyond_amounts(text: Column) -> Column:
+    """Whether a readable number other than 0 is so large or small that its amount would add 0."""
+    adds_nothing = F.coalesce(read_amount(text), F.lit(0)) == 0
+    return (F.octet_length(text) > 14) & text.rlike(_NUMBER) & text.rlike("[1-9]") & adds_nothing
+
+
+def read_digits(text: Column) -> Column:
+    """A 64-bit integer from 1 to 19 ASCII digits and nothing else; otherwise null."""
+    return _read(text, r"\A[0-9]{1,19}\z", "bigint")
 
 
 def read_whole_number(text: Column) -> Column:

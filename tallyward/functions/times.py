@@ -44,6 +44,12 @@ def time_as_text(moment: Column) -> Column:
     return F.when(text.contains("."), F.rpad(text, 26, "0")).otherwise(text)
 
 
+def read_written_time(text: Column) -> Column:
+    """A real time from exactly the text that :func:`time_as_text` gives it; otherwise null."""
+    shape = rf"\A{_YEAR}-\d\d-\d\d \d\d:\d\d:\d\d(?:\.(?!000000)\d{{6}})?\z"
+    return F.when(text.rlike(shape), text.try_cast("timestamp_ntz"))
+
+
 def seconds_between(earlier: Column, later: Column) -> Column:
     """Whole seconds from ``earlier`` to ``later``; negative if they are the other way around."""
     return (later - earlier).cast("bigint")

@@ -133,7 +133,8 @@ def allocate_cents(lines: DataFrame) -> DataFrame:
     """Spread bundle revenue in whole cents, so that components add up to their bundles exactly.
 
     Every component gets its exact share rounded down. The cents still missing go to those that
-    lost most, ties to the lowest ``line_id``. Sessions without a ratio give no rows.
+    lost most, ties to the lowest ``line_id``. Sessions without a ratio give no rows. A result that
+    needs more than 64 bits stops the job, naming its line.
     """
     cents, wide = F.col("revenue_cents"), "decimal(38,0)"
     bundles, components = F.col("bundle_cents"), F.col("component_cents")
@@ -148,20 +149,29 @@ def allocate_cents(lines: DataFrame) -> DataFrame:
     scaled = F.when(components < 0, -bundles).otherwise(bundles).cast(wide) * cents
     divisor = F.abs(components)
     lost = F.pmod(scaled, divisor)
+    share = F.try_divide(bundles.cast("double") * cents, components)
+    fits = F.greatest(*(F.abs(part.cast("double")) for part in (cents, share, components))) < 9e18
+    complaint = F.format_string("the cents of invoice line %s exceed 64 bits", "line_id")
+
+    def checked(value: Column) -> Column:
+        return F.when(fits, value.cast("bigint")).otherwise(F.raise_error(complaint))
+
     shares = (
         attach_groups(parts, totals, SESSION, size="parts", spread_by=["line_id"])
         .where(bundles.isNotNull() & (components != 0))
         .select(
-            *parts.columns,
+            "line_id",
+            *SESSION,
+            checked(cents).alias("revenue_cents"),
             bundles,
-            F.call_function("div", scaled - lost, divisor).alias("whole"),
-            lost.cast("bigint").alias("lost"),
+            checked(F.call_function("div", scaled - lost, divisor)).alias("whole"),
+            checked(lost).alias("lost"),
         )
     )
     queue = number_rows(shares, [*SESSION, F.desc("lost"), "line_id"], "place")
+    missing = F.max(bundles) - F.sum(F.col("whole").cast(wide))
     served = queue.groupBy(*SESSION).agg(
-        F.count("*").alias("parts"),
-        (F.min("place") + F.max(bundles) - F.sum("whole")).alias("first_unserved"),
+        F.count("*").alias("parts"), (F.min("place") + missing).alias("first_unserved")
     )
     extra_cent = (F.col("place") < F.col("first_unserved")).cast("int")
     return attach_groups(queue, served, SESSION, size="parts", spread_by=["line_id"]).select(

@@ -18,12 +18,18 @@ from tallyward.invoices.lines import LINE_COLUMNS, LINE_SCHEMA, prepare_lines
 from tallyward.invoices.rules import DEFAULT_RULES, InvoiceRules
 from tallyward.operators.groups import latest_per_key
 from tallyward.operators.joins import keep_matching, merge_all
+from tallyward.operators.sketches import key_cuts, range_index
 from tallyward.sources.stored import StoredTable
 from tallyward.workspace import materialize
 
 CHANGE_SCHEMA = f"change_id bigint, change_type string, changed_at timestamp_ntz, {LINE_SCHEMA}"
 # Amounts that differ by no more than this count as unchanged.
 TOLERANCE = 0.0001
+RANGE_LINES = 5_000_000
+# A larger store gets longer ranges rather than more folders.
+MAX_RANGES = 1_000
+
+_RANGE = "id_range"
 
 log = logging.getLogger(__name__)
 
@@ -53,7 +59,15 @@ def with_changes(lines: DataFrame, final: DataFrame) -> DataFrame:
 def touched_customers(lines: DataFrame, final: DataFrame) -> DataFrame:
     """The customers who hold a changed line before or after the ``final`` changes."""
     changed = keep_matching(lines, final.select("line_id"), spread_by=["line_id"])
-    earlier = changed.select("customerno")
+    return _customers_of(changed.select("customerno"), final)
+
+
+def pending_customers(pending: DataFrame) -> DataFrame:
+    """The same for the result of :meth:`LineStore.pending`, without another look at the lines."""
+    return _customers_of(pending.select(F.col("earlier_customerno").alias("customerno")), pending)
+
+
+def _customers_of(earlier: DataFrame, final: DataFrame) -> DataFrame:
     later = final.where(~F.col("is_deleted")).select("customerno")
     customers = earlier.union(later).select(empty_to_null(F.col("customerno")).alias("customerno"))
     return customers.dropna().distinct()
@@ -64,31 +78,43 @@ class LineStore:
 
     Every line remembers the change that last set it, and a deleted line stays as a marker. So a
     change that arrives after a later one is recognised, and never brings a deleted line back.
+
+    The lines lie in folders by ranges of ``line_id``, which a load cuts to ``range_lines`` each.
+    Changes are compared only with the ranges that they fall into.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.table = StoredTable(spark, path, key=["line_id"])
+    def __init__(self, spark: SparkSession, path: str, range_lines: int = RANGE_LINES):
+        self.range_lines = range_lines
+        self.table = StoredTable(spark, path, key=[_RANGE, "line_id"], partition_by=[_RANGE])
 
     def load(self, lines: DataFrame) -> None:
         """Start over from a full extract."""
         never_changed = {"change_id": F.lit(None).cast("bigint"), "is_deleted": F.lit(False)}
-        self.table.replace(lines.select(*LINE_COLUMNS).withColumns(never_changed))
+        cuts = key_cuts(lines, "line_id", min(-(-lines.count() // self.range_lines), MAX_RANGES))
+        rows = lines.select(*LINE_COLUMNS).withColumns(never_changed)
+        ranged = rows.withColumn(_RANGE, range_index(F.col("line_id"), cuts))
+        self.table.replace(ranged.hint("rebalance", _RANGE) if cuts else ranged, {"cuts": cuts})
 
     def lines(self) -> DataFrame:
         """The lines as they are now."""
         return self.table.read().where(~F.col("is_deleted")).select(*LINE_COLUMNS)
 
     def pending(self, changes: DataFrame) -> DataFrame:
-        """The final changes newer than what is stored, with whether the line ``existed``."""
-        versions = self.table.read().select(
+        """The final changes newer than what is stored, with the line's earlier state.
+
+        That is whether it ``existed``, and its ``earlier_customerno``.
+        """
+        id_range = range_index(F.col("line_id"), self.table.progress().get("cuts", []))
+        versions = self.table.read_partitions_of(changes.select(id_range.alias(_RANGE))).select(
             "line_id",
             F.col("change_id").alias("stored_change_id"),
             (~F.col("is_deleted")).alias("existed"),
+            F.col("customerno").alias("earlier_customerno"),
         )
         stored = keep_matching(versions, changes.select("line_id"), spread_by=["line_id"])
         is_newer = F.coalesce(F.col("change_id") > F.col("stored_change_id"), F.lit(True))
         newer = final_changes(changes).join(stored, "line_id", "left").where(is_newer)
-        return newer.drop("stored_change_id").fillna({"existed": False})
+        return newer.drop("stored_change_id").fillna(False, "existed").withColumn(_RANGE, id_range)
 
     def merge(self, changes: DataFrame) -> MergeCounts:
         """Apply changes in one commit, writing only the changed lines."""
@@ -104,7 +130,7 @@ class LineStore:
             F.count_if(existed & ~deleted).alias("updated"),
             F.count_if(existed & deleted).alias("deleted"),
         )
-        self.table.upsert(counted.drop("existed"))
+        self.table.upsert(counted.drop("existed", "earlier_customerno"))
         merged = MergeCounts(**counts.get)
         log.info("Merged changes into %s: %s", self.table.folder.path, merged)
         return merged

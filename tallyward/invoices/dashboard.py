@@ -32,6 +32,7 @@ PROFILE_COLUMNS = [
     "enter_date",
     "leave_date",
 ]
+_FEE_FLAGS = {"has_seller_fee": "seller_fee_includes", "has_depot_fee": "depot_fee_includes"}
 
 
 def customer_dashboard(lines: DataFrame, rules: InvoiceRules = DEFAULT_RULES) -> DataFrame:
@@ -41,7 +42,8 @@ def customer_dashboard(lines: DataFrame, rules: InvoiceRules = DEFAULT_RULES) ->
     flags look at all lines. A category column holds the allocated revenue of the billable lines,
     and is null if the customer has none in that category.
     """
-    return dashboard_of_sessions(summarise_sessions(lines, rules), rules)
+    terms = customer_terms(summarise_sessions(lines, rules), rules)
+    return dashboard_of_totals(add_up_customers(terms, rules), rules)
 
 
 def summarise_sessions(lines: DataFrame, rules: InvoiceRules = DEFAULT_RULES) -> DataFrame:
@@ -80,29 +82,51 @@ def _session_measures(rules: InvoiceRules) -> dict[str, tuple[Callable[..., Colu
     return measures
 
 
-def dashboard_of_sessions(sessions: DataFrame, rules: InvoiceRules = DEFAULT_RULES) -> DataFrame:
-    """The dashboard rows of the customers whose complete session summaries are given."""
+def customer_terms(
+    sessions: DataFrame, rules: InvoiceRules = DEFAULT_RULES, *, taken_back: bool = False
+) -> DataFrame:
+    """What each complete session summary adds to its customer's totals.
+
+    With ``taken_back`` the amounts are negated, which undoes a summary that has been outgrown. The
+    other terms need no undoing, as further lines only ever set a flag or bring an earlier value.
+    """
 
     def first_known(name: str) -> Column:
-        in_session = F.col(f"first_{name}")
-        earliest = F.min(F.when(in_session.isNotNull(), F.struct("session_no", in_session)))
-        return earliest[f"first_{name}"][name].alias(name)
+        return F.when(F.isnotnull(name), F.struct("session_no", name)).alias(name)
 
     def revenue(column: str) -> Column:
         components, plain = F.col(f"{column}_components"), F.col(f"{column}_plain").cast(AMOUNT)
         share = F.when(components.isNotNull(), spread(components, F.col("ratio")))
-        return F.sum(F.coalesce(plain + share, plain, share)).cast("double").alias(column)
+        amount = F.coalesce(plain + share, plain, share)
+        return (-amount if taken_back else amount).alias(column)
+
+    return sessions.withColumns({"session_no": session_no(), "ratio": session_ratio()}).select(
+        "customerno",
+        "session_no",
+        *(first_known(f"first_{name}") for name in PROFILE_COLUMNS),
+        *_FEE_FLAGS,
+        *map(revenue, rules.category_columns.values()),
+    )
 
-    return (
-        sessions.withColumns({"session_no": session_no(), "ratio": session_ratio()})
-        .groupBy("customerno")
-        .agg(
-            F.min("session_no").alias("session_no"),
-            *map(first_known, PROFILE_COLUMNS),
-            yes_or_no(F.bool_or("has_seller_fee")).alias("seller_fee_includes"),
-            yes_or_no(F.bool_or("has_depot_fee")).alias("depot_fee_includes"),
-            *map(revenue, rules.category_columns.values()),
-        )
+
+def add_up_customers(terms: DataFrame, rules: InvoiceRules = DEFAULT_RULES) -> DataFrame:
+    """Each customer's totals. They have the columns of terms, and can be added up again."""
+    earliest = ["session_no", *(f"first_{name}" for name in PROFILE_COLUMNS)]
+    return terms.groupBy("customerno").agg(
+        *(F.min(name).alias(name) for name in earliest),
+        *(F.bool_or(name).alias(name) for name in _FEE_FLAGS),
+        *(F.sum(name).alias(name) for name in rules.category_columns.values()),
+    )
+
+
+def dashboard_of_totals(totals: DataFrame, rules: InvoiceRules = DEFAULT_RULES) -> DataFrame:
+    """Customers' totals as the dashboard shows them."""
+    return totals.select(
+        "customerno",
+        "session_no",
+        *(F.col(f"first_{name}.first_{name}.{name}") for name in PROFILE_COLUMNS),
+        *(yes_or_no(F.col(flag)).alias(shown) for flag, shown in _FEE_FLAGS.items()),
+        *(F.col(name).cast("double") for name in rules.category_columns.values()),
     )
 
 

@@ -2,12 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyward.functions.numbers import read_amount, read_cents, read_number, read_whole_number
+from tallyward.functions.numbers import (
+    is_beyond_amounts,
+    is_too_large,
+    read_amount,
+    read_cents,
+    read_number,
+    read_whole_number,
+)
 from tallyward.functions.text import any_of, empty_to_null
 from tallyward.functions.times import age_in_years, read_time
 from tallyward.invoices.rules import DEFAULT_RULES, InvoiceRules
@@ -76,6 +84,8 @@ def prepare_lines(
     * the flags ``is_bundle``, ``is_component``, ``is_billable``, ``is_seller_fee`` and
       ``is_depot_fee``, which are never null;
     * ``amount``, ``list_amount`` and ``revenue_cents``: the prices as exact numbers for adding up.
+      A price that these cannot hold never counts as 0: a report that needs it stops, naming the
+      line. That takes 25 whole digits, or a first digit other than 0 after the twelfth decimal.
 
     This is a projection, so Spark computes only the columns that a report uses.
     """
@@ -91,14 +101,14 @@ def prepare_lines(
 @lru_cache(maxsize=8)
 def _projections(rules: InvoiceRules) -> tuple[dict[str, Column], ...]:
     """Building these takes longer than running a small batch, so they are kept for reuse."""
-    revenue, payment_tag = F.col("revenue"), F.col("payment_tag")
+    payment_tag = F.col("payment_tag")
     texts = {name: empty_to_null(F.col(name).cast("string")) for name in TEXT_COLUMNS}
     keys = {name: F.col(name).cast(LINE_TYPES[name]) for name in ("line_id", "booked_at")}
     typed = {name: read(F.col(name)) for name, read in READERS.items()}
     exact = {
-        "amount": read_amount(revenue),
-        "list_amount": read_amount(F.col("price_no_discount")),
-        "revenue_cents": read_cents(revenue),
+        "amount": _exact("revenue", read_amount, is_beyond_amounts),
+        "list_amount": _exact("price_no_discount", read_amount, is_beyond_amounts),
+        "revenue_cents": _exact("revenue", read_cents, is_too_large),
     }
     is_bundle = any_of(rule.matches() for rule in rules.bundles)
     labels = {
@@ -115,6 +125,14 @@ def _projections(rules: InvoiceRules) -> tuple[dict[str, Column], ...]:
     return texts | keys, typed | exact, labels
 
 
+def _exact(
+    name: str, read: Callable[[Column], Column], is_lost: Callable[[Column], Column]
+) -> Column:
+    complaint = f"invoice line %s has a {name} of %s, which cannot be added exactly"
+    failure = F.raise_error(F.format_string(complaint, "line_id", name))
+    return F.when(is_lost(F.col(name)), failure).otherwise(read(F.col(name)))
+
+
 def _readable_or_fail() -> Column:
     """A filter that keeps every line or stops the job, also for columns that nothing else uses."""
 

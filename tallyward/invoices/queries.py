@@ -11,6 +11,7 @@ from tallyward.invoices.baskets import frequent_sets
 from tallyward.invoices.changes import LineStore, preview_changes
 from tallyward.invoices.dashboard import customer_dashboard
 from tallyward.invoices.lines import TYPED_COLUMNS, booking_order
+from tallyward.invoices.refunds import match_refunds
 from tallyward.operators.ordering import slice_rows
 from tallyward.operators.sketches import heavy_hitters, key_ranges
 from tallyward.sources import csv_files
@@ -182,6 +183,11 @@ def double_posted_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.double_postings(raw_lines(spark, data_dir))
 
 
+def refund_matching(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each refund with the sale that it reverses, or without one if no sale is behind it."""
+    return match_refunds(prepared_lines(spark, data_dir))
+
+
 def extract_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the records of each staged CSV extract compare with the source table."""
     files = (

@@ -15,8 +15,6 @@ from tallyward.models.storage import training_table
 from tallyward.workspace import materialize
 
 MIN_REVENUE = 0.0001
-# Share vectors that agree to this many decimals are clustered as one weighted point.
-_GRID_DECIMALS = 2
 
 
 def segment_customers(
@@ -24,8 +22,8 @@ def segment_customers(
 ) -> DataFrame:
     """Each paying customer's revenue shares and their ``segment``, from 0, found by k-means.
 
-    Negative amounts count as 0. The centres are fitted to the customers' means on a fine grid, so
-    the iterations cost the same however many customers there are.
+    Negative amounts count as 0. The centres are fitted to the distinct share vectors, each weighted
+    by its customers. If there is only one such vector, everyone is in segment 0.
     """
     amounts = {name: F.greatest(name, F.lit(0.0)) for name in rules.category_columns.values()}
     revenue = reduce(operator.add, amounts.values())
@@ -33,10 +31,7 @@ def segment_customers(
     paying = dashboard.where(revenue > MIN_REVENUE).withColumns(shares)
     customers = materialize(paying.select("customerno", *shares))
 
-    cell = F.array(*(F.round(share, _GRID_DECIMALS) for share in shares))
-    means = [F.avg(share).alias(share) for share in shares]
-    cells = customers.groupBy(cell.alias("cell")).agg(*means, F.count("*").alias("customers"))
-    points = training_table(cells)
+    points = training_table(customers.groupBy(*shares).agg(F.count("*").alias("customers")))
     if points.count() < 2:
         return customers.withColumn("segment", F.lit(0))
     vectors = VectorAssembler(inputCols=list(shares), outputCol="features")

@@ -52,6 +52,21 @@ def running_total(
     return bucketed.join(carried, [*keys, _BUCKET]).select(*rows.columns, so_far)
 
 
+def previous_value(
+    rows: DataFrame, keys: Sequence[str], *, bucket: Column, order: str, value: Column, name: str
+) -> DataFrame:
+    """Add ``name``: the non-null ``value`` of the key's row before this one; null on its first."""
+    bucketed = rows.withColumn(_BUCKET, bucket)
+    across = Window.partitionBy(*keys).orderBy(_BUCKET)
+    carried = (
+        bucketed.groupBy(*keys, _BUCKET)
+        .agg(F.max_by(value, order).alias("_last"))
+        .select(*keys, _BUCKET, F.lag("_last").over(across).alias("_earlier"))
+    )
+    previous = F.coalesce(F.lag(value).over(_inside_bucket(keys, [order])), "_earlier")
+    return bucketed.join(carried, [*keys, _BUCKET]).select(*rows.columns, previous.alias(name))
+
+
 def number_runs(
     rows: DataFrame,
     keys: Sequence[str],

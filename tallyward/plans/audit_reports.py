@@ -12,7 +12,7 @@ from tallyward.functions.times import read_time
 from tallyward.operators.ordering import paginate
 from tallyward.plans.validation import Screened
 from tallyward.sources import workbooks, xlsx
-from tallyward.sources.folders import read_files
+from tallyward.sources.folders import deal_files, list_files
 from tallyward.sources.tables import write_by_group, write_parquet
 from tallyward.sources.versions import replacing
 from tallyward.transfusions import sheets as hospital_sheets
@@ -105,7 +105,7 @@ def write_patient_lists(records: DataFrame, output: str) -> DataFrame:
 
 
 def _decode_once(spark: SparkSession, folder: str) -> DataFrame:
-    files = read_files(spark, folder, hospital_sheets.WORKBOOK_SUFFIXES)
+    files = deal_files(spark, list_files(spark, folder, hospital_sheets.WORKBOOK_SUFFIXES))
     return materialize(hospital_sheets.read_sheets(files))
 
 

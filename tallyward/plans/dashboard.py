@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyward.functions.numbers import total
-from tallyward.invoices.changes import LineStore, MergeCounts, touched_customers, with_changes
+from tallyward.invoices.changes import LineStore, MergeCounts, pending_customers, with_changes
 from tallyward.invoices.dashboard import customer_dashboard, customer_revenue
 from tallyward.invoices.lines import prepare_lines
 from tallyward.invoices.rules import DEFAULT_RULES, InvoiceRules
@@ -59,11 +59,10 @@ def refresh_dashboard(
         rules = replace(rules, operation=operation)
     extract = extract_csv(spark, source, f"{output}/extract", cutoff)
     lines = prepare_lines(read_csv(spark, extract.path), rules, strict=strict)
-    dashboard = materialize(customer_dashboard(lines, rules))
-    report = export_workbooks(
-        spark, dashboard, ["customerno"], f"{output}/report", headings=headings
-    )
-    target.publish(dashboard, mode)
+    with target.publishing(customer_dashboard(lines, rules), mode) as dashboard:
+        report = export_workbooks(
+            spark, dashboard, ["customerno"], f"{output}/report", headings=headings
+        )
     return Refresh(extract, report)
 
 
@@ -92,7 +91,7 @@ class IncrementalDashboard:
         current = self.lines.lines()
         pin_rules(self.spark, self.folder, self.rules)
         pending = materialize(self.lines.pending(changes))
-        touched = materialize(touched_customers(current, pending))
+        touched = materialize(pending_customers(pending))
         their_lines = keep_matching(current, touched, spread_by=["line_id"])
         self.table.upsert(self._dashboard(with_changes(their_lines, pending)), covering=touched)
         return self.lines.apply(pending)

@@ -12,6 +12,7 @@ from tallyward.sources.stored import StoredTable
 from tallyward.transfusions.audit import class_count_names, class_counts, summary_columns
 from tallyward.transfusions.findings import with_evidence_age
 from tallyward.transfusions.rules import DEFAULT_RULES, AuditRules
+from tallyward.workspace import materialize
 
 HOSPITAL_MONTH = ["hospital", "issue_month"]
 
@@ -20,14 +21,15 @@ class MonthlyAudit:
     """The audit counts per hospital and month of issue; unreadable times share a null month.
 
     Beside the summary it keeps each delivery's counts per patient. Those are what make the patient
-    count exact across deliveries, and no record is ever read twice.
+    count exact across deliveries, and no record is ever read twice. They lie in a folder per month,
+    and a delivery reads only the months that it touches.
     """
 
     def __init__(self, spark: SparkSession, folder: str, rules: AuditRules = DEFAULT_RULES):
         self.spark = spark
         self.folder = folder
         self.rules = rules
-        self.patients = StoredTable(spark, f"{folder}/patients")
+        self.patients = StoredTable(spark, f"{folder}/patients", partition_by=["issue_month"])
         self.summary = StoredTable(spark, f"{folder}/summary", key=HOSPITAL_MONTH)
 
     def deliveries(self) -> list[str]:
@@ -45,11 +47,11 @@ class MonthlyAudit:
         if delivery in applied:
             return False
         counted = self.patients.progress().get("deliveries", [])
+        counts = materialize(self._count_by_patient(records))
         if delivery not in counted:
-            counts = self._count_by_patient(records).withColumn("delivery", F.lit(delivery))
-            self.patients.append(counts, {"deliveries": [*counted, delivery]})
-        patients = self.patients.read()
-        touched = patients.where(F.col("delivery") == delivery).select(*HOSPITAL_MONTH)
+            by_month = counts.hint("rebalance", "issue_month")
+            self.patients.append(by_month, {"deliveries": [*counted, delivery]})
+        patients, touched = self.patients.read_partitions_of(counts), counts.select(*HOSPITAL_MONTH)
         restated = (
             keep_matching(patients, touched, spread_by=["patient_id"])
             .groupBy(*HOSPITAL_MONTH)

@@ -8,18 +8,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyward.datasets import raw_lines, read_table, records
+from tallyward.datasets import hospitals, raw_lines, read_table, records
 from tallyward.invoices.lines import booking_order
 from tallyward.invoices.queries import invoice_dashboard
 from tallyward.plans.audit_reports import write_lab_detail, write_patient_lists
 from tallyward.plans.dashboard import IncrementalDashboard, write_store_workbooks
 from tallyward.plans.exports import export_pages, export_workbooks
-from tallyward.plans.extracts import CUTOFF, extract_csv
+from tallyward.plans.extracts import CUTOFF, extract_csv, save_query_as_csv
 from tallyward.plans.validation import validate_invoice_lines, validate_transfusions
 from tallyward.sources.csv_files import read_csv
 from tallyward.sources.tables import read_after
 from tallyward.workspace import new_folder
 
+RECORDS_WITH_REGIONS = """
+    SELECT hospital, region_name, patient_id, product, history, ward,
+        length(history) AS history_chars
+    FROM {transfusions} LEFT JOIN {hospitals} USING (hospital)
+"""
+
 
 def extract_to_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines after the cutoff, saved as CSV and read back as text."""
@@ -27,6 +33,13 @@ def extract_to_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_csv(spark, extract.path)
 
 
+def query_to_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A query of all transfusions with their regions, saved as CSV and read back as text."""
+    tables = {"transfusions": records(spark, data_dir), "hospitals": hospitals(spark, data_dir)}
+    extract = save_query_as_csv(spark, tables, RECORDS_WITH_REGIONS, new_folder(spark, "query"))
+    return read_csv(spark, extract.path)
+
+
 def invoice_pages(spark: SparkSession, data_dir: str, page_size: int = 1000) -> DataFrame:
     """Where each line stands when the lines are written as pages in booking order."""
     lines, output = raw_lines(spark, data_dir), new_folder(spark, "pages")

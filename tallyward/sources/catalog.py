@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyward.sources.tables import write_parquet
 from tallyward.sources.versions import replacing
 
 MODES = ("create", "update")
@@ -40,12 +43,18 @@ class PublishedTable:
         The rows are written in full before the catalog is pointed at them, so readers never meet
         a half-written table and a stopped update leaves the earlier rows in place.
         """
+        with self.publishing(rows, mode):
+            pass
+
+    @contextmanager
+    def publishing(self, rows: DataFrame, mode: str) -> Iterator[DataFrame]:
+        """Like :meth:`publish`, but the block gets the stored rows before any reader does."""
         spark = rows.sparkSession
         self.check(spark, mode)
         if mode == "update" and dict(spark.table(self.name).dtypes) != dict(rows.dtypes):
             raise PublishError(f"cannot update {self.name}: the new rows have other columns")
-        with replacing(spark, self.folder) as location:
-            rows.write.parquet(location)
+        with replacing(spark, self.folder, archive=False) as location:
+            yield write_parquet(rows, location)
         if mode == "create":
             columns = rows.schema.toNullable().toDDL()
             statement = (

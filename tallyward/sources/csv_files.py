@@ -1,43 +1,50 @@
 """CSV files in which every value survives unchanged.
 
 Fields are separated by commas and stand in double quotes where needed, with inner quotes doubled.
-A backslash is an ordinary character, and an empty field is null.
+A quote opens quoting only as a field's first character. Other quotes and backslashes are ordinary
+text, and an empty field is null.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallyward.functions.times import time_as_text
 from tallyward.operators.columns import named
-from tallyward.operators.joins import join_lookup
-from tallyward.operators.sequences import running_total
-from tallyward.sources.folders import overlooked_files
-from tallyward.workspace import materialize
+from tallyward.sources.csv_splits import FIELD, INSIDE_QUOTES, RECORD, UNCLOSED_QUOTE, split_files
+from tallyward.sources.folders import FileOpener, deal_files, list_files
 
 SUFFIX = ".csv"
 # Quoted line breaks keep Spark's reader from splitting a file, so written files are kept short.
 ROWS_PER_FILE = 500_000
-# Files up to this size are parsed as one text; larger ones are first cut into their records.
+# Files up to this size are parsed as one text; larger ones in pieces of about this size.
 WHOLE_FILE_BYTES = 32 * 2**20
 
 _DIALECT = {"header": "true", "escape": '"', "lineSep": "\n", "encoding": "UTF-8"}
-_RECORD = r'(?:[^"\r\n]++|"[^"]*+"?)++'
-_FIELD = r'\G((?:[^",]++|"[^"]*+")*+),'
+# A record whose quoting never closes takes all that follows.
+_RECORD_OR_REST = rf"{RECORD}|[^\r\n][\s\S]*+"
 _BYTE_ORDER_MARK = "\ufeff"
 
 
 def write_csv(rows: DataFrame, path: str) -> int:
     """Write UTF-8 files that each begin with the header, and return the number of rows written."""
     times = [name for name, data_type in rows.dtypes if data_type.startswith("timestamp")]
+    # A lone empty field would make an empty line, which readers skip.
+    nothing = '""' if len(rows.columns) == 1 else ""
+    texts = {name: time_as_text(named(name)) for name in times}
+    if nothing:
+        [name] = rows.columns
+        texts[name] = F.coalesce(texts.get(name, named(name).cast("string")), F.lit(""))
     written = Observation()
     (
-        rows.withColumns({name: time_as_text(named(name)) for name in times})
+        rows.withColumns(texts)
         .observe(written, F.count(F.lit(1)).alias("rows"))
-        .write.options(**_DIALECT, maxRecordsPerFile=ROWS_PER_FILE, emptyValue="")
+        .write.options(**_DIALECT, maxRecordsPerFile=ROWS_PER_FILE, emptyValue=nothing)
         .csv(path, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
     )
     return written.get.get("rows", 0)
@@ -53,14 +60,19 @@ def parse_csv_texts(files: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The data records of files given as ``file_name`` and ``text``, whatever their layouts.
 
     Each of ``columns`` comes from the field that the file's own header names in upper case, and is
-    null where a file lacks it. Beside them stand ``file_name``, ``position`` (unique within the
+    null where a file lacks it. Beside them stand ``file_name``, ``position`` (ascending within the
     file), the raw ``record`` and its ``problem``: ``unclosed_quote``, ``wrong_field_count``, or
-    null for a sound record.
+    null for a sound record. A record with unclosed quoting is reported line by line.
     """
     text = F.col("text")
     unmarked = F.when(text.startswith(_BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
     pieces = files.select("file_name", unmarked.alias("text")).withColumns(
-        {"piece_no": F.lit(0), "header_piece_no": F.lit(0), "header": _first_record(text)}
+        {
+            "piece_no": F.lit(0),
+            "header_piece_no": F.lit(0),
+            "header": F.regexp_extract(text, rf"\A[\r\n]*+({RECORD})", 1),
+            "damage": F.lit(None).cast("string"),
+        }
     )
     return _parse_pieces(pieces, columns)
 
@@ -71,75 +83,40 @@ def parse_csv_folder(
     columns: Sequence[str],
     whole_file_bytes: int = WHOLE_FILE_BYTES,
 ) -> DataFrame:
-    """Like :func:`parse_csv_texts`, for a folder's ``.csv`` files of any size."""
-    is_small = F.col("_metadata.file_size") <= whole_file_bytes
-    texts = spark.read.text(folder, wholetext=True, pathGlobFilter=f"*{SUFFIX}")
-    small = texts.where(is_small).select(_file_name(), F.col("value").alias("text"))
-    overlooked = overlooked_files(spark, folder, (SUFFIX,))
-    if overlooked is not None:
-        small = small.union(overlooked.select("file_name", F.col("file_bytes").cast("string")))
-    records = parse_csv_texts(small, columns)
-    if texts.where(~is_small).isEmpty():
-        return records
-    lines = spark.read.text(folder, lineSep="\n", pathGlobFilter=f"*{SUFFIX}").where(~is_small)
-    return records.unionByName(_parse_pieces(_pieces_of_large_files(lines), columns))
-
-
-def _pieces_of_large_files(lines: DataFrame) -> DataFrame:
-    """Rejoin the lines that a quoted line break separates, and give each piece its header.
-
-    Many tasks read one file. A line begins inside quotes if an odd number of quotes precede it.
-    """
-    text, line = F.col("text"), F.struct("block", "line_no", "text")
-    lines = materialize(
-        lines.select(
-            _file_name(),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("line_no"),
-            F.col("value").alias("text"),
-        ).withColumn("quotes", _quote_count(text))
-    )
-    along = {"bucket": F.col("block"), "order": "line_no"}
-    counted = running_total(lines, ["file_name"], **along, value=F.col("quotes"), name="so_far")
-    opens, closes = (F.col("so_far") - F.col("quotes")) % 2 == 0, F.col("so_far") % 2 == 0
-    numbered = materialize(
-        running_total(
-            counted, ["file_name"], **along, value=opens.cast("int"), name="piece_no"
-        ).withColumn("is_whole", opens & closes)
-    )
-    rejoined = (
-        numbered.where(~F.col("is_whole"))
-        .groupBy("file_name", "piece_no")
-        .agg(F.array_join(F.sort_array(F.collect_list(line))["text"], "\n").alias("text"))
-    )
-    pieces = numbered.where("is_whole").select(*rejoined.columns).union(rejoined)
-    headers = (
-        pieces.where(text.rlike(r"[^\r\n]"))
-        .groupBy("file_name")
-        .agg(
-            F.min("piece_no").alias("header_piece_no"),
-            _first_record(F.min_by(text, "piece_no")).alias("header"),
-        )
-    )
-    return join_lookup(pieces, materialize(headers), ["file_name"], "inner", spread_by=["piece_no"])
+    """Like :func:`parse_csv_texts`, for a folder's ``.csv`` files of any name and size."""
+    listing = list_files(spark, folder, (SUFFIX,))
+    listing = listing.filter(pc.ends_with(listing["file_name"], SUFFIX))
+    is_large = pc.greater(listing["size_bytes"], whole_file_bytes)
+    small = deal_files(spark, listing.filter(pc.invert(is_large)))
+    texts = small.mapInArrow(_fetch_whole, "file_name string, text binary")
+    records = parse_csv_texts(texts.withColumn("text", F.col("text").cast("string")), columns)
+    if len(large := listing.filter(is_large)):
+        pieces = split_files(spark, large, whole_file_bytes)
+        records = records.unionByName(_parse_pieces(pieces, columns))
+    return records
+
+
+def _fetch_whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    opener = FileOpener()
+    for entry in (entry for batch in batches for entry in batch.to_pylist()):
+        with opener.open(entry["folder"], entry["file_name"]) as file:
+            yield pa.record_batch({"file_name": [entry["file_name"]], "text": [file.read()]})
 
 
 def _parse_pieces(pieces: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Parse pieces of files that each hold whole records and know their file's ``header``."""
+    """Parse pieces of files that each begin with a record and know their file's ``header``."""
     header, fields = F.col("header"), F.col("fields")
     places = F.array(*(F.array_position(header, name.upper()).cast("int") for name in columns))
     is_header = (F.col("piece_no") == F.col("header_piece_no")) & (F.col("record_no") == 0)
-    problem = F.when(_quote_count(F.col("record")) % 2 == 1, "unclosed_quote").when(
-        F.size(fields) != F.col("width"), "wrong_field_count"
-    )
-    records = F.regexp_extract_all("text", F.lit(_RECORD), 0)
+    problem = F.coalesce("flaw", F.when(F.size(fields) != F.col("width"), "wrong_field_count"))
     position = F.struct(F.col("piece_no").cast("bigint").alias("piece_no"), "record_no")
+    described = pieces.withColumn("header", _fields(header)).withColumns(
+        {"places": places, "width": F.size(header)}
+    )
     return (
-        pieces.withColumn("header", _fields(header))
-        .withColumns({"places": places, "width": F.size(header)})
-        .select("*", F.posexplode(records).alias("record_no", "record"))
+        _records(described)
         .where(~is_header)
-        .withColumn("fields", _fields(F.col("record")))
+        .withColumn("fields", F.when(F.isnull("flaw"), _fields(F.col("record"))))
         .select(
             "file_name",
             position.alias("position"),
@@ -150,28 +127,31 @@ def _parse_pieces(pieces: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
+def _records(pieces: DataFrame) -> DataFrame:
+    """One row per ``record``, or per line where a ``flaw`` keeps records from being told apart."""
+    text, stretch = F.col("text"), F.col("stretch")
+    records = F.regexp_extract_all(text, F.lit(_RECORD_OR_REST), 0)
+    stretches = F.when(F.isnull("damage"), records).otherwise(F.array(text))
+    is_unclosed = stretch.contains('"') & ~stretch.rlike(rf"\A{RECORD}\z")
+    lines = F.regexp_extract_all(stretch, F.lit(r"[^\r\n]++"), 0)
+    parts = F.when(F.isnull("flaw"), F.array(stretch)).otherwise(lines)
+    return (
+        pieces.select("*", F.posexplode(stretches).alias("stretch_no", "stretch"))
+        .withColumn("flaw", F.coalesce("damage", F.when(is_unclosed, UNCLOSED_QUOTE)))
+        .select("*", F.posexplode(parts).alias("line_no", "record"))
+        .withColumn("record_no", F.col("stretch_no") + F.col("line_no"))
+    )
+
+
 def _fields(record: Column) -> Column:
     """A record's values. Most records hold no quote and are simply cut at the commas."""
 
     def value(field: Column) -> Column:
-        inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-        is_quoted = field.startswith('"') & field.endswith('"')
-        return F.when(field.isin("", '""'), None).when(is_quoted, inner).otherwise(field)
+        inner, after = (F.regexp_extract(field, rf'(?s)"({INSIDE_QUOTES})"(.*)', n) for n in (1, 2))
+        unquoted = F.concat(F.replace(inner, F.lit('""'), F.lit('"')), after)
+        is_empty = field.isin("", '""')
+        return F.when(is_empty, None).when(field.startswith('"'), unquoted).otherwise(field)
 
-    around_quotes = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD), 1)
+    around_quotes = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G({FIELD}),"), 1)
     raw = F.when(record.contains('"'), around_quotes).otherwise(F.split(record, ","))
     return F.transform(raw, value)
-
-
-def _first_record(text: Column) -> Column:
-    return F.regexp_extract(text, _RECORD, 0)
-
-
-def _quote_count(text: Column) -> Column:
-    return F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))
-
-
-def _file_name() -> Column:
-    """Spark reports the name URI-encoded, with plus signs left as they are."""
-    encoded = F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))
-    return F.url_decode(encoded).alias("file_name")

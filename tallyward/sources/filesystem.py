@@ -66,6 +66,9 @@ class SharedPath:
             stream.close()
         draft.rename(self)
 
+    def make_folder(self) -> None:
+        self._files.mkdirs(self._path)
+
     def rename(self, target: SharedPath) -> None:
         """Give this file or folder a name that is not taken."""
         if target.exists() or not self._files.rename(self._path, target._path):

@@ -1,86 +1,58 @@
-"""The files of a folder as rows of ``file_name``, ``size_bytes`` and ``file_bytes``.
+"""The files of a folder as rows of ``folder``, ``file_name``, ``size_bytes`` and ``modified_ns``.
 
-Only files with one of the wanted ``suffixes`` are opened. For the others, and for a file too large
-to fit one value, ``file_bytes`` is null.
+Spark's own readers skip empty files and names that begin with ``_`` or ``.``, and fail on a name
+with a colon. Senders choose these names, so the folder is listed once here and tasks open the files
+they need by name.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from functools import cache
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tallyward.functions.text import any_of
 from tallyward.sources.filesystem import SharedPath, task_filesystem
 
-# A file stream forgets, and then skips, files that are this much older than its newest.
-KEEP_FILES_FOR = "36500d"
+# The bytes of files that one task reads, on average.
+TASK_BYTES = 32 * 2**20
 
-_LARGEST_VALUE_BYTES = 2 * 10**9
-_BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
+_LISTING = pa.schema(
+    {"folder": "string", "file_name": "string", "size_bytes": "int64", "modified_ns": "int64"}
+)
 
 
-def read_files(spark: SparkSession, folder: str, suffixes: tuple[str, ...]) -> DataFrame:
-    """The files that Spark lists, and every file with one of ``suffixes`` that it does not."""
-    listed = _named(spark.read.format("binaryFile").load(folder), suffixes)
-    overlooked = overlooked_files(spark, folder, suffixes)
-    return listed if overlooked is None else listed.unionByName(overlooked)
-
-
-def overlooked_files(
-    spark: SparkSession, folder: str, suffixes: tuple[str, ...]
-) -> DataFrame | None:
-    """The files that Spark's readers skip for being empty or beginning with ``_`` or ``.``."""
+def list_files(spark: SparkSession, folder: str, suffixes: tuple[str, ...]) -> pa.Table:
+    """A folder's files. Markers and drafts, named ``_…`` or ``.…``, count only with a suffix."""
     location = str(SharedPath(spark, folder))
     files, path = task_filesystem(location)
-    names = [
-        entry.base_name
+    entries = [
+        (location, entry.base_name, entry.size, entry.mtime_ns)
         for entry in files.get_file_info(fs.FileSelector(path))
-        if entry.is_file and entry.base_name.endswith(suffixes)
-        if entry.size == 0 or entry.base_name.startswith(("_", "."))
+        if entry.is_file
+        if entry.base_name.endswith(suffixes) or not entry.base_name.startswith(("_", "."))
     ]
+    return pa.table(list(zip(*entries)), schema=_LISTING) if entries else _LISTING.empty_table()
+
+
+def reading_tasks(spark: SparkSession, size_bytes: int) -> int:
+    """How many tasks should share files of this size together."""
+    return max(spark.sparkContext.defaultParallelism, size_bytes // TASK_BYTES)
+
+
+def deal_files(spark: SparkSession, listing: pa.Table) -> DataFrame:
+    """A listing as a DataFrame whose partitions share the reading."""
+    tasks = reading_tasks(spark, sum(listing["size_bytes"].to_pylist()))
+    return spark.createDataFrame(listing).repartition(tasks)
+
+
+class FileOpener:
+    """Opens listed files inside a task, connecting to each folder's file system once."""
+
+    def __init__(self) -> None:
+        self._filesystem = cache(task_filesystem)
 
-    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        task_files, task_path = task_filesystem(location)
-        for name in (name for batch in batches for name in batch["file_name"].to_pylist()):
-            with task_files.open_input_file(f"{task_path}/{name}") as stream:
-                yield pa.record_batch({"file_name": [name], "file_bytes": [stream.read()]})
-
-    if not names:
-        return None
-    wanted = spark.createDataFrame(pa.table({"file_name": names}))
-    fetched = wanted.mapInArrow(fetch, "file_name string, file_bytes binary")
-    return fetched.withColumn("size_bytes", F.octet_length("file_bytes"))
-
-
-def watch_files(
-    spark: SparkSession, folder: str, suffixes: tuple[str, ...], files_per_batch: int = 10_000
-) -> DataFrame:
-    """The files that appear in a folder, as a stream, however old they are.
-
-    Names beginning with ``_`` or ``.`` are not taken up, so that a sender can upload under such a
-    name and rename the file when it is complete. Empty files are skipped. Take each batch through
-    :func:`each_file_once`.
-    """
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILES)
-    patient = reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge=KEEP_FILES_FOR)
-    return _named(patient.load(folder), suffixes)
-
-
-def each_file_once(batch: DataFrame) -> DataFrame:
-    """Spark repeats a batch's files if one of their names holds a glob character such as ``[``."""
-    tasks = batch.sparkSession.sparkContext.defaultParallelism
-    return batch.repartition(tasks, "file_name").dropDuplicates(["file_name"])
-
-
-def _named(files: DataFrame, suffixes: tuple[str, ...]) -> DataFrame:
-    """Conditions on ``_metadata`` are applied to the listing, before any file is opened."""
-    has_suffix = any_of(F.col("_metadata.file_name").endswith(suffix) for suffix in suffixes)
-    is_wanted = has_suffix & (F.col("_metadata.file_size") <= _LARGEST_VALUE_BYTES)
-    name = F.substring_index("path", "/", -1).alias("file_name")
-    size = F.col("length").alias("size_bytes")
-    opened = files.where(is_wanted).select(name, size, F.col("content").alias("file_bytes"))
-    return opened.unionByName(files.where(~is_wanted).select(name, size), allowMissingColumns=True)
+    def open(self, folder: str, file_name: str) -> pa.NativeFile:
+        files, path = self._filesystem(folder)
+        return files.open_input_file(f"{path}/{file_name}")

@@ -6,7 +6,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -63,20 +63,28 @@ class StoredTable:
         """The notes committed so far."""
         return self._contents().progress
 
-    def read(self) -> DataFrame:
-        """The table's rows."""
+    def read(self, partitions: Column | str = "true") -> DataFrame:
+        """The table's rows, or those in the partition folders that meet a condition."""
         contents = self._contents()
         if contents.schema is None:
             raise FileNotFoundError(f"no table is stored in {self.folder.path}")
-        rows = self._scan(contents, contents.base)
+        rows = self._scan(contents, contents.base).where(partitions)
         if contents.patches:
-            patches = self._scan(contents, contents.patches)
+            patches = self._scan(contents, contents.patches).where(partitions)
             untouched = join_null_safe(rows, patches.select(*self.key), self.key, "anti")
             if len(contents.patches) > 1:
                 patches = latest_per_key(patches, self.key, VERSION)
             rows = untouched.unionByName(patches.where(~F.col(_REMOVED)))
         return rows.select(*contents.columns)
 
+    def read_partitions_of(self, rows: DataFrame) -> DataFrame:
+        """The table's rows in the partition folders that ``rows`` falls into; no other is read."""
+        touched = F.lit(True)
+        for name in self.partition_by:
+            values = [value for (value,) in rows.select(name).distinct().collect()]
+            touched &= F.col(name).isin(values) | (F.isnull(name) & (None in values))
+        return self.read(touched)
+
     def last_appended(self) -> DataFrame:
         """The rows of the latest append, as stored."""
         contents = self._contents()

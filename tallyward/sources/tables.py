@@ -27,11 +27,17 @@ def read_source(spark: SparkSession, source: Source) -> DataFrame:
     return spark.table(source) if isinstance(source, str) else source
 
 
-def read_after(spark: SparkSession, source: Source, column: str, cutoff: datetime) -> DataFrame:
-    """A source's rows strictly after a wall-clock time. The source itself does the filtering."""
+def read_after(
+    spark: SparkSession, source: Source, column: str, cutoff: datetime | None
+) -> DataFrame:
+    """A source's rows strictly after a wall-clock time. The source itself does the filtering.
+
+    Without a ``cutoff`` all rows are read, and ``column`` need not exist.
+    """
     if isinstance(source, DatabaseQuery):
-        return source.after(column, cutoff).read(spark)
-    return read_source(spark, source).where(F.col(column) > wall_clock(cutoff))
+        return (source if cutoff is None else source.after(column, cutoff)).read(spark)
+    rows = read_source(spark, source)
+    return rows if cutoff is None else rows.where(F.col(column) > wall_clock(cutoff))
 
 
 def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:

@@ -2,12 +2,14 @@
 
 Every run writes into a version folder of its own and then commits a small JSON file that names it.
 Readers follow the latest commit, so they see a run's whole output or none of it, and a stopped run
-leaves the earlier output in force. Nothing is deleted here: :func:`superseded` lists what the
-folder's owner may remove. One job at a time may write to a folder. ::
+leaves the earlier output in force. Replaced and failed runs are kept in a subfolder that Spark's
+readers skip, so reading the output folder itself gives the last run's rows. Nothing is deleted
+here: :func:`superseded` lists what the folder's owner may remove. One job at a time may write to a
+folder. ::
 
     reports/_commits/00000002.json
-    reports/output_version=00000001-5f1c9a3e/...    superseded
-    reports/output_version=00000002-b2a07d44/...    published
+    reports/_superseded/output_version=00000001-5f1c9a3e/...
+    reports/output_version=00000002-b2a07d44/...
 """
 
 from __future__ import annotations
@@ -23,6 +25,7 @@ from pyspark.sql import SparkSession
 from tallyward.sources.filesystem import SharedPath
 
 VERSION = "output_version"
+ARCHIVE = "_superseded"
 
 
 class VersionedFolder:
@@ -57,6 +60,12 @@ class VersionedFolder:
         versions = {name for name in self.path.names() if name.startswith(f"{VERSION}=")}
         return sorted(name for name in versions - in_use if _number_of(name) <= self._seen)
 
+    def archive(self, version: str) -> None:
+        """Keep a version, if anything of it was written, where readers of the folder skip it."""
+        if (self.path / version).exists():
+            (self.path / ARCHIVE).make_folder()
+            (self.path / version).rename(self.path / f"{ARCHIVE}/{version}")
+
     def _commit_file(self, number: int) -> SharedPath:
         return self.path / f"_commits/{number:08d}.json"
 
@@ -73,12 +82,21 @@ class VersionedFolder:
 
 
 @contextmanager
-def replacing(spark: SparkSession, folder: str) -> Iterator[str]:
-    """Give a path to write to, and publish it as the folder's content if the block succeeds."""
+def replacing(spark: SparkSession, folder: str, archive: bool = True) -> Iterator[str]:
+    """Give a path to write to, and publish it as the folder's content if the block succeeds.
+
+    Without ``archive`` earlier versions stay where they are, for readers who are still using them.
+    """
     output = VersionedFolder(spark, folder)
     version = output.new_version()
-    yield f"{output.path}/{version}"
+    try:
+        yield f"{output.path}/{version}"
+    except Exception:
+        output.archive(version)
+        raise
     output.commit(version, {"base": [version]})
+    for unused in output.unused_versions() if archive else ():
+        output.archive(unused)
 
 
 def published(spark: SparkSession, folder: str) -> str:
@@ -96,7 +114,9 @@ def published(spark: SparkSession, folder: str) -> str:
 def superseded(spark: SparkSession, folder: str) -> list[str]:
     """The paths in an output folder or stored table that new readers will never need."""
     output = VersionedFolder(spark, folder)
-    return [f"{output.path}/{version}" for version in output.unused_versions()]
+    archive = output.path / ARCHIVE
+    archived = [f"{ARCHIVE}/{name}" for name in sorted(archive.names())] if archive.exists() else []
+    return [f"{output.path}/{version}" for version in (*archived, *output.unused_versions())]
 
 
 def _in_use(commit: dict[str, Any]) -> list[str]:

@@ -32,6 +32,7 @@ from tallyward.operators.ordering import (
     place_on_page,
 )
 from tallyward.sources.filesystem import SharedPath, task_output
+from tallyward.sources.folders import FileOpener
 from tallyward.sources.xlsx import BOOLEAN, DATE, MAX_ROWS, NUMBER, TEXT, TIME
 from tallyward.sources.xlsx.reading import read_first_sheet
 from tallyward.sources.xlsx.writing import Piece, compress, rows_xml, write_workbook
@@ -41,11 +42,12 @@ Headings = Mapping[str, str] | None
 
 SUFFIX = ".xlsx"
 SHEET_DATA_ROWS = MAX_ROWS - 1
-SHEETS_PER_WORKBOOK = 16
 MANIFEST_FOLDER = "manifest"
+# Spreadsheet programs keep this many digits of a number cell.
+NUMBER_DIGITS = 15
 
-# A spreadsheet keeps 15 digits of a number, so longer whole numbers are written as text.
-_LARGEST_NUMBER_CELL = 10**15 - 1
+# Smaller files are fetched in one request; larger ones are read part by part.
+_FETCH_WHOLE_BYTES = 32 * 2**20
 _ROWS_PER_BATCH = 5_000
 _EMPTY_CELL = None, TEXT
 
@@ -72,27 +74,39 @@ _MANIFEST = "file_name string, sheet_no bigint, sheet_name string, data_rows big
 
 
 def read_first_sheets(files: DataFrame) -> DataFrame:
-    """Decode the first tab of every ``.xlsx`` among files as ``sources.folders`` gives them.
+    """Decode the first tab of every ``.xlsx`` among ``files``.
 
+    They are a listing of ``sources.folders``, or carry their ``file_bytes`` in place of a folder.
     Every file gives a row with ``row_no`` 1, which holds its header or the ``error`` that kept it
     from being read. Its non-empty data rows follow with ``row_no`` from 2, their ``sheet_row`` and
     their cells' ``texts`` and ``kinds``. All rows repeat the file's ``header``, ``size_bytes`` and
     number of ``data_rows``, and have one cell per header entry. Wholly empty columns are left out.
     """
-    content = F.when(F.col("file_name").endswith(SUFFIX), F.col("file_bytes"))
-    wanted = files.select("file_name", "size_bytes", content.alias("content"))
-    return wanted.mapInArrow(_decode_files, from_arrow_schema(_DECODED_ROWS))
+    origin = "file_bytes" if "file_bytes" in files.columns else "folder"
+    wanted = F.when(F.col("file_name").endswith(SUFFIX), F.col(origin)).alias("origin")
+    selected = files.select("file_name", "size_bytes", wanted)
+    return selected.mapInArrow(_decode_files, from_arrow_schema(_DECODED_ROWS))
 
 
 def _decode_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    opener = FileOpener()
+
+    def decode(name: str, size: int, origin: bytes | str | None) -> Iterator[tuple]:
+        if isinstance(origin, str):
+            with opener.open(origin, name) as file:
+                content = file.read() if size <= _FETCH_WHOLE_BYTES else file
+                yield from _decode_file(name, size, content)
+        else:
+            yield from _decode_file(name, size, origin)
+
     files = (file for batch in batches for file in zip(*batch.columns))
-    rows = (row for file in files for row in _decode_file(*(value.as_py() for value in file)))
+    rows = (row for file in files for row in decode(*(value.as_py() for value in file)))
     while held := list(islice(rows, _ROWS_PER_BATCH)):
         yield pa.record_batch(list(zip(*held)), schema=_DECODED_ROWS)
 
 
-def _decode_file(name: str, size: int, content: bytes | None) -> Iterator[tuple]:
-    rows, error = [], "the file is too large, or not a workbook"
+def _decode_file(name: str, size: int, content: bytes | pa.NativeFile | None) -> Iterator[tuple]:
+    rows, error = [], "the file is not a workbook"
     try:
         if content is not None:
             rows, error = read_first_sheet(content), None
@@ -122,21 +136,28 @@ def column_titles(names: Sequence[str], headings: Headings) -> Column:
     return F.lit([(headings or {}).get(name, name) for name in names])
 
 
-def data_row(place: Column, schema: T.StructType) -> list[Column]:
-    """The same columns for the ``place``-th row below the header, each cell of its own type."""
-    texts, kinds = zip(*(_cell(named(column.name), column.dataType) for column in schema))
+def data_row(
+    place: Column, schema: T.StructType, number_digits: int = NUMBER_DIGITS
+) -> list[Column]:
+    """The same columns for the ``place``-th row below the header, each cell of its own type.
+
+    An integer or decimal with more than ``number_digits`` whole digits is written as text, so that
+    no spreadsheet program rounds it. Raise the limit to have number cells at that price.
+    """
+    cells = (_cell(named(column.name), column.dataType, number_digits) for column in schema)
+    texts, kinds = zip(*cells)
     row_no = (place + 1).alias("row_no")
     return [row_no, F.array(*texts).alias("texts"), F.array(*kinds).alias("kinds")]
 
 
-def _cell(value: Column, data_type: T.DataType) -> tuple[Column, Column]:
+def _cell(value: Column, data_type: T.DataType, number_digits: int) -> tuple[Column, Column]:
     text = value.cast("string")
     if isinstance(data_type, T.BooleanType):
         return value.cast("int").cast("string"), F.lit(BOOLEAN)
     if isinstance(data_type, T.FloatType | T.DoubleType):
         return text, F.when(F.abs(value) < float("inf"), NUMBER).otherwise(TEXT)
     if isinstance(data_type, T.NumericType):
-        fits = value.between(-_LARGEST_NUMBER_CELL, _LARGEST_NUMBER_CELL)
+        fits = F.abs(value.cast("double")) < 10.0**number_digits
         return text, F.when(fits, NUMBER).otherwise(TEXT)
     if isinstance(data_type, T.DateType):
         return text, F.lit(DATE)
@@ -202,10 +223,12 @@ def _assemble_files(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[
         )
 
 
-def write_page_workbooks(pages: Pages, folder: str, headings: Headings = None) -> DataFrame:
+def write_page_workbooks(
+    pages: Pages, folder: str, headings: Headings = None, number_digits: int = NUMBER_DIGITS
+) -> DataFrame:
     """Write every page as a workbook of one sheet, and return the manifest."""
     content = pages.rows.drop(*PAGE_COLUMNS).schema
-    data = pages.rows.select("page_no", *data_row(F.col("row_in_page"), content))
+    data = pages.rows.select("page_no", *data_row(F.col("row_in_page"), content, number_digits))
     page_numbers = pages.rows.sparkSession.range(1, pages.count + 1, numPartitions=1)
     headers = page_numbers.toDF("page_no").select("page_no", *header_row(content.names, headings))
     sheet = {
@@ -227,18 +250,18 @@ def write_group_workbooks(
     key: str,
     order: Order,
     sheet_rows: int = SHEET_DATA_ROWS,
-    sheets_per_workbook: int = SHEETS_PER_WORKBOOK,
+    sheets_per_workbook: int | None = None,
     headings: Headings = None,
 ) -> DataFrame:
     """Write one workbook per value of ``key``, null included; return each one's ``data_rows``.
 
-    A group continues on further sheets after ``sheet_rows`` rows. One that outgrows
-    ``sheets_per_workbook``, and so any spreadsheet program, continues in ``<name>.2.xlsx`` and on,
-    whose rows are counted under the first ``file_name``.
+    A group continues on further sheets after ``sheet_rows`` rows; its file's task holds one
+    compressed sheet at a time. Only if ``sheets_per_workbook`` is given does a group with more
+    continue in ``<name>.2.xlsx`` and on, each listed with its own rows.
     """
     row_no = F.col("_row_no")
     sheet_no = page_number(row_no, sheet_rows)
-    volume = page_number(sheet_no, sheets_per_workbook)
+    volume = page_number(sheet_no, sheets_per_workbook) if sheets_per_workbook else F.lit(1)
     name_parts = file_safe(F.col(key).cast("string")), F.when(volume > 1, volume.cast("string"))
     place = place_on_page(row_no, sheet_rows)
     header = F.struct(*header_row(rows.columns, headings))
@@ -252,5 +275,4 @@ def write_group_workbooks(
     stretch = page_number(F.col("row_no"), _ROWS_PER_BATCH)
     in_stretches = numbered.repartition("file_name", "sheet_no", stretch)
     sheets = write_sheets(in_stretches.sortWithinPartitions(*_SHEET, "row_no"), folder)
-    first_file = F.concat(F.substring_index("file_name", ".", 1), F.lit(SUFFIX)).alias("file_name")
-    return sheets.groupBy(first_file).agg(F.sum("data_rows").alias("data_rows"))
+    return sheets.groupBy("file_name").agg(F.sum("data_rows").alias("data_rows"))

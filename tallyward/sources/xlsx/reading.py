@@ -12,6 +12,7 @@ from datetime import datetime, timedelta
 from decimal import Decimal
 from itertools import chain
 from string import ascii_uppercase
+from typing import BinaryIO
 from xml.etree import ElementTree
 
 from tallyward.sources.xlsx import BOOLEAN, MAX_COLUMNS, MAX_ROWS, NUMBER, TEXT, TIME
@@ -26,11 +27,9 @@ _FORMAT_LITERALS = re.compile(r'"[^"]*"|\[[^\]]*\]|[\\_*].')
 _ESCAPED_CHARACTER = re.compile("_x((?![Dd][89A-Fa-f])[0-9A-Fa-f]{4})_")
 
 
-def read_first_sheet(content: bytes) -> list[SheetRow]:
+def read_first_sheet(content: bytes | BinaryIO) -> list[SheetRow]:
     """The first tab's rows that have a value: their number, and their cells by column from 0."""
-    with zipfile.ZipFile(io.BytesIO(content)) as archive:
-        if damaged := archive.testzip():
-            raise ValueError(f"{damaged} is damaged")
+    with zipfile.ZipFile(io.BytesIO(content) if isinstance(content, bytes) else content) as archive:
         book_part = _related_parts(archive, "")["officeDocument"]
         book = ElementTree.fromstring(archive.read(book_part))
         parts = _related_parts(archive, book_part)
@@ -40,6 +39,7 @@ def read_first_sheet(content: bytes) -> list[SheetRow]:
             for attribute, relation in tab.items()
             if attribute.endswith("}id")
         ]
+        _verify_parts(archive, apart_from={tabs[0].filename, parts.get("sharedStrings")})
         strings = [_rich_text(item) for item in _scan(archive, parts.get("sharedStrings"), "si")]
         date_styles = _date_styles(archive, parts.get("styles"))
         from_1904 = any(p.get("date1904") in ("1", "true") for p in book.iterfind("{*}workbookPr"))
@@ -60,6 +60,15 @@ def read_first_sheet(content: bytes) -> list[SheetRow]:
         return rows
 
 
+def _verify_parts(archive: zipfile.ZipFile, apart_from: set[str | None]) -> None:
+    """Raise if a part fails its checksum. The parts that get decoded are checked as they are."""
+    for member in archive.infolist():
+        if member.filename not in apart_from:
+            with archive.open(member) as stream:
+                while stream.read(2**20):
+                    pass
+
+
 def _scan(archive: zipfile.ZipFile, part: str | None, tag: str) -> Iterator[ElementTree.Element]:
     """The elements named ``tag`` in a part, each forgotten once it has been used."""
     if part is not None:

@@ -3,10 +3,17 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyward.invoices.allocation import UNBUNDLED_COLUMNS, unbundle
 from tallyward.invoices.changes import LineStore
-from tallyward.invoices.dashboard import dashboard_of_sessions, merge_summaries, summarise_sessions
+from tallyward.invoices.dashboard import (
+    add_up_customers,
+    customer_terms,
+    dashboard_of_totals,
+    merge_summaries,
+    summarise_sessions,
+)
 from tallyward.invoices.lines import SESSION, prepare_lines
 from tallyward.invoices.revenue import daily_store_revenue
 from tallyward.invoices.rules import DEFAULT_RULES, InvoiceRules
@@ -14,9 +21,24 @@ from tallyward.operators.joins import keep_matching
 from tallyward.sources.stored import StoredTable
 from tallyward.streaming.jobs import StreamJob, cached, write_once
 
+_MONTH = "business_month"
+
+
+def _by_business_month(rows: DataFrame) -> DataFrame:
+    """Add the folder that holds a session: the ``yyyyMM`` of its day, or 0 for any other tag."""
+    month = F.regexp_extract("date_tag", r"\A(?:19|20)\d\d[01]\d", 0).try_cast("int")
+    return rows.withColumn(_MONTH, F.coalesce(month, F.lit(0))).hint("rebalance", _MONTH)
+
+
+def _touched_sessions(table: StoredTable, spread_by: str) -> DataFrame:
+    """All stored rows of the sessions in the latest append. Other months are not read."""
+    latest = table.last_appended()
+    stored = table.read_partitions_of(latest)
+    return keep_matching(stored, latest.select(*SESSION), spread_by=[spread_by])
+
 
 class LiveDashboard(StreamJob):
-    """The customer dashboard. Each batch restates the customers that it touches.
+    """The customer dashboard. Each batch moves customers' totals by how their sessions changed.
 
     The job keeps session summaries instead of lines, so a late line can still change its session's
     ratio or a profile value, while a busy customer costs one row per session and batch.
@@ -24,18 +46,27 @@ class LiveDashboard(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, rules: InvoiceRules = DEFAULT_RULES):
         super().__init__(spark, folder, rules)
-        self.summaries = StoredTable(spark, f"{folder}/sessions")
+        self.summaries = StoredTable(spark, f"{folder}/sessions", partition_by=[_MONTH])
         self.dashboard = StoredTable(spark, f"{folder}/dashboard", key=["customerno"])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        lines = prepare_lines(batch, self.rules)
-        write_once(self.summaries, summarise_sessions(lines, self.rules), batch_id)
-        touched = self.summaries.last_appended().select("customerno")
-        parts = keep_matching(self.summaries.read(), touched, spread_by=["date_tag"])
-        self.dashboard.upsert(dashboard_of_sessions(merge_summaries(parts, self.rules), self.rules))
+        rules = self.rules
+        arrived = summarise_sessions(prepare_lines(batch, rules), rules)
+        numbered = arrived.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        write_once(self.summaries, _by_business_month(numbered), batch_id)
+        with cached(_touched_sessions(self.summaries, "batch_id")) as parts:
+            before = merge_summaries(parts.where(F.col("batch_id") < batch_id), rules)
+            terms = customer_terms(merge_summaries(parts, rules), rules).unionByName(
+                customer_terms(before, rules, taken_back=True)
+            )
+            if self.dashboard.exists():
+                touched = parts.select("customerno")
+                totals = keep_matching(self.dashboard.read(), touched, spread_by=["customerno"])
+                terms = terms.unionByName(totals)
+            write_once(self.dashboard, add_up_customers(terms, rules), batch_id)
 
     def read(self) -> DataFrame:
-        return self.dashboard.read()
+        return dashboard_of_totals(self.dashboard.read(), self.rules)
 
 
 class LiveUnbundledLines(StreamJob):
@@ -43,16 +74,14 @@ class LiveUnbundledLines(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, rules: InvoiceRules = DEFAULT_RULES):
         super().__init__(spark, folder, rules)
-        self.received = StoredTable(spark, f"{folder}/received")
+        self.received = StoredTable(spark, f"{folder}/received", partition_by=[_MONTH])
         self.allocated = StoredTable(spark, f"{folder}/allocated", key=["line_id"])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         lines = prepare_lines(batch, self.rules)
         needed = lines.select(*UNBUNDLED_COLUMNS, "is_component", "amount")
-        write_once(self.received, needed, batch_id)
-        touched = self.received.last_appended().select(*SESSION)
-        their_lines = keep_matching(self.received.read(), touched, spread_by=["line_id"])
-        with cached(their_lines) as sessions:
+        write_once(self.received, _by_business_month(needed), batch_id)
+        with cached(_touched_sessions(self.received, "line_id")) as sessions:
             self.allocated.upsert(unbundle(sessions))
 
     def read(self) -> DataFrame:

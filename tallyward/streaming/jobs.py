@@ -3,20 +3,27 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyward.invoices.rules import InvoiceRules
 from tallyward.rulebook import pin_rules
-from tallyward.sources.folders import KEEP_FILES_FOR
 from tallyward.sources.stored import StoredTable
 from tallyward.transfusions.rules import AuditRules
 
+# A file stream forgets, and then skips, files that are this much older than its newest.
+KEEP_FILES_FOR = "36500d"
+# The tasks that share the rows of one key before they are reduced to one.
+KEY_SPREAD = 16
+
 _SHUFFLE_WIDTH = "spark.sql.shuffle.partitions"
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ON_HEAP = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 class StreamJob(ABC):
@@ -51,7 +58,8 @@ class StreamJob(ABC):
         """Run a batch ``every`` interval, such as ``"1 minute"``, or until the input is used up.
 
         ``partitions`` gives the stream a shuffle width of its own, as one that suits whole tables
-        is too wide for batches. Spark fixes the width of any state at the first start.
+        is too wide for batches. Spark fixes the width of any state at the first start. State is kept
+        in RocksDB rather than on the heap, unless the session names a store of its own.
         """
         if self.rules is not None:
             pin_rules(self.spark, self.folder, self.rules)
@@ -63,13 +71,12 @@ class StreamJob(ABC):
             .trigger(**trigger)
             .foreachBatch(self.apply)
         )
+        settings = {_SHUFFLE_WIDTH: str(partitions)} if partitions else {}
+        if self.spark.conf.get(_STATE_STORE) == _ON_HEAP:
+            settings[_STATE_STORE] = _ON_DISK
         # A query copies the session's settings as it starts.
-        usual = self.spark.conf.get(_SHUFFLE_WIDTH)
-        self.spark.conf.set(_SHUFFLE_WIDTH, partitions or usual)
-        try:
+        with _configured(self.spark, settings):
             return writer.start()
-        finally:
-            self.spark.conf.set(_SHUFFLE_WIDTH, usual)
 
     def catch_up(self, stream: DataFrame, partitions: int | None = None) -> None:
         """Process all input that has arrived, then stop."""
@@ -94,17 +101,26 @@ def write_once(table: StoredTable, rows: DataFrame, batch_id: int) -> None:
         rows.write.format("noop").mode("append").save()
 
 
-def with_batch_time(stream: DataFrame) -> DataFrame:
-    """Add ``batch_time``, which differs between batches and stays the same when one is replayed."""
-    return stream.withColumn("batch_time", F.current_timestamp())
+def first_seen(stream: DataFrame, keys: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
+    """Each combination of ``keys`` once, in the batch in which it first appears.
 
+    The state holds nothing but keys. Rows are thinned out in up to ``KEY_SPREAD`` places first,
+    chosen by ``spread_by``, so the rows of a hot key do not all go to one task.
+    """
+    salt = F.pmod(F.xxhash64(*spread_by), F.lit(KEY_SPREAD)).alias("_salt")
+    return stream.select(*keys, salt).dropDuplicates().drop("_salt").dropDuplicates()
 
-def is_new_group() -> Column:
-    """Aggregate over :func:`with_batch_time`: whether the group first appeared in this batch.
 
-    Unlike ``dropDuplicates``, an aggregation combines a hot key's rows before they are shuffled.
-    """
-    return F.min("batch_time") == F.max("batch_time")
+@contextmanager
+def _configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    usual = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in usual.items():
+            spark.conf.set(name, value)
 
 
 @contextmanager

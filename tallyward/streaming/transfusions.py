@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyward.functions.text import labels_that_apply
-from tallyward.sources.folders import each_file_once, watch_files
+from tallyward.sources.folders import list_files, reading_tasks
 from tallyward.sources.stored import StoredTable
-from tallyward.streaming.jobs import StreamJob, cached, is_new_group, with_batch_time, write_once
+from tallyward.streaming.jobs import StreamJob, cached, first_seen, write_once
 from tallyward.transfusions import audit, sheets
 from tallyward.transfusions.findings import FLAGS, PATIENT, findings, lab_detail, with_evidence_age
 from tallyward.transfusions.rules import DEFAULT_RULES, AuditRules
@@ -17,8 +17,8 @@ from tallyward.transfusions.rules import DEFAULT_RULES, AuditRules
 class LiveAudit(StreamJob):
     """The audit summary per hospital, with zeros for expected ``hospitals`` that sent nothing.
 
-    Spark's state holds each hospital's running counts and the patients seen so far. A batch thus
-    costs the same however many records came before it, and the patient count stays exact.
+    Each batch's counts are added to the stored ones, and Spark's state holds the patients seen so
+    far. A batch thus costs the same however many records came before it, and patients count once.
     """
 
     def __init__(
@@ -33,27 +33,22 @@ class LiveAudit(StreamJob):
         self.summary = StoredTable(spark, f"{folder}/summary", key=["hospital"])
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return (
-            with_batch_time(with_evidence_age(stream))
-            .groupingSets([["hospital"], PATIENT], *PATIENT)
-            .agg(
-                *audit.class_counts(self.rules),
-                (F.grouping("patient_id") == 1).alias("is_hospital"),
-                is_new_group().alias("is_new"),
-            )
-        )
+        """All records, and beside them one row without a product for each new patient."""
+        named = stream.where(F.isnotnull("patient_id"))
+        new = first_seen(named, PATIENT, ["unit_no", "issued_at"]).withColumn("is_new", F.lit(True))
+        return stream.unionByName(new, allowMissingColumns=True)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        names = audit.class_count_names(self.rules)
-        changed = batch.groupBy("hospital").agg(
-            *(F.max(F.when(F.col("is_hospital"), F.col(name))).alias(name) for name in names),
-            F.count_if(F.col("is_new") & F.isnotnull("patient_id")).alias("patients"),
-        )
+        measures = (*audit.class_counts(self.rules), F.count("is_new").alias("patients"))
+        counts = with_evidence_age(batch).groupBy("hospital").agg(*measures)
         if self.summary.exists():
-            earlier = self.summary.read().select("hospital", F.col("patients").alias("known"))
-            patients = F.col("patients") + F.coalesce("known", F.lit(0))
-            changed = changed.join(earlier, "hospital", "left").withColumn("patients", patients)
-        restated = changed.select("hospital", *audit.summary_columns(self.rules))
+            earlier = self.summary.read().select("hospital", F.struct("*").alias("earlier"))
+            added = {
+                name: F.col(name) + F.coalesce(F.col("earlier")[name], F.lit(0))
+                for name in counts.columns[1:]
+            }
+            counts = counts.join(earlier, "hospital", "left").withColumns(added)
+        restated = counts.select("hospital", *audit.summary_columns(self.rules))
         write_once(self.summary, restated, batch_id)
 
     def read(self) -> DataFrame:
@@ -64,7 +59,7 @@ class LiveAlerts(StreamJob):
     """An append-only log with one alert per patient, product class, day and reason.
 
     An alert must never be raised twice, however late its records come, so its key stays in Spark's
-    state for good. Use the RocksDB state store once the log outgrows the executors' memory.
+    state for good.
     """
 
     def __init__(self, spark: SparkSession, folder: str, rules: AuditRules = DEFAULT_RULES):
@@ -73,37 +68,51 @@ class LiveAlerts(StreamJob):
 
     def transform(self, stream: DataFrame) -> DataFrame:
         reasons = labels_that_apply({flag: F.col(flag) for flag in FLAGS})
-        alerts = findings(stream, self.rules).select(
-            *PATIENT,
-            "product_class",
-            F.col("issued_at").cast("date").alias("issue_day"),
-            F.explode(reasons).alias("reason"),
+        alerts = findings(stream, self.rules).withColumns(
+            {"issue_day": F.col("issued_at").cast("date"), "reason": F.explode(reasons)}
         )
-        return with_batch_time(alerts).groupBy(*alerts.columns).agg(is_new_group().alias("is_new"))
+        keys = [*PATIENT, "product_class", "issue_day", "reason"]
+        return first_seen(alerts, keys, ["issued_at", "lab_value"])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        write_once(self.log, batch.where("is_new").drop("is_new"), batch_id)
+        write_once(self.log, batch, batch_id)
 
     def read(self) -> DataFrame:
         return self.log.read()
 
 
 def watch_workbooks(spark: SparkSession, folder: str) -> DataFrame:
-    """The stream of the files that hospitals put into a folder."""
-    return watch_files(spark, folder, sheets.WORKBOOK_SUFFIXES)
+    """A stream whose every batch is one row, naming the ``folder`` in which to look for files.
+
+    Spark's own file stream would skip some of the names that hospitals choose, and fail on others.
+    """
+    ticks = spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1)
+    return ticks.load().select(F.lit(str(folder)).alias("folder"))
 
 
 class WorkbookIntake(StreamJob):
-    """Audits each workbook of a watched folder once. Start it with :func:`watch_workbooks`."""
+    """Audits each workbook of a watched folder once. Start it with :func:`watch_workbooks`.
+
+    A batch first notes the names that are new, so a replay takes up the same files. Senders should
+    upload under a name such as ``.draft`` and rename the file when it is complete.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, rules: AuditRules = DEFAULT_RULES):
         super().__init__(spark, folder, rules)
+        self.files = StoredTable(spark, f"{folder}/files")
         self.detail = StoredTable(spark, f"{folder}/lab_detail")
         self.rejected = StoredTable(spark, f"{folder}/rejected")
         self.summary = StoredTable(spark, f"{folder}/summary")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(sheets.read_sheets(each_file_once(batch))) as decoded:
+        if self.files.progress().get("batch_id") != batch_id:
+            new = self._new_files(batch.first()["folder"])
+            if self.summary.exists() and new.isEmpty():
+                return
+            write_once(self.files, new, batch_id)
+        files = self.files.last_appended()
+        tasks = reading_tasks(self.spark, files.agg(F.sum("size_bytes")).first()[0] or 0)
+        with cached(sheets.read_sheets(files.repartition(tasks))) as decoded:
             records = sheets.sheet_records(decoded)
             hospitals = sheets.inventory(decoded).where(sheets.is_auditable())
             write_once(self.detail, lab_detail(records, self.rules), batch_id)
@@ -112,3 +121,8 @@ class WorkbookIntake(StreamJob):
 
     def read(self) -> DataFrame:
         return self.summary.read()
+
+    def _new_files(self, folder: str) -> DataFrame:
+        listing = list_files(self.spark, folder, sheets.WORKBOOK_SUFFIXES)
+        files = self.spark.createDataFrame(listing)
+        return files.join(self.files.read(), "file_name", "anti") if self.files.exists() else files

@@ -65,7 +65,8 @@ def shared_bag_numbers(records: DataFrame) -> DataFrame:
     """The bag numbers recorded for several patients.
 
     Such a bag was returned and issued again, or its number was mistyped. Either way the audit
-    counts it more than once, and it cannot be traced to one recipient.
+    counts it more than once, and it cannot be traced to one recipient. ``hospitals`` names those
+    that recorded it, in order and separated by semicolons.
     """
     identified = ~is_blank(F.col("unit_no")) & F.isnotnull("patient_id")
     return (
@@ -74,6 +75,7 @@ def shared_bag_numbers(records: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("records"),
             F.count_distinct(*PATIENT).alias("patients"),
+            F.array_join(F.sort_array(F.collect_set("hospital")), "; ").alias("hospitals"),
             F.min("issued_at").alias("first_issued_at"),
             F.max("issued_at").alias("last_issued_at"),
         )
