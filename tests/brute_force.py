@@ -41,9 +41,10 @@ def csv_records(data_dir: str) -> tuple[list[tuple], list[str]]:
         name, text = file["file_name"], file["csv_text"]
         if not name.endswith(".csv"):
             continue
-        header, *records = [row for row in csv.reader(io.StringIO(text, newline="")) if row] or [[]]
-        if text.count('"') % 2:
-            records[-1] = []
+        # An added last record comes out alone unless a quote is still open.
+        *rows, last = filter(None, csv.reader(io.StringIO(f"{text}\nend", newline="")))
+        header, *records = rows or [[]]
+        broken += [name] * (len(re.findall(r"[^\r\n]+", '"'.join(["", *last]))) - 1)
         for record in records:
             if len(record) == len(header):
                 fields = dict(zip(header, record))

@@ -260,7 +260,8 @@ def _odd_extracts(dice: random.Random, lines: list[dict]) -> list[tuple]:
             text += record.getvalue().removesuffix("\r\n") + ending
         texts[f"çıktı {number}+%41.csv"] = text + dice.choice(["", '7,"cut\noff'])
     texts["unfinished.csv.tmp"] = texts["LOUD.CSV"] = texts["_first.csv"] = text
-    return [(name, datetime(2014, 1, 1), content) for name, content in texts.items()]
+    texts["x 2013-01-01 10:30.csv"] = 'LINE_ID,STATE\n1,5" pipe\n2,"ok"ay\n003,3" nail'
+    return [(name, datetime(2014, 1, 1 + len(name) % 3), text) for name, text in texts.items()]
 
 
 def _odd_files(records: list[tuple]) -> list[tuple]:
@@ -273,6 +274,9 @@ def _odd_files(records: list[tuple]) -> list[tuple]:
         "şehir no.2 [a]+%41.xlsx": sheet(60, 100, [3, 2, 1, 0]),
         "twice.xls.xlsx": sheet(100, 120, [4, 0, 1, 2, 3, 0]),
         "_gizli.xlsx": sheet(120, 130),
+        ".saklı.xlsx": sheet(130, 135),
+        "b 10:30.xlsx": sheet(135, 140),
+        "old 10:30.xls": b"legacy",
         "header only.xlsx": sheet(0, 0),
         "no history.xlsx": sheet(0, 5, [0, 1, 2]),
         "blank.xlsx": workbook(""),

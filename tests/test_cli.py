@@ -1,6 +1,7 @@
 """The commands, run as a scheduler would run them, on made-up tables."""
 
 import json
+import shlex
 
 import pytest
 
@@ -31,7 +32,7 @@ def run(spark, odd_dir, tmp_path, capsys):
     }
 
     def run_command(line):
-        main([word.format(**paths) for word in line.split()])
+        main([word.format(**paths) for word in shlex.split(line)])
         return capsys.readouterr().out.strip()
 
     return run_command
@@ -137,10 +138,25 @@ def test_a_stream_does_not_resume_under_other_rules(run, other_rules, tmp_path):
         run(f"{watch} {other_rules}")
 
 
+@pytest.mark.parametrize(
+    "line",
+    [
+        "extract --parquet {hospitals} --no-cutoff",
+        "save-query --sql 'SELECT * FROM {{listed}}' --tables listed={hospitals}",
+    ],
+)
+def test_a_table_without_times_is_saved_whole(spark, odd_dir, run, line):
+    saved = spark.read.csv(run(line + " --output {tmp}"), header=True)
+    assert saved.columns == ["HOSPITAL", "REGION_NAME"]
+    assert saved.count() == len(table_rows(odd_dir, "hospitals"))
+
+
 def test_folders_of_files_are_loaded(spark, odd_dir, run, tmp_path):
     unpack(odd_dir, "invoice_extracts", tmp_path / "csv")
     loaded = spark.read.parquet(run("load-extracts --input {tmp}/csv --output {tmp}/lines"))
     assert loaded.where("outcome = 'clean'").count() == len(csv_records(odd_dir)[0])
+    restored = run("restore-lines --input {tmp}/csv --output {tmp}/restored")
+    assert spark.read.parquet(f"{restored}/lines").where("versions > 1").count() > 0
     unpack(odd_dir, "hospital_files", tmp_path / "xlsx")
     path = run("load-workbooks --input {tmp}/xlsx --output {tmp}/rows")
     assert_same_rows(spark.read.parquet(f"{path}/records"), workbook_contents(odd_dir)[1])

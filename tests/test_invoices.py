@@ -118,6 +118,21 @@ def test_the_dashboard_is_the_same_to_the_bit_in_any_row_order(spark, odd_dir):
     assert one == other
 
 
+@pytest.mark.parametrize("revenue", ["1" + "0" * 24, "0.0000000000004"])
+def test_an_amount_that_cannot_be_added_is_named_instead_of_counting_as_zero(spark, revenue):
+    lines = prepare_lines(raw_lines(spark, [EXAMPLE[0], ("C1", "D1", "102", "5", "P", revenue)]))
+    with pytest.raises(Exception, match=f"invoice line 2 has a revenue of {revenue}"):
+        customer_dashboard(lines).collect()
+
+
+def test_huge_cents_matter_only_where_they_reach_the_result(spark):
+    huge = ("C9", "D1", "147", "5", "N", str(10**18))
+    allocated = allocate_cents(prepare_lines(raw_lines(spark, [*EXAMPLE[:3], huge])))
+    assert_same_rows(allocated.select("allocated_cents"), [(9000,), (6000,)])
+    with pytest.raises(Exception, match="cents of invoice line 2 exceed"):
+        allocate_cents(prepare_lines(raw_lines(spark, [huge, ("C9", "D1", "102", "5", "P", "1")])))
+
+
 def test_a_missing_column_is_named(spark):
     with pytest.raises(MissingColumnsError, match="price_tag, revenue"):
         prepare_lines(raw_lines(spark, EXAMPLE).drop("revenue", "price_tag"))

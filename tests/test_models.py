@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyward.datasets import prepared_lines
 from tallyward.invoices.dashboard import customer_dashboard
 from tallyward.invoices.lines import LINE_SCHEMA, SESSION, prepare_lines
+from tallyward.invoices.rules import DEFAULT_RULES
 from tallyward.models import queries
 from tallyward.models.anomalies import score_sessions
 from tallyward.models.forecast import forecast_revenue
@@ -42,6 +43,13 @@ def test_customers_who_all_buy_alike_form_one_segment(spark):
     assert_same_rows(segments, [("1", 0), ("2", 0)])
 
 
+def test_share_vectors_that_differ_only_slightly_still_give_five_segments(spark):
+    amounts = dict.fromkeys(DEFAULT_RULES.category_columns.values(), F.lit(1e6))
+    customers = spark.range(150).toDF("customerno").withColumns(amounts)
+    segments = segment_customers(customers.withColumn("other", 1e6 + F.col("customerno")))
+    assert_same_rows(segments.select("segment").distinct(), zip(range(5)))
+
+
 def test_risk_ranks_later_transfusions_and_is_calibrated(spark, usual_dir):
     scored = queries.off_indication_risk_model(spark, usual_dir).toPandas()
     issued = [row["issued_at"] for row in statement_rows("transfusion_findings", usual_dir)]
@@ -110,7 +118,7 @@ def test_planted_billing_errors_are_the_unusual_sessions(spark):
         return [(customer, *item) for item in [*items, ("113", "N", -refund, -refund)]]
 
     rows = [row for n in range(100) for row in session(str(n), 75 + n % 11, 900 + n)]
-    rows += session("ratio", 800, 950) + session("cheap", 80, 95) + session("refund", 80, 950, 9000)
+    rows += session("ratio", 800, 950) + session("cheap", 80, 95) + session("refund", 80, 950, 1130)
     names = ["customerno", "main_category_code", "payment_tag", "revenue", "price_no_discount"]
     lines = [line(n, store_code="1", **dict(zip(names, map(str, r)))) for n, r in enumerate(rows)]
     scores = score_sessions(prepare_lines(spark.createDataFrame(lines, LINE_SCHEMA)))

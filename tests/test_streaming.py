@@ -30,9 +30,10 @@ def feed(spark, tmp_path):
     return in_three_batches
 
 
-def test_dashboard(spark, odd_dir, tmp_path, feed):
+@pytest.mark.parametrize("committed", [False, True])
+def test_dashboard(spark, odd_dir, tmp_path, feed, committed):
     job = invoices.LiveDashboard(spark, tmp_path)
-    result = feed(job, raw_lines(spark, odd_dir), LINE_SCHEMA, job.dashboard)
+    result = feed(job, raw_lines(spark, odd_dir), LINE_SCHEMA, job.dashboard, committed)
     assert_matches_statement(result, "invoice_dashboard", odd_dir)
 
 
@@ -61,6 +62,7 @@ def test_audit(spark, odd_dir, tmp_path, feed, committed):
     job = transfusions.LiveAudit(spark, tmp_path, hospitals(spark, odd_dir))
     result = feed(job, records(spark, odd_dir), RECORD_SCHEMA, job.summary, committed)
     assert_matches_statement(result, "transfusion_audit", odd_dir)
+    assert "RocksDB" in (tmp_path / "checkpoint/offsets/0").read_text()
 
 
 @pytest.mark.parametrize("committed", [False, True])
@@ -68,14 +70,11 @@ def test_alerts(spark, odd_dir, tmp_path, feed, committed):
     job = transfusions.LiveAlerts(spark, tmp_path)
     result = feed(job, records(spark, odd_dir), RECORD_SCHEMA, job.log, committed)
     assert_matches_statement(result, "audit_alerts", odd_dir)
+    assert "RocksDB" in (tmp_path / "checkpoint/offsets/0").read_text()
 
 
 def test_workbooks_are_taken_up_once_even_if_the_oldest_come_last(spark, odd_dir, tmp_path):
-    files = [
-        file
-        for file in table_rows(odd_dir, "hospital_files")
-        if file["file_bytes"] and not file["file_name"].startswith("_")
-    ]
+    files = table_rows(odd_dir, "hospital_files")
     files.sort(key=lambda file: file["modified_at"], reverse=True)
     inbox, job = tmp_path / "inbox", transfusions.WorkbookIntake(spark, tmp_path / "job")
     inbox.mkdir()

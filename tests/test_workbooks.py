@@ -26,7 +26,7 @@ from tallyward.sources.xlsx.reading import read_first_sheet
 from tallyward.sources.xlsx.writing import compress, rows_xml, write_workbook
 from tallyward.transfusions.queries import workbook_folder_inventory
 from tests.brute_force import workbook_contents
-from tests.made_up import AWKWARD_TEXTS, workbook
+from tests.made_up import AWKWARD_TEXTS, SHEET_HEADER, text_rows, workbook
 from tests.support import assert_same_rows, local_path, open_workbook, sheet_table, unpack
 
 STYLES = (
@@ -117,14 +117,18 @@ def test_a_folder_loads_as_one_table(spark, data_dir, tmp_path):
     )
 
 
-def test_huge_files_are_listed_without_being_opened(spark, tmp_path):
+def test_size_alone_does_not_make_a_file_unreadable(spark, tmp_path):
+    """An archive is read from its end, so each file is 3 GB of nothing and then its content."""
     (tmp_path / "in").mkdir()
-    for name in ("film.mov", "huge.xlsx"):
+    sound = workbook(text_rows([SHEET_HEADER, ["7"]]))
+    for name, content in {"film.mov": b"x", "junk.xlsx": b"x", "huge.xlsx": sound}.items():
         with (tmp_path / "in" / name).open("wb") as sparse_file:
-            sparse_file.truncate(3 * 10**9)
-    rejected = load_workbooks(spark, str(tmp_path / "in"), tmp_path / "out").quarantine
+            sparse_file.seek(3 * 10**9 - len(content))
+            sparse_file.write(content)
+    loaded = load_workbooks(spark, str(tmp_path / "in"), tmp_path / "out")
+    assert_same_rows(loaded.clean.select("hospital", "patient_id"), [("huge", "7")])
     expected = [("ignored", 3 * 10**9), ("unreadable", 3 * 10**9)]
-    assert_same_rows(rejected.select("status", "size_bytes"), expected)
+    assert_same_rows(loaded.quarantine.select("status", "size_bytes"), expected)
 
 
 def test_pages_hold_every_text_unchanged_and_in_order(spark, tmp_path, configure):
@@ -178,7 +182,20 @@ def test_a_large_group_continues_on_further_sheets_and_files(spark, tmp_path):
     assert sheet_table(unknown["sheet1"]) == (["id", "store"], [(7, None), (8, None)])
     sheets = spark.read.parquet(f"{tmp_path}/manifest")
     assert_same_rows(sheets.select("data_rows"), zip([1, 2, 3, 3]))
-    assert_same_rows(written.select("data_rows"), zip([2, 7]))
+    assert_same_rows(written.select("data_rows"), zip([1, 2, 6]))
+
+
+def test_a_group_of_many_sheets_is_one_workbook_by_default(spark, tmp_path):
+    rows = spark.range(17).withColumn("store", F.lit("a"))
+    [(name, data_rows)] = write_group_workbooks(rows, tmp_path, "store", ["id"], 1).collect()
+    assert data_rows == len(open_workbook(tmp_path / name)) == 17
+
+
+def test_long_numbers_can_be_had_as_number_cells(spark, tmp_path):
+    rows = spark.range(10**15, 10**15 + 1)
+    export = export_workbooks(spark, rows, ["id"], tmp_path, number_digits=16)
+    [file] = local_path(export.path).glob("*.xlsx")
+    assert open_workbook(file)["page"][2] == [1e15]
 
 
 def test_rows_that_arrive_in_any_order_form_whole_sheets(spark, tmp_path):
