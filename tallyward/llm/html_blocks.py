@@ -45,6 +45,7 @@ _FURNITURE_WORDS = frozenset(
     "recommended related replies reply share sharing side sidebar signup social sponsor sponsored "
     "subscribe teaser toolbar topbar widget".split()
 )
+_CONTENT_WORDS = frozenset("article content entry main post story".split())
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 
 
@@ -57,6 +58,7 @@ class Role(Enum):
     HEADER = auto()
     ARTICLE = auto()
     MAIN = auto()
+    CONTENT = auto()
 
 
 @dataclass
@@ -110,7 +112,9 @@ def _role(tag: str, attributes: dict[str, str | None]) -> Role:
         return Role.FURNITURE if tag in _BLOCK_TAGS else Role.UNSEEN
     if tag == "header" or (tag in _BLOCK_TAGS and "header" in words):
         return Role.HEADER
-    return Role.ARTICLE if "article" in (tag, aria) else Role.PLAIN
+    if "article" in (tag, aria):
+        return Role.ARTICLE
+    return Role.CONTENT if tag in _BLOCK_TAGS and words & _CONTENT_WORDS else Role.PLAIN
 
 
 class _Cutter(HTMLParser):

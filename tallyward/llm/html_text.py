@@ -12,7 +12,7 @@ good neighbours, where the edges of a whole page count as bad ones.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from enum import Enum, auto
 from itertools import accumulate, groupby
@@ -79,8 +79,8 @@ def extract_main_text(
 def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
     """One page's main text."""
     page = cut_page(html)
-    furniture, article = _layout(page)
-    if article:
+    furniture = _furniture(page)
+    if article := _article(page, furniture):
         blocks = [page.blocks[at] for at in range(article.start, article.stop) if not furniture[at]]
         labels = [classify(block, rules, in_article=True) for block in blocks]
     else:
@@ -154,50 +154,56 @@ def _border(blocks: Sequence[Block], run: range, good_first: bool, in_article: b
     return border
 
 
-def _layout(page: Page) -> tuple[list[bool], Element | None]:
-    """Which blocks are marked as furniture, and the element that holds the article, if any."""
-    blocks = page.blocks
-    titles = list(accumulate((block.heading_level == 1 for block in blocks), initial=0))
-    prose = [len(block.text) * (1 - block.link_density) for block in blocks]
-    all_prose = list(accumulate(prose, initial=0))
-
-    def within(element: Element, running: Sequence[float]) -> float:
-        return running[element.stop] - running[element.start]
+def _furniture(page: Page) -> list[bool]:
+    """Whether markup rules each block out. Of an article's own header, the headings stay."""
+    prose = _summing(map(_prose, page.blocks))
+    titles = _summing(block.heading_level == 1 for block in page.blocks)
+    half = sum(map(_prose, page.blocks)) / 2
 
     def is_wrapper(element: Element) -> bool:
         """Whole pages get wrapped in a form, or in a class such as ``has-sidebar``."""
-        holds_most = 2 * within(element, all_prose) > all_prose[-1]
-        several = element.stop - element.start > 1
-        return element.holds_main or (holds_most and several and within(element, titles) > 0)
-
-    def marked(role: Role) -> list[Element]:
-        return [element for element in page.marked if element.role is role]
-
-    def covered(elements: Iterable[Element]) -> list[int]:
-        changes = [0] * (len(blocks) + 1)
-        for element in elements:
-            changes[element.start] += 1
-            changes[element.stop] -= 1
-        return list(accumulate(changes))
-
-    aside = covered(element for element in marked(Role.FURNITURE) if not is_wrapper(element))
-    header = covered(element for element in marked(Role.HEADER) if not is_wrapper(element))
-    inside = covered(marked(Role.ARTICLE) + marked(Role.MAIN))
-    furniture = [
-        bool(aside[at] or (header[at] and not (inside[at] and block.heading_level)))
-        for at, block in enumerate(blocks)
+        holds_most = prose(element) > half and element.stop - element.start > 1
+        return element.holds_main or (holds_most and (titles(element) > 0 or element.tag == "form"))
+
+    def depths(*roles: Role, wrappers: bool = False) -> Iterable[int]:
+        changes = [0] * (len(page.blocks) + 1)
+        for element in page.marked:
+            if element.role in roles and (wrappers or not is_wrapper(element)):
+                changes[element.start] += 1
+                changes[element.stop] -= 1
+        return accumulate(changes)
+
+    in_article = depths(Role.ARTICLE, Role.MAIN, Role.CONTENT, wrappers=True)
+    marks = zip(page.blocks, depths(Role.FURNITURE), depths(Role.HEADER), in_article)
+    return [
+        bool(aside or (header and not (inside and block.heading_level)))
+        for block, aside, header, inside in marks
     ]
-    free_prose = list(accumulate((0 if bad else n for n, bad in zip(prose, furniture)), initial=0))
-    free_titles = [block.heading_level == 1 and not bad for block, bad in zip(blocks, furniture)]
-    free_titles = list(accumulate(free_titles, initial=0))
-
-    def claim(element: Element) -> tuple[bool, float]:
-        return within(element, free_titles) > 0, within(element, free_prose)
-
-    for role in (Role.ARTICLE, Role.MAIN):
-        if candidates := marked(role):
-            best = max(candidates, key=claim)
-            has_title, length = claim(best)
-            if has_title or 3 * length > free_prose[-1]:
-                return furniture, best
-    return furniture, None
+
+
+def _article(page: Page, furniture: Sequence[bool]) -> Element | None:
+    """The element marked as the article. A mere class name needs more evidence than a tag."""
+    free = [(block, not ruled_out) for block, ruled_out in zip(page.blocks, furniture)]
+    prose = _summing(_prose(block) * counts for block, counts in free)
+    titles = _summing(block.heading_level == 1 and counts for block, counts in free)
+    whole = Element("html", Role.PLAIN, 0, len(free))
+
+    def convinces(element: Element) -> bool:
+        if element.role is Role.CONTENT:
+            return 2 * prose(element) > prose(whole) and titles(element) == titles(whole)
+        return 3 * prose(element) > prose(whole) or titles(element) > 0
+
+    for role in (Role.ARTICLE, Role.MAIN, Role.CONTENT):
+        if candidates := [one for one in page.marked if one.role is role and convinces(one)]:
+            return max(candidates, key=lambda element: (titles(element) > 0, prose(element)))
+    return None
+
+
+def _prose(block: Block) -> float:
+    return len(block.text) * (1 - block.link_density)
+
+
+def _summing(values: Iterable[float]) -> Callable[[Element], float]:
+    """Given a value for each block, a function that adds up those inside an element."""
+    so_far = list(accumulate(values, initial=0))
+    return lambda element: so_far[element.stop] - so_far[element.start]

@@ -84,15 +84,16 @@ def judge_urls(
     pages: DataFrame,
     rules: Sequence[UrlRule],
     *,
+    model: UrlModel | None = None,
     block_above: float = 0.5,
-    order: int = ORDER,
     key: str = "page_id",
     url: str = "url",
 ) -> DataFrame:
     """Add ``host``, ``path``, ``rule``, ``block_probability`` and ``verdict``.
 
-    The longest fitting rule decides. The URLs so decided train the models, which block any other
-    URL whose probability exceeds ``block_above``. A null URL is an empty one. Each distinct URL is
+    The longest fitting rule decides. Any other URL is blocked if its probability under ``model``
+    exceeds ``block_above``. By default the URLs that rules decide are the model's examples, so it
+    extends the rules to URLs that look alike. A null URL is an empty one. Each distinct URL is
     scored once, over its whole length, and ``key`` scatters the rows of a very frequent one.
     """
     text = F.col("url")
@@ -108,7 +109,7 @@ def judge_urls(
         .withColumn("ruling", longest_rule(F.col("host"), F.col("path"), rules))
     )
     examples = urls.withColumn("rejected", F.col("ruling.verdict") == BLOCK)
-    scores = score_urls(urls.select("url"), fit_url_model(examples, order=order))
+    scores = score_urls(urls.select("url"), model or fit_url_model(examples))
 
     by_model = F.when(F.col("block_probability") > block_above, BLOCK).otherwise(ALLOW)
     added = ["host", "path", "rule", "block_probability", "verdict"]

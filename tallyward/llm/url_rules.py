@@ -32,7 +32,7 @@ class UrlRule:
 
 
 def url_host(url: Column) -> Column:
-    """What follows the first ``://`` up to ``/``, ``?`` or ``#``, A to Z lower-cased; else empty."""
+    """What follows the first ``://`` up to ``/``, ``?`` or ``#``, in lower case; else empty."""
     return ascii_lower(F.regexp_extract(F.coalesce(url, F.lit("")), _HOST_AND_PATH, 1))
 
 

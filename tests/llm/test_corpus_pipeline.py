@@ -11,7 +11,8 @@ CLASHING = ("score", "kept", "topic", "n_tokens", "probability", "selected", "ro
 
 def test_each_stage_drops_what_it_is_there_for(spark):
     clean = [(n, prose(n, 100), "aa", "hot" if n % 3 else f"s{n % 2}", 0) for n in range(60)]
-    clean += [(60, prose("long", 60_000), None, None, None), (None, prose("key", 50), "aa", "s0", 0)]
+    clean += [(60, prose("long", 60_000), None, None, None)]
+    clean += [(None, prose("key", 50), "aa", "s0", 0)]
     copies = [clean[0], (70, clean[1][1] + " more", "aa", "s1", 0)]
     odd = [(100 + n, text, "aa", None, None) for n, text in enumerate(ODD_TEXTS)]
     docs = table(spark, DOCUMENTS, clean + copies + odd)

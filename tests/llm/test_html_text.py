@@ -47,7 +47,7 @@ def test_without_markup_short_blocks_follow_their_nearest_decided_neighbour():
 def test_furniture_goes_even_if_it_reads_like_prose():
     page = (
         f"<title>T</title><header><h1>Site</h1>{MENU}</header><div id=cookieNotice>{COMMENT}</div>"
-        f"<main><article><header><h1>Flood</h1></header><p>{LONG}</p><div class='ad'>{COMMENT}</div>"
+        f"<main><article><header><h1>Flood</h1></header><p>{LONG}</p><div class=ad>{COMMENT}</div>"
         f"<p>{KEYWORDS}</p><form><p>Sign up</p></form><p>Short.</p><h3>More</h3>{MENU}"
         f"<section class=comments><article><p>{COMMENT}</article></section></article>"
         f"<div><p>{COMMENT}</div></main><aside>{COMMENT}</aside><footer>{COMMENT}</footer>"
@@ -61,6 +61,13 @@ def test_a_wrapper_around_the_whole_page_is_not_furniture(wrapper):
     assert main_text(page) == f"Flood\n{SENTENCE}"
 
 
+def test_a_class_marks_the_article_only_if_it_holds_the_title_and_most_of_the_text():
+    marked = f"<p>{COMMENT}<div class=post><h1>Flood</h1><p>{LONG}<p>{KEYWORDS}</div>"
+    assert main_text(marked).split("\n") == ["Flood", LONG, KEYWORDS]
+    apart = f"<div class=post-title><h1>Flood</h1></div><div class=post-body><p>{LONG}</div>"
+    assert main_text(apart).split("\n") == ["Flood", LONG]
+
+
 @pytest.mark.parametrize(
     ("inside", "text"),
     [

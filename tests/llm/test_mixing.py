@@ -56,7 +56,8 @@ def test_correlated_dimensions_all_reach_their_targets(spark):
 
 @pytest.mark.parametrize("local_cells", [100, 0])
 def test_scarce_absent_unwanted_and_null_values(spark, local_cells):
-    rows = [(source, "", "", n) for source, n in [("rare", 10), ("a", 400), (None, 400), ("no", 190)]]
+    sizes = {"rare": 10, "a": 400, None: 400, "no": 190}
+    rows = [(source, "", "", tokens) for source, tokens in sizes.items()]
     target = Target({"rare": 0.3, "absent": 0.1, "a": 0.4, "no": 0.0})
     _, mixed = mix(spark, rows, {"source": target}, keep=0.31, local_cells=local_cells)
     assert tokens_by(mixed, "source") == pytest.approx({"rare": 10, "a": 200, None: 100, "no": 0})
@@ -89,8 +90,8 @@ def test_no_rows_or_no_tokens(spark, rows):
 
 def test_keyword_topics(spark):
     keywords = {"sea": ["ship", "Wave"], "land": ["road", "hill"]}
-    texts = {"A SHIP": "sea", "road, ship": "sea", "wave road hill": "land", "": "none", None: "none"}
-    topics = documents(spark, texts).withColumn("t", keyword_topic(F.col("text"), keywords, "none"))
+    texts = {"A SHIP": "sea", "road, ship": "sea", "wave road hill": "land", "": "-", None: "-"}
+    topics = documents(spark, texts).withColumn("t", keyword_topic(F.col("text"), keywords, "-"))
     assert [row["t"] for row in by_id(topics)] == list(texts.values())
 
 

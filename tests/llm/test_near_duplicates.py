@@ -68,8 +68,8 @@ def test_a_group_of_many_blocks_loses_no_link(spark):
     chain = [set(range(200 + n, 210 + n)) for n in range(30)]
     loners = [common | set(range(1_000 * n, 1_000 * n + 9)) for n in range(1, 40)]
     sets = [*loners, *chain, *crowd]
-    members = table(spark, "group long, id long, size long", ((7, n, len(s)) for n, s in enumerate(sets)))
     stored = table(spark, "id long, items array<long>", enumerate(map(list, sets)))
+    members = stored.selectExpr("7L AS group", "id", "size(items) AS size")
     links = spanning_links(members, stored, Fraction(4, 5), block_items=1_200).collect()
     assert components(len(sets), links) == brute_force(sets, Fraction(4, 5))
 
@@ -102,7 +102,8 @@ def test_groups_of_odd_borderline_and_very_long_texts(spark):
 def test_dropping_keeps_one_row_of_each_group_and_rows_without_a_key(spark):
     text = prose("text", 200)
     kept = [(1, text, "a", 1), (3, None, None, 1), (4, None, "d", 1), (None, text, "e", 1)]
-    gone = [(1, text, "a", 1), (2, edited(text, 0, 1), "b", 1), *((n, text, "c", 1) for n in range(5, 1_500))]
+    gone = [(1, text, "a", 1), (2, edited(text, 0, 1), "b", 1)]
+    gone += [(n, text, "c", 1) for n in range(5, 1_500)]
     docs = table(spark, "doc_id long, text string, kept string, id int", kept + gone)
     assert_same_rows(drop_near_duplicates(docs), kept)
 

@@ -14,7 +14,7 @@ from tests.support import final_plan, table_rows
 
 # Made-up URLs, each with its host, path, rule and the rule's verdict.
 CASES = [
-    ("https://WWW.Example.COM/en/A?x=/", "www.example.com", "/en/A", "www.example.com/en/", "allow"),
+    ("ftp://WWW.Example.COM/en/A?x=/", "www.example.com", "/en/A", "www.example.com/en/", "allow"),
     ("http://a.b.example.com/en/#f", "a.b.example.com", "/en/", "example.com/en/", "block"),
     ("http://notexample.com/en/", "notexample.com", "/en/", "com/", "allow"),
     ("http://example.com/EN/", "example.com", "/EN/", "com/", "allow"),
@@ -50,7 +50,8 @@ def log_likelihood(url, training, order):
 def test_scores_equal_a_plain_witten_bell_model(spark):
     good, bad = ["news.org/a1", "news.org/b22", "wiki.org/"], ["bets.biz/win", "win.biz/777"]
     rows = [(url, url in bad) for url in good + bad + good] + [("unlabelled", None)]
-    model = fit_url_model(table(spark, "url string, rejected boolean", rows), order=2, held_out_share=0)
+    examples = table(spark, "url string, rejected boolean", rows)
+    model = fit_url_model(examples, order=2, held_out_share=0)
     urls = ["NEWS.biz/9", "win", "zzz", ""]
     expected = {
         url: (log_likelihood(url, bad, 2) - log_likelihood(url, good, 2)) / (len(url) + 1)

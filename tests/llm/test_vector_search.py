@@ -13,10 +13,11 @@ from tests.llm.support import by_id, table
 from tests.support import assert_matches_statement
 
 RANDOM = np.random.default_rng(0)
+CENTRES = RANDOM.integers(-999, 999, (40, 24))
 SHAPES = {
     "even": RANDOM.integers(-99, 99, (900, 48)),
     "flat": RANDOM.integers(-999, 999, (2_000, 2)),
-    "clustered": RANDOM.integers(-999, 999, (40, 24)).repeat(80, 0) + RANDOM.integers(0, 9, (3_200, 24)),
+    "clustered": CENTRES.repeat(80, 0) + RANDOM.integers(0, 9, (3_200, 24)),
     "ties": RANDOM.integers(-1, 2, (700, 3)),
     "all equal": np.ones((100, 4), int),
     "mixed norms": RANDOM.integers(-9, 9, (600, 5)) * 10 ** RANDOM.integers(0, 5, (600, 1)),
