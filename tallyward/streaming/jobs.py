@@ -58,8 +58,8 @@ class StreamJob(ABC):
         """Run a batch ``every`` interval, such as ``"1 minute"``, or until the input is used up.
 
         ``partitions`` gives the stream a shuffle width of its own, as one that suits whole tables
-        is too wide for batches. Spark fixes the width of any state at the first start. State is kept
-        in RocksDB rather than on the heap, unless the session names a store of its own.
+        is too wide for batches. Spark fixes the width of any state at the first start. State is
+        kept in RocksDB rather than on the heap, unless the session names a store of its own.
         """
         if self.rules is not None:
             pin_rules(self.spark, self.folder, self.rules)

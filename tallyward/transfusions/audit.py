@@ -10,9 +10,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyward.functions.numbers import rate
-from tallyward.operators.joins import attach_groups, merge_all
+from tallyward.operators.joins import join_lookup, merge_all
 from tallyward.transfusions.findings import FLAGS, PATIENT, class_flags, with_evidence_age
 from tallyward.transfusions.rules import DEFAULT_RULES, AuditRules
+from tallyward.workspace import materialize
 
 MEASURES = [*FLAGS, "total"]
 
@@ -113,12 +114,12 @@ def rank_patients(counts: DataFrame) -> DataFrame:
 
     Ranks come from the histogram of the counts, so a hospital's patients are not sorted together.
     """
-    level = ["hospital", "transfusions"]
+    level, counts = ["hospital", "transfusions"], materialize(counts)
     from_the_top = Window.partitionBy("hospital").orderBy(F.desc("transfusions"))
     ranks = (
         counts.groupBy(*level)
         .agg(F.count("*").alias("patients"))
         .withColumn("count_rank", F.sum("patients").over(from_the_top) - F.col("patients") + 1)
     )
-    ranked = attach_groups(counts, ranks, level, size="patients", spread_by=["patient_id"])
-    return ranked.drop("patients")
+    ranked = join_lookup(counts, ranks, level, "inner", spread_by=["patient_id"])
+    return ranked.select(*counts.columns, "count_rank")
