@@ -40,10 +40,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def _settle(links: DataFrame) -> DataFrame:
     """Store the distinct links, each pointing from a node to a smaller one."""
     distinct = links.where(F.col("node") != F.col("root")).distinct()
-    return materialize(distinct.mapInArrow(_collapse_in_task, distinct.schema))
+    return materialize(distinct.mapInArrow(collapse_in_task, distinct.schema))
 
 
-def _neighbourhoods(links: DataFrame) -> DataFrame:
+def neighbourhoods(links: DataFrame) -> DataFrame:
     """Each ``id``'s smaller (``leaders``) and larger (``followers``) neighbours, counted."""
     both_ends = F.array(
         F.struct(F.col("node").alias("id"), F.col("root").alias("smaller")),
@@ -64,12 +64,12 @@ def _only_stars(links: DataFrame) -> bool:
     """Whether every node either only has followers or has exactly one link, to its root."""
     leaders = F.col("leaders")
     unsettled = (leaders > 1) | ((leaders == 1) & (F.col("followers") > 0))
-    return _neighbourhoods(links).where(unsettled).isEmpty()
+    return neighbourhoods(links).where(unsettled).isEmpty()
 
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Point each node's larger neighbours at the smallest node that it knows."""
-    known = _neighbourhoods(links).select(F.col("id").alias("root"), "lowest", "followers")
+    known = neighbourhoods(links).select(F.col("id").alias("root"), "lowest", "followers")
     moved = attach_groups(links, known, ["root"], size="followers", spread_by=["node"])
     return moved.select("node", F.coalesce("lowest", "root").alias("root"))
 
@@ -82,7 +82,7 @@ def _small_star(links: DataFrame) -> DataFrame:
     return moved.select(follower.alias("node"), F.col("lowest").alias("root"))
 
 
-def _collapse_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def collapse_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace a bounded number of links at a time by stars that connect the same nodes."""
     while held := list(islice(batches, _BATCHES_AT_ONCE)):
         nodes, roots = pa.Table.from_batches(held).columns
