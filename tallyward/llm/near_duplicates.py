@@ -17,9 +17,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyward.llm.batches import scratch_name, with_text_columns
+from tallyward.llm.components import component_roots
 from tallyward.llm.minhash import MinHash
 from tallyward.llm.set_links import BLOCK_ITEMS, spanning_links
-from tallyward.operators.components import connected_components
 from tallyward.operators.joins import attach_groups
 from tallyward.workspace import materialize
 
@@ -53,7 +53,7 @@ def find_near_duplicates(
     suspects = materialize(_suspects(classes.where(F.col("size") > 0), minhash, block_items))
     sets = materialize(_shingle_sets(texts, suspects, minhash))
     links = spanning_links(suspects.drop("digest"), sets, minhash.similarity, block_items)
-    roots = connected_components(links).select(F.col("node").alias("id"), "root")
+    roots = component_roots(links).toDF("id", "root")
 
     root = F.when(F.col("size") > 0, F.coalesce("root", "id")).alias("root")
     labels = materialize(classes.join(roots, "id", "left").select("digest", "size", "copies", root))
@@ -109,15 +109,16 @@ def _suspects(classes: DataFrame, minhash: MinHash, block_items: int) -> DataFra
 
     # As sets of (place, minimum), signatures equal in a of n places have similarity a / (2n - a).
     items = F.transform("signature", lambda minimum, place: place.cast("long") * 2**32 + minimum)
-    signatures = _pick(classes, "id", members.select("id").distinct(), "semi")
+    signatures = _pick(classes, "id", members.select("id"), "semi")
     links = spanning_links(
         members.withColumn("size", F.lit(minhash.hashes)),
         signatures.select("id", items.alias("items")),
         Fraction(minhash.least_agreement, 2 * minhash.hashes - minhash.least_agreement),
         block_items,
     )
-    groups = connected_components(links).select("node", "root").toDF("id", "group")
-    return groups.join(classes.select("id", "size", "digest"), "id")
+    both_ends = F.explode(F.array("node", "root")).alias("id")
+    groups = component_roots(links).select(both_ends, "root").groupBy("id")
+    return groups.agg(F.min("root").alias("group")).join(classes.drop("signature", "copies"), "id")
 
 
 def _shingle_sets(texts: DataFrame, suspects: DataFrame, minhash: MinHash) -> DataFrame:

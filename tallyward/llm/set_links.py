@@ -58,7 +58,10 @@ def spanning_links(
         .toDF("group", "id", "block", "is_anchor")
     )
     forests = materialize(_forests(placed, sets, similarity))
-    tiles = _tiles(_mark_loose(crowds, forests), sets, similarity, block_items)
+    marked = _mark_loose(crowds, forests)
+    if marked.where("is_loose").isEmpty():
+        return _links(forests)
+    tiles = _tiles(marked, sets, similarity, block_items)
     return _links(forests).union(_links(_forests(tiles, sets, similarity)))
 
 
@@ -150,7 +153,7 @@ def _mark_loose(crowds: DataFrame, forests: DataFrame) -> DataFrame:
     anchored = forests.where(F.isnotnull("anchor"))
     cores = materialize(anchored.groupBy("group").agg(F.mode("anchor", True).alias("core")))
     settled = _with_group(anchored, cores, "inner").where(F.col("anchor") == F.col("core"))
-    marked = crowds.join(settled.select("group", "id", "core").distinct(), ["group", "id"], "left")
+    marked = crowds.join(settled.dropDuplicates(["group", "id"]), ["group", "id"], "left")
     return materialize(marked.select("group", "id", "size", F.isnull("core").alias("is_loose")))
 
 

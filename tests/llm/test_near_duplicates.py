@@ -2,7 +2,7 @@
 
 import random
 from fractions import Fraction
-from itertools import combinations
+from itertools import combinations, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -10,10 +10,12 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tallyward.llm.components import component_roots, large_star, small_star
 from tallyward.llm.minhash import MinHash
 from tallyward.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
 from tallyward.llm.queries import near_duplicate_groups
 from tallyward.llm.set_links import similar_roots, spanning_links
+from tallyward.operators.components import neighbourhoods
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose, table
 from tests.support import assert_matches_statement, assert_same_rows
 
@@ -74,6 +76,19 @@ def test_a_group_of_many_blocks_loses_no_link(spark):
     assert components(len(sets), links) == brute_force(sets, Fraction(4, 5))
 
 
+def test_each_star_step_worked_by_hand(spark):
+    links = table(spark, "node long, root long", [(5, 1), (5, 3), (8, 5), (9, 8)])
+    assert_same_rows(large_star(links, neighbourhoods(links)), [(5, 1), (5, 3), (8, 1), (9, 5)])
+    assert_same_rows(small_star(links), [(5, 1), (3, 1), (8, 5), (9, 8)])
+
+
+def test_components_of_a_scrambled_chain_and_a_hub_with_the_largest_id(spark):
+    chain = random.Random(0).sample(range(40), 40)
+    links = [*pairwise(chain), *((n, 99) for n in range(50, 99)), (45, 45), (46, None)]
+    found = component_roots(table(spark, "one long, other long", links * 2), window_links=2)
+    assert_same_rows(found, [(n, 0) for n in range(1, 40)] + [(n, 50) for n in range(51, 100)])
+
+
 def test_groups_of_odd_borderline_and_very_long_texts(spark):
     base, passage, long = prose("base", 150), prose("passage", 80), prose("long", 200_000)
     numbered = [f"w{n}" for n in range(24)]
