@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
@@ -13,15 +12,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
+from tallyward.llm.expressions import scratch_name, valid_text
+
 # Working memory is a small multiple of this, or of the longest text, whatever Spark's batch size.
 SLICE_BYTES = 2 * 2**20
 
 
-def scratch_name(purpose: str) -> str:
-    """A column name that no input has."""
-    return f"_{purpose}_{uuid.uuid5(uuid.NAMESPACE_OID, purpose).hex}"
-
-
 def bounded_runs(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Consecutive runs whose sizes add up to at most ``limit``; a larger item is a run alone."""
     ends = np.cumsum(sizes, dtype=np.int64)
@@ -90,5 +86,5 @@ def with_text_columns(
 
     function = F.arrow_udf(compute_batch, schema).asNondeterministic()
     result = scratch_name("result")
-    computed = rows.withColumn(result, function(F.col(text).cast("string")))
+    computed = rows.withColumn(result, function(valid_text(text)))
     return computed.withColumns({name: F.col(result)[name] for name in schema.names}).drop(result)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 from string import ascii_lowercase, ascii_uppercase
 
@@ -12,6 +13,16 @@ from pyspark.sql import functions as F
 SEPARATORS = r"\x20\x09-\x0D"
 
 
+def scratch_name(purpose: str) -> str:
+    """A column name that no input has."""
+    return f"_{purpose}_{uuid.uuid4().hex}"
+
+
+def valid_text(column: str) -> Column:
+    """A column as text that Python can decode: bytes that are not UTF-8 become U+FFFD."""
+    return F.make_valid_utf8(F.col(column).cast("string"))
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, with ``value`` computed first and exactly once per row.
 

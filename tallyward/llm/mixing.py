@@ -15,8 +15,7 @@ from itertools import chain
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyward.llm.batches import scratch_name
-from tallyward.llm.expressions import let, uniform_draw
+from tallyward.llm.expressions import let, scratch_name, uniform_draw
 from tallyward.operators.joins import attach_groups, join_lookup
 from tallyward.workspace import materialize
 

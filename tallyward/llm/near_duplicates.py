@@ -16,8 +16,9 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyward.llm.batches import scratch_name, with_text_columns
+from tallyward.llm.batches import with_text_columns
 from tallyward.llm.components import component_roots
+from tallyward.llm.expressions import scratch_name
 from tallyward.llm.minhash import MinHash
 from tallyward.llm.set_links import BLOCK_ITEMS, spanning_links
 from tallyward.operators.joins import attach_groups

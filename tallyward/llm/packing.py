@@ -17,7 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyward.llm.batches import per_worker, scratch_name, text_slices
+from tallyward.llm.batches import per_worker, text_slices
+from tallyward.llm.expressions import scratch_name, valid_text
 from tallyward.llm.tokenizing import WordTokenizer, id_bytes, read_definition
 from tallyward.workspace import materialize
 
@@ -65,9 +66,8 @@ def cut_documents(
             for rows, texts in text_slices(batch["text"]):
                 yield _pieces(batch["doc_id"][rows], *tokenizer().encode(texts, end_id), capacity)
 
-    return docs.select(
-        F.col(key).cast("long").alias("doc_id"), F.col(text).cast("string").alias("text")
-    ).mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
+    texts = docs.select(F.col(key).cast("long"), valid_text(text)).toDF("doc_id", "text")
+    return texts.mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
 
 
 def pack_pieces(pieces: DataFrame, packing: Packing = Packing()) -> DataFrame:

@@ -14,8 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyward.llm import text_measures as measures
-from tallyward.llm.batches import scratch_name
-from tallyward.llm.expressions import let, words_of
+from tallyward.llm.expressions import let, scratch_name, words_of
 from tallyward.llm.text_measures import Measure
 
 SAMPLE_DOCUMENTS = 2_000

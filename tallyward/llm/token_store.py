@@ -25,6 +25,7 @@ from tokenizers import Tokenizer
 
 from tallyward.llm.batches import bounded_runs, per_worker, text_slices
 from tallyward.llm.elias_fano import EliasFano, encode
+from tallyward.llm.expressions import valid_text
 from tallyward.llm.tokenizing import WordTokenizer, id_bytes, read_definition
 from tallyward.sources.filesystem import SharedPath, task_filesystem, task_output
 from tallyward.sources.tables import write_parquet
@@ -84,7 +85,7 @@ def write_token_store(
             before += n_tokens
 
     order = ("key", F.xxhash64("text"))
-    rows = docs.select(F.col(key).cast("long"), F.col(text).cast("string")).toDF("key", "text")
+    rows = docs.select(F.col(key).cast("long"), valid_text(text)).toDF("key", "text")
     shards = materialize(
         rows.repartitionByRange(*order)
         .sortWithinPartitions(*order)

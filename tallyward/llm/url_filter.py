@@ -16,8 +16,7 @@ from string import ascii_lowercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyward.llm.batches import scratch_name
-from tallyward.llm.expressions import ascii_lower, uniform_draw
+from tallyward.llm.expressions import ascii_lower, scratch_name, uniform_draw
 from tallyward.llm.url_rules import ALLOW, BLOCK, UrlRule, longest_rule, url_host, url_path
 from tallyward.operators.joins import attach_groups, join_lookup
 from tallyward.workspace import materialize

@@ -88,6 +88,12 @@ def test_counts_of_odd_and_very_long_texts(spark, name):
     assert all(row["result"] == 7 and "N_TOKENS" not in row for row in rows)
 
 
+def test_deliberately_broken_utf8_counts_as_the_replacement_character(spark):
+    docs = spark.sql("SELECT CAST(X'6120FF' AS STRING) AS text")
+    counted = count_tokens(docs, tokenizer_file(WORD_TOKENIZER)).select("n_tokens")
+    assert counted.first() == (len(library_ids(WORD_TOKENIZER, "a \ufffd")),)
+
+
 def test_counting_an_empty_table(spark):
     assert count_tokens(documents(spark, []), tokenizer_file(WORD_TOKENIZER)).collect() == []
 
