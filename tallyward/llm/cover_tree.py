@@ -54,7 +54,8 @@ class CoverTree:
             nodes.append((first, count, len(spans), len(sizes), radius, norms[members].max()))
             members[:] = members[by_child]
             spans += zip(first + np.cumsum(sizes) - sizes, sizes)
-        return cls(ids[order], points[order], *map(np.array, zip(*nodes)))
+        narrowest = np.min_scalar_type(min(points.min(initial=-1), ~points.max(initial=0)))
+        return cls(ids[order], points[order].astype(narrowest), *map(np.array, zip(*nodes)))
 
     def to_bytes(self) -> bytes:
         packed = io.BytesIO()
