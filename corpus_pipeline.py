@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyward.datasets import read_table
 from tallyward.llm.language import keep_identified
 from tallyward.llm.near_duplicates import drop_near_duplicates
+from tallyward.llm.packing import pack_pieces
 from tallyward.llm.quality import keep_quality, plan_cascade
-from tallyward.llm.queries import learn_languages, mix_documents, pack_with_checksums
+from tallyward.llm.queries import checksummed_pieces, learn_languages, mix_documents
 from tallyward.workspace import materialize
 
 
@@ -40,8 +41,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every row's tokens in sequences of at most 1,024; a null text is only an end token."""
-    return pack_with_checksums(docs)
+    """Each piece's token ids and its place in a sequence; a null text is only an end token."""
+    packed = pack_pieces(checksummed_pieces(docs))
+    return packed.select(*packed.drop("ids").columns, "ids")
 
 
 STAGES = [

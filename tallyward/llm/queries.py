@@ -68,10 +68,10 @@ def mix_documents(docs: DataFrame) -> DataFrame:
     return sample_mixture(described, fit_mixture(described, MIX_TARGETS, keep=MIX_KEEP))
 
 
-def pack_with_checksums(docs: DataFrame) -> DataFrame:
-    """Where each piece of each document lies among the sequences, with a checksum of its ids."""
+def checksummed_pieces(docs: DataFrame) -> DataFrame:
+    """The documents' token ids in pieces of at most 1,024, each with a checksum."""
     pieces = cut_documents(docs, tokenizer_file(BYTE_TOKENIZER), end_id=END_ID)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 def learn_languages(docs: DataFrame) -> LanguageModel:
@@ -81,7 +81,7 @@ def learn_languages(docs: DataFrame) -> LanguageModel:
 
 def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All documents packed into sequences of at most 1,024 tokens, one row per piece."""
-    return pack_with_checksums(read_table(spark, sf_dir, "documents"))
+    return pack_pieces(checksummed_pieces(read_table(spark, sf_dir, "documents")).drop("ids"))
 
 
 def stored_token_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
