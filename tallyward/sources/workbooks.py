@@ -73,7 +73,7 @@ _PIECES = (
 _MANIFEST = "file_name string, sheet_no bigint, sheet_name string, data_rows bigint"
 
 
-def read_first_sheets(files: DataFrame) -> DataFrame:
+def read_first_sheets(files: DataFrame, headers_only: bool = False) -> DataFrame:
     """Decode the first tab of every ``.xlsx`` among ``files``.
 
     They are a listing of ``sources.folders``, or carry their ``file_bytes`` in place of a folder.
@@ -81,14 +81,18 @@ def read_first_sheets(files: DataFrame) -> DataFrame:
     from being read. Its non-empty data rows follow with ``row_no`` from 2, their ``sheet_row`` and
     their cells' ``texts`` and ``kinds``. All rows repeat the file's ``header``, ``size_bytes`` and
     number of ``data_rows``, and have one cell per header entry. Wholly empty columns are left out.
+    With ``headers_only`` the data rows are checked and counted but not returned.
     """
     origin = "file_bytes" if "file_bytes" in files.columns else "folder"
     wanted = F.when(F.col("file_name").endswith(SUFFIX), F.col(origin)).alias("origin")
     selected = files.select("file_name", "size_bytes", wanted)
-    return selected.mapInArrow(_decode_files, from_arrow_schema(_DECODED_ROWS))
+    decode = partial(_decode_files, 1 if headers_only else None)
+    return selected.mapInArrow(decode, from_arrow_schema(_DECODED_ROWS))
 
 
-def _decode_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _decode_files(
+    rows_per_file: int | None, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     opener = FileOpener()
 
     def decode(name: str, size: int, origin: bytes | str | None) -> Iterator[tuple]:
@@ -99,8 +103,8 @@ def _decode_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         else:
             yield from _decode_file(name, size, origin)
 
-    files = (file for batch in batches for file in zip(*batch.columns))
-    rows = (row for file in files for row in decode(*(value.as_py() for value in file)))
+    files = ([cell.as_py() for cell in file] for batch in batches for file in zip(*batch.columns))
+    rows = (row for file in files for row in islice(decode(*file), rows_per_file))
     while held := list(islice(rows, _ROWS_PER_BATCH)):
         yield pa.record_batch(list(zip(*held)), schema=_DECODED_ROWS)
 

@@ -139,4 +139,4 @@ def combined_hospital_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def workbook_folder_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hospitals' files, each with its hospital and whether it can be audited."""
     files = hospital_files(spark, data_dir)
-    return sheets.inventory(sheets.read_sheets(files)).drop("reason")
+    return sheets.inventory(sheets.read_sheets(files, headers_only=True)).drop("reason")

@@ -47,7 +47,7 @@ LEGACY_SUFFIX = ".xls"
 WORKBOOK_SUFFIXES = (SUFFIX, LEGACY_SUFFIX)
 
 
-def read_sheets(files: DataFrame) -> DataFrame:
+def read_sheets(files: DataFrame, headers_only: bool = False) -> DataFrame:
     """The decoded first tabs of ``files``, each row with its file's ``hospital`` and ``status``.
 
     The status is ``legacy``, ``ignored``, ``unreadable``, ``missing_columns`` or ``ok``, and
@@ -67,7 +67,7 @@ def read_sheets(files: DataFrame) -> DataFrame:
     statuses = (F.when(applies, status) for status, (applies, _) in rejections.items())
     reasons = (F.when(applies, reason) for applies, reason in rejections.values())
     is_workbook = name.endswith(SUFFIX) | name.endswith(LEGACY_SUFFIX)
-    return read_first_sheets(files).withColumns(
+    return read_first_sheets(files, headers_only).withColumns(
         {
             "hospital": F.when(is_workbook, F.regexp_replace(name, r"\.xlsx?\z", "")),
             "status": F.coalesce(*statuses, F.lit("ok")),
