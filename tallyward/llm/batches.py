@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
@@ -14,9 +15,20 @@ from pyspark.sql.types import StructType
 
 from tallyward.llm.expressions import scratch_name, valid_text
 
-# Working memory is a small multiple of this, or of the longest text, whatever Spark's batch size.
+# Working memory is a small multiple of this, or of the longest text.
 SLICE_BYTES = 2 * 2**20
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Have Spark send Python about a slice at a time, unless the session sets a size of its own.
+
+    Both the executor and its worker hold a few copies of a batch, outside the JVM's heap.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, SLICE_BYTES * 9 // 10)
+
 
 def bounded_runs(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Consecutive runs whose sizes add up to at most ``limit``; a larger item is a run alone."""
@@ -30,9 +42,15 @@ def bounded_runs(sizes: np.ndarray, limit: int) -> Iterator[slice]:
 
 
 def text_slices(texts: pa.Array) -> Iterator[tuple[slice, pa.StringArray]]:
-    """Runs of whole texts of about ``SLICE_BYTES`` with their rows, nulls made empty."""
+    """Runs of whole texts of about ``SLICE_BYTES`` with their rows, nulls made empty.
+
+    A worker outlives its tasks, and each allocator in it would hold on to its own peak. So Arrow is
+    made to share the system's with numpy and the tokenizers, and free memory is handed back.
+    """
+    pa.set_memory_pool(pa.system_memory_pool())
     for rows in bounded_runs(pc.binary_length(texts).fill_null(0).to_numpy(), SLICE_BYTES):
         yield rows, texts[rows].fill_null("").cast(pa.string())
+    pa.default_memory_pool().release_unused()
 
 
 def raw_bytes(strings: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
@@ -60,6 +78,8 @@ def per_worker[S, T](spark: SparkSession, build: Callable[[S], T], source: S) ->
     def built() -> T:
         slot = shipped.value
         if "built" not in slot:
+            # What earlier jobs built in this worker lingers until its cycles are collected.
+            gc.collect()
             slot["built"] = build(slot["source"])
         return slot["built"]
 
@@ -74,6 +94,7 @@ def with_text_columns(
     Only the text travels to Python, and only once: the function is declared non-deterministic so
     that Spark does not copy it into the filters that follow.
     """
+    use_small_batches(rows.sparkSession)
     schema = StructType.fromDDL(columns)
     fields = list(to_arrow_type(schema))
 

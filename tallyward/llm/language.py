@@ -20,7 +20,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyward.llm.batches import per_worker, run_totals, text_slices, with_text_columns
+from tallyward.llm.batches import (
+    per_worker,
+    run_totals,
+    text_slices,
+    use_small_batches,
+    with_text_columns,
+)
 from tallyward.llm.expressions import valid_text
 from tallyward.llm.lattice import PieceTrie
 from tallyward.llm.words import WordMemo, spaced_words
@@ -67,6 +73,7 @@ def fit_languages(
 
     The texts are read once. The iterations run over the distinct words of each language.
     """
+    use_small_batches(docs.sparkSession)
     labelled = docs.select(F.col(label).cast("string"), valid_text(text))
     labelled = labelled.toDF("lang", "text").where(F.col("lang").isNotNull())
     counted = labelled.mapInArrow(_count_words, "lang string, word string, n long")

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyward.llm.batches import per_worker, text_slices
+from tallyward.llm.batches import per_worker, text_slices, use_small_batches
 from tallyward.llm.expressions import scratch_name, valid_text
 from tallyward.llm.tokenizing import WordTokenizer, id_bytes, read_definition
 from tallyward.workspace import materialize
@@ -59,6 +59,7 @@ def cut_documents(
     ``length`` and ``ids``. Only a document's first piece may be short. A null or empty text is one
     piece that holds the end id. Every row is cut by itself, also if its key is null or repeated.
     """
+    use_small_batches(docs.sparkSession)
     tokenizer = per_worker(docs.sparkSession, WordTokenizer, read_definition(tokenizer_path))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

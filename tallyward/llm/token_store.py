@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tallyward.llm.batches import bounded_runs, per_worker, text_slices
+from tallyward.llm.batches import bounded_runs, per_worker, text_slices, use_small_batches
 from tallyward.llm.elias_fano import EliasFano, encode
 from tallyward.llm.expressions import valid_text
 from tallyward.llm.tokenizing import WordTokenizer, id_bytes, read_definition
@@ -67,6 +67,7 @@ def write_token_store(
     definition = read_definition(tokenizer_path)
     largest_id = max(end_id, *Tokenizer.from_str(definition).get_vocab().values())
     width = 2 if largest_id < 2**16 else 4
+    use_small_batches(spark)
     tokenizer = per_worker(spark, WordTokenizer, definition)
 
     def write_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
