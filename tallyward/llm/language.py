@@ -2,14 +2,13 @@
 
 Every language has its own probabilities for the pieces of one fixed, byte-level vocabulary. They
 are learned by expectation maximisation over the word counts of all labelled documents. No piece
-reaches from a word into the white space after it, so a text's likelihood is exactly the product of
-its words', and each distinct word needs scoring only once.
+reaches beyond the end of a word, so a text's likelihood is exactly the product of its words', and
+each distinct word needs scoring only once.
 """
 
 from __future__ import annotations
 
 import base64
-import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from pathlib import Path
@@ -29,7 +28,7 @@ from tallyward.llm.batches import (
 )
 from tallyward.llm.expressions import valid_text
 from tallyward.llm.lattice import PieceTrie
-from tallyward.llm.words import WordMemo, spaced_words
+from tallyward.llm.words import WORD_END, WordMemo, spaced_words
 from tallyward.workspace import materialize
 
 UNDETERMINED = "und"
@@ -41,8 +40,6 @@ MAX_LANGUAGES = 256
 _POOLED_SHARE = 0.01
 _UNIFORM_SHARE = 0.001
 
-_CROSSES_WORD_END = re.compile(rb"[^\x00-\x20][ \n]")
-
 
 @dataclass(frozen=True)
 class LanguageModel:
@@ -58,7 +55,7 @@ def read_pieces(path: str) -> list[bytes]:
     """The pieces of a ``.tiktoken`` rank file and all single bytes, so that any text can be cut."""
     listed = {base64.b64decode(line.split()[0]) for line in Path(path).read_bytes().splitlines()}
     pieces = listed | {bytes([byte]) for byte in range(256)}
-    return sorted(piece for piece in pieces if piece and not _CROSSES_WORD_END.search(piece))
+    return sorted(piece for piece in pieces if piece and not WORD_END.search(piece))
 
 
 def fit_languages(

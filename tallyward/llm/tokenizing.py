@@ -14,15 +14,15 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from tallyward.llm.words import WordMemo, spaced_words
+from tallyward.llm.words import WORD_END, WordMemo, spaced_words
 
 ID_TYPE = np.dtype("<u4")
 
 # The library's result objects are large, so only this many are held at once.
 _WORDS_PER_CALL = 4096
 
-# Steps of a tokenizer file known never to look across the end of a word into the white space after
-# it. Those of the second list also end a pre-token there.
+# Steps of a tokenizer file known never to look across the end of a word. Those of the second list
+# also end a pre-token there.
 _LOCAL_STEPS = (
     {"type": "NFC"},
     {"type": "Lowercase"},
@@ -105,6 +105,7 @@ def _stops_at_word_ends(definition: dict) -> bool:
             steps += step.get(members, [step])
     added_tokens_are_plain = all(
         token["content"].split() == [token["content"]]
+        and not WORD_END.search(token["content"].encode())
         and not (token["lstrip"] or token["rstrip"] or token["single_word"])
         for token in definition["added_tokens"]
     )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 
 import numpy as np
@@ -12,6 +13,9 @@ from tallyward.llm.batches import raw_bytes
 
 MEMO_BYTES = 32 * 2**20
 
+# Finds every place where ``spaced_words`` may cut.
+WORD_END = re.compile(rb"[^\x00-\x20][ \n]|[A-Za-z][,.]")
+
 # UTF-8 lead bytes of the white space beyond ASCII: C2 for two bytes, E1 to E3 for three.
 _TWO_BYTE_SPACE_LEAD = 0xC2
 _THREE_BYTE_SPACE_LEADS = (0xE1, 0xE3)
@@ -21,7 +25,8 @@ def spaced_words(texts: pa.StringArray) -> tuple[pa.StringArray, np.ndarray]:
     """All texts' words, each with the white space before it, and the texts' borders among them.
 
     A cut is made before a space or line feed that follows a character which is certainly not white
-    space. Joined again, a text's words are the text.
+    space, and between an ASCII letter and a comma or full stop. Joined again, a text's words are
+    the text.
     """
     data, borders = raw_bytes(texts)
     spaces = np.flatnonzero((data == ord(" ")) | (data == ord("\n")))
@@ -32,8 +37,11 @@ def spaced_words(texts: pa.StringArray) -> tuple[pa.StringArray, np.ndarray]:
         & (second != _TWO_BYTE_SPACE_LEAD)
         & ((third < lowest) | (third > highest))
     )
+    marks = np.flatnonzero((data == ord(",")) | (data == ord(".")))
+    lowered = data.take(marks - 1, mode="clip") | ord(" ")
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[spaces[ends_word]] = True
+    is_cut[marks[(lowered >= ord("a")) & (lowered <= ord("z"))]] = True
     is_cut[borders] = True
     cuts = np.flatnonzero(is_cut).astype(np.int32)
     words = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
@@ -41,11 +49,15 @@ def spaced_words(texts: pa.StringArray) -> tuple[pa.StringArray, np.ndarray]:
 
 
 class WordMemo:
-    """Remembers a function's value for each word, and starts afresh beyond ``max_bytes``."""
+    """Remembers a function's value for each word.
+
+    Beyond ``max_bytes`` it forgets the words that were not asked for again since it last did so.
+    """
 
     def __init__(self, max_bytes: int = MEMO_BYTES):
         self._max_bytes = max_bytes
         self._known: pa.RecordBatch | None = None
+        self._reused = np.zeros(0, bool)
 
     def values(
         self, words: pa.StringArray, compute: Callable[[pa.StringArray], pa.Array]
@@ -53,17 +65,24 @@ class WordMemo:
         """The values of the distinct ``words``, and each word's place among those."""
         coded = words.dictionary_encode()
         distinct = coded.dictionary
-        if self._known is None or self._known.nbytes > self._max_bytes:
-            self._known = pa.record_batch({"word": distinct, "value": compute(distinct)})
+        while self._known is not None and self._known.nbytes > self._max_bytes:
+            self._start_with(self._known.filter(self._reused) if self._reused.any() else None)
+        if self._known is None:
+            self._start_with(pa.record_batch({"word": distinct, "value": compute(distinct)}))
             return self._known["value"], coded.indices.to_numpy()
 
         wanted_at = pc.index_in(self._known["word"], distinct)
         places = np.full(len(distinct), -1)
         places[wanted_at.drop_null().to_numpy()] = pc.indices_nonzero(wanted_at.is_valid())
+        self._reused[places[places >= 0]] = True
         new = np.flatnonzero(places < 0)
         if len(new):
             places[new] = len(self._known) + np.arange(len(new))
             new_words = distinct.take(new)
             added = pa.record_batch({"word": new_words, "value": compute(new_words)})
             self._known = pa.concat_batches([self._known, added])
+            self._reused = np.append(self._reused, np.zeros(len(new), bool))
         return self._known["value"].take(places), coded.indices.to_numpy()
+
+    def _start_with(self, known: pa.RecordBatch | None) -> None:
+        self._known, self._reused = known, np.zeros(0 if known is None else len(known), bool)

@@ -22,7 +22,7 @@ from tests.llm.support import ODD_TEXTS, by_id, documents, library_ids, prose
 from tests.support import table_rows
 
 TOKENIZERS = [BYTE_TOKENIZER, WORD_TOKENIZER]
-FRAGMENTS = [*"  \n\n\t\r\x1c\x85\xa0\u1680\u2003\u3000aZ7'.é\u0301Σ中»", "'s", "<|endoftext|>"]
+FRAGMENTS = [*"  \n\n\t\r\x1c\x85\xa0\u1680\u2003\u3000aZ7'.,`é\u0301Σ中»", "'s", "<|endoftext|>"]
 
 
 @cache
@@ -66,6 +66,21 @@ def test_the_memo_computes_a_word_once_while_it_has_room(max_bytes, computed):
     assert len(seen) == computed
 
 
+def test_a_full_memo_keeps_the_words_that_recur():
+    seen = []
+
+    def length(words):
+        seen.extend(words.to_pylist())
+        return pc.utf8_length(words)
+
+    memo = WordMemo(max_bytes=200)
+    for number in range(100):
+        values, places = memo.values(pa.array([str(number), "often"]), length)
+        assert values.take(places).to_pylist() == [len(str(number)), 5]
+    memo.values(pa.array(["0"]), length)
+    assert (seen.count("often"), seen.count("0")) == (1, 2)
+
+
 def test_an_oversized_item_is_a_run_of_its_own():
     runs = bounded_runs(np.array([2, 3, 9, 0, 5, 1]), 5)
     assert [(run.start, run.stop) for run in runs] == [(0, 2), (2, 3), (3, 5), (5, 6)]
