@@ -8,8 +8,9 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
+from dataclasses import dataclass, field
 from functools import partial
-from itertools import groupby, islice, pairwise
+from itertools import chain, groupby, islice, pairwise
 from operator import itemgetter
 
 import numpy as np
@@ -34,7 +35,7 @@ from tallyward.operators.ordering import (
 from tallyward.sources.filesystem import SharedPath, task_output
 from tallyward.sources.folders import FileOpener
 from tallyward.sources.xlsx import BOOLEAN, DATE, MAX_ROWS, NUMBER, TEXT, TIME
-from tallyward.sources.xlsx.reading import read_first_sheet
+from tallyward.sources.xlsx.reading import SheetRow, read_first_sheet
 from tallyward.sources.xlsx.writing import Piece, compress, rows_xml, write_workbook
 
 # The titles under which columns are written, by column name. Other columns keep their names.
@@ -48,6 +49,8 @@ NUMBER_DIGITS = 15
 
 # Smaller files are fetched in one request; larger ones are read part by part.
 _FETCH_WHOLE_BYTES = 32 * 2**20
+# A sheet with more cells is decoded a second time instead of being held in memory.
+_HELD_CELLS = 250_000
 _ROWS_PER_BATCH = 5_000
 _EMPTY_CELL = None, TEXT
 
@@ -109,24 +112,50 @@ def _decode_files(
         yield pa.record_batch(list(zip(*held)), schema=_DECODED_ROWS)
 
 
+@dataclass
+class _Outline:
+    """What must be known of a whole sheet before any row is passed on; all ``rows`` if few."""
+
+    titles: dict[int, tuple[str, int]] = field(default_factory=dict)
+    columns: set[int] = field(default_factory=set)
+    data_rows: int = 0
+    rows: list[SheetRow] | None = field(default_factory=list)
+
+
+def _outline(rows: Iterable[SheetRow]) -> _Outline:
+    outline, cell_count = _Outline(), 0
+    for number, cells in rows:
+        outline.columns.update(cells)
+        if number > 1:
+            outline.data_rows += 1
+        elif not outline.titles:
+            outline.titles = cells
+        cell_count += len(cells)
+        if cell_count <= _HELD_CELLS:
+            outline.rows.append((number, cells))
+        else:
+            outline.rows = None
+    return outline
+
+
 def _decode_file(name: str, size: int, content: bytes | pa.NativeFile | None) -> Iterator[tuple]:
-    rows, error = [], "the file is not a workbook"
+    outline, error = _Outline(), "the file is not a workbook"
     try:
         if content is not None:
-            rows, error = read_first_sheet(content), None
+            outline, error = _outline(read_first_sheet(content)), None
     except MemoryError:
         raise
     except Exception as failure:
         # Damage shows up as almost any exception of the ZIP and XML readers.
         error = f"{type(failure).__name__}: {failure}"
-    columns = sorted({column for _, cells in rows for column in cells})
-    titles = next((cells for number, cells in rows if number == 1), {})
-    header = [titles.get(column, _EMPTY_CELL)[0] for column in columns]
-    data = [(number, cells) for number, cells in rows if number > 1]
-    for row_no, (sheet_row, cells) in enumerate([(1, titles), *data], start=1):
+    columns = sorted(outline.columns)
+    header = [outline.titles.get(column, _EMPTY_CELL)[0] for column in columns]
+    rows = read_first_sheet(content) if outline.rows is None else outline.rows
+    data = ((number, cells) for number, cells in rows if number > 1)
+    for row_no, (sheet_row, cells) in enumerate(chain([(1, outline.titles)], data), start=1):
         filled = [cells.get(column, _EMPTY_CELL) for column in columns]
         texts, kinds = [text for text, _ in filled], [kind for _, kind in filled]
-        yield name, size, error, header, len(data), row_no, sheet_row, texts, kinds
+        yield name, size, error, header, outline.data_rows, row_no, sheet_row, texts, kinds
 
 
 def header_row(names: Sequence[str], headings: Headings = None) -> list[Column]:

@@ -27,8 +27,11 @@ _FORMAT_LITERALS = re.compile(r'"[^"]*"|\[[^\]]*\]|[\\_*].')
 _ESCAPED_CHARACTER = re.compile("_x((?![Dd][89A-Fa-f])[0-9A-Fa-f]{4})_")
 
 
-def read_first_sheet(content: bytes | BinaryIO) -> list[SheetRow]:
-    """The first tab's rows that have a value: their number, and their cells by column from 0."""
+def read_first_sheet(content: bytes | BinaryIO) -> Iterator[SheetRow]:
+    """The first tab's rows that have a value: their number, and their cells by column from 0.
+
+    Rows are decoded as they are asked for, so damage may show only after the last of them.
+    """
     with zipfile.ZipFile(io.BytesIO(content) if isinstance(content, bytes) else content) as archive:
         book_part = _related_parts(archive, "")["officeDocument"]
         book = ElementTree.fromstring(archive.read(book_part))
@@ -44,7 +47,7 @@ def read_first_sheet(content: bytes | BinaryIO) -> list[SheetRow]:
         date_styles = _date_styles(archive, parts.get("styles"))
         from_1904 = any(p.get("date1904") in ("1", "true") for p in book.iterfind("{*}workbookPr"))
 
-        rows, number = [], 0
+        number = 0
         for row in _scan(archive, tabs[0].filename, "row"):
             number = int(row.get("r", number + 1))
             cells, column = {}, -1
@@ -56,8 +59,7 @@ def read_first_sheet(content: bytes | BinaryIO) -> list[SheetRow]:
             if not 0 < number <= MAX_ROWS or max(cells, default=0) >= MAX_COLUMNS:
                 raise ValueError(f"row {number} reaches outside the sheet")
             if cells:
-                rows.append((number, cells))
-        return rows
+                yield number, cells
 
 
 def _verify_parts(archive: zipfile.ZipFile, apart_from: set[str | None]) -> None:

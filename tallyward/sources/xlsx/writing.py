@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import re
-import zipfile
+import struct
 import zlib
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from itertools import islice, product
 from string import ascii_uppercase
 from typing import BinaryIO, NamedTuple
@@ -46,6 +46,10 @@ _STYLES = (
     '<xf numFmtId="165" applyNumberFormat="1"/></cellXfs></styleSheet>'
 )
 
+# From this size or position on, a member's 32-bit fields are full and ZIP64 fields hold the values.
+_ZIP64_FROM = 2**31
+_FULL = 0xFFFFFFFF
+
 
 class Piece(NamedTuple):
     """A stretch of sheet XML, compressed on its own so that any task can make it."""
@@ -108,40 +112,59 @@ def compress(xml: bytes, is_last: bool = False) -> Piece:
 
 def write_workbook(stream: BinaryIO, sheets: Iterable[tuple[str, Iterable[Piece]]]) -> None:
     """Write named sheets, each given as its compressed :func:`rows_xml` in order."""
-    with zipfile.ZipFile(stream, "w", zipfile.ZIP_DEFLATED) as archive:
-        parts, tabs = {"styles.xml": "styles"}, ""
-        for number, (name, pieces) in enumerate(sheets, start=1):
-            parts[f"worksheets/sheet{number}.xml"] = "worksheet"
-            tabs += f'<sheet name={quoteattr(name)} sheetId="{number}" r:id="rId{number}"/>'
-            _write_sheet(archive, f"xl/worksheets/sheet{number}.xml", pieces)
-        book = f'<workbook {_MAIN} xmlns:r="{_RELATIONS}"><sheets>{tabs}</sheets></workbook>'
-        for part, xml in {
-            "[Content_Types].xml": _types_xml({"workbook.xml": "sheet.main", **parts}),
-            "_rels/.rels": _links_xml({"xl/workbook.xml": "officeDocument"}),
-            "xl/_rels/workbook.xml.rels": _links_xml(parts),
-            "xl/workbook.xml": book,
-            "xl/styles.xml": _STYLES,
-        }.items():
-            archive.writestr(part, _DECLARATION + xml)
-
-
-def _write_sheet(archive: zipfile.ZipFile, part: str, rows: Iterable[Piece]) -> None:
-    """Add a member whose content is already compressed, which ``ZipFile`` has no method for."""
+    _write_archive(stream, _members(sheets))
+
+
+def _members(sheets: Iterable[tuple[str, Iterable[Piece]]]) -> Iterator[tuple[str, list[Piece]]]:
     start = compress(f"{_DECLARATION}<worksheet {_MAIN}><sheetData>".encode())
-    pieces = [start, *rows, compress(b"</sheetData></worksheet>", is_last=True)]
-    member = zipfile.ZipInfo(part)
-    member.compress_type, member.CRC = zipfile.ZIP_DEFLATED, 0
-    for piece in pieces:
-        # A CRC is linear: carry the one so far over the piece's length, then add the piece's own.
-        carried = zlib.crc32(bytes(piece.size), member.CRC ^ 0xFFFFFFFF) ^ 0xFFFFFFFF
-        member.CRC = carried ^ piece.checksum
-        member.file_size += piece.size
-        member.compress_size += len(piece.deflated)
-    member.header_offset = archive.fp.tell()
-    for data in (member.FileHeader(), *(piece.deflated for piece in pieces)):
-        archive.fp.write(data)
-    archive.filelist.append(member)
-    archive.start_dir = archive.fp.tell()
+    end = compress(b"</sheetData></worksheet>", is_last=True)
+    parts, tabs = {"styles.xml": "styles"}, ""
+    for number, (name, pieces) in enumerate(sheets, start=1):
+        parts[f"worksheets/sheet{number}.xml"] = "worksheet"
+        tabs += f'<sheet name={quoteattr(name)} sheetId="{number}" r:id="rId{number}"/>'
+        yield f"xl/worksheets/sheet{number}.xml", [start, *pieces, end]
+    book = f'<workbook {_MAIN} xmlns:r="{_RELATIONS}"><sheets>{tabs}</sheets></workbook>'
+    for part, xml in {
+        "[Content_Types].xml": _types_xml({"workbook.xml": "sheet.main", **parts}),
+        "_rels/.rels": _links_xml({"xl/workbook.xml": "officeDocument"}),
+        "xl/_rels/workbook.xml.rels": _links_xml(parts),
+        "xl/workbook.xml": book,
+        "xl/styles.xml": _STYLES,
+    }.items():
+        yield part, [compress((_DECLARATION + xml).encode(), is_last=True)]
+
+
+def _write_archive(stream: BinaryIO, members: Iterable[tuple[str, list[Piece]]]) -> None:
+    """Frame members that are already compressed as a ZIP file; ``zipfile`` has no way to."""
+    entries, position = [], 0
+    for part, pieces in members:
+        name, checksum, size, packed = part.encode(), 0, 0, 0
+        for piece in pieces:
+            # A CRC is linear: carry the one so far over the piece's length, then add its own.
+            checksum = zlib.crc32(bytes(piece.size), checksum ^ _FULL) ^ _FULL ^ piece.checksum
+            size, packed = size + piece.size, packed + len(piece.deflated)
+        version, sizes, offset, local, central = 20, (packed, size), position, b"", b""
+        if max(size, packed, position) >= _ZIP64_FROM:
+            version, sizes, offset = 45, (_FULL, _FULL), _FULL
+            local = struct.pack("<2H2Q", 1, 16, size, packed)
+            central = struct.pack("<2H3Q", 1, 24, size, packed, position)
+        # No flags, deflated, and dated 1980-01-01 so that a repeated task writes the same bytes.
+        common = struct.pack("<5H3LH", version, 0, 8, 0, 33, checksum, *sizes, len(name))
+        header = b"PK\3\4" + common + struct.pack("<H", len(local)) + name + local
+        place = struct.pack("<4H2L", len(central), 0, 0, 0, 0, offset)
+        entries.append(struct.pack("<4sH", b"PK\1\2", version) + common + place + name + central)
+        for data in (header, *(piece.deflated for piece in pieces)):
+            stream.write(data)
+        position += len(header) + packed
+
+    directory = b"".join(entries)
+    stream.write(directory)
+    totals = len(entries), len(entries), len(directory), position
+    if position >= _ZIP64_FROM or len(entries) >= 0xFFFF:
+        stream.write(struct.pack("<4sQ2H2L4Q", b"PK\6\6", 44, 45, 45, 0, 0, *totals))
+        stream.write(struct.pack("<4sLQL", b"PK\6\7", 0, position + len(directory), 1))
+        totals = 0xFFFF, 0xFFFF, _FULL, _FULL
+    stream.write(struct.pack("<4s4H2LH", b"PK\5\6", 0, 0, *totals, 0))
 
 
 def _types_xml(parts: dict[str, str]) -> str:

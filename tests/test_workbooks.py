@@ -1,6 +1,7 @@
 """Reading and writing workbooks. All sheets, sound or damaged, are made up for these tests."""
 
 import io
+import tracemalloc
 from datetime import date, datetime
 from decimal import Decimal
 
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyward.plans.audit_reports import load_workbooks
 from tallyward.plans.exports import export_workbooks
-from tallyward.sources import xlsx
+from tallyward.sources import workbooks, xlsx
 from tallyward.sources.filesystem import SharedPath, task_output
 from tallyward.sources.versions import published
 from tallyward.sources.workbooks import (
@@ -57,7 +58,7 @@ STRINGS = "<si><r><t>Eri</t></r><r><rPr/><t>trosit </t></r><rPh><t>hint</t></rPh
 )
 def test_cells_are_decoded(cell, text, kind):
     rows = f'<row r="2"><c t="s"><v>1</v></c></row><row r="7"><c r="AB7" {cell}</c></row>'
-    assert read_first_sheet(workbook(rows, STRINGS, STYLES)) == [(7, {27: (text, kind)})]
+    assert list(read_first_sheet(workbook(rows, STRINGS, STYLES))) == [(7, {27: (text, kind)})]
 
 
 def test_the_1904_date_system_is_honoured():
@@ -210,9 +211,52 @@ def test_rows_that_arrive_in_any_order_form_whole_sheets(spark, tmp_path):
 
 
 def test_a_sheet_beyond_the_plain_zip_limit_is_still_whole(monkeypatch):
-    monkeypatch.setattr("zipfile.ZIP64_LIMIT", 1000)
+    monkeypatch.setattr("tallyward.sources.xlsx.writing._ZIP64_FROM", 1000)
     pieces = (compress(f'<row r="{n}"><c><v>{n}</v></c></row>'.encode()) for n in range(1, 51))
     content = io.BytesIO()
     write_workbook(content, [("long", pieces)])
-    rows = read_first_sheet(content.getvalue())
+    rows = list(read_first_sheet(content.getvalue()))
     assert rows == [(n, {0: (str(n), xlsx.NUMBER)}) for n in range(1, 51)]
+
+
+@pytest.mark.parametrize("zip64_from", [1000, 2**31])
+def test_java_reads_an_archive_by_its_directory_and_from_the_front(
+    spark, tmp_path, monkeypatch, zip64_from
+):
+    monkeypatch.setattr("tallyward.sources.xlsx.writing._ZIP64_FROM", zip64_from)
+    path, java = str(tmp_path / "a.xlsx"), spark._jvm.java
+    with open(path, "wb") as stream:
+        write_workbook(stream, [(name, [compress(b"<row/>" * 500)] * 3) for name in "ab"])
+    directory = java.util.zip.ZipFile(path)
+    front = java.util.zip.ZipInputStream(java.io.FileInputStream(path))
+    rows = []
+    while entry := front.getNextEntry():
+        content = front.readAllBytes()
+        listed = directory.getEntry(entry.getName())
+        assert content == java.io.DataInputStream(directory.getInputStream(listed)).readAllBytes()
+        rows.append(content.count(b"<row/>"))
+    assert rows == [1500, 1500, 0, 0, 0, 0, 0]
+
+
+def test_a_large_sheet_is_decoded_alike_without_being_held(monkeypatch):
+    content = workbook(text_rows([[f"{row}-{n}" * 20 for n in range(8)] for row in range(3000)]))
+
+    def decode():
+        tracemalloc.start()
+        digests = [hash(repr(row)) for row in workbooks._decode_file("a.xlsx", 1, content)]
+        peak = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        return digests, peak
+
+    held, held_peak = decode()
+    monkeypatch.setattr(workbooks, "_HELD_CELLS", 100)
+    streamed, streamed_peak = decode()
+    assert streamed == held and len(held) == 3000
+    assert streamed_peak < held_peak / 4
+
+
+def test_damage_at_the_end_of_a_large_sheet_lets_none_of_its_rows_through(monkeypatch):
+    monkeypatch.setattr(workbooks, "_HELD_CELLS", 2)
+    content = workbook("<row><c><v>1</v></c></row>" * 9 + "<row><c><v>one</v></c></row>")
+    [(_, _, error, header, data_rows, *_)] = workbooks._decode_file("a.xlsx", 1, content)
+    assert error and (header, data_rows) == ([], 0)
