@@ -15,7 +15,7 @@ import re
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from enum import Enum, auto
-from itertools import accumulate, groupby
+from itertools import accumulate, groupby, pairwise, starmap
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,6 +35,8 @@ STOP_WORDS = frozenset(
 )
 
 _WORD = re.compile(r"\w+")
+# Sibling blocks are parted by at most an end tag and a start tag.
+_SIBLING_TAGS = 2
 
 
 @dataclass(frozen=True)
@@ -85,13 +87,18 @@ def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
         labels = [classify(block, rules, in_article=True) for block in blocks]
     else:
         blocks = page.blocks
-        labels = [Label.BAD if bad else classify(one, rules) for one, bad in zip(blocks, furniture)]
+        labels = _classify_unmarked(blocks, furniture, rules)
     good = inherit(blocks, labels, edge=Label.GOOD if article else Label.BAD)
     return "\n".join(block.text for block, is_good in zip(blocks, good) if is_good)
 
 
-def classify(block: Block, rules: BlockRules, in_article: bool = False) -> Label:
-    """The first pass. Tables, code and lists lack stop words, so in an article that is no fault."""
+def classify(
+    block: Block, rules: BlockRules, in_article: bool = False, among_prose: bool = False
+) -> Label:
+    """The first pass.
+
+    Tables, code and lists lack stop words, so in an article or among prose that is no fault.
+    """
     if block.link_density > rules.max_link_density and block.heading_level != 1:
         return Label.BAD
     if "©" in block.text and len(block.text) < rules.long_from and not in_article:
@@ -104,7 +111,7 @@ def classify(block: Block, rules: BlockRules, in_article: bool = False) -> Label
         return Label.GOOD
     if density >= rules.some_stop_words:
         return Label.LIKELY
-    return Label.AMBIGUOUS if in_article else Label.BAD
+    return Label.AMBIGUOUS if in_article or among_prose else Label.BAD
 
 
 def inherit(blocks: Sequence[Block], labels: Sequence[Label], edge: Label) -> list[bool]:
@@ -128,6 +135,32 @@ def inherit(blocks: Sequence[Block], labels: Sequence[Label], edge: Label) -> li
     return [label is Label.GOOD for label in labels]
 
 
+def _classify_unmarked(
+    blocks: Sequence[Block], furniture: Sequence[bool], rules: BlockRules
+) -> list[Label]:
+    """The first pass over a page that marks no article, one run of sibling blocks at a time.
+
+    A block is among prose if its run holds the title or mostly reads like prose. Blocks above the
+    title that are too short to be sure, as adverts and notices are, do not count as likely.
+    """
+    titles = (at for at, one in enumerate(blocks) if one.heading_level == 1 and not furniture[at])
+    title = next(titles, -1)
+
+    def label(at: int, among_prose: bool = False) -> Label:
+        found = Label.BAD if furniture[at] else classify(blocks[at], rules, among_prose=among_prose)
+        return Label.AMBIGUOUS if found is Label.LIKELY and at < title else found
+
+    labels = list(map(label, range(len(blocks))))
+    starts = [at for at, block in enumerate(blocks) if not at or block.distance > _SIBLING_TAGS]
+    for run in starmap(range, pairwise([*starts, len(blocks)])):
+        prose = sum(len(blocks[at].text) for at in run if labels[at] in (Label.GOOD, Label.LIKELY))
+        if title in run or 2 * prose > sum(len(blocks[at].text) for at in run):
+            for at in run:
+                if labels[at] is Label.BAD:
+                    labels[at] = label(at, among_prose=True)
+    return labels
+
+
 def _undecided_runs(labels: Sequence[Label], edge: Label) -> list[tuple[range, Label, Label]]:
     """Each run of undecided blocks, with the labels before and after it."""
     framed, runs, start = [edge, *labels, edge], [], 0
@@ -142,12 +175,11 @@ def _undecided_runs(labels: Sequence[Label], edge: Label) -> list[tuple[range, L
 def _border(blocks: Sequence[Block], run: range, good_first: bool, in_article: bool) -> int:
     """The first block of a run that goes with what follows the run.
 
-    Blocks are near if they share a marked article, or are siblings, which at most two tags part.
-    The good neighbour takes those near it and the bad one the rest, but a heading always goes with
-    the block after it.
+    Blocks are near if they share a marked article, or are siblings. The good neighbour takes those
+    near it and the bad one the rest, but a heading always goes with the block after it.
     """
     inner = [] if in_article else range(max(run.start, 1), min(run.stop + 1, len(blocks)))
-    gaps = [at for at in inner if blocks[at].distance > 2]
+    gaps = [at for at in inner if blocks[at].distance > _SIBLING_TAGS]
     border = min(gaps, default=run.stop) if good_first else max(gaps, default=run.start)
     while border > run.start and blocks[border - 1].heading_level:
         border -= 1

@@ -44,6 +44,15 @@ def test_without_markup_short_blocks_follow_their_nearest_decided_neighbour():
     assert main_text(page).split("\n") == ["Flood", LONG, "It held.", SENTENCE, "The end."]
 
 
+def test_without_markup_a_list_stays_among_prose_and_an_advert_above_the_title_goes():
+    advert = SENTENCE.replace("river", "price")
+    page = (
+        f"{MENU}<div>{advert}</div><div><h1>Flood</h1><p>{LONG}<p>{KEYWORDS}<p>{LONG}"
+        f"<p>© The Mill</div><div>{KEYWORDS}</div>"
+    )
+    assert main_text(page).split("\n") == ["Flood", LONG, KEYWORDS, LONG]
+
+
 def test_furniture_goes_even_if_it_reads_like_prose():
     page = (
         f"<title>T</title><header><h1>Site</h1>{MENU}</header><div id=cookieNotice>{COMMENT}</div>"
@@ -108,11 +117,20 @@ def test_null_repeated_and_very_long_pages(spark):
     assert extract_main_text(pages.limit(0)).collect() == []
 
 
-def test_page_main_texts_are_the_marked_articles(spark, usual_dir):
-    def article(page):
-        inside = re.search("<article>(.*)</article>", page, re.DOTALL)[1]
-        blocks = (" ".join(html.unescape(part).split()) for part in re.split("<[^>]+>", inside))
-        return "\n".join(filter(None, blocks))
+def article(page):
+    inside = re.search("<article>(.*)</article>", page, re.DOTALL)[1]
+    blocks = (" ".join(html.unescape(part).split()) for part in re.split("<[^>]+>", inside))
+    return "\n".join(filter(None, blocks))
 
+
+def test_the_block_rules_alone_find_nearly_all_articles_exactly(usual_dir):
+    def unmarked(page):
+        return re.sub(r"<(/?)(?:article|nav|footer|div)\b[^>]*>", r"<\1div>", page)
+
+    pages = [row["html"] for row in table_rows(usual_dir, "pages")]
+    assert sum(main_text(unmarked(page)) == article(page) for page in pages) >= 0.9 * len(pages)
+
+
+def test_page_main_texts_are_the_marked_articles(spark, usual_dir):
     expected = {row["page_id"]: article(row["html"]) for row in table_rows(usual_dir, "pages")}
     assert dict(page_main_texts(spark, usual_dir).select("page_id", "text").collect()) == expected
