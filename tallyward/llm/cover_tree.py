@@ -19,8 +19,9 @@ LEAF_POINTS = 32
 NO_SCORE = np.iinfo(np.int64).min
 _MAX_SCORE = np.iinfo(np.int64).max
 
-# The scores computed at once.
-_TILE_SCORES = 2**20
+# The most queries and data points that are scored against each other at once.
+_QUERIES_AT_ONCE = 256
+_POINTS_AT_ONCE = 4096
 # Bounds are raised by this share of their scale, so that rounding never prunes a true result.
 _SLACK = 1e-6
 
@@ -82,14 +83,20 @@ class DualTreeSearch:
     """
 
     def __init__(self, queries: CoverTree, data: CoverTree, k: int):
-        self._queries, self._data, self._k = queries, data, k
+        self._queries, self._k = queries, k
         self.scores = np.full((len(queries.ids), k), NO_SCORE)
         self.ids = np.zeros_like(self.scores)
         self.n_scored = 0
         # A score that each query's kth best is known to reach.
         self._floor = np.full(len(queries.ids), NO_SCORE)
+        self.extend(data)
+
+    def extend(self, data: CoverTree) -> None:
+        """Search a further tree of other points, pruning it by the scores found so far."""
+        queries, self._data = self._queries, data
         for leaf in np.flatnonzero(queries.n_children == 0):
-            self._seed(leaf)
+            if self._floor[queries.rows(leaf)].min() == NO_SCORE:
+                self._seed(leaf)
         waiting = [(0, np.array([0]))]
         while waiting:
             group, nodes = waiting.pop()
@@ -111,7 +118,8 @@ class DualTreeSearch:
         count = min(data.n_points[node], self._k + LEAF_POINTS)
         if count >= self._k:
             scores = self._score(rows, data.first_point[node] + np.arange(count))
-            self._floor[rows] = np.partition(scores, -self._k)[:, -self._k]
+            reached = np.partition(scores, -self._k)[:, -self._k]
+            self._floor[rows] = np.maximum(self._floor[rows], reached)
 
     def _descend(self, group: int, nodes: np.ndarray, radius: float) -> np.ndarray:
         """Replace data nodes wider than ``radius`` by their children, pruning at every level."""
@@ -125,12 +133,13 @@ class DualTreeSearch:
     def _scan(self, leaf: int, nodes: np.ndarray) -> None:
         """Score data leaves, most promising first, and prune the rest again as floors rise."""
         data, rows, at_once = self._data, self._queries.rows(leaf), 1
-        step = max(1, _TILE_SCORES // (rows.stop - rows.start))
         nodes = nodes[np.argsort(-self._centre_scores(leaf, nodes))]
         while len(nodes):
             points = _ranges(data.first_point[nodes[:at_once]], data.n_points[nodes[:at_once]])
-            for start in range(0, len(points), step):
-                self._offer(rows, points[start : start + step])
+            for first in range(rows.start, rows.stop, _QUERIES_AT_ONCE):
+                some = slice(first, min(first + _QUERIES_AT_ONCE, rows.stop))
+                for start in range(0, len(points), _POINTS_AT_ONCE):
+                    self._offer(some, points[start : start + _POINTS_AT_ONCE])
             nodes, at_once = self._prune(leaf, nodes[at_once:]), 4 * at_once
 
     def _prune(self, group: int, nodes: np.ndarray) -> np.ndarray:

@@ -1,10 +1,11 @@
 """Exact top-k search by inner product, as dual-tree searches between blocks.
 
 Queries and data are each dealt into blocks of bounded size, and every block is indexed once as a
-cover tree. Each query tree is then searched against each data tree, in a task of its own or with a
-few others, and the short lists are merged. Nothing is broadcast, and equal vectors do not crowd one
-task because blocks are dealt by id. How much is pruned depends on the data: much where vectors
-cluster, next to nothing where they fill many dimensions evenly.
+cover tree. A task takes a tile of some query trees and some data trees. A query tree goes through
+these data trees in turn, keeping its best scores to prune the next, and the tiles' short lists
+are merged. Nothing is broadcast, and equal vectors do not crowd one task because blocks are dealt
+by id. How much is pruned depends on the data: much where vectors cluster, next to nothing where
+they fill many dimensions evenly.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ import math
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tallyward.llm.cover_tree import NO_SCORE, CoverTree, DualTreeSearch
@@ -23,6 +24,8 @@ from tallyward.workspace import materialize
 
 # The vector components in a block, on average: 16,384 vectors of 64.
 BLOCK_COMPONENTS = 2**20
+# The most blocks on each side of a tile. Shuffled trees and candidates shrink by this factor.
+TILE_BLOCKS = 16
 
 
 def quantize(vector: Column, scale: int) -> Column:
@@ -40,6 +43,7 @@ def top_inner_products(
     key: str = "vec_id",
     vector: str = "vector",
     block_components: int = BLOCK_COMPONENTS,
+    tile_blocks: int = TILE_BLOCKS,
 ) -> DataFrame:
     """Each query's ``k`` best rows of ``data``: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
@@ -52,19 +56,25 @@ def top_inner_products(
         raise ValueError(f"k must be at least 1, not {k}")
     query_trees, query_blocks = _index(queries, key, vector, block_components)
     data_trees, data_blocks = _index(data, key, vector, block_components)
+    # Tiles grow only as far as leaves one for each task.
+    tasks = int(data.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    side = max(1, min(tile_blocks, math.isqrt(query_blocks * data_blocks // tasks)))
+    rows, columns = math.ceil(query_blocks / side), math.ceil(data_blocks / side)
 
-    def each_of(blocks: int) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+    def each_of(count: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
 
     def search(left: pa.Table, right: pa.Table) -> pa.Table:
-        return _search_pair(left["tree"].to_pylist(), right["tree"].to_pylist(), k)
+        return _search_tile(left["tree"], right["tree"], k)
+
+    def by_tile(trees: DataFrame, row: Column, column: Column) -> GroupedData:
+        placed = trees.select(row.alias("row"), column.alias("column"), "tree")
+        # A stated width keeps Spark from merging tiles, which hold much work in few bytes.
+        return placed.repartition(tasks, "row", "column").groupBy("row", "column")
 
-    pair = ("query_block", "data_block")
-    left = query_trees.select("block", each_of(data_blocks), "tree").toDF(*pair, "tree")
-    right = data_trees.select(each_of(query_blocks), "block", "tree").toDF(*pair, "tree")
     found = (
-        left.groupBy(*pair)
-        .cogroup(right.groupBy(*pair))
+        by_tile(query_trees, F.col("block") % rows, each_of(columns))
+        .cogroup(by_tile(data_trees, each_of(rows), F.col("block") % columns))
         .applyInArrow(search, "query_id long, vec_id long, score long")
     )
     best = top_per_group(found, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
@@ -93,12 +103,15 @@ def _plant(block: pa.Table) -> pa.Table:
     return pa.table({"block": block["block"][:1], "tree": [tree.to_bytes()]})
 
 
-def _search_pair(left: list[bytes], right: list[bytes], k: int) -> pa.Table:
-    """Either side has one tree, or none if no row was dealt to its block."""
-    columns = [np.zeros(0, np.int64)] * 3
-    if left and right:
-        queries, data = CoverTree.from_bytes(left[0]), CoverTree.from_bytes(right[0])
-        result = DualTreeSearch(queries, data, min(k, len(data.ids)))
-        found = np.nonzero(result.scores != NO_SCORE)
-        columns = [queries.ids[found[0]], result.ids[found], result.scores[found]]
-    return pa.table(columns, names=["query_id", "vec_id", "score"])
+def _search_tile(left: pa.ChunkedArray, right: pa.ChunkedArray, k: int) -> pa.Table:
+    """Either side is empty if no row was dealt to its blocks."""
+    data = [CoverTree.from_bytes(tree.as_py()) for tree in right]
+    lists = [np.zeros((3, 0), np.int64)]
+    for tree in left if data else ():
+        queries = CoverTree.from_bytes(tree.as_py())
+        search = DualTreeSearch(queries, data[0], min(k, sum(len(one.ids) for one in data)))
+        for further in data[1:]:
+            search.extend(further)
+        found = np.nonzero(search.scores != NO_SCORE)
+        lists.append(np.stack([queries.ids[found[0]], search.ids[found], search.scores[found]]))
+    return pa.table(list(np.hstack(lists)), names=["query_id", "vec_id", "score"])

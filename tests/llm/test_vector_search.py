@@ -58,6 +58,18 @@ def test_most_pairs_are_pruned_where_the_data_has_structure(shape):
     assert result.n_scored < 0.25 * len(SHAPES[shape]) ** 2
 
 
+@pytest.mark.parametrize("shape", SHAPES)
+def test_searching_trees_in_turn_equals_searching_one(shape):
+    points, ids = SHAPES[shape], np.arange(len(SHAPES[shape]))
+    queries, whole = search(points, 17)
+    first, *others = (CoverTree.build(ids[part::3], points[part::3]) for part in range(3))
+    in_turn = DualTreeSearch(queries, first, 5)
+    for tree in others:
+        in_turn.extend(tree)
+    assert (in_turn.scores == whole.scores).all()
+    assert (in_turn.ids == whole.ids)[whole.scores != NO_SCORE].all()
+
+
 def test_nodes_nest_cover_and_separate():
     tree = CoverTree.build(np.arange(2_000), SHAPES["flat"])
     assert sorted(tree.ids) == list(range(2_000))
@@ -72,13 +84,14 @@ def test_nodes_nest_cover_and_separate():
             assert closest > max(tree.radius[children].max(), 0.999 * reach / BASE)
 
 
-def test_many_blocks_with_odd_rows(spark):
+@pytest.mark.parametrize(("components", "tile_blocks"), [(120, 1), (20, 16)])
+def test_many_blocks_with_odd_rows(spark, components, tile_blocks):
     usable = [*enumerate(SHAPES["ties"][:150].tolist()), (200, []), (201, [1]), (202, [1, 1, 1, 9])]
     unusable = [(None, [9, 9, 9]), (300, None), (301, [9, None, 9])]
     repeats = [usable[0], (201, [2])]
     rows = table(spark, "vec_id long, vector array<long>", usable + unusable + repeats)
     rows = rows.withColumns({"score": F.lit("clash"), "block": F.lit("clash")})
-    found = top_inner_products(rows, rows, 3, block_components=120)
+    found = top_inner_products(rows, rows, 3, block_components=components, tile_blocks=tile_blocks)
     assert sorted(found.collect()) == brute_force(usable, usable, 3)
 
 
