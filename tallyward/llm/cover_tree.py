@@ -22,6 +22,8 @@ _MAX_SCORE = np.iinfo(np.int64).max
 # The most queries and data points that are scored against each other at once.
 _QUERIES_AT_ONCE = 256
 _POINTS_AT_ONCE = 4096
+# With more contenders than this for each place in the lists, they are thinned out before sorting.
+_SORTED_PER_PLACE = 4
 # Bounds are raised by this share of their scale, so that rounding never prunes a true result.
 _SLACK = 1e-6
 
@@ -162,7 +164,8 @@ class DualTreeSearch:
         return right.astype(float) @ left[0].astype(float)
 
     def _score(self, rows: slice, points: np.ndarray) -> np.ndarray:
-        scores = _inner_products(self._queries.points[rows], self._data.points[points])
+        bound = self._queries.max_norm[0] * self._data.max_norm[0]
+        scores = _inner_products(self._queries.points[rows], self._data.points[points], bound)
         scores[self._queries.ids[rows, None] == self._data.ids[points]] = NO_SCORE
         self.n_scored += scores.size
         return scores
@@ -170,9 +173,11 @@ class DualTreeSearch:
     def _offer(self, rows: slice, points: np.ndarray) -> None:
         """Merge some data points into the lists of some queries."""
         k, scores, floor = self._k, self._score(rows, points), self._floor[rows]
-        if len(points) >= k:
+        passing = scores >= floor[:, None]
+        if np.count_nonzero(passing) > _SORTED_PER_PLACE * k * len(scores):
             floor = np.maximum(floor, np.partition(scores, -k)[:, -k])
-        query, point = np.nonzero(scores >= floor[:, None])
+            passing = scores >= floor[:, None]
+        query, point = np.divmod(np.flatnonzero(passing), len(points))
         owners = np.append(np.repeat(np.arange(len(scores)), k), query)
         merged = np.append(self.scores[rows], scores[query, point])
         ids = np.append(self.ids[rows], self._data.ids[points[point]])
@@ -216,11 +221,16 @@ def _same_width(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.nda
     return left[:, :width], right[:, :width]
 
 
-def _inner_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Exact, or the nearest 64-bit score. Floating point is used only where it cannot round."""
+def _inner_products(left: np.ndarray, right: np.ndarray, bound: float) -> np.ndarray:
+    """Exact, or the nearest 64-bit score. Floating point is used only where it cannot round.
+
+    ``bound`` is at least the product of any two norms, and so at least every partial sum.
+    """
     left, right = _same_width(left, right)
-    one, other = left.astype(float), right.astype(float)
-    if np.linalg.norm(one, axis=1).max() * np.linalg.norm(other, axis=1).max() < 2**52:
-        return (one @ other.T).astype(np.int64)
+    if bound >= 2**52:
+        bound = np.linalg.norm(left, axis=1).max() * np.linalg.norm(right, axis=1).max()
+    if bound < 2**52:
+        floats = np.float32 if bound < 2**23 else np.float64
+        return (left.astype(floats) @ right.astype(floats).T).astype(np.int64)
     exact = left.astype(object) @ right.astype(object).T
     return exact.clip(-_MAX_SCORE, _MAX_SCORE).astype(np.int64)

@@ -21,6 +21,8 @@ SHAPES = {
     "ties": RANDOM.integers(-1, 2, (700, 3)),
     "all equal": np.ones((100, 4), int),
     "mixed norms": RANDOM.integers(-9, 9, (600, 5)) * 10 ** RANDOM.integers(0, 5, (600, 1)),
+    "just within floats": 1_668 + RANDOM.integers(0, 4, (200, 3)),
+    "beyond floats": 2**12 + RANDOM.integers(0, 4, (200, 3)),
     "beyond doubles": 2**30 + RANDOM.integers(0, 4, (200, 3)),
     "fewer than k": RANDOM.integers(-9, 9, (3, 2)),
 }
