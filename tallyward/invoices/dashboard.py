@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import operator
 from collections.abc import Callable
-from functools import reduce
+from functools import lru_cache, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -64,6 +64,7 @@ def merge_summaries(summaries: DataFrame, rules: InvoiceRules = DEFAULT_RULES) -
     )
 
 
+@lru_cache(maxsize=8)
 def _session_measures(rules: InvoiceRules) -> dict[str, tuple[Callable[..., Column], Column]]:
     """Each measure's aggregate and its value on one line. The same aggregate merges summaries."""
     amount, is_component = F.coalesce("amount", F.lit(0)), F.col("is_component")
@@ -90,23 +91,30 @@ def customer_terms(
     With ``taken_back`` the amounts are negated, which undoes a summary that has been outgrown. The
     other terms need no undoing, as further lines only ever set a flag or bring an earlier value.
     """
+    terms = _terms(rules, taken_back)
+    rated = sessions.withColumns({"session_no": session_no(), "ratio": session_ratio()})
+    return rated.select("customerno", *(term.alias(name) for name, term in terms.items()))
+
+
+@lru_cache(maxsize=16)
+def _terms(rules: InvoiceRules, taken_back: bool) -> dict[str, Column]:
+    """A stream needs these in every batch, so they are built once."""
 
     def first_known(name: str) -> Column:
-        return F.when(F.isnotnull(name), F.struct("session_no", name)).alias(name)
+        return F.when(F.isnotnull(name), F.struct("session_no", name))
 
     def revenue(column: str) -> Column:
         components, plain = F.col(f"{column}_components"), F.col(f"{column}_plain").cast(AMOUNT)
         share = F.when(components.isNotNull(), spread(components, F.col("ratio")))
         amount = F.coalesce(plain + share, plain, share)
-        return (-amount if taken_back else amount).alias(column)
+        return -amount if taken_back else amount
 
-    return sessions.withColumns({"session_no": session_no(), "ratio": session_ratio()}).select(
-        "customerno",
-        "session_no",
-        *(first_known(f"first_{name}") for name in PROFILE_COLUMNS),
-        *_FEE_FLAGS,
-        *map(revenue, rules.category_columns.values()),
-    )
+    return {
+        "session_no": F.col("session_no"),
+        **{f"first_{name}": first_known(f"first_{name}") for name in PROFILE_COLUMNS},
+        **{flag: F.col(flag) for flag in _FEE_FLAGS},
+        **{column: revenue(column) for column in rules.category_columns.values()},
+    }
 
 
 def add_up_customers(terms: DataFrame, rules: InvoiceRules = DEFAULT_RULES) -> DataFrame:

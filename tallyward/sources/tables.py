@@ -56,10 +56,8 @@ def write_by_group(
     group is written by many tasks.
     """
     folder = f"{key}_folder"
-    grouped = rows.withColumn(folder, file_safe(F.col(key).cast("string")))
-    if order:
-        grouped = grouped.repartitionByRange(folder, *order).sortWithinPartitions(folder, *order)
-    else:
-        # Unlike a repartition, this lets Spark cut a large group into tasks of the usual size.
-        grouped = grouped.hint("rebalance", folder)
-    return write_parquet(grouped, path, [folder]).drop(folder)
+    # Unlike a repartition, a rebalance lets Spark cut a large group into tasks of the usual size.
+    grouped = rows.repartitionByRange(key, *order) if order else rows.hint("rebalance", key)
+    # Folder names are made after the shuffle, which then need not sample or carry them.
+    placed = grouped.withColumn(folder, file_safe(F.col(key).cast("string")))
+    return write_parquet(placed.sortWithinPartitions(folder, *order), path, [folder]).drop(folder)
