@@ -47,6 +47,8 @@ _FURNITURE_WORDS = frozenset(
 )
 _CONTENT_WORDS = frozenset("article content entry main post story".split())
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+# Names that begin like this tell an element's topic or layout, not what it is.
+_DESCRIBING = ("category-", "has-", "no-", "tag-", "with-", "without-")
 
 
 class Role(Enum):
@@ -98,7 +100,16 @@ def cut_page(html: str) -> Page:
     return cutter.page
 
 
-def _role(tag: str, attributes: dict[str, str | None]) -> Role:
+def _name_words(tag: str, attributes: dict[str, str | None]) -> set[str]:
+    """The words of an element's classes and id. A heading's id only repeats its text."""
+    own_id = "" if tag in _HEADINGS else attributes.get("id")
+    names = f"{attributes.get('class') or ''} {own_id or ''}".split()
+    telling = (name for name in names if not name.startswith(_DESCRIBING))
+    return {word.lower() for name in telling for word in _NAME_WORD.findall(name)}
+
+
+def _role(tag: str, attributes: dict[str, str | None], in_code: bool) -> Role:
+    """Within code, classes such as ``comment`` only choose colours."""
     style, aria = attributes.get("style") or "", attributes.get("role")
     if tag in ("html", "body"):
         return Role.PLAIN
@@ -106,8 +117,8 @@ def _role(tag: str, attributes: dict[str, str | None]) -> Role:
         return Role.UNSEEN
     if "main" in (tag, aria):
         return Role.MAIN
-    names = f"{attributes.get('class') or ''} {attributes.get('id') or ''}"
-    words = {word.lower() for word in _NAME_WORD.findall(names)}
+    is_named = attributes and (tag in _BLOCK_TAGS or not in_code)
+    words = _name_words(tag, attributes) if is_named else set()
     if tag in _FURNITURE_TAGS or aria in _FURNITURE_ROLES or words & _FURNITURE_WORDS:
         return Role.FURNITURE if tag in _BLOCK_TAGS else Role.UNSEEN
     if tag == "header" or (tag in _BLOCK_TAGS and "header" in words):
@@ -138,7 +149,8 @@ class _Cutter(HTMLParser):
         if tag in _BLOCK_TAGS:
             self._end_block()
         if tag not in _VOID_TAGS:
-            element = Element(tag, _role(tag, dict(attrs)), len(self.page.blocks))
+            in_code = bool(self._open["pre"] or self._open["code"])
+            element = Element(tag, _role(tag, dict(attrs), in_code), len(self.page.blocks))
             self._stack.append(element)
             self._block_tags += [tag] * (tag in _BLOCK_TAGS)
             self._open[tag] += 1

@@ -5,14 +5,15 @@ second gives the blocks left undecided the label of their nearest decided neighb
 follows Pomikálek, "Removing Boilerplate and Duplicate Content from Web Corpora" (2011).
 
 Markup helps where a page has it. What is marked as a menu, advert, comment or the like is bad
-whatever it says. If an article is marked, only its blocks are judged, and its two edges count as
-good neighbours, where the edges of a whole page count as bad ones.
+whatever it says, and so is a section headed as readers' comments. If an article is marked, only its
+blocks are judged, and its two edges count as good neighbours, where the edges of a whole page count
+as bad ones.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from enum import Enum, auto
 from itertools import accumulate, groupby, pairwise, starmap
@@ -33,6 +34,12 @@ STOP_WORDS = frozenset(
     "qui se son sont sur un une "
     "al como con del el las lo los más no para pero por su sus una y".split()
 )
+# The headings of readers' comments in those languages, without numbers and punctuation.
+COMMENT_HEADINGS = frozenset(
+    "comment, comments, leave a comment, leave a reply, reader comments, readers comments, "
+    "replies, kommentar, kommentare, leserkommentare, commentaire, commentaires, comentario, "
+    "comentarios".split(", ")
+)
 
 _WORD = re.compile(r"\w+")
 # Sibling blocks are parted by at most an end tag and a start tag.
@@ -49,6 +56,7 @@ class BlockRules:
     some_stop_words: float = 0.08
     many_stop_words: float = 0.16
     stop_words: frozenset[str] = STOP_WORDS
+    comment_headings: frozenset[str] = COMMENT_HEADINGS
 
 
 class Label(Enum):
@@ -81,7 +89,7 @@ def extract_main_text(
 def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
     """One page's main text."""
     page = cut_page(html)
-    furniture = _furniture(page)
+    furniture = list(_with_comment_sections(page.blocks, _furniture(page), rules))
     if article := _article(page, furniture):
         blocks = [page.blocks[at] for at in range(article.start, article.stop) if not furniture[at]]
         labels = [classify(block, rules, in_article=True) for block in blocks]
@@ -193,7 +201,7 @@ def _furniture(page: Page) -> list[bool]:
     half = sum(map(_prose, page.blocks)) / 2
 
     def is_wrapper(element: Element) -> bool:
-        """Whole pages get wrapped in a form, or in a class such as ``has-sidebar``."""
+        """Whole pages get wrapped in a form, or in a class such as ``sidebar-left``."""
         holds_most = prose(element) > half and element.stop - element.start > 1
         return element.holds_main or (holds_most and (titles(element) > 0 or element.tag == "form"))
 
@@ -213,6 +221,24 @@ def _furniture(page: Page) -> list[bool]:
     ]
 
 
+def _with_comment_sections(
+    blocks: Sequence[Block], furniture: Sequence[bool], rules: BlockRules
+) -> Iterator[bool]:
+    """Whether each block is furniture, or lies under a comment heading that follows some prose."""
+    after_prose, section_level = False, 0
+    for block, ruled_out in zip(blocks, furniture):
+        if 0 < block.heading_level <= section_level:
+            section_level = 0
+        if not (ruled_out or section_level):
+            if not block.heading_level:
+                after_prose = after_prose or _prose(block) >= rules.short_below
+            elif after_prose and block.heading_level > 1:
+                words = filter(str.isalpha, _WORD.findall(block.text.lower()))
+                if " ".join(words) in rules.comment_headings:
+                    section_level = block.heading_level
+        yield ruled_out or section_level > 0
+
+
 def _article(page: Page, furniture: Sequence[bool]) -> Element | None:
     """The element marked as the article. A mere class name needs more evidence than a tag."""
     free = [(block, not ruled_out) for block, ruled_out in zip(page.blocks, furniture)]

@@ -64,12 +64,37 @@ def test_furniture_goes_even_if_it_reads_like_prose():
     assert main_text(page).split("\n") == ["Flood", LONG, KEYWORDS, "Short."]
 
 
-@pytest.mark.parametrize("wrapper", ["form", "div class='has-sidebar'"])
+@pytest.mark.parametrize("wrapper", ["form", "div class='has-sidebar'", "div class=sidebar-left"])
 def test_a_wrapper_around_the_whole_page_is_not_furniture(wrapper):
     page = f"<{wrapper}>{MENU}<article><h1>Flood</h1><p>{SENTENCE}</article>"
     assert main_text(page) == f"Flood\n{SENTENCE}"
 
 
+def test_names_that_tell_the_topic_do_not_make_furniture():
+    page = (
+        f"<article class='post tag-social category-cookies has-comments'><h1>Flood</h1>"
+        f"<h2 id=side-effects>Side effects</h2><p>{SENTENCE}"
+        f"<pre><code>rise() <span class=comment># by night</span></code></pre></article>"
+        f"<div id=comments><p>{COMMENT}<p>{COMMENT}</div>"
+    )
+    assert main_text(page).split("\n") == ["Flood", "Side effects", SENTENCE, "rise() # by night"]
+
+
+@pytest.mark.parametrize("container", ["div", "article"])
+@pytest.mark.parametrize("heading", ["Comments", "12 Kommentare", "Readers' comments (3)"])
+def test_unmarked_comments_go_from_their_heading_to_the_next_section(container, heading):
+    page = (
+        f"<{container}><h1>Flood</h1><p>{LONG}<h2>{heading}</h2><p>{COMMENT}<h3>Sam</h3>"
+        f"<p>{COMMENT}<h2>Comments from the mayor</h2><p>{LONG}"
+    )
+    assert main_text(page).split("\n") == ["Flood", LONG, "Comments from the mayor", LONG]
+
+
+def test_a_comment_heading_before_any_prose_or_in_a_sidebar_ends_nothing():
+    page = f"<article><h1>Flood</h1><h2>Comment</h2><p>{LONG}<aside><h3>Comments</aside><p>{LONG}"
+    assert main_text(page).split("\n") == ["Flood", "Comment", LONG, LONG]
+
+
 def test_a_class_marks_the_article_only_if_it_holds_the_title_and_most_of_the_text():
     marked = f"<p>{COMMENT}<div class=post><h1>Flood</h1><p>{LONG}<p>{KEYWORDS}</div>"
     assert main_text(marked).split("\n") == ["Flood", LONG, KEYWORDS]
