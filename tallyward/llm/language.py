@@ -9,6 +9,7 @@ each distinct word needs scoring only once.
 from __future__ import annotations
 
 import base64
+import logging
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from pathlib import Path
@@ -40,6 +41,8 @@ MAX_LANGUAGES = 256
 _POOLED_SHARE = 0.01
 _UNIFORM_SHARE = 0.001
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class LanguageModel:
@@ -104,7 +107,13 @@ def identify_languages(docs: DataFrame, model: LanguageModel, *, text: str = "te
 def keep_identified(
     docs: DataFrame, model: LanguageModel, *, min_score: float = 0.5, text: str = "text"
 ) -> DataFrame:
-    """The rows, unchanged, whose language is identified with at least ``min_score``."""
+    """The rows, unchanged, whose language is identified with at least ``min_score``.
+
+    A model that learned no language has no grounds to reject a text with a letter, and keeps those.
+    """
+    if not model.languages:
+        log.warning("No language was learned, so only texts without a letter are dropped")
+        return docs.where(valid_text(text).rlike(r"\p{L}"))
     boxed = docs.select(F.struct("*").alias("row"), F.col(text).alias("text"))
     identified = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score)
     return identify_languages(boxed, model).where(identified).select("row.*")

@@ -8,6 +8,7 @@ never repeated, so rates above 1 count as 1 and the other cells make up for that
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from itertools import chain
@@ -27,6 +28,8 @@ _SWEEPS_PER_CHECK = 4
 # Keeps rates finite while contradictory targets push them up sweep after sweep.
 _MAX_RATE = 1e12
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Target:
@@ -105,6 +108,8 @@ def fit_mixture(
         rates = materialize(rates)
         if (gap := raking.gap(rates)) <= tolerance:
             break
+    else:
+        log.warning("The mixture misses a target by %.2f%% of its budget", 100 * gap)
     probabilities = rates.select(_cell(axes).alias("cell"), _probability().alias("probability"))
     return Mixture(list(targets), probabilities, gap)
 

@@ -36,6 +36,13 @@ def test_each_stage_drops_what_it_is_there_for(spark):
     count_gapless_sequences(pieces, 1024)
 
 
+def test_a_corpus_without_language_labels_keeps_its_texts(spark):
+    texts = [prose(0, 50), "中文", "12 + 3", "", None]
+    docs = table(spark, DOCUMENTS, [(n, text, None, "s", 0) for n, text in enumerate(texts)])
+    kept = by_id(corpus_pipeline.identify_language(spark, docs, ""))
+    assert [row["text"] for row in kept] == texts[:2]
+
+
 def test_an_input_that_the_first_stage_empties(spark, tmp_path):
     table(spark, DOCUMENTS, [(None,) * 5]).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []

@@ -63,11 +63,12 @@ def test_scarce_absent_unwanted_and_null_values(spark, local_cells):
     assert tokens_by(mixed, "source") == pytest.approx({"rare": 10, "a": 200, None: 100, "no": 0})
 
 
-def test_contradictory_targets_are_reported(spark):
+def test_contradictory_targets_are_reported(spark, caplog):
     rows = [("a", "en", "", 100), ("b", "de", "", 100)]
     targets = {"source": Target({"a": 0.9}), "lang": Target({"en": 0.1})}
     mixture, _ = mix(spark, rows, targets, keep=0.5, max_sweeps=4)
     assert mixture.gap == pytest.approx(0.8)
+    assert "misses a target by 80.00%" in caplog.text
 
 
 def test_draws_depend_on_the_key_alone_and_other_columns_pass(spark):
