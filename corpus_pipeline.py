@@ -21,6 +21,7 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     """Drop null texts, texts without a letter, and those that no language has half the odds for.
 
     The languages are learned from the input's own labels; unlabelled rows are judged like others.
+    An input without any label keeps every text that has a letter.
     """
     return keep_identified(docs, learn_languages(docs))
 
