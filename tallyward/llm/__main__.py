@@ -6,6 +6,7 @@ import argparse
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyward.llm.html_text import extract_main_text
 from tallyward.llm.language import identify_languages
@@ -16,6 +17,9 @@ from tallyward.llm.queries import BYTE_TOKENIZER, END_ID, learn_languages, mix_d
 from tallyward.llm.token_counts import count_tokens
 from tallyward.llm.token_store import write_token_store
 from tallyward.llm.tokenizing import tokenizer_file
+from tallyward.llm.url_filter import judge_urls
+from tallyward.llm.url_rules import ALLOW, BLOCK, UrlRule
+from tallyward.llm.vector_search import quantize, top_inner_products
 from tallyward.session import cluster_session
 
 
@@ -29,7 +33,20 @@ def _sequences(docs: DataFrame, options: argparse.Namespace) -> DataFrame:
     return join_sequences(pack_pieces(pieces, Packing(capacity)))
 
 
+def _url_verdicts(pages: DataFrame, options: argparse.Namespace) -> DataFrame:
+    given = {ALLOW: options.allow, BLOCK: options.block}
+    rules = [UrlRule.parse(verdict, text) for verdict, texts in given.items() for text in texts]
+    return judge_urls(pages.select("page_id", "url"), rules)
+
+
+def _neighbours(data: DataFrame, options: argparse.Namespace) -> DataFrame:
+    queries = data.sparkSession.read.parquet(options.queries) if options.queries else data
+    columns = "vec_id", quantize(F.col("embedding"), options.scale).alias("vector")
+    return top_inner_products(queries.select(*columns), data.select(*columns), options.top)
+
+
 _TABLE_JOBS = {
+    "judge-urls": _url_verdicts,
     "extract-text": lambda pages, _: extract_main_text(pages).drop("html"),
     "identify-languages": lambda docs, _: identify_languages(docs, learn_languages(docs)),
     "judge-quality": lambda docs, _: judge_quality(docs, plan_cascade(docs)),
@@ -37,6 +54,7 @@ _TABLE_JOBS = {
     "mix": lambda docs, _: mix_documents(docs).where("selected").select("row.*"),
     "count-tokens": lambda docs, options: count_tokens(docs, _tokenizer(options)),
     "pack": _sequences,
+    "search-vectors": _neighbours,
 }
 
 
@@ -44,11 +62,18 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run one job. Its output folder must be new."""
     parser = argparse.ArgumentParser(prog="tallyward.llm", description=__doc__)
     parser.add_argument("job", choices=[*_TABLE_JOBS, "store-tokens"])
-    parser.add_argument("--input", required=True, help="Parquet table of documents or pages")
+    parser.add_argument("--input", required=True, help="Parquet documents, pages or embeddings")
     parser.add_argument("--output", required=True, help="new folder for the result")
     parser.add_argument("--tokenizer", help=f"tokenizer file; else {BYTE_TOKENIZER}")
     parser.add_argument("--end-id", type=int, default=END_ID, help="id that ends a document")
     parser.add_argument("--sequence-tokens", type=int, default=Packing.capacity)
+    for verdict in (ALLOW, BLOCK):
+        parser.add_argument(
+            f"--{verdict}", action="append", default=[], metavar="HOST[/PATH]", help="a URL rule"
+        )
+    parser.add_argument("--queries", help="Parquet embeddings to search for; else the input")
+    parser.add_argument("--top", type=int, default=5, help="results for each query")
+    parser.add_argument("--scale", type=int, default=256, help="integer steps per unit of a vector")
     options = parser.parse_args(argv)
     rows = (SparkSession.getActiveSession() or cluster_session()).read.parquet(options.input)
     if options.job in _TABLE_JOBS:

@@ -27,6 +27,12 @@ class UrlRule:
         if self.verdict not in (ALLOW, BLOCK):
             raise ValueError(f"a rule must {ALLOW} or {BLOCK}, not {self.verdict!r}")
 
+    @classmethod
+    def parse(cls, verdict: str, text: str) -> UrlRule:
+        """The rule written as a host and an optional path, such as ``example.com/en/``."""
+        host, _, path = text.partition("/")
+        return cls(verdict, host.lower(), f"/{path}")
+
     def __str__(self) -> str:
         return self.host + self.path
 

@@ -1,9 +1,9 @@
-"""The jobs that write training data, run from the command line."""
+"""Jobs run from the command line."""
 
 from tallyward.llm.__main__ import main
 from tallyward.llm.queries import BYTE_TOKENIZER
 from tallyward.llm.token_store import read_token_store
-from tests.llm.support import by_id, documents, id_list, library_ids
+from tests.llm.support import by_id, documents, id_list, library_ids, table
 
 
 def test_sequences_and_a_token_store_hold_the_same_ids(spark, tmp_path):
@@ -17,3 +17,22 @@ def test_sequences_and_a_token_store_hold_the_same_ids(spark, tmp_path):
     assert (id_list(sequence.ids), sequence.offsets) == (first + second, [0, len(first)])
     stored = by_id(read_token_store(spark, f"{tmp_path}/store-tokens"))
     assert [id_list(row["ids"]) for row in stored] == [first, second]
+
+
+def test_urls_are_judged_by_the_rules_given(spark, tmp_path):
+    urls = ["http://a.test/", "http://www.a.test/ads/1"]
+    table(spark, "page_id long, url string", enumerate(urls)).write.parquet(f"{tmp_path}/in")
+    rules = ["--allow=test", "--block=a.test/ads/"]
+    main(["judge-urls", f"--input={tmp_path}/in", f"--output={tmp_path}/out", *rules])
+    judged = spark.read.parquet(f"{tmp_path}/out").select("rule", "verdict")
+    assert dict(judged.collect()) == {"test/": "allow", "a.test/ads/": "block"}
+
+
+def test_vectors_are_searched_with_queries_from_another_table(spark, tmp_path):
+    schema = "vec_id long, embedding array<float>"
+    rows = [(1, [1.0, 0.0]), (2, [0.0, 1.0]), (3, [0.5, 0.5])]
+    table(spark, schema, rows).write.parquet(f"{tmp_path}/in")
+    table(spark, schema, [(9, [0.0, 1.0])]).write.parquet(f"{tmp_path}/queries")
+    options = [f"--queries={tmp_path}/queries", "--top=2", "--scale=2"]
+    main(["search-vectors", f"--input={tmp_path}/in", f"--output={tmp_path}/out", *options])
+    assert sorted(spark.read.parquet(f"{tmp_path}/out").collect()) == [(9, 1, 2, 4), (9, 2, 3, 2)]
