@@ -53,7 +53,11 @@ def final_changes(changes: DataFrame) -> DataFrame:
 def with_changes(lines: DataFrame, final: DataFrame) -> DataFrame:
     """Raw ``lines`` as they are after the ``final`` changes."""
     unchanged = lines.select(*LINE_COLUMNS).join(final, "line_id", "anti")
-    return unchanged.unionByName(final.where(~F.col("is_deleted")).select(*LINE_COLUMNS))
+    return unchanged.unionByName(_live_lines(final))
+
+
+def _live_lines(versions: DataFrame) -> DataFrame:
+    return versions.where(~F.col("is_deleted")).select(*LINE_COLUMNS)
 
 
 def touched_customers(lines: DataFrame, final: DataFrame) -> DataFrame:
@@ -97,7 +101,7 @@ class LineStore:
 
     def lines(self) -> DataFrame:
         """The lines as they are now."""
-        return self.table.read().where(~F.col("is_deleted")).select(*LINE_COLUMNS)
+        return _live_lines(self.table.read())
 
     def pending(self, changes: DataFrame) -> DataFrame:
         """The final changes newer than what is stored, with the line's earlier state.
@@ -136,6 +140,45 @@ class LineStore:
         return merged
 
 
+class CustomerLineStore(LineStore):
+    """A line store that finds customers' lines by reading only the ranges in which they have any.
+
+    The table ``holdings`` lists each customer's ranges. It is written before the lines change and
+    only ever grows, so after a stop it may name a range too many but never lacks one. A store of a
+    single range needs no such table.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, range_lines: int = RANGE_LINES):
+        super().__init__(spark, f"{folder}/lines", range_lines)
+        self.holdings = StoredTable(spark, f"{folder}/holdings")
+
+    def load(self, lines: DataFrame) -> None:
+        super().load(lines)
+        if cuts := self.table.progress()["cuts"]:
+            self.holdings.replace(self._holdings_of(self.table.read()), {"cuts": cuts})
+
+    def apply(self, pending: DataFrame) -> MergeCounts:
+        if self._has_holdings():
+            self.holdings.append(self._holdings_of(pending))
+        return super().apply(pending)
+
+    def lines_of(self, customers: DataFrame) -> DataFrame:
+        """The present lines of the customers in a table of ``customerno``."""
+        if self._has_holdings():
+            held = keep_matching(self.holdings.read(), customers, spread_by=["customerno"])
+            stored = self.table.read_partitions_of(held)
+        else:
+            stored = self.table.read()
+        return keep_matching(_live_lines(stored), customers, spread_by=["line_id"])
+
+    def _has_holdings(self) -> bool:
+        return self.holdings.progress().get("cuts") == self.table.progress().get("cuts", [])
+
+    @staticmethod
+    def _holdings_of(versions: DataFrame) -> DataFrame:
+        return versions.select("customerno", _RANGE).dropna().distinct()
+
+
 def preview_changes(
     lines: DataFrame, changes: DataFrame, rules: InvoiceRules = DEFAULT_RULES
 ) -> DataFrame:

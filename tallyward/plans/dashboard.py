@@ -9,11 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyward.functions.numbers import total
-from tallyward.invoices.changes import LineStore, MergeCounts, pending_customers, with_changes
+from tallyward.invoices.changes import (
+    RANGE_LINES,
+    CustomerLineStore,
+    MergeCounts,
+    pending_customers,
+    with_changes,
+)
 from tallyward.invoices.dashboard import customer_dashboard, customer_revenue
 from tallyward.invoices.lines import prepare_lines
 from tallyward.invoices.rules import DEFAULT_RULES, InvoiceRules
-from tallyward.operators.joins import keep_matching
 from tallyward.plans.exports import WorkbookExport, export_workbooks
 from tallyward.plans.extracts import CUTOFF, Extract, extract_csv
 from tallyward.rulebook import pin_rules
@@ -69,11 +74,17 @@ def refresh_dashboard(
 class IncrementalDashboard:
     """A stored dashboard, with the lines behind it, that follows corrections to those lines."""
 
-    def __init__(self, spark: SparkSession, folder: str, rules: InvoiceRules = DEFAULT_RULES):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        rules: InvoiceRules = DEFAULT_RULES,
+        range_lines: int = RANGE_LINES,
+    ):
         self.spark = spark
         self.folder = folder
         self.rules = rules
-        self.lines = LineStore(spark, f"{folder}/lines")
+        self.lines = CustomerLineStore(spark, folder, range_lines)
         self.table = StoredTable(spark, f"{folder}/dashboard", key=["customerno"])
 
     def load(self, raw: DataFrame) -> None:
@@ -88,11 +99,10 @@ class IncrementalDashboard:
         The dashboard is committed before the lines. After a stop between the two, the changes are
         still pending and a rerun finds the same customers.
         """
-        current = self.lines.lines()
-        pin_rules(self.spark, self.folder, self.rules)
         pending = materialize(self.lines.pending(changes))
+        pin_rules(self.spark, self.folder, self.rules)
         touched = materialize(pending_customers(pending))
-        their_lines = keep_matching(current, touched, spread_by=["line_id"])
+        their_lines = self.lines.lines_of(touched)
         self.table.upsert(self._dashboard(with_changes(their_lines, pending)), covering=touched)
         return self.lines.apply(pending)
 
