@@ -37,6 +37,8 @@ def local_session(
         "spark.driver.memory": memory,
         "spark.sql.shuffle.partitions": str(cores),
         "spark.sql.files.openCostInBytes": "256k",
+        # Even a small shuffle can feed a hundred folders, which one thread writes slowly.
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
         "spark.sql.ui.explainMode": "simple",
         "spark.ui.showConsoleProgress": "false",
