@@ -14,7 +14,7 @@ from functools import lru_cache, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyward.functions.numbers import AMOUNT
+from tallyward.functions.numbers import AMOUNT, ratio
 from tallyward.functions.text import yes_or_no
 from tallyward.invoices.allocation import session_ratio, spread
 from tallyward.invoices.lines import SESSION, session_no
@@ -56,17 +56,24 @@ def summarise_sessions(lines: DataFrame, rules: InvoiceRules = DEFAULT_RULES) ->
     )
 
 
-def merge_summaries(summaries: DataFrame, rules: InvoiceRules = DEFAULT_RULES) -> DataFrame:
-    """Combine summaries of parts of a session into the summary of the whole."""
-    measures = _session_measures(rules).items()
-    return summaries.groupBy(*SESSION).agg(
-        *(combine(name).alias(name) for name, (combine, _) in measures)
+def summarise_bundles(lines: DataFrame, rules: InvoiceRules = DEFAULT_RULES) -> DataFrame:
+    """The sums that decide how bundle revenue is spread, for each session that has any."""
+    measures = _session_measures(rules)
+    return (
+        lines.where(F.isnotnull("customerno") & (F.col("is_bundle") | F.col("is_component")))
+        .groupBy(*SESSION)
+        .agg(*(F.sum(measures[name][1]).alias(name) for name in _bundle_sums(rules)))
     )
 
 
+def _bundle_sums(rules: InvoiceRules) -> list[str]:
+    components = (f"{column}_components" for column in rules.category_columns.values())
+    return ["bundle_total", "component_total", *components]
+
+
 @lru_cache(maxsize=8)
 def _session_measures(rules: InvoiceRules) -> dict[str, tuple[Callable[..., Column], Column]]:
-    """Each measure's aggregate and its value on one line. The same aggregate merges summaries."""
+    """Each measure's aggregate and its value on one line."""
     amount, is_component = F.coalesce("amount", F.lit(0)), F.col("is_component")
     measures = {
         "bundle_total": (F.sum, F.when(F.col("is_bundle"), amount)),
@@ -83,31 +90,23 @@ def _session_measures(rules: InvoiceRules) -> dict[str, tuple[Callable[..., Colu
     return measures
 
 
-def customer_terms(
-    sessions: DataFrame, rules: InvoiceRules = DEFAULT_RULES, *, taken_back: bool = False
-) -> DataFrame:
-    """What each complete session summary adds to its customer's totals.
-
-    With ``taken_back`` the amounts are negated, which undoes a summary that has been outgrown. The
-    other terms need no undoing, as further lines only ever set a flag or bring an earlier value.
-    """
-    terms = _terms(rules, taken_back)
+def customer_terms(sessions: DataFrame, rules: InvoiceRules = DEFAULT_RULES) -> DataFrame:
+    """What each complete session summary adds to its customer's totals."""
     rated = sessions.withColumns({"session_no": session_no(), "ratio": session_ratio()})
-    return rated.select("customerno", *(term.alias(name) for name, term in terms.items()))
+    return rated.select("customerno", *(term.alias(name) for name, term in _terms(rules).items()))
 
 
-@lru_cache(maxsize=16)
-def _terms(rules: InvoiceRules, taken_back: bool) -> dict[str, Column]:
-    """A stream needs these in every batch, so they are built once."""
+@lru_cache(maxsize=8)
+def _terms(rules: InvoiceRules) -> dict[str, Column]:
+    """An incremental job needs these in every refresh, so they are built once."""
 
     def first_known(name: str) -> Column:
         return F.when(F.isnotnull(name), F.struct("session_no", name))
 
     def revenue(column: str) -> Column:
-        components, plain = F.col(f"{column}_components"), F.col(f"{column}_plain").cast(AMOUNT)
-        share = F.when(components.isNotNull(), spread(components, F.col("ratio")))
-        amount = F.coalesce(plain + share, plain, share)
-        return -amount if taken_back else amount
+        plain = F.col(f"{column}_plain").cast(AMOUNT)
+        share = _share(F.col(f"{column}_components"), F.col("ratio"))
+        return F.coalesce(plain + share, plain, share)
 
     return {
         "session_no": F.col("session_no"),
@@ -117,6 +116,61 @@ def _terms(rules: InvoiceRules, taken_back: bool) -> dict[str, Column]:
     }
 
 
+def _share(components: Column, bundle_ratio: Column) -> Column:
+    return F.when(components.isNotNull(), spread(components, bundle_ratio))
+
+
+def settled_terms(lines: DataFrame, rules: InvoiceRules = DEFAULT_RULES) -> DataFrame:
+    """What lines add to each customer's totals whatever else their sessions turn out to hold.
+
+    That is the profile, the fee flags and the revenue of all lines but components.
+    """
+    return lines.where(F.isnotnull("customerno")).groupBy("customerno").agg(*_settled(rules))
+
+
+@lru_cache(maxsize=8)
+def _settled(rules: InvoiceRules) -> tuple[Column, ...]:
+    on_line = {name: value for name, (_, value) in _session_measures(rules).items()}
+
+    def first_known(name: str) -> Column:
+        first = f"first_{name}"
+        placed = F.struct("session_no", on_line[first].alias(first))
+        return F.min(F.when(F.isnotnull(name), placed)).alias(first)
+
+    return (
+        F.min("session_no").alias("session_no"),
+        *map(first_known, PROFILE_COLUMNS),
+        *(F.bool_or(on_line[flag]).alias(flag) for flag in _FEE_FLAGS),
+        *(F.sum(on_line[f"{name}_plain"]).alias(name) for name in rules.category_columns.values()),
+    )
+
+
+def share_changes(
+    parts: DataFrame, is_new: Column, rules: InvoiceRules = DEFAULT_RULES
+) -> DataFrame:
+    """By how much its new parts move the bundle revenue that a session gives to each category.
+
+    ``parts`` holds rows of :func:`summarise_bundles`. Sessions without a new one give no row.
+    """
+    sums = _bundle_sums(rules)
+    sessions = parts.groupBy(*SESSION).agg(
+        F.bool_or(is_new).alias("is_touched"),
+        F.struct(*(F.sum(F.when(~is_new, F.col(n))).alias(n) for n in sums)).alias("before"),
+        F.struct(*(F.sum(n).alias(n) for n in sums)).alias("after"),
+    )
+
+    def share(side: str, column: str) -> Column:
+        bundle_ratio = ratio(F.col(f"{side}.bundle_total"), F.col(f"{side}.component_total"))
+        return _share(F.col(f"{side}.{column}_components"), bundle_ratio)
+
+    def change(column: str) -> Column:
+        earlier = F.coalesce(share("before", column), F.lit(0))
+        return (share("after", column) - earlier).alias(column)
+
+    changes = map(change, rules.category_columns.values())
+    return sessions.where("is_touched").select("customerno", *changes)
+
+
 def add_up_customers(terms: DataFrame, rules: InvoiceRules = DEFAULT_RULES) -> DataFrame:
     """Each customer's totals. They have the columns of terms, and can be added up again."""
     earliest = ["session_no", *(f"first_{name}" for name in PROFILE_COLUMNS)]

@@ -9,15 +9,15 @@ from tallyward.invoices.allocation import UNBUNDLED_COLUMNS, unbundle
 from tallyward.invoices.changes import LineStore
 from tallyward.invoices.dashboard import (
     add_up_customers,
-    customer_terms,
     dashboard_of_totals,
-    merge_summaries,
-    summarise_sessions,
+    settled_terms,
+    share_changes,
+    summarise_bundles,
 )
 from tallyward.invoices.lines import SESSION, prepare_lines
 from tallyward.invoices.revenue import daily_store_revenue
 from tallyward.invoices.rules import DEFAULT_RULES, InvoiceRules
-from tallyward.operators.joins import keep_matching
+from tallyward.operators.joins import keep_matching, narrow_down
 from tallyward.sources.stored import StoredTable
 from tallyward.streaming.jobs import StreamJob, cached, write_once
 
@@ -37,11 +37,24 @@ def _touched_sessions(table: StoredTable, spread_by: str) -> DataFrame:
     return keep_matching(stored, latest.select(*SESSION), spread_by=[spread_by])
 
 
+def _add_to_history(table: StoredTable, rows: DataFrame, batch_id: int) -> DataFrame:
+    """Store a batch's rows, and return them with all earlier rows of their sessions.
+
+    The batch's own rows are marked ``is_new``. After a large batch the other sessions of its months
+    are returned too, as leaving them out would cost a shuffle. Other months are not read.
+    """
+    numbered = rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+    write_once(table, _by_business_month(numbered), batch_id)
+    latest = table.last_appended()
+    history = narrow_down(table.read_partitions_of(latest), latest.select(*SESSION))
+    return history.withColumn("is_new", F.col("batch_id") == batch_id)
+
+
 class LiveDashboard(StreamJob):
     """The customer dashboard. Each batch moves customers' totals by how their sessions changed.
 
-    The job keeps session summaries instead of lines, so a late line can still change its session's
-    ratio or a profile value, while a busy customer costs one row per session and batch.
+    Profiles, fee flags and ordinary revenue go straight into the totals. Only the sums of bundles
+    and components are kept, in one row per session and batch, as a late line can change its ratio.
     """
 
     def __init__(self, spark: SparkSession, folder: str, rules: InvoiceRules = DEFAULT_RULES):
@@ -51,19 +64,15 @@ class LiveDashboard(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         rules = self.rules
-        arrived = summarise_sessions(prepare_lines(batch, rules), rules)
-        numbered = arrived.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        write_once(self.summaries, _by_business_month(numbered), batch_id)
-        with cached(_touched_sessions(self.summaries, "batch_id")) as parts:
-            before = merge_summaries(parts.where(F.col("batch_id") < batch_id), rules)
-            terms = customer_terms(merge_summaries(parts, rules), rules).unionByName(
-                customer_terms(before, rules, taken_back=True)
-            )
-            if self.dashboard.exists():
-                touched = parts.select("customerno")
-                totals = keep_matching(self.dashboard.read(), touched, spread_by=["customerno"])
-                terms = terms.unionByName(totals)
-            write_once(self.dashboard, add_up_customers(terms, rules), batch_id)
+        lines = prepare_lines(batch, rules)
+        parts = _add_to_history(self.summaries, summarise_bundles(lines, rules), batch_id)
+        shares = share_changes(parts, F.col("is_new"), rules)
+        terms = settled_terms(lines, rules).unionByName(shares, allowMissingColumns=True)
+        if self.dashboard.exists():
+            touched = lines.select("customerno")
+            totals = keep_matching(self.dashboard.read(), touched, spread_by=["customerno"])
+            terms = terms.unionByName(totals)
+        write_once(self.dashboard, add_up_customers(terms, rules), batch_id)
 
     def read(self) -> DataFrame:
         return dashboard_of_totals(self.dashboard.read(), self.rules)

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import io
+import json
 import math
 import os
 import re
+import uuid
 import zipfile
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from dataclasses import dataclass
 from datetime import datetime, timedelta
 from pathlib import Path
 from unittest.mock import patch
@@ -18,7 +21,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyward.sources.stored import StoredTable
@@ -125,6 +128,49 @@ def final_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+@dataclass(frozen=True)
+class Task:
+    """What one Spark task held in memory and passed on."""
+
+    memory_bytes: int
+    shuffled_bytes: int
+    shuffled_rows: int
+    written_rows: int
+
+
+@contextmanager
+def logged_tasks(spark: SparkSession, folder: Path) -> Iterator[list[Task]]:
+    """A list that, after the block, holds the block's tasks from an event log in ``folder``."""
+    jvm, context, name = spark._jvm, spark.sparkContext._jsc.sc(), uuid.uuid4().hex
+    plain = context.getConf().set("spark.eventLog.compress", "false")
+    log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        name,
+        jvm.scala.Option.empty(),
+        jvm.java.net.URI(folder.as_uri()),
+        plain.set("spark.eventLog.rolling.enabled", "false"),
+    )
+    log.start()
+    context.listenerBus().waitUntilEmpty()
+    context.addSparkListener(log)
+    tasks = []
+    try:
+        yield tasks
+    finally:
+        context.listenerBus().waitUntilEmpty()
+        context.removeSparkListener(log)
+        log.stop()
+    for event in map(json.loads, (folder / name).read_bytes().splitlines()):
+        if used := event.get("Task Metrics"):
+            shuffled = used["Shuffle Write Metrics"]
+            task = Task(
+                used["Peak Execution Memory"],
+                shuffled["Shuffle Bytes Written"],
+                shuffled["Shuffle Records Written"],
+                used["Output Metrics"]["Records Written"],
+            )
+            tasks.append(task)
+
+
 def open_workbook(content: bytes | Path) -> dict[str, dict[int, list]]:
     """Each tab's rows by number, as Python values. Written apart from the library's own reader."""
     archive = zipfile.ZipFile(io.BytesIO(content) if isinstance(content, bytes) else content)
