@@ -26,26 +26,34 @@ PAGE_COLUMNS = ("page_no", "row_in_page", "page_name")
 
 # A slice that ends within this many rows is cheaper to find as a top-k than by a full sort.
 TOP_K_ROWS = 10_000
+# About as many rows as one task sorts at most, where the size of the table is known.
+SLICE_ROWS = 500_000
 
 # ``monotonically_increasing_id`` counts a task's rows in its lower 33 bits.
 _PLACE_MASK = 2**33 - 1
 
 
-def sorted_slices(rows: DataFrame, order: Order) -> DataFrame:
+def sorted_slices(rows: DataFrame, order: Order, expected_rows: int = 0) -> DataFrame:
     """Sort the table into slices of similar size, adding ``SLICE`` and ``PLACE``, both from 0.
 
     Slice borders are sampled from the data, so a frequent leading value spreads over many slices.
-    The result is stored, which fixes the borders for everything that reads it.
+    The result is stored, which fixes the borders for everything that reads it. There are more
+    slices than shuffle partitions if ``expected_rows`` would overfill those.
     """
-    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    needed = -(-expected_rows // SLICE_ROWS)
+    usual = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    width = [needed] if needed > usual else []
+    ordered = rows.repartitionByRange(*width, *order).sortWithinPartitions(*order)
     place = F.monotonically_increasing_id().bitwiseAND(_PLACE_MASK)
     return materialize(ordered.withColumns({SLICE: F.spark_partition_id(), PLACE: place}))
 
 
-def _numbered(rows: DataFrame, order: Order, name: str) -> tuple[DataFrame, int]:
+def _numbered(
+    rows: DataFrame, order: Order, name: str, expected_rows: int = 0
+) -> tuple[DataFrame, int]:
     require_unused(rows, [name, SLICE, PLACE])
-    slices = sorted_slices(rows, order)
-    # One count per shuffle partition, however many rows there are.
+    slices = sorted_slices(rows, order, expected_rows)
+    # Only one count per slice is collected.
     sizes = dict(slices.groupBy(SLICE).count().collect())
     in_order = (sizes.get(slice_no, 0) for slice_no in range(max(sizes, default=0) + 1))
     starts = list(accumulate(in_order, initial=1))
@@ -95,7 +103,7 @@ def paginate(rows: DataFrame, order: Order, page_size: int) -> Pages:
     if page_size < 1:
         raise ValueError(f"a page needs room for at least one row, not {page_size}")
     require_unused(rows, PAGE_COLUMNS)
-    numbered, row_count = _numbered(rows, order, "_row_no")
+    numbered, row_count = _numbered(rows, order, "_row_no", rows.count())
     page_count = max(1, -(-row_count // page_size))
     page_no = page_number(F.col("_row_no"), page_size)
     paged = numbered.withColumns(
@@ -117,6 +125,6 @@ def slice_rows(rows: DataFrame, order: Order, skip: int, take: int) -> DataFrame
         leading = rows.orderBy(*order).limit(skip + take).coalesce(1).sortWithinPartitions(*order)
         numbered = leading.withColumn("row_no", F.monotonically_increasing_id() + 1)
     else:
-        numbered = number_rows(rows, order)
+        numbered, _ = _numbered(rows, order, "row_no", rows.count())
     wanted = numbered.where(F.col("row_no").between(skip + 1, skip + take))
     return wanted.select("row_no", *map(named, rows.columns))
