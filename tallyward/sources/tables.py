@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,11 +11,15 @@ from pyspark.sql import functions as F
 
 from tallyward.functions.text import file_safe
 from tallyward.functions.times import wall_clock
+from tallyward.session import configured
 from tallyward.sources.database import DatabaseQuery
 from tallyward.workspace import materialize
 
 Source = DataFrame | DatabaseQuery | str
 
+# Each open Parquet file buffers its rows compressed, which limits how many a task should hold.
+OPEN_FILES = 16
+
 
 def read_source(spark: SparkSession, source: Source) -> DataFrame:
     """The rows of a DataFrame, of a database query, or of the catalog table with this name.
@@ -46,6 +51,15 @@ def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ())
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def files_kept_open(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block, a task that writes to several folders keeps a file open in each.
+
+    Spark otherwise sorts all of the task's rows by folder first, holding them uncompressed. It
+    still does so with the rest of a task's rows once that has opened ``OPEN_FILES`` files.
+    """
+    return configured(spark, {"spark.sql.maxConcurrentOutputFileWriters": str(OPEN_FILES)})
+
+
 def write_by_group(
     rows: DataFrame, path: str, key: str, order: Sequence[Column | str] = ()
 ) -> DataFrame:
