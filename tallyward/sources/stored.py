@@ -19,6 +19,8 @@ Progress = Mapping[str, Any]
 _REMOVED = "_removed"
 # Patches are folded into the base once they have this share of its bytes.
 _REWRITE_SHARE = 0.25
+# Up to so many patches are overlaid one by one, which shuffles only the keys of the newest.
+_OVERLAID_SINGLY = 2
 
 
 @dataclass(frozen=True)
@@ -69,10 +71,11 @@ class StoredTable:
         if contents.schema is None:
             raise FileNotFoundError(f"no table is stored in {self.folder.path}")
         rows = self._scan(contents, contents.base).where(partitions)
-        if contents.patches:
-            patches = self._scan(contents, contents.patches).where(partitions)
+        singly = [[version] for version in contents.patches]
+        for layer in singly if len(singly) <= _OVERLAID_SINGLY else [contents.patches]:
+            patches = self._scan(contents, layer).where(partitions)
             untouched = join_null_safe(rows, patches.select(*self.key), self.key, "anti")
-            if len(contents.patches) > 1:
+            if len(layer) > 1:
                 patches = latest_per_key(patches, self.key, VERSION)
             rows = untouched.unionByName(patches.where(~F.col(_REMOVED)))
         return rows.select(*contents.columns)

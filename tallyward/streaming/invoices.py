@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyward.invoices.allocation import UNBUNDLED_COLUMNS, unbundle
+from tallyward.invoices.allocation import UNBUNDLING_INPUT, unbundle
 from tallyward.invoices.changes import LineStore
 from tallyward.invoices.dashboard import (
     add_up_customers,
@@ -19,7 +19,7 @@ from tallyward.invoices.revenue import daily_store_revenue
 from tallyward.invoices.rules import DEFAULT_RULES, InvoiceRules
 from tallyward.operators.joins import keep_matching, narrow_down
 from tallyward.sources.stored import StoredTable
-from tallyward.streaming.jobs import StreamJob, cached, write_once
+from tallyward.streaming.jobs import StreamJob, write_once
 
 _MONTH = "business_month"
 
@@ -30,13 +30,6 @@ def _by_business_month(rows: DataFrame) -> DataFrame:
     return rows.withColumn(_MONTH, F.coalesce(month, F.lit(0))).hint("rebalance", _MONTH)
 
 
-def _touched_sessions(table: StoredTable, spread_by: str) -> DataFrame:
-    """All stored rows of the sessions in the latest append. Other months are not read."""
-    latest = table.last_appended()
-    stored = table.read_partitions_of(latest)
-    return keep_matching(stored, latest.select(*SESSION), spread_by=[spread_by])
-
-
 def _add_to_history(table: StoredTable, rows: DataFrame, batch_id: int) -> DataFrame:
     """Store a batch's rows, and return them with all earlier rows of their sessions.
 
@@ -87,11 +80,9 @@ class LiveUnbundledLines(StreamJob):
         self.allocated = StoredTable(spark, f"{folder}/allocated", key=["line_id"])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        lines = prepare_lines(batch, self.rules)
-        needed = lines.select(*UNBUNDLED_COLUMNS, "is_component", "amount")
-        write_once(self.received, _by_business_month(needed), batch_id)
-        with cached(_touched_sessions(self.received, "line_id")) as sessions:
-            self.allocated.upsert(unbundle(sessions))
+        lines = prepare_lines(batch, self.rules).select(*UNBUNDLING_INPUT)
+        history = _add_to_history(self.received, lines, batch_id)
+        self.allocated.upsert(unbundle(history, sessions_with=F.col("is_new")))
 
     def read(self) -> DataFrame:
         return self.allocated.read()
