@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyward.invoices.quality import check_lines
 from tallyward.invoices.rules import DEFAULT_RULES, InvoiceRules
-from tallyward.sources.tables import write_parquet
+from tallyward.sources.tables import files_kept_open, write_parquet
 from tallyward.sources.versions import replacing
 from tallyward.transfusions.quality import check_records
 
@@ -25,7 +25,7 @@ class Screened:
 def write_screened(rows: DataFrame, is_clean: Column, output: str) -> Screened:
     """Write rows to ``outcome=clean`` and ``outcome=quarantine`` in one pass."""
     outcome = F.when(is_clean, "clean").otherwise("quarantine")
-    with replacing(rows.sparkSession, output) as path:
+    with replacing(rows.sparkSession, output) as path, files_kept_open(rows.sparkSession):
         stored = write_parquet(rows.withColumn("outcome", outcome), path, ["outcome"])
     clean, quarantine = (stored.where(F.col("outcome") == name) for name in ("clean", "quarantine"))
     return Screened(clean.drop("outcome"), quarantine.drop("outcome"))
