@@ -39,13 +39,19 @@ def fee_payers(lines: DataFrame) -> DataFrame:
 def profile_conflicts(
     lines: DataFrame, attributes: Sequence[str] = ("state", "gender", "name_surname")
 ) -> DataFrame:
-    """Attributes on which a customer's lines disagree, which the dashboard's first value hides."""
+    """Attributes on which a customer's lines disagree, which the dashboard's first value hides.
+
+    Finding the first value takes a sort, so a session's like lines are first counted as one row.
+    """
+    session, first = ["customerno", "session_no"], F.min(F.struct("session_no", "line_id"))
     values = (
         lines.where(F.isnotnull("customerno"))
-        .unpivot(["customerno", "session_no", "line_id"], list(attributes), "attribute", "value")
+        .groupBy(*dict.fromkeys([*session, *attributes]))
+        .agg(F.count("*").alias("lines"), F.min("line_id").alias("line_id"))
+        .unpivot([*session, "line_id", "lines"], list(attributes), "attribute", "value")
         .where(F.isnotnull("value"))
         .groupBy("customerno", "attribute", "value")
-        .agg(F.count("*").alias("lines"), F.min(F.struct("session_no", "line_id")).alias("first"))
+        .agg(F.sum("lines").alias("lines"), first.alias("first"))
     )
     commonest = F.min_by("value", F.struct(-F.col("lines"), "value"))
     return (

@@ -44,6 +44,13 @@ def test_top_customers_are_cut_down_before_they_are_shuffled(spark, odd_dir):
     assert plan.count("FileScan") == 1
 
 
+def test_profile_conflicts_count_like_lines_before_anything_is_sorted(spark, odd_dir):
+    plan = final_plan(invoices.customer_profile_conflicts(spark, odd_dir))
+    reading = plan.rpartition("Exchange hashpartitioning")[2]
+    assert plan.count("FileScan") == 1
+    assert "HashAggregate" in reading and not re.search("Sort|Expand", reading)
+
+
 def test_the_cutoff_reaches_the_parquet_scan(spark, odd_dir):
     lines = read_after(spark, invoices.raw_lines(spark, odd_dir), "booked_at", CUTOFF)
     assert re.search(r"PushedFilters: .*GreaterThan\(booked_at", final_plan(lines))
