@@ -20,6 +20,7 @@ from tallyward.operators.groups import latest_per_key
 from tallyward.operators.joins import keep_matching, merge_all
 from tallyward.operators.sketches import key_cuts, range_index
 from tallyward.sources.stored import StoredTable
+from tallyward.sources.tables import OPEN_FILES, files_kept_open
 from tallyward.workspace import materialize
 
 CHANGE_SCHEMA = f"change_id bigint, change_type string, changed_at timestamp_ntz, {LINE_SCHEMA}"
@@ -28,6 +29,8 @@ TOLERANCE = 0.0001
 RANGE_LINES = 5_000_000
 # A larger store gets longer ranges rather than more folders.
 MAX_RANGES = 1_000
+# A load shuffles its lines rather than leave more files than this in the average range.
+FILES_PER_RANGE = 32
 
 _RANGE = "id_range"
 
@@ -77,6 +80,13 @@ def _customers_of(earlier: DataFrame, final: DataFrame) -> DataFrame:
     return customers.dropna().distinct()
 
 
+def _is_scattered(ranged: DataFrame, ranges: int) -> bool:
+    """Whether writing the lines from where they lie takes too many files, in a task or in all."""
+    files = ranged.select(F.spark_partition_id().alias("task"), _RANGE).distinct()
+    most, in_all = files.groupBy("task").count().agg(F.max("count"), F.sum("count")).first()
+    return most >= OPEN_FILES or in_all > FILES_PER_RANGE * ranges
+
+
 class LineStore:
     """A stored copy of the raw invoice lines that takes changes in any order, any number of times.
 
@@ -97,7 +107,10 @@ class LineStore:
         cuts = key_cuts(lines, "line_id", min(-(-lines.count() // self.range_lines), MAX_RANGES))
         rows = lines.select(*LINE_COLUMNS).withColumns(never_changed)
         ranged = rows.withColumn(_RANGE, range_index(F.col("line_id"), cuts))
-        self.table.replace(ranged.hint("rebalance", _RANGE) if cuts else ranged, {"cuts": cuts})
+        if cuts and _is_scattered(ranged, len(cuts) + 1):
+            ranged = ranged.hint("rebalance", _RANGE)
+        with files_kept_open(lines.sparkSession):
+            self.table.replace(ranged, {"cuts": cuts})
 
     def lines(self) -> DataFrame:
         """The lines as they are now."""

@@ -22,6 +22,7 @@ from tallyward.invoices.rules import DEFAULT_RULES, InvoiceRules
 from tallyward.plans.exports import WorkbookExport, export_workbooks
 from tallyward.plans.extracts import CUTOFF, Extract, extract_csv
 from tallyward.rulebook import pin_rules
+from tallyward.session import COMPILABLE_STAGES, configured
 from tallyward.sources.catalog import PublishedTable
 from tallyward.sources.csv_files import read_csv
 from tallyward.sources.stored import StoredTable
@@ -91,7 +92,8 @@ class IncrementalDashboard:
         """Start over from a full extract."""
         pin_rules(self.spark, self.folder, self.rules)
         self.lines.load(raw)
-        self.table.replace(self._dashboard(self.lines.lines()))
+        with configured(self.spark, COMPILABLE_STAGES):
+            self.table.replace(self._dashboard(self.lines.lines()))
 
     def refresh(self, changes: DataFrame) -> MergeCounts:
         """Apply changes, recomputing only the customers who lose, gain or keep a changed line.
@@ -102,8 +104,9 @@ class IncrementalDashboard:
         pending = materialize(self.lines.pending(changes))
         pin_rules(self.spark, self.folder, self.rules)
         touched = materialize(pending_customers(pending))
-        their_lines = self.lines.lines_of(touched)
-        self.table.upsert(self._dashboard(with_changes(their_lines, pending)), covering=touched)
+        their_lines = with_changes(self.lines.lines_of(touched), pending)
+        with configured(self.spark, COMPILABLE_STAGES):
+            self.table.upsert(self._dashboard(their_lines), covering=touched)
         return self.lines.apply(pending)
 
     def read(self) -> DataFrame:
